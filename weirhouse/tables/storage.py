@@ -1,0 +1,93 @@
+"""Access to files through Hadoop, so that local disks, HDFS and object stores all work alike."""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+
+class Storage:
+    """The file system that holds ``path``. It deletes nothing but folders that it has named itself."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of ``path``, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._fs.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The absolute paths that match ``pattern``."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files under ``folder`` and their total bytes."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, destination: str) -> None:
+        """Rename a file. The destination's folder must exist."""
+        if not self._fs.rename(self._path(source), self._path(destination)):
+            raise OSError(f"Could not move {source} to {destination}")
+
+    def date_in_order(self, paths: Sequence[str]) -> None:
+        """Give files rising modification times, which is the order in which Spark streams them."""
+        start = time.time_ns() // 1_000_000 - len(paths)
+        for number, path in enumerate(paths):
+            self._fs.setTimes(self._path(path), start + number, -1)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def new_folder(self, prefix: str) -> str:
+        """Name a folder that does not exist yet. Whatever is put in it may later be removed."""
+        folder = prefix + uuid.uuid4().hex
+        self._own_folders.add(folder)
+        return folder
+
+    def owns(self, path: str) -> bool:
+        """Whether ``path`` is, or lies in, a folder from :meth:`new_folder`."""
+        parts = path.split("/")
+        ancestors = ("/".join(parts[: depth + 1]) for depth in range(len(parts)))
+        return ".." not in parts and not self._own_folders.isdisjoint(ancestors)
+
+    def remove(self, path: str) -> None:
+        """Delete an own folder, or a part of one."""
+        if not self.owns(path):
+            raise PermissionError(f"Refusing to delete {path}, which this run did not create")
+        self._fs.delete(self._path(path), True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file on any file system."""
+    return Storage(spark, path).read_text(path)
