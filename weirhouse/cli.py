@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from weirhouse.plans.control import DEFAULT_ENVIRONMENT, ENVIRONMENTS, LAYERS, KeyClashError, refresh_control_table
 from weirhouse.session import build_session
 from weirhouse.streaming.groups import LOG_LEVELS, MODULES, run_module
@@ -13,8 +15,12 @@ from weirhouse.tables.lakehouse import TABLE_FORMATS, Lakehouse
 
 logger = logging.getLogger(__name__)
 
-# A bad cast in a spec should give null, not stop the stream at the same message on every restart.
-_LENIENT_SQL = {"spark.sql.ansi.enabled": "false"}
+_SETTINGS = {
+    # Each command is an application of its own, so the tables must live in a metastore.
+    "spark.sql.catalogImplementation": "hive",
+    # A bad cast in a spec should give null, not stop the stream at the same message on every restart.
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,18 +46,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status: 1 if a sheet was refused or a control row skipped."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = build_session(f"weirhouse-{arguments.command}", _LENIENT_SQL)
+    spark = spark or build_session(f"weirhouse-{arguments.command}", _SETTINGS)
     lakehouse = Lakehouse(spark, arguments.root, prefix=arguments.database_prefix, table_format=arguments.table_format)
     return arguments.action(lakehouse, arguments)
 
 
 def _refresh(lakehouse: Lakehouse, arguments: argparse.Namespace) -> int:
+    layer = LAYERS[arguments.layer]
     try:
-        refresh_control_table(lakehouse, LAYERS[arguments.layer], arguments.file_location, arguments.env, arguments.table_name)
+        refresh_control_table(lakehouse, layer, arguments.file_location, arguments.env, arguments.table_name)
     except KeyClashError as refusal:
         logger.error("%s", refusal)
         return 1
@@ -62,6 +69,6 @@ def _run(lakehouse: Lakehouse, arguments: argparse.Namespace) -> int:
     outcomes = run_module(lakehouse, arguments.module_name, arguments.module_parameters, arguments.log_level)
     running = [outcome.query for outcome in outcomes if outcome.query]
     # A failure of any one stream ends the application, so that its scheduler restarts it.
-    while running := [query for query in running if not query.awaitTermination(1)]:
-        continue
+    while running:
+        running = [query for query in running if not query.awaitTermination(timeout=1)]
     return int(any(outcome.skipped for outcome in outcomes))

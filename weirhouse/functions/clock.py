@@ -7,6 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 5 January 1970, in days since the epoch.
+_FIRST_MONDAY = 4
+
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
@@ -38,6 +41,7 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_divide(F.unix_micros(instant), micros(timedelta(days=1))).cast("int"))
 
 
-def utc_week(instant: Column | str) -> Column:
-    """The Monday that starts the UTC week of ``instant``."""
-    return F.trunc(utc_day(instant), "week")
+def utc_week(instant: Column | str, weeks: int = 1) -> Column:
+    """The Monday that starts the UTC week of ``instant``, or its period of several weeks."""
+    days_since_first_monday = F.unix_date(utc_day(instant)) - _FIRST_MONDAY
+    return F.date_from_unix_date(floor_to(days_since_first_monday, 7 * weeks) + _FIRST_MONDAY)

@@ -8,11 +8,11 @@ second parse.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from weirhouse.functions.quoting import identifier
 
@@ -24,14 +24,15 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT
 
 def parse_json(value: Column, schema: StructType) -> Column:
     """Parse UTF-8 JSON against ``schema``. A malformed value is null, and so is a missing or mistyped field."""
-    frame = StructType([StructField("values", ArrayType(schema)), StructField("complete", BooleanType())])
+    frame = StructType().add("values", ArrayType(schema)).add("complete", "boolean").add("faulty", "string")
     framed = F.concat(F.lit('{"values":['), _valid_text(value), F.lit('],"complete":true}'))
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        # Spark reads on after a mistyped field, but also after some syntax errors. Only the first is allowed.
+        well_formed = parsed["faulty"].isNull() | F.try_parse_json(parsed["faulty"]).isNotNull()
+        return F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1) & well_formed, parsed["values"][0])
 
-    # The lambda names the parse result, so it is computed once however often it is mentioned.
-    return F.transform(F.array(F.from_json(framed, frame, _STANDARD_JSON)), only_value)[0]
+    return _let(F.from_json(framed, frame, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "faulty"}), only_value)
 
 
 def parse_any_json(value: Column) -> Column:
@@ -43,7 +44,7 @@ def parse_any_json(value: Column) -> Column:
         sealed = F.try_variant_get(parsed, "$[1]", "bigint") == seal
         return F.when(sealed, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(framed)), only_value)[0]
+    return _let(F.try_parse_json(framed), only_value)
 
 
 def json_type(variant: Column) -> Column:
@@ -81,6 +82,11 @@ def with_json_paths(rows: DataFrame, text: Column, paths: Mapping[str, str]) ->
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _valid_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 

@@ -1,7 +1,9 @@
-"""Quoting of names and values that are placed in SQL text."""
+"""Quoting of names, values and types that are placed in SQL text."""
 
 from __future__ import annotations
 
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
 
 def identifier(*parts: str) -> str:
     """A back-quoted name; several parts are joined by dots."""
@@ -13,3 +15,14 @@ def literal(value: str | None) -> str:
     if value is None:
         return "NULL"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def type_sql(data_type: DataType) -> str:
+    """A type as SQL. Unlike ``simpleString``, this quotes the names of struct fields."""
+    if isinstance(data_type, StructType):
+        return f"struct<{', '.join(f'{identifier(field.name)}: {type_sql(field.dataType)}' for field in data_type)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{type_sql(data_type.elementType)}>"
+    if isinstance(data_type, MapType):
+        return f"map<{type_sql(data_type.keyType)}, {type_sql(data_type.valueType)}>"
+    return data_type.simpleString()

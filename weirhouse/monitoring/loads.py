@@ -22,7 +22,9 @@ LINEAGE = tuple(f"kafka_{name}" for name in IDENTITY)
 def freshness(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Per topic, its rows and the age of its newest message at ``as_of``, which is by default now."""
     clock = F.current_timestamp() if as_of is None else F.lit(as_of)
-    topics = messages.groupBy("topic").agg(F.count("*").alias("row_count"), F.max("timestamp").alias("newest_timestamp"))
+    topics = messages.groupBy("topic").agg(
+        F.count("*").alias("row_count"), F.max("timestamp").alias("newest_timestamp")
+    )
     return topics.withColumns({"as_of": clock, "age_ms": elapsed("newest_timestamp", clock)})
 
 
@@ -42,7 +44,9 @@ def load_latency(silver: DataFrame, target: timedelta = timedelta(minutes=10)) -
     """Per topic and load day: the exact median, 95th percentile and maximum latency, and the rows over target."""
     group = ["kafka_topic", "load_date"]
     latencies = silver.select(
-        "kafka_topic", utc_day("load_time").alias("load_date"), elapsed("kafka_timestamp", "load_time").alias("latency_ms")
+        "kafka_topic",
+        utc_day("load_time").alias("load_date"),
+        elapsed("kafka_timestamp", "load_time").alias("latency_ms"),
     )
     percentiles = exact_percentiles(latencies, group, "latency_ms", {"median_ms": 50, "p95_ms": 95})
     extremes = latencies.groupBy(group).agg(
@@ -71,7 +75,10 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         return F.bitmap_count(F.bitmap_construct_agg(bit)).alias("_or_".join(chosen))
 
     buckets = sides.groupBy(*TOPIC_PARTITION, F.bitmap_bucket_number("offset")).agg(
-        distinct_offsets("due"), distinct_offsets("silver"), distinct_offsets("due", "silver"), distinct_offsets("pending")
+        distinct_offsets("due"),
+        distinct_offsets("silver"),
+        distinct_offsets("due", "silver"),
+        distinct_offsets("pending"),
     )
     return buckets.groupBy(*TOPIC_PARTITION).agg(
         F.expr("sum(due + silver - due_or_silver) AS loaded"),

@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.clock import elapsed
+from weirhouse.functions.clock import elapsed, micros
 from weirhouse.operators.ordered import Fold, with_running
-from weirhouse.sources.broker import CONSUMER_GROUP_SUFFIX
+from weirhouse.sources.broker import consumer_group
 from weirhouse.sources.envelope import IDENTITY, TOPIC_PARTITION
 
 # Offsets are distinct within a partition, so a block never has more messages than this.
@@ -29,7 +29,7 @@ LATENESS_LIMITS = {
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Per partition, the offsets landed and the ``end_offset`` that its consumer group should commit."""
     return messages.groupBy(*TOPIC_PARTITION).agg(
-        F.concat("topic", F.lit(CONSUMER_GROUP_SUFFIX)).alias("consumer_group"),
+        consumer_group(),
         F.min("offset").alias("first_offset"),
         (F.max("offset") + 1).alias("end_offset"),
         F.count("*").alias("row_count"),
@@ -54,14 +54,15 @@ def find_gaps(messages: DataFrame) -> DataFrame:
 def measure_disorder(messages: DataFrame) -> DataFrame:
     """Per partition, how many messages trail the newest timestamp before them by more than each limit."""
     landed = messages.select(*IDENTITY, "timestamp").distinct()
-    seen = with_running(landed, TOPIC_PARTITION, F.col("offset"), OFFSET_BLOCK, {"newest": Fold.max(F.col("timestamp"))})
+    newest = {"newest": Fold.max(F.col("timestamp"))}
+    seen = with_running(landed, TOPIC_PARTITION, F.col("offset"), OFFSET_BLOCK, newest)
     lateness = F.col("lateness_ms")
     return (
         seen.withColumn("lateness_ms", elapsed("timestamp", "newest"))
         .groupBy(*TOPIC_PARTITION)
         .agg(
             F.count("*").alias("messages"),
-            *(F.count_if(lateness > limit // timedelta(milliseconds=1)).alias(name) for name, limit in LATENESS_LIMITS.items()),
+            *(F.count_if(lateness * 1000 > micros(limit)).alias(name) for name, limit in LATENESS_LIMITS.items()),
             F.max(lateness).alias("max_lateness_ms"),
         )
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.quoting import identifier
+from weirhouse.operators.skew import hot_values
 
 DEFAULT_DELAY = "3 days"
 
@@ -34,6 +35,20 @@ def drop_repeats(
     if not rows.isStreaming:
         return rows.dropDuplicates(list(keys))
     watermarked = rows.withWatermark(event_time, delay)
-    if expire_keys:
-        return watermarked.dropDuplicatesWithinWatermark(list(keys))
-    return watermarked.dropDuplicates(list(keys))
+    deduplicate = watermarked.dropDuplicatesWithinWatermark if expire_keys else watermarked.dropDuplicates
+    # Spark lets late rows through if no later step uses their event time. This progress metric does.
+    return deduplicate(list(keys)).observe("first_arrivals", F.max(event_time).alias("newest"))
+
+
+def collapse_floods(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Reduce each key that holds a large share of the rows to one of them, and leave all other rows as they are.
+
+    A stream's deduplication has no map-side step, so it would send such a flood to a single task. Collapsing
+    the floods of a batch beforehand does not change which keys come out.
+    """
+    floods = hot_values(rows, F.xxhash64(*keys))
+    if not floods:
+        return rows
+    in_flood = F.xxhash64(*keys).isin(floods)
+    one_each = rows.where(in_flood).withColumn("_key", F.struct(*keys)).dropDuplicates(["_key"]).drop("_key")
+    return rows.where(~in_flood).union(one_each)

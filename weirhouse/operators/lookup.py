@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from weirhouse.functions.quoting import identifier
+from weirhouse.operators.skew import hot_values
 from weirhouse.session import scratch_folder
 
 BROADCAST_BYTES = 32 * 2**20
-HOT_KEY_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,11 @@ def lookup_join(facts: DataFrame, lookup: Snapshot, key: str, broadcast_bytes: i
     """Left-join ``facts`` to a lookup that has one row per ``key``.
 
     A lookup within ``broadcast_bytes`` is broadcast. Of a larger one only the rows for the facts' most
-    frequent keys are, at most ``1 / HOT_KEY_SHARE`` of them; the remaining facts shuffle evenly.
+    frequent keys are, a thousand at most; the remaining facts shuffle evenly.
     """
     if lookup.size_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(lookup.rows), key, "left")
-    hot_keys = facts.dropna(subset=[key]).freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_values(facts, F.col(key)))
     hot = facts.where(is_hot).join(F.broadcast(lookup.rows.where(is_hot)), key, "left")
     return hot.unionByName(facts.where(~is_hot).join(lookup.rows, key, "left"))
 

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from weirhouse.functions.quoting import identifier
+from weirhouse.functions.quoting import identifier, type_sql
 
 Situation = Literal["MATCHED", "NOT MATCHED", "NOT MATCHED BY SOURCE"]
 
@@ -30,6 +30,15 @@ class Clause:
     condition: str = "true"
     values: Mapping[str, str] | None = None
 
+    def value_for(self, column: str, source_alias: str) -> str | None:
+        """The SQL for the value that the clause gives a column, if it gives one."""
+        if self.action == "DELETE":
+            return None
+        if self.values is None:
+            return identifier(source_alias, column)
+        by_name = {name.lower(): sql for name, sql in self.values.items()}
+        return by_name.get(column.lower())
+
     def to_sql(self) -> str:
         """The clause as SQL text."""
         if self.action == "DELETE":
@@ -118,11 +127,18 @@ def surviving_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> Da
     return _apply(_pairs(target, changes, rule, "left_outer"), target.schema, rule)
 
 
-def inserted_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+def inserted_rows(target: DataFrame, changes: DataFrame, rule: MergeRule, *, small_target: bool = False) -> DataFrame:
     """The rows that the merge adds. Only the target columns that the match needs are read."""
-    key = F.struct(*(identifier(rule.source_alias, name) for name in rule.keys))
-    matched = _pairs(target, changes, rule, "inner").select(key.alias("_matched")).distinct()
-    unmatched = changes.alias(rule.source_alias).join(matched, key == F.col("_matched"), "left_anti")
+    incoming = changes.alias(rule.source_alias)
+    if small_target:
+        unmatched = incoming.join(target.alias(rule.target_alias), F.expr(rule.on), "left_anti")
+    else:
+        # Unlike an anti join, an inner join can broadcast few changes and split a key that the target repeats.
+        keys = {f"_key_{number}": identifier(rule.source_alias, name) for number, name in enumerate(rule.keys)}
+        matched = _pairs(target, changes, rule, "inner").select(*keys.values()).toDF(*keys).distinct()
+        equals = "=" if rule.matches_on_keys else "<=>"
+        same_key = " AND ".join(f"{own} {equals} {other}" for other, own in keys.items())
+        unmatched = incoming.join(matched, F.expr(same_key), "left_anti")
     return _apply(_pairs(target.limit(0), unmatched, rule, "right_outer"), target.schema, rule)
 
 
@@ -166,21 +182,15 @@ def _apply(pairs: DataFrame, schema: StructType, rule: MergeRule) -> DataFrame:
     return (
         pairs.selectExpr("*", f"CASE {chosen} END AS _clause")
         .where(f"CASE _clause {keeps_row} ELSE _stored END")
-        .select(*(_new_value(field, rule) for field in schema))
+        .selectExpr(*(_new_value(field, rule) for field in schema))
     )
 
 
-def _new_value(field: StructField, rule: MergeRule) -> Column:
-    stored = F.col(identifier(rule.target_alias, field.name))
-    value = stored
-    for number, clause in enumerate(rule.clauses):
-        if clause.action == "DELETE":
-            continue
-        if clause.values is None:
-            assigned = identifier(rule.source_alias, field.name)
-        else:
-            by_name = {name.lower(): sql for name, sql in clause.values.items()}
-            assigned = by_name.get(field.name.lower(), "NULL" if clause.action == "INSERT" else None)
-        if assigned is not None:
-            value = F.when(F.expr(f"_clause = {number}"), F.expr(assigned).cast(field.dataType)).otherwise(value)
-    return value.alias(field.name)
+def _new_value(field: StructField, rule: MergeRule) -> str:
+    name, stored = identifier(field.name), identifier(rule.target_alias, field.name)
+    branches = [
+        f"WHEN {number} THEN CAST(({value}) AS {type_sql(field.dataType)})"
+        for number, clause in enumerate(rule.clauses)
+        if (value := clause.value_for(field.name, rule.source_alias))
+    ]
+    return f"CASE _clause {' '.join(branches)} ELSE {stored} END AS {name}" if branches else stored

@@ -108,7 +108,8 @@ def as_of_join(
     null times match nothing. No pairs of rows are formed.
     """
     details = [column for column in right.columns if column not in (*keys, time)]
-    candidates = right.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(F.max(F.struct(time, *details)).alias(name))
+    best = F.max(F.struct(time, *details)).alias(name)
+    candidates = right.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(best)
     both = left.withColumn("_is_left", F.lit(True)).unionByName(candidates, allowMissingColumns=True)
     matched = with_running(both, keys, F.unix_micros(time), micros(block), {name: Fold.max(F.col(name))}, ["_is_left"])
     return matched.where("_is_left").drop("_is_left")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def exact_percentiles(
         )
     )
     below, up_to_end = F.col("_below"), F.col("_below") + F.col("_inside")
-    holds_a_rank = F.array_contains(F.array(*(reaches(up_to_end, p) & ~reaches(below, p) for p in percents.values())), True)
+    holds_a_rank = reduce(or_, (reaches(up_to_end, p) & ~reaches(below, p) for p in percents.values()))
 
     rank = below + F.sum("count").over(Window.partitionBy("_group", "_bin").orderBy(value))
     return (

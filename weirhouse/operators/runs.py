@@ -72,7 +72,8 @@ def _fuse_neighbours(pieces: DataFrame, group: Sequence[str], value: str, max_pa
     """Join each piece that has not yet met its predecessor to that predecessor, if they form one run."""
     in_order = Window.partitionBy(*group).orderBy("run_start")
     previous_end = F.lag("run_end").over(in_order)
-    continues = F.col("_lacks_previous") & previous_end.isNotNull() & F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    same_value = F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    continues = F.col("_lacks_previous") & previous_end.isNotNull() & same_value
     if max_pause is not None:
         continues &= F.col("run_start") <= previous_end + F.lit(max_pause)
     marked = pieces.withColumns(

@@ -91,7 +91,11 @@ def write_sheet(sheet: DataFrame, path: str) -> None:
 
 
 def refresh_control_table(
-    lakehouse: Lakehouse, layer: Layer, file_location: str, env: str = DEFAULT_ENVIRONMENT, table_name: str | None = None
+    lakehouse: Lakehouse,
+    layer: Layer,
+    file_location: str,
+    env: str = DEFAULT_ENVIRONMENT,
+    table_name: str | None = None,
 ) -> Table:
     """Replace a control table's rows and schema by a sheet's. A sheet whose keys clash changes nothing."""
     if env not in ENVIRONMENTS:

@@ -107,6 +107,10 @@ class Spec:
             rows = with_computed_once(rows, "payload", parse_json(F.col("value"), payload_schema))
         elif "value" in rows.columns:
             rows = rows.withColumn("payload", utf8_text(F.col("value")))
+        return self.shape(rows)
+
+    def shape(self, rows: DataFrame) -> DataFrame:
+        """The stages after parsing, for rows that have their ``payload`` already."""
         for array, name in self.explode.items():
             rows = rows.withColumn(name, F.explode(F.expr(array)))
         for array, names in self.pos_explode.items():

@@ -5,21 +5,29 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Settings that can only be given when a session is created.
+AT_START = {
+    "spark.ui.enabled": "false",
+    # A group of streams runs more distinct stages than the default 100, and would recompile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 DEFAULTS = {
     # Deduplication state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Counting the stored keys costs a second lookup for each one written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The default INT96 encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows an object to repeat a name.
@@ -31,6 +39,10 @@ DEFAULTS = {
 SINGLE_MACHINE_DEFAULTS = {
     # Listing a local disk takes less time than starting a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Payloads compress so well that a few megabytes are seconds of parsing, worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "parquet.block.row.count.limit": "10000",
     # On a local disk the default manager starts several processes for every rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -40,8 +52,7 @@ SINGLE_MACHINE_DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and the catalog come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
-    return prepare(builder.getOrCreate())
+    return prepare(SparkSession.builder.appName(app_name).config(map={**AT_START, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -78,17 +89,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame, with which a plan can be checked or its result's schema worked out."""
-    return spark.range(0).select().to(schema.toNullable())
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """A few rows of settings or metadata as a DataFrame. Going through Arrow spares starting Python workers."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
 

@@ -59,7 +59,9 @@ def with_text_payload(messages: DataFrame) -> DataFrame:
     return messages.select(*kept, utf8_text(F.col("value")).alias("payload"))
 
 
-def encode_messages(rows: DataFrame, topic: str, timestamp: Column, data: Column, key: Column | None = None) -> DataFrame:
+def encode_messages(
+    rows: DataFrame, topic: str, timestamp: Column, data: Column, key: Column | None = None
+) -> DataFrame:
     """Rows as messages ready to be published, whose value is the JSON object ``{"data": <data>}``.
 
     Partition and offset are null, since the broker assigns them.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import importlib
+from collections import defaultdict
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from weirhouse.sources.broker import CONSUMER_GROUP_SUFFIX, Broker, Subscription
-from weirhouse.sources.envelope import ENVELOPE, TOPIC_PARTITION
+from weirhouse.sources.broker import Broker, Subscription, offsets_to_commit
+from weirhouse.sources.envelope import ENVELOPE
 
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
@@ -46,23 +47,21 @@ class KafkaBroker(Broker):
     def subscribe(self, subscription: Subscription) -> DataFrame:
         return self._spark.readStream.load(format="kafka", **self.read_options(subscription)).select(ENVELOPE.names)
 
-    def publish(self, messages: DataFrame, connection: Subscription = Subscription()) -> None:
-        messages.select("topic", "key", "value", "headers").write.save(format="kafka", **self._connector_options(connection))
+    def publish(self, messages: DataFrame, connection: Subscription | None = None) -> None:
+        options = self._connector_options(connection or Subscription())
+        messages.select("topic", "key", "value", "headers").write.save(format="kafka", mode="append", **options)
 
     def acknowledge(self, subscription: Subscription, landed: DataFrame) -> None:
         """Commit each partition's end offset to its topic's consumer group, so that lag monitors can see it."""
         client = importlib.import_module("confluent_kafka")
-        ends = landed.groupBy(*TOPIC_PARTITION).agg(F.max("offset") + 1).collect()
-        settings = self._client_settings(subscription) | {"enable.auto.commit": "false"}
-        if login := self._login(subscription):
-            settings |= {f"sasl.{field}": value for field, value in login.items()}
-        for topic in sorted({end["topic"] for end in ends}):
-            consumer = client.Consumer(settings | {"group.id": topic + CONSUMER_GROUP_SUFFIX})
-            try:
-                offsets = [client.TopicPartition(*end) for end in ends if end["topic"] == topic]
+        by_group = defaultdict(list)
+        for group, topic, partition, next_offset in offsets_to_commit(landed).collect():
+            by_group[group].append(client.TopicPartition(topic, partition, next_offset))
+        login = {f"sasl.{field}": value for field, value in self._login(subscription).items()}
+        for group, offsets in by_group.items():
+            settings = self._client_settings(subscription) | login | {"group.id": group, "enable.auto.commit": "false"}
+            with closing(client.Consumer(settings)) as consumer:
                 consumer.commit(offsets=offsets, asynchronous=False)
-            finally:
-                consumer.close()
 
     def _login(self, subscription: Subscription) -> dict[str, str]:
         if not (self._secrets and subscription.username_key):

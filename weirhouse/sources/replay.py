@@ -13,6 +13,7 @@ from weirhouse.session import scratch_folder
 from weirhouse.tables.storage import Storage
 
 ARRIVAL = "arrived_at"
+BULK_WEEKS = 2
 
 _PERIOD = "_period"
 
@@ -32,6 +33,11 @@ class Replay:
         folders = Storage(self._spark, self._folder).glob(f"{self._folder}/{_PERIOD}=*")
         self.periods = sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
 
+    @classmethod
+    def in_bulk(cls, rows: DataFrame) -> Replay:
+        """A replay by fortnight, for streams whose result does not depend on batch size: batches have a fixed cost."""
+        return cls(rows, utc_week(ARRIVAL, BULK_WEEKS))
+
     def __iter__(self) -> Iterator[DataFrame]:
         return (stream for [stream] in Replay.together(self))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.functions.clock import micros
+from weirhouse.functions.clock import floor_to, micros
 from weirhouse.operators.ordered import Fold, with_running
 from weirhouse.streaming.state import StatefulSink
 from weirhouse.tables.lakehouse import Lakehouse
@@ -47,28 +47,42 @@ class Aftermath(StatefulSink):
 
     def results(self) -> DataFrame:
         """Every trigger so far with ``readings`` and ``peak``; the figures of the newest may still grow."""
-        pending = self.advance(self.state.read()).where("is_trigger")
-        return self.output.read().unionByName(pending).drop("is_trigger", self._measure)
+        return self.output.read().unionByName(self._figures(self.state.read()))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return batch.where(F.col("is_trigger") | F.col(self._key).isNotNull())
 
     def advance(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("is_new").distinct()
+
+    def split(self, advanced: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        time = F.unix_micros(self._time)
+        is_recent = time + self._span + self._tolerance >= F.lit(advanced.agg(F.max(time)).first()[0])
+        return self._figures(advanced).where(~is_recent), advanced.where(is_recent)
+
+    def output_schema(self, reduced: DataFrame) -> StructType:
+        trigger = reduced.drop("is_trigger", self._measure).schema
+        return StructType([*trigger]).add("readings", "long").add("peak", reduced.schema[self._measure].dataType)
+
+    def _figures(self, events: DataFrame) -> DataFrame:
         is_reading = ~F.col("is_trigger")
-        folds = {"readings": Fold.sum(is_reading.cast("bigint")), "peak": Fold.max(F.when(is_reading, F.col(self._measure)))}
-        return with_running(
-            rows.drop("is_new").distinct(),
+        folds = {
+            "readings": Fold.sum(is_reading.cast("bigint")),
+            "peak": Fold.max(F.when(is_reading, F.col(self._measure))),
+        }
+        ahead = with_running(
+            self._near_triggers(events),
             [self._key],
             -F.unix_micros(self._time),
             self._span // _BLOCKS_PER_SPAN,
             {name: fold.within(self._span, includes_far_end=False) for name, fold in folds.items()},
             ties=["is_trigger"],
         )
-
-    def split(self, advanced: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-        time = F.unix_micros(self._time)
-        is_recent = time + self._span + self._tolerance >= F.lit(advanced.agg(F.max(time)).first()[0])
-        return advanced.where(F.col("is_trigger") & ~is_recent), advanced.where(is_recent)
-
-    def output_schema(self, reduced: DataFrame) -> StructType:
-        return self.advance(reduced).schema
+        return ahead.where("is_trigger").drop("is_trigger", self._measure)
+
+    def _near_triggers(self, events: DataFrame) -> DataFrame:
+        """Spare the sorting of readings whose key has no trigger in their own span-long slot or the one before."""
+        slot = floor_to(F.unix_micros(self._time), self._span)
+        own, following = (F.xxhash64(self._key, start) for start in (slot, slot + self._span))
+        covered = events.where("is_trigger").select(F.explode(F.array(own, following)).alias("_covered")).distinct()
+        return events.join(covered, own == F.col("_covered"), "left_semi")

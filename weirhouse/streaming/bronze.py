@@ -74,7 +74,8 @@ class BronzeStream:
         """Subscribe and start landing. A broker that keeps consumer offsets is told of every batch."""
         acknowledge = best_effort(lambda rows, _: broker.acknowledge(self.subscription, rows), "commit offsets")
         followers = [acknowledge] if broker.keeps_offsets else []
-        return self.start_from(lakehouse, broker.subscribe(self.subscription), followers, broker.stream_settings(self.subscription))
+        messages, settings = broker.subscribe(self.subscription), broker.stream_settings(self.subscription)
+        return self.start_from(lakehouse, messages, followers, settings)
 
     def start_from(
         self,
@@ -87,7 +88,8 @@ class BronzeStream:
         table = create_bronze_table(lakehouse, self.table, self.subscription.topic)
         progress = [ProgressLog(lakehouse, self.progress_table)] if self.progress_table else []
         sink = with_upkeep(fan_out(append_to(table), *progress, *followers), table, self.compact_every)
-        return start(to_bronze(messages), sink, self.name, lakehouse.path(self.checkpoint), self.trigger, settings=settings)
+        checkpoint = lakehouse.path(self.checkpoint)
+        return start(to_bronze(messages), sink, self.name, checkpoint, self.trigger, settings=settings)
 
 
 def _comment(topics: Sequence[str]) -> str:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.frames import cached
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.runs import collapse_runs
-from weirhouse.streaming.sinks import cached, once
+from weirhouse.streaming.sinks import once
 from weirhouse.tables.base import Batch
 from weirhouse.tables.lakehouse import Lakehouse
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weirhouse.functions.payloads import json_type, parse_any_json, with_computed_once
-from weirhouse.functions.text import trimmed_or_null
+from weirhouse.functions.payloads import json_members, parse_any_json, parse_json, with_computed_once
 from weirhouse.streaming.query import Sink
 from weirhouse.streaming.sinks import Step, append_to, fan_out
 from weirhouse.tables.base import Table
@@ -14,25 +14,24 @@ from weirhouse.tables.base import Table
 OK = "ok"
 
 
-def with_verdict(messages: DataFrame, required_field: str) -> DataFrame:
-    """Add ``verdict``: ``ok``, or the first reason why the value is no use.
+def with_verdict(messages: DataFrame, payload_schema: StructType, required_field: str) -> DataFrame:
+    """Add the parsed ``payload`` and ``verdict``: ``ok``, or the first reason why the value is no use.
 
     The reasons are ``null_value``, ``empty_value``, ``not_json``, ``wrong_shape`` when there is no object under
-    ``data``, and ``no_<required_field>`` when that member of it is missing, null or blank.
+    ``data``, and ``no_<required_field>`` when that text member of it is missing, null or blank. Only rejected
+    values are parsed a second time, to tell these apart.
     """
-    document = F.col("_document")
-    shape = json_type(F.try_variant_get(document, "$.data", "variant"))
-    required = trimmed_or_null(F.try_variant_get(document, f"$.data.{required_field}", "string"))
+    document = parse_any_json(F.col("value"))
     verdict = (
-        F.when(F.col("value").isNull(), "null_value")
+        F.when(F.trim(F.col("payload.data")[required_field]) != "", OK)
+        .when(F.col("value").isNull(), "null_value")
         .when(F.length("value") == 0, "empty_value")
         .when(document.isNull(), "not_json")
-        .when(~shape.eqNullSafe("object"), "wrong_shape")
-        .when(required.isNull(), f"no_{required_field}")
-        .otherwise(OK)
+        .when(json_members(document, "$.data").isNull(), "wrong_shape")
+        .otherwise(f"no_{required_field}")
     )
-    parsed = with_computed_once(messages, "_document", parse_any_json(F.col("value")))
-    return parsed.withColumn("verdict", verdict).drop("_document")
+    parsed = with_computed_once(messages, "payload", parse_json(F.col("value"), payload_schema))
+    return parsed.withColumn("verdict", verdict)
 
 
 def route_by_verdict(silver: Table, refine: Step, quarantine: Table) -> Sink:
@@ -40,5 +39,5 @@ def route_by_verdict(silver: Table, refine: Step, quarantine: Table) -> Sink:
     is_ok = F.col("verdict") == OK
     return fan_out(
         append_to(silver, lambda judged: refine(judged.where(is_ok))),
-        append_to(quarantine, lambda judged: judged.where(~is_ok)),
+        append_to(quarantine, lambda judged: judged.where(~is_ok).drop("payload")),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import StreamingQueryException
@@ -20,6 +21,9 @@ _ONE_STATEFUL_OPERATOR = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_starting = threading.Lock()
+
 
 def drains(trigger: str | None) -> bool:
     """Whether a trigger setting means "process what is there, then stop"."""
@@ -33,7 +37,8 @@ def trigger_arguments(trigger: str | None) -> dict[str, bool | str]:
 
 def stream_writer(rows: DataFrame, name: str, checkpoint: str, trigger: str | None) -> DataStreamWriter:
     """A named, checkpointed writer, for use with one of Spark's own sinks."""
-    return rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).trigger(**trigger_arguments(trigger))
+    writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger_arguments(trigger))
 
 
 def start(
@@ -48,7 +53,7 @@ def start(
 ) -> StreamingQuery:
     """Start passing micro-batches to ``sink``. ``settings`` apply to this stream alone."""
     writer = stream_writer(rows, name, checkpoint, trigger).outputMode(output_mode).foreachBatch(sink)
-    with overridden(rows.sparkSession, {**_ONE_STATEFUL_OPERATOR, **(settings or {})}):
+    with _starting, overridden(rows.sparkSession, {**_ONE_STATEFUL_OPERATOR, **(settings or {})}):
         return writer.start()
 
 

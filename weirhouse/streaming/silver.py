@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from weirhouse.frames import no_rows
 from weirhouse.operators.dedup import DEFAULT_DELAY
 from weirhouse.operators.merge import MergeRule, merge
 from weirhouse.plans.settings import DEFAULT_MAX_BYTES, SILVER_COMPACT_EVERY, parse_starting_time
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
 from weirhouse.plans.user_sql import parse_merge
-from weirhouse.session import no_rows
-from weirhouse.streaming.query import Sink, start
+from weirhouse.streaming.query import start
 from weirhouse.streaming.sinks import append_to, merge_into, with_upkeep
-from weirhouse.tables.base import DEFAULT_RETENTION, Table
+from weirhouse.tables.base import DEFAULT_RETENTION
 from weirhouse.tables.lakehouse import Lakehouse, absolute_path
 from weirhouse.tables.storage import read_text
 
@@ -90,26 +90,27 @@ class SilverStream:
         if self.source is None:
             raise ValueError(f"{self.name} has no source table")
         source = lakehouse.open(self.source)
-        return self.start_from(lakehouse, source.tail(lakehouse.path(self.checkpoint), self.starting_time, self.max_bytes))
+        rows = source.tail(lakehouse.path(self.checkpoint), self.starting_time, self.max_bytes)
+        return self.start_from(lakehouse, rows)
 
     def start_from(self, lakehouse: Lakehouse, rows: DataFrame) -> StreamingQuery:
         """Start refining any stream. A missing target is created with the spec's columns.
 
-        A spec that does not fit the input or the target fails here, not in the first batch.
+        The write is first planned on an empty batch, so a spec that does not fit fails here and not later.
         """
         refined = self.refine(rows)
+        sample = no_rows(lakehouse.spark, refined.schema)
+        changes = self._winners(sample) if self.spec.merge_cols else None
         table = lakehouse.create(self.table, refined.schema, self.partition_by)
-        sink = with_upkeep(self._sink(table, refined.schema), table, self.compact_every, self.retention)
-        return start(refined, sink, self.name, lakehouse.path(self.checkpoint), self.trigger)
-
-    def _sink(self, table: Table, schema: StructType) -> Sink:
-        sample = no_rows(table.spark, schema)
-        if not self.spec.merge_cols:
+        if changes is None:
             table.conform(sample)
-            return append_to(table)
-        rule = self.merge_rule or self.spec.upsert_rule()
-        merge(table.read(), self._winners(sample), rule)
-        return merge_into(table, rule, self._winners)
+            write = append_to(table)
+        else:
+            rule = self.merge_rule or self.spec.upsert_rule()
+            merge(table.read(), changes, rule)
+            write = merge_into(table, rule, self._winners)
+        sink = with_upkeep(write, table, self.compact_every, self.retention)
+        return start(refined, sink, self.name, lakehouse.path(self.checkpoint), self.trigger)
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         return self.spec.winners(batch, self.tie_break)

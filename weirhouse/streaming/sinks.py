@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from weirhouse.frames import cached
 from weirhouse.operators.merge import MergeRule
 from weirhouse.streaming.query import Sink
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
@@ -54,15 +54,6 @@ def merge_into(table: Table, rule: MergeRule, step: Step = _unchanged) -> Sink:
     return once(table, lambda rows, batch: table.merge(step(rows), rule, batch))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Lost parts are recomputed, since the lineage stays."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def fan_out(*sinks: Sink) -> Sink:
     """Pass each batch to several sinks in order, reading it from its source once."""
 

@@ -51,7 +51,7 @@ class Table(ABC):
     def tail(self, checkpoint: str, since: datetime | None = None, max_bytes: str | None = None) -> DataFrame:
         """Stream the present rows and all later appends, or only the commits made at or after ``since``.
 
-        Compaction and deleted partitions are invisible to the stream that checkpoints to ``checkpoint``.
+        Later compactions, updates and deletes are invisible to the stream that checkpoints to ``checkpoint``.
         ``max_bytes``, such as ``1g``, limits the size of a batch.
         """
 

@@ -29,7 +29,10 @@ class DeltaTable(Table):
         self._writer(rows, batch).mode("append").saveAsTable(self.name)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, where: str | None = None) -> None:
-        writer = self._writer(rows.where(where), batch).option("replaceWhere", where) if where else self._writer(rows, batch)
+        if where is None:
+            writer = self._writer(rows, batch)
+        else:
+            writer = self._writer(rows.where(where), batch).option("replaceWhere", where)
         writer.mode("overwrite").saveAsTable(self.name)
 
     def merge(self, changes: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:

@@ -15,7 +15,8 @@ from weirhouse.functions.quoting import identifier, literal
 from weirhouse.session import prepare, scratch_folder
 from weirhouse.tables.base import Table
 from weirhouse.tables.delta import DeltaTable
-from weirhouse.tables.parquet import LANDED, ParquetTable
+from weirhouse.tables.layout import LANDED
+from weirhouse.tables.parquet import ParquetTable
 from weirhouse.tables.storage import Storage
 
 TABLE_NAME = r"[A-Za-z0-9_]+\.[A-Za-z0-9_]+"
@@ -43,7 +44,7 @@ class Lakehouse:
         self.spark = prepare(spark)
         self.storage = Storage(spark, root)
         self.root = self.storage.qualified(root)
-        self._prefix = prefix
+        self.prefix = prefix
         self._table_format = table_format
         self._open_tables: dict[str, Table] = {}
 
@@ -59,7 +60,7 @@ class Lakehouse:
     def catalog_name(self, name: str) -> str:
         """The quoted name under which SQL finds a table."""
         database, table = _split(name)
-        return identifier(self._prefix + database, table)
+        return identifier(self.prefix + database, table)
 
     def exists(self, name: str) -> bool:
         """Whether the catalog has the table."""
@@ -141,7 +142,7 @@ class Lakehouse:
         self._open_tables.pop(self.catalog_name(name), None)
 
     def _database(self, name: str) -> str:
-        return identifier(self._prefix + name)
+        return identifier(self.prefix + name)
 
 
 def absolute_path(base: str, location: str) -> str:

@@ -15,57 +15,41 @@ one application and share one :class:`ParquetTable`, as they do when they come f
 from __future__ import annotations
 
 import json
-import re
 import threading
 import time
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence, Set
 from datetime import datetime, timedelta
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from weirhouse.frames import cached, measured, small_table
 from weirhouse.functions.quoting import identifier
 from weirhouse.operators.merge import MergeRule, inserted_rows, matched_rows, merge, surviving_rows
-from weirhouse.session import small_table
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
-from weirhouse.tables.partitions import Partitions, unescaped
-from weirhouse.tables.storage import Storage
+from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN
+from weirhouse.tables.partitions import Partitions
+from weirhouse.tables.storage import Storage, concurrently
+from weirhouse.tables.tail import close_replay_before, follow
 
 TARGET_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = TARGET_FILE_BYTES // 4
 
-# A table's root holds folders that Spark wrote and folders that only ever received appended files.
-VERSION = "_version"
-WRITTEN = f"{VERSION}=written-"
-LANDED = f"{VERSION}=landed-"
-
 _COMMIT = "_commit"
-
-
-def commit_time() -> Column:
-    """When a row read from a table was appended; null once its file has been rewritten."""
-    return F.timestamp_micros(_number_in_file_name(1))
-
-
-def batch_number() -> Column:
-    """The micro-batch that appended a row read from a table; null if none did or its file was rewritten."""
-    return _number_in_file_name(2)
-
-
-def byte_count(size: str) -> int:
-    """The bytes in a size such as ``512m`` or ``1g``."""
-    parts = re.fullmatch(r"([1-9]\d*)([kmgtp]?)b?", size.strip().lower())
-    if not parts:
-        raise ValueError(f"Not a size: {size!r}")
-    return int(parts[1]) * 1024 ** ("", *"kmgtp").index(parts[2])
+_PARTITIONS_WORTH_LISTING = 100
+# Spark's checkpoints go back this many batches by default, so no older one can be delivered again.
+_MARKERS_KEPT = 100
 
 
 class ParquetTable(Table):
     """A Parquet table for which the catalog gives ``location``."""
 
+    # Up to this size a merge simply shuffles the stored rows, which takes fewer jobs than avoiding it.
+    small_table_bytes = SMALL_FILE_BYTES
+
     def __init__(
         self, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], location: str
     ) -> None:
@@ -93,24 +77,9 @@ class ParquetTable(Table):
         return f"{self.root}/{VERSION}=*" + "/*=*" * len(self.partition_by)
 
     def tail(self, checkpoint: str, since: datetime | None = None, max_bytes: str | None = None) -> DataFrame:
-        """Follow the appended files. Where some were compacted before the first start, read the result instead.
-
-        A replay ``since`` a time reads the appended files themselves, so it reaches back over the retention only.
-        """
-        columns = [identifier(name) for name in self.schema.names]
-        appended = self._stream_files(self.folder_pattern(), "append-*", max_bytes)
-        if since is not None:
-            return appended.where(commit_time() >= F.lit(since)).select(columns)
-
-        start = self._starting_point(checkpoint)
-        if start["replaced"]:
-            folder = F.regexp_extract(unescaped(F.col("_metadata.file_path")), f".*/({VERSION}=.*)/", 1)
-            appended = appended.where(~folder.isin(start["replaced"]))
-        if not start["rewritten"]:
-            return appended.select(columns)
-        choices = ",".join(re.sub(r"([,}])", r"\\\1", folder) for folder in start["rewritten"])
-        rewritten = self._stream_files(f"{self.root}/{{{choices}}}", "part-*", max_bytes)
-        return appended.select(columns).union(rewritten.select(columns))
+        """Follow the appended files; see :mod:`weirhouse.tables.tail`."""
+        with self._lock:
+            return follow(self, checkpoint, since, max_bytes)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(self._clustered(rows), [], batch)
@@ -131,25 +100,14 @@ class ParquetTable(Table):
 
     def merge(self, changes: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:
         """Rewrite only the partitions in which a stored row can change, and append to the others."""
-        only_inserts = rule.situations == {"NOT MATCHED"}
         with self._lock:
-            if not only_inserts and not self.partition_by and self._are_small([""]):
-                self._write(merge(self.read(), changes, rule), [""], batch)
-                return
-            changes = changes.persist()
-            try:
-                affected = [] if only_inserts else self._affected_partitions(changes, rule)
-                stored = self._read_partitions(affected)
-                if not only_inserts and self._are_small(affected):
-                    rows = merge(stored, changes, rule)
-                else:
-                    # Once cached, the changes have a measured size, from which Spark decides on a broadcast.
-                    changes.count()
-                    inserted = inserted_rows(self.read() if only_inserts else stored, changes, rule)
-                    rows = surviving_rows(stored, changes, rule).union(inserted)
-                self._write(self._clustered(rows), affected, batch)
-            finally:
-                changes.unpersist()
+            if rule.situations == {"NOT MATCHED"}:
+                self._insert_missing(changes, rule, batch)
+            elif not self.partition_by:
+                self._merge_into([""], changes, rule, batch)
+            else:
+                with cached(changes):
+                    self._merge_into(self._affected_partitions(changes, rule), changes, rule, batch)
 
     def delete_partitions(self, where: str) -> None:
         with self._lock:
@@ -167,10 +125,9 @@ class ParquetTable(Table):
         with self._lock:
             candidates = self._changed_since_compaction
             while True:
-                usage = {name: self.storage.usage(folder) for name, folder in self.folders(candidates).items()}
                 wanted_files = {
                     name: max(1, round(size / target_bytes))
-                    for name, (files, size) in usage.items()
+                    for name, (files, size) in self._usage(candidates).items()
                     if files > 1 and size / files < target_bytes / 4
                 }
                 if not wanted_files:
@@ -183,9 +140,14 @@ class ParquetTable(Table):
         """Delete the replaced folders that this run wrote. Those of earlier runs are never deleted."""
         with self._lock:
             deadline = time.monotonic() - retention.total_seconds()
-            for folder in [folder for folder, replaced_at in self._replaced_at.items() if replaced_at <= deadline]:
-                self.storage.remove(folder)
+            expired = [folder for folder, replaced_at in self._replaced_at.items() if replaced_at <= deadline]
+            close_replay_before(self, expired)
+            concurrently(self.storage.remove, expired)
+            for folder in expired:
                 del self._replaced_at[folder]
+            for version in {folder.rsplit("/", len(self.partition_by))[0] for folder in expired}.difference(expired):
+                if not self.storage.glob(version + "/*=*" * len(self.partition_by) + "/*"):
+                    self.storage.remove(version)
 
     def recover(self, batch: Batch) -> bool:
         staged, published = self._markers(batch)
@@ -193,6 +155,9 @@ class ParquetTable(Table):
             if self.storage.exists(staged):
                 self._publish(**json.loads(self.storage.read_text(staged)), batch_label=str(batch.number))
                 self.storage.move(staged, published)
+                _, outdated = self._markers(batch._replace(number=batch.number - _MARKERS_KEPT))
+                if self.storage.owns(outdated):
+                    self.storage.remove(outdated)
             return self.storage.exists(published)
 
     def _write(self, rows: DataFrame, replacing: list[str], batch: Batch | None) -> None:
@@ -221,37 +186,39 @@ class ParquetTable(Table):
         appending = staged.keys() - replacing
 
         with self._lock:
-            known = set(self.partitions.names())
-            before = self.folders(known & {*staged, *replacing})
-            landing = self.storage.new_folder(f"{self.root}/{LANDED}")
-            after = {
-                name: (before.get(name, f"{landing}/{name}") if name in appending else f"{version}/{name}").rstrip("/")
-                for name in staged
-            }
-            for name in appending - before.keys():
-                self.storage.make_folder(after[name])
-            self.partitions.add({name: after[name] for name in after.keys() - known})
-            for name in after.keys() & known:
-                if after[name] != before.get(name):
-                    self.partitions.relocate(name, after[name])
-            self.partitions.drop(set(replacing) - staged.keys())
-
+            folders = self._register(version, staged.keys(), set(replacing))
             now = time.time_ns() // 1000
-            for name in appending:
-                for path in staged[name]:
-                    folder, _, file_name = path.rpartition("/")
-                    committed = folder.rpartition("=")[2] if extra_levels else now
-                    self.storage.move(path, f"{after[name]}/append-{committed}-{batch_label}-{file_name}")
+            renames = [
+                (path, f"{folders[name]}/{_appended_name(path, now, batch_label)}")
+                for name in appending
+                for path in staged[name]
+            ]
+            concurrently(lambda rename: self.storage.move(*rename), renames)
             self.spark.catalog.refreshTable(self.name)
-
-            self._note_replaced(set(before.values()) - set(after.values()))
             if self._changed_since_compaction is not None:
                 self._changed_since_compaction |= staged.keys()
         if appending == staged.keys() and self.storage.owns(version):
             self.storage.remove(version)
 
-    def _note_replaced(self, folders: Iterable[str]) -> None:
-        self._replaced_at |= dict.fromkeys(filter(self.storage.owns, folders), time.monotonic())
+    def _register(self, version: str, staged: Set[str], replacing: Set[str]) -> dict[str, str]:
+        """Make the catalog name the folder in which each staged partition's files belong, and return these."""
+        known = set(self.partitions.names())
+        before = self.folders(known & (staged | replacing))
+        landing = self.storage.new_folder(f"{self.root}/{LANDED}")
+        created = {name: f"{landing}/{name}".rstrip("/") for name in staged - replacing - before.keys()}
+        changed = created | {name: f"{version}/{name}".rstrip("/") for name in staged & replacing}
+
+        concurrently(self.storage.make_folder, created.values())
+        self.partitions.add({name: changed[name] for name in changed.keys() - known})
+        concurrently(lambda name: self.partitions.relocate(name, changed[name]), changed.keys() & known)
+        self.partitions.drop(replacing - staged)
+
+        after = {name: changed.get(name) or before[name] for name in staged}
+        self._note_replaced(set(before.values()) - set(after.values()))
+        return after
+
+    def _note_replaced(self, paths: Iterable[str]) -> None:
+        self._replaced_at |= dict.fromkeys(filter(self.storage.owns, paths), time.monotonic())
 
     def _read_partitions(self, names: Collection[str]) -> DataFrame:
         return self.read().where(self.partitions.selecting(names))
@@ -261,8 +228,31 @@ class ParquetTable(Table):
         rows = self.conform(rows)
         return rows.hint("rebalance", *self._partition_columns()) if self.partition_by else rows
 
+    def _usage(self, partitions: Collection[str] | None) -> dict[str, tuple[int, int]]:
+        folders = self.folders(partitions)
+        return dict(zip(folders, concurrently(self.storage.usage, folders.values())))
+
     def _are_small(self, partitions: Collection[str]) -> bool:
-        return sum(self.storage.usage(folder)[1] for folder in self.folders(partitions).values()) <= SMALL_FILE_BYTES
+        """Whether some partitions hold few bytes. Very many of them count as large without being listed."""
+        if len(partitions) > _PARTITIONS_WORTH_LISTING:
+            return False
+        return sum(size for _, size in self._usage(partitions).values()) <= self.small_table_bytes
+
+    def _insert_missing(self, changes: DataFrame, rule: MergeRule, batch: Batch | None) -> None:
+        if self._are_small(self.partitions.names()):
+            self.append(inserted_rows(self.read(), changes, rule, small_target=True), batch)
+        else:
+            with measured(changes):
+                self.append(inserted_rows(self.read(), changes, rule), batch)
+
+    def _merge_into(self, partitions: list[str], changes: DataFrame, rule: MergeRule, batch: Batch | None) -> None:
+        stored = self._read_partitions(partitions)
+        if self._are_small(partitions):
+            self._write(self._clustered(merge(stored, changes, rule)), partitions, batch)
+        else:
+            with measured(changes):
+                rows = surviving_rows(stored, changes, rule).union(inserted_rows(stored, changes, rule))
+                self._write(self._clustered(rows), partitions, batch)
 
     def _affected_partitions(self, changes: DataFrame, rule: MergeRule) -> list[str]:
         if not self.partition_by or "NOT MATCHED BY SOURCE" in rule.situations:
@@ -286,29 +276,8 @@ class ParquetTable(Table):
         placed = rows.join(small_table(self.spark, shares, "_partition string, _first int, _files int"), "_partition")
         return placed.repartitionById(tasks, task).to(self.schema)
 
-    def _stream_files(self, folders: str, file_names: str, max_bytes: str | None) -> DataFrame:
-        stored = [field for field in self.schema if field.name not in self.partition_by]
-        in_path = [StructField(VERSION, StringType()), *(self.schema[column] for column in self.partition_by)]
-        reader = self.spark.readStream.schema(StructType(stored + in_path))
-        if max_bytes:
-            reader = reader.option("maxBytesPerTrigger", byte_count(max_bytes))
-        return reader.options(basePath=self.root, pathGlobFilter=file_names).parquet(folders)
-
-    def _starting_point(self, checkpoint: str) -> dict[str, list[str]]:
-        """The folders that were already replaced, or the result of a rewrite, when a stream first started."""
-        storage, path = Storage(self.spark, checkpoint), f"{checkpoint}/starting-point.json"
-        if not storage.exists(path):
-            with self._lock:
-                live = set(self.folders().values())
-                unused = set(self.storage.glob(self.folder_pattern())) - live
-                replaced = [folder for folder in unused if self.storage.glob(f"{folder}/append-*")]
-            if not all(folder.startswith(f"{self.root}/") for folder in live):
-                raise ValueError(f"{self.name} holds files written by other tools; overwrite it once before tailing it")
-            start = {"replaced": replaced, "rewritten": [f for f in live if f.startswith(f"{self.root}/{WRITTEN}")]}
-            relative = {kind: [f.removeprefix(f"{self.root}/") for f in folders] for kind, folders in start.items()}
-            storage.write_text(path, json.dumps(relative))
-        return json.loads(storage.read_text(path))
-
-
-def _number_in_file_name(group: int) -> Column:
-    return F.regexp_extract("_metadata.file_name", r"^append-(-?\d+)-(\d*)-", group).try_cast("bigint")
+
+def _appended_name(staged_path: str, now: int, batch_label: str) -> str:
+    folder, _, file_name = staged_path.rpartition("/")
+    level, _, past_commit = folder.rpartition("/")[2].partition("=")
+    return f"{APPENDED}{past_commit if level == _COMMIT else now}-{batch_label}-{file_name}"

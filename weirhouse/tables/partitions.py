@@ -35,13 +35,16 @@ class Partitions:
         """The partitions that meet a SQL condition, which may use partition columns only."""
         if not self._fields:
             raise ValueError(f"{self._table} is not partitioned")
-        return _first_column(self._typed_listing().where(condition))
+        typed = self._listing().toDF("_name").select("_name", *self.values_in(F.col("_name")))
+        # The alias stops the condition from reaching any column but these.
+        return _first_column(typed.alias("partitions").where(condition))
 
     def holding(self, rows: DataFrame) -> list[str]:
         """The partitions that agree with some row on the partition columns that ``rows`` has."""
-        values = F.struct(*(identifier(field.name) for field in self._fields if field.name in rows.columns))
-        wanted = rows.select(values.alias("_wanted")).distinct()
-        return _first_column(self._typed_listing().join(wanted, values == F.col("_wanted"), "left_semi"))
+        levels = [level for level, field in enumerate(self._fields) if field.name in rows.columns]
+        spelled = (f"nullif(string({identifier(self._fields[level].name)}), '')" for level in levels)
+        wanted = set(map(tuple, rows.selectExpr(*spelled).distinct().collect()))
+        return [name for name in self.names() if tuple(_values(name)[level] for level in levels) in wanted]
 
     def values_in(self, name: Column) -> list[Column]:
         """The typed partition columns that a partition's name spells out."""
@@ -84,11 +87,6 @@ class Partitions:
     def _listing(self) -> DataFrame:
         return self._spark.sql(f"SHOW PARTITIONS {self._table}")
 
-    def _typed_listing(self) -> DataFrame:
-        names = self._listing().toDF("_name")
-        # The alias stops a condition from reaching any column but these.
-        return names.select("_name", *self.values_in(F.col("_name"))).alias("partitions")
-
     def _spec(self, name: str) -> str:
         if not self._fields:
             return ""

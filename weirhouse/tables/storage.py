@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_WORKERS = ThreadPoolExecutor(max_workers=8, thread_name_prefix="weirhouse-storage")
+
 
 class Storage:
-    """The file system that holds ``path``. It deletes nothing but folders that it has named itself."""
+    """The file system that holds ``path``. It deletes nothing but what it has created itself."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_folders: set[str] = set()
+        self._own_paths: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -42,6 +49,9 @@ class Storage:
         """Rename a file. The destination's folder must exist."""
         if not self._fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"Could not move {source} to {destination}")
+        if source in self._own_paths:
+            self._own_paths.remove(source)
+            self._own_paths.add(destination)
 
     def date_in_order(self, paths: Sequence[str]) -> None:
         """Give files rising modification times, which is the order in which Spark streams them."""
@@ -63,6 +73,7 @@ class Storage:
         """Create a small UTF-8 file, which appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
+        self._own_paths.add(draft)
         try:
             stream.write(text.encode())
         finally:
@@ -72,17 +83,17 @@ class Storage:
     def new_folder(self, prefix: str) -> str:
         """Name a folder that does not exist yet. Whatever is put in it may later be removed."""
         folder = prefix + uuid.uuid4().hex
-        self._own_folders.add(folder)
+        self._own_paths.add(folder)
         return folder
 
     def owns(self, path: str) -> bool:
-        """Whether ``path`` is, or lies in, a folder from :meth:`new_folder`."""
+        """Whether ``path`` is a file from :meth:`write_text`, or is or lies in a folder from :meth:`new_folder`."""
         parts = path.split("/")
         ancestors = ("/".join(parts[: depth + 1]) for depth in range(len(parts)))
-        return ".." not in parts and not self._own_folders.isdisjoint(ancestors)
+        return ".." not in parts and not self._own_paths.isdisjoint(ancestors)
 
     def remove(self, path: str) -> None:
-        """Delete an own folder, or a part of one."""
+        """Delete an own file or folder."""
         if not self.owns(path):
             raise PermissionError(f"Refusing to delete {path}, which this run did not create")
         self._fs.delete(self._path(path), True)
@@ -91,3 +102,12 @@ class Storage:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file on any file system."""
     return Storage(spark, path).read_text(path)
+
+
+def concurrently(call: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Make several calls to storage or the catalog at once, since each mostly waits for its answer."""
+    if len(items) < 2:
+        return [call(item) for item in items]
+    calls = [_WORKERS.submit(call, item) for item in items]
+    wait(calls)
+    return [finished.result() for finished in calls]

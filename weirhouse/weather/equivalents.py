@@ -14,12 +14,13 @@ SQL_FOLDER = Path(__file__).resolve().parent / "sql"
 
 def equivalent_sql(job: str, folder: Path = SQL_FOLDER) -> str:
     """The self-contained query for a job. It leaves out any column whose value the job is free to choose."""
-    return _with_views((folder / f"{job}.sql").read_text(encoding="utf-8"))
+    return with_views((folder / f"{job}.sql").read_text(encoding="utf-8"))
 
 
-def _with_views(query: str) -> str:
+def with_views(query: str) -> str:
+    """A query preceded by the definitions of the views that it names."""
     used = [view for view in sorted(SQL_FOLDER.glob("views/*.sql")) if re.search(rf"\b{view.stem}\b", query)]
     if not used:
         return query
-    views = ",\n".join(f"{view.stem} AS (\n{_with_views(view.read_text(encoding='utf-8'))})" for view in used)
+    views = ",\n".join(f"{view.stem} AS (\n{with_views(view.read_text(encoding='utf-8'))})" for view in used)
     return f"WITH {views}\nSELECT * FROM (\n{query})"

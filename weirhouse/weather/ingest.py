@@ -16,7 +16,7 @@ from weirhouse.streaming.query import finish, stream_writer
 from weirhouse.streaming.silver import SilverStream
 from weirhouse.tables.base import Table
 from weirhouse.tables.lakehouse import Lakehouse
-from weirhouse.tables.parquet import batch_number
+from weirhouse.tables.layout import batch_number
 from weirhouse.weather import dataset
 from weirhouse.weather.reports import daily_peaks
 

@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.frames import no_rows
 from weirhouse.functions.text import trimmed_or_null
 from weirhouse.monitoring.traffic import sliding_throughput
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.lookup import lookup_join, snapshot
 from weirhouse.operators.merge import Clause, MergeRule
 from weirhouse.plans.settings import DRAIN
-from weirhouse.session import no_rows
 from weirhouse.sources.envelope import DAY, IDENTITY, with_day
 from weirhouse.sources.replay import ARRIVAL, Replay
 from weirhouse.streaming.aftermath import Aftermath, interleave
@@ -35,7 +35,8 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = dataset.load(spark, data_dir, "weather_messages").select("topic", "timestamp", "value", ARRIVAL)
     windows = lakehouse.create("silver.throughput", sliding_throughput(messages, ARRIVAL).schema)
     sink = merge_into(windows, MergeRule.upsert(["topic", "window_start"]))
-    _drain(lakehouse, "throughput", (sliding_throughput(week, ARRIVAL) for week in Replay(messages)), sink, "update")
+    updates = (sliding_throughput(feed, ARRIVAL) for feed in Replay.in_bulk(messages))
+    _drain(lakehouse, "throughput", updates, sink, output_mode="update")
     return windows.read()
 
 
@@ -72,12 +73,14 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_producer_sessions(spark: SparkSession, data_dir: str, max_pause: timedelta = timedelta(hours=1)) -> DataFrame:
+def stream_producer_sessions(
+    spark: SparkSession, data_dir: str, max_pause: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """The stretches in which each producer, known by its message key, was sending."""
     lakehouse = Lakehouse.scratch(spark)
     arrivals = dataset.load(spark, data_dir, "weather_messages").select("key", ARRIVAL)
     tracker = SessionTracker(lakehouse, "silver.sessions", arrivals.schema, ["key"], ARRIVAL, max_pause)
-    _drain(lakehouse, "sessions", (week.where("key IS NOT NULL") for week in Replay(arrivals)), tracker)
+    _drain(lakehouse, "sessions", (feed.where("key IS NOT NULL") for feed in Replay.in_bulk(arrivals)), tracker)
     return tracker.sessions().selectExpr("hex(key) AS key_hex", "session_start", "session_end", "row_count")
 
 
@@ -90,7 +93,7 @@ def stream_wind_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = STR
     lakehouse = Lakehouse.scratch(spark)
     archive = dataset.load(spark, data_dir, "weather_messages").select(*IDENTITY, "value", ARRIVAL)
     alerts = ThresholdAlerts(lakehouse, "silver.wind_alerts", winds(archive).schema, rule)
-    _drain(lakehouse, "wind_alerts", map(winds, Replay(archive)), alerts)
+    _drain(lakehouse, "wind_alerts", map(winds, Replay.in_bulk(archive)), alerts)
     return alerts.output.read().select(*IDENTITY, ARRIVAL, "location", "event", "wind")
 
 
@@ -114,7 +117,8 @@ def stream_alert_readings_join(spark: SparkSession, data_dir: str, span: timedel
     """For each wind warning, how many readings came from its key within ``span``, and their strongest wind."""
 
     def events(forecasts: DataFrame, messages: DataFrame) -> DataFrame:
-        warnings = with_data(forecasts, "alerts: array<struct<kind: string>>").where("array_contains(data.alerts.kind, 'wind')")
+        with_alerts = with_data(forecasts, "alerts: array<struct<kind: string>>")
+        warnings = with_alerts.where("array_contains(data.alerts.kind, 'wind')")
         readings = with_reading_fields(messages, "wind").select(*IDENTITY, "key", ARRIVAL, measure("wind"))
         return interleave(warnings.select(*IDENTITY, "key", ARRIVAL), readings)
 
@@ -126,7 +130,8 @@ def stream_alert_readings_join(spark: SparkSession, data_dir: str, span: timedel
     aftermath = Aftermath(
         lakehouse, "silver.wind_warnings", events(*archives).schema, key="key", time=ARRIVAL, measure="wind", span=span
     )
-    _drain(lakehouse, "wind_warnings", (events(*weeks) for weeks in Replay.together(*map(Replay, archives))), aftermath)
+    in_step = Replay.together(*map(Replay.in_bulk, archives))
+    _drain(lakehouse, "wind_warnings", (events(*feeds) for feeds in in_step), aftermath)
     return aftermath.results().selectExpr(*IDENTITY, "readings", "peak AS max_wind")
 
 
@@ -135,7 +140,9 @@ def _place() -> Column:
     return F.lower(trimmed_or_null(F.translate("location", "+", " "))).alias("place")
 
 
-def _drain(lakehouse: Lakehouse, name: str, feeds: Iterable[DataFrame], sink: Sink, output_mode: str = "append") -> None:
+def _drain(
+    lakehouse: Lakehouse, name: str, feeds: Iterable[DataFrame], sink: Sink, output_mode: str = "append"
+) -> None:
     """Drain each feed in turn into ``sink``, resuming from one checkpoint."""
     checkpoint = lakehouse.path(f"checkpoints/{name}")
     for feed in feeds:

@@ -116,7 +116,8 @@ def forecast_composite_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         tie_break=(*MESSAGE_ORDER, "day_pos"),
         trigger=DRAIN,
     )
-    forecasts = drain_each(Lakehouse.scratch(spark), upserting, Replay(dataset.load(spark, data_dir, "forecast_messages")))
+    weeks = Replay(dataset.load(spark, data_dir, "forecast_messages"))
+    forecasts = drain_each(Lakehouse.scratch(spark), upserting, weeks)
     return forecasts.select("location", "forecast_date", "issued_at", "model", "high", "low", "rain")
 
 
@@ -137,7 +138,7 @@ def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     history.add(first_versions)
     spec = dataset.spec(spark, "station_versions")
     for changes in Replay(dataset.load(spark, data_dir, "station_changes")):
-        finish(start(spec.apply(changes), history, "station_history_stream", lakehouse.path("checkpoints/history"), DRAIN))
+        finish(start(spec.apply(changes), history, "history_stream", lakehouse.path("checkpoints/history"), DRAIN))
     return history.periods.read()
 
 

@@ -30,7 +30,9 @@ WET_WEATHER_KNOTS = {
 }
 
 
-def location_climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 4, min_readings: int = 10) -> DataFrame:
+def location_climate_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, min_readings: int = 10
+) -> DataFrame:
     """Group the locations into climate types by their mean temperature, humidity and wind."""
     means = {name: f"mean_{name}" for name in ("temperature", "humidity", "wind")}
     climates = (

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.operators.dedup import DEFAULT_DELAY
+from weirhouse.functions.clock import utc_week
+from weirhouse.monitoring.loads import LINEAGE
+from weirhouse.operators.dedup import DEFAULT_DELAY, collapse_floods
 from weirhouse.plans.settings import DRAIN
 from weirhouse.sources.envelope import IDENTITY, to_bronze, with_day, with_text_payload
-from weirhouse.sources.replay import ARRIVAL, Replay
+from weirhouse.sources.replay import ARRIVAL, BULK_WEEKS, Replay
 from weirhouse.streaming.quarantine import OK, route_by_verdict, with_verdict
 from weirhouse.streaming.query import finish, start, stream_writer
 from weirhouse.streaming.silver import SilverStream
@@ -64,7 +66,7 @@ def text_table_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("load_time", F.current_timestamp())
         .select(columns.names)
     )
-    finish(stream_writer(readings, "text_to_silver_stream", lakehouse.path("checkpoints/silver"), DRAIN).toTable(silver))
+    finish(stream_writer(readings, "flattening_stream", lakehouse.path("checkpoints/silver"), DRAIN).toTable(silver))
     return spark.table(silver)
 
 
@@ -103,28 +105,30 @@ def full_spec_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         expire_keys=True,
         trigger=DRAIN,
     )
-    return drain_each(Lakehouse.scratch(spark), refining, [dataset.stream(spark, data_dir, "forecast_messages")])
+    return _deduplicate(refining, dataset.load(spark, data_dir, "forecast_messages"), utc_week(ARRIVAL, BULK_WEEKS))
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass good readings to silver and set the others aside; return the verdict on every row of both tables."""
     lakehouse = Lakehouse.scratch(spark)
-    spec, schema = dataset.spec(spark, "readings"), dataset.payload_schema(spark, "reading")
-    judged = with_verdict(to_bronze(dataset.stream(spark, data_dir, "weather_messages")), "location")
-    silver = lakehouse.create(SILVER_READINGS, spec.apply(judged, schema).schema)
-    quarantine = lakehouse.create("silver.quarantine", judged.schema)
-    sink = route_by_verdict(silver, lambda good: spec.apply(good, schema), quarantine)
+    spec, messages = dataset.spec(spark, "readings"), to_bronze(dataset.stream(spark, data_dir, "weather_messages"))
+    judged = with_verdict(messages, dataset.payload_schema(spark, "reading"), "location")
+    silver = lakehouse.create(SILVER_READINGS, spec.shape(judged).schema)
+    quarantine = lakehouse.create("silver.quarantine", judged.drop("payload").schema)
+    sink = route_by_verdict(silver, spec.shape, quarantine)
     finish(start(judged, sink, "quarantine_stream", lakehouse.path("checkpoints/quarantine"), DRAIN))
 
-    passed = silver.read().select(*(F.col(f"kafka_{name}").alias(name) for name in IDENTITY), F.lit(OK).alias("verdict"))
+    passed = silver.read().select(*LINEAGE, F.lit(OK)).toDF(*IDENTITY, "verdict")
     return passed.union(quarantine.read().select(*IDENTITY, "verdict"))
 
 
 def stream_late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arrival per topic, key and timestamp, dropping what is behind the three-day watermark."""
-    weeks = Replay(dataset.load(spark, data_dir, "weather_messages").select("topic", "key", "timestamp", ARRIVAL))
-    refining = SilverStream(dataset.spec(spark, "first_arrivals"), "silver.arrivals", "checkpoints/silver", trigger=DRAIN)
-    return drain_each(Lakehouse.scratch(spark), refining, weeks)
+    messages = dataset.load(spark, data_dir, "weather_messages").select("topic", "key", "timestamp", ARRIVAL)
+    refining = SilverStream(
+        dataset.spec(spark, "first_arrivals"), "silver.arrivals", "checkpoints/silver", trigger=DRAIN
+    )
+    return _deduplicate(refining, messages, utc_week(ARRIVAL))
 
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -132,7 +136,9 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str, delay: str = DEFAU
 
     The stream remembers a digest of each value, so its state does not depend on the size of the messages.
     """
-    messages = dataset.load(spark, data_dir, "weather_messages").select("topic", "key", "timestamp", "value", ARRIVAL)
+    messages = dataset.load(spark, data_dir, "weather_messages").selectExpr(
+        "topic", "key", "timestamp", "unhex(sha2(value, 256)) AS value_digest", "md5(value) AS value_md5", ARRIVAL
+    )
     refining = SilverStream(
         dataset.spec(spark, "fresh_contents"),
         "silver.contents",
@@ -141,13 +147,13 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str, delay: str = DEFAU
         expire_keys=True,
         trigger=DRAIN,
     )
-    weeks = (week.withColumn("value_digest", F.unhex(F.sha2("value", 256))) for week in Replay(messages))
-    passed = drain_each(Lakehouse.scratch(spark), refining, weeks)
+    passed = _deduplicate(refining, messages, utc_week(ARRIVAL))
     return passed.groupBy(passed.columns).agg(F.count("*").alias("kept"))
 
 
-def keep_each_message_once(spark: SparkSession, feeds: Iterable[DataFrame]) -> DataFrame:
-    """Refine feeds of messages that follow their arrival, so that silver holds each broker message once."""
+def keep_each_message_once(messages: DataFrame, delivery: Column) -> DataFrame:
+    """Stream messages, one batch per date of ``delivery``, so that silver holds each broker message once."""
+    spark = messages.sparkSession
     refining = SilverStream(
         dataset.spec(spark, "unique_messages"),
         SILVER_READINGS,
@@ -156,7 +162,13 @@ def keep_each_message_once(spark: SparkSession, feeds: Iterable[DataFrame]) -> D
         expire_keys=True,
         trigger=DRAIN,
     )
-    return drain_each(Lakehouse.scratch(spark), refining, feeds)
+    return _deduplicate(refining, messages, delivery)
+
+
+def _deduplicate(stream: SilverStream, archive: DataFrame, period: Column) -> DataFrame:
+    """Replay an archive through a stream whose spec deduplicates, restarting it for each period."""
+    batched = collapse_floods(archive, [*map(F.col, stream.spec.stream_dedup), period])
+    return drain_each(Lakehouse.scratch(archive.sparkSession), stream, Replay(batched, period))
 
 
 def _refined_forecasts(spark: SparkSession, data_dir: str, spec_name: str) -> DataFrame:

@@ -29,7 +29,8 @@ def silver_backfill(spark: SparkSession, data_dir: str, days: Sequence[date] = F
     in_range = f"timestamp >= '{min(days)}' AND timestamp < date_add('{max(days)}', 1)"
     messages = with_day(dataset.load(spark, data_dir, "weather_messages").where(in_range)).where(chosen)
     once_each = messages.select(*IDENTITY, "timestamp", DAY, "value").distinct()
-    history.overwrite(dataset.spec(spark, "readings").apply(once_each, dataset.payload_schema(spark, "reading")), where=chosen)
+    rebuilt = dataset.spec(spark, "readings").apply(once_each, dataset.payload_schema(spark, "reading"))
+    history.overwrite(rebuilt, where=chosen)
     return history.read().select(*LINEAGE, DAY, "location", "temperature", "humidity", "wind")
 
 

@@ -24,7 +24,8 @@ def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_temperatures(readings: DataFrame) -> DataFrame:
     """The number of ``readings`` and their mean ``temperature`` per location and observed ``hour_start``."""
-    hours = with_measures(readings, "temperature").groupBy("location", slot_start("kafka_timestamp", HOUR).alias("hour_start"))
+    hour_start = slot_start("kafka_timestamp", HOUR).alias("hour_start")
+    hours = with_measures(readings, "temperature").groupBy("location", hour_start)
     return hours.agg(F.count("*").alias("readings"), F.avg("temperature").alias("temperature"))
 
 

@@ -1,4 +1,6 @@
-WITH days_once AS (SELECT DISTINCT topic, partition, "offset", location, day, day_number FROM forecast_days WHERE key IS NOT NULL)
+WITH days_once AS (
+    SELECT DISTINCT topic, partition, "offset", location, day, day_number FROM forecast_days WHERE key IS NOT NULL
+)
 SELECT topic, partition, "offset", location, hour_pos,
        (day.date + to_hours(slot.hour)) AT TIME ZONE 'UTC' AS valid_at,
        (slot.temperature::DOUBLE - 32) * 5 / 9 AS temperature_c,

@@ -8,6 +8,7 @@ matched AS (
     FROM hours ASOF JOIN hourly_means AS observed
         ON hours.location = observed.location AND hours.hour_start >= observed.hour_start
 )
-SELECT location, hour_start, if(age = 0, readings, 0) AS readings, if(age <= 6 * 3600, temperature, NULL) AS temperature,
+SELECT location, hour_start, if(age = 0, readings, 0) AS readings,
+       if(age <= 6 * 3600, temperature, NULL) AS temperature,
        CASE WHEN age = 0 THEN 'observed' WHEN age <= 6 * 3600 THEN 'carried' ELSE 'missing' END AS origin
 FROM matched

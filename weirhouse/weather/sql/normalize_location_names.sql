@@ -6,7 +6,8 @@ WITH spelled AS (
 ),
 cleaned AS (
     SELECT location, row_count, array_to_string(
-        [if(regexp_matches(tidy[i - 1], '\pL'), lower(tidy[i]), upper(tidy[i])) FOR i IN generate_series(1, length(tidy))], ''
+        [if(regexp_matches(tidy[i - 1], '\pL'), lower(tidy[i]), upper(tidy[i]))
+         FOR i IN generate_series(1, length(tidy))], ''
     ) AS clean_name
     FROM spelled
 )

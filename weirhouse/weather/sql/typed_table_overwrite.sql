@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT *, [temperature, replace(precipitation, '%', ''), replace(humidity, '%', ''), replace(wind, ' mph', '')] AS texts,
+    SELECT *, [temperature, replace(precipitation, '%', ''), replace(humidity, '%', ''), replace(wind, ' mph', '')]
+               AS texts,
            [TRY_CAST(regexp_extract(t, '^ *([+-]?[0-9]{1,9})([.][0-9]+)? *$', 1) AS INT) FOR t IN texts] AS numbers
     FROM weather_history
 )
