@@ -13,11 +13,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.session import build_session, small_table
+from weirhouse.frames import small_table
+from weirhouse.session import build_session
 from weirhouse.weather.dataset import SCHEMAS
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 
+BRONZE_COLUMNS = (
+    "pipeline_id group_id kafka_topic username_key password_key server region bronze_table bronze_database "
+    "bronze_checkpoint trigger_interval maxOffsetsPerTrigger minPartitions partition_cols optimized_write "
+    "optimize_batch_frequency"
+).split()
+SILVER_COLUMNS = (
+    "pipeline_id group_id bronze_database bronze_table silver_database silver_table silver_checkpoint "
+    "silver_transformation_json_path use_schema schema_json_loc partition_cols silver_custom_merge_path "
+    "trigger_interval delta_starting_timestamp maxBytesPerTrigger"
+).split()
+
 
 def local_session(folder: Path) -> SparkSession:
     settings = {
@@ -63,6 +75,12 @@ def messages(spark: SparkSession, *rows: tuple) -> DataFrame:
     return small_table(spark, rows, SCHEMAS["weather_messages"])
 
 
+def sheet(spark: SparkSession, columns: list[str], *rows: dict[str, str | None]) -> DataFrame:
+    """A control sheet in which every cell that a row does not mention is empty."""
+    cells = [[row.get(name) for name in columns] for row in rows]
+    return small_table(spark, cells, ", ".join(f"{name} string" for name in columns))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -79,7 +97,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | list[tup
     got = Counter(map(comparable, rows_of(actual)))
     wanted = Counter(map(comparable, expected if isinstance(expected, list) else rows_of(expected)))
     surplus, missing = list(got - wanted), list(wanted - got)
-    assert not surplus and not missing, f"{len(surplus)} unexpected: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
+    assert not surplus + missing, f"{len(surplus)} unexpected: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
 def run_sql(data_dir: str, query: str, **results: pa.Table) -> pa.Table:
