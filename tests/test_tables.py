@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from itertools import count
 
@@ -18,6 +20,7 @@ from weirhouse.streaming.query import finish, start
 from weirhouse.tables.base import Batch
 from weirhouse.tables.files import file_stats, storage_usage
 from weirhouse.tables.lakehouse import Lakehouse
+from weirhouse.tables.lease import lease
 from weirhouse.tables.tail import byte_count
 
 COLUMNS = "id int, day string"
@@ -34,8 +37,8 @@ def rows(spark):
 
 
 def reopened(lakehouse, name="db.events"):
-    """The table as an application that starts later sees it."""
-    return Lakehouse(lakehouse.spark, lakehouse.root, prefix=lakehouse.prefix).open(name)
+    """The table as another application sees it."""
+    return Lakehouse(lakehouse.spark.newSession(), lakehouse.root, prefix=lakehouse.prefix).open(name)
 
 
 def new_rows(lakehouse, table, checkpoint="tail", **options):
@@ -46,10 +49,11 @@ def new_rows(lakehouse, table, checkpoint="tail", **options):
 
 
 def fail_on_call(monkeypatch, owner, method, number):
+    """Make one call of a method fail, not counting those that take or return the writers' turn."""
     original, calls = getattr(owner, method), count(1)
 
     def failing(*arguments):
-        if next(calls) == number:
+        if "/_turn/" not in arguments[0] and next(calls) == number:
             raise OSError("made-up outage")
         return original(*arguments)
 
@@ -202,6 +206,45 @@ def test_a_failed_compaction_leaves_every_row(table, rows, monkeypatch):
     assert_same_rows(table.read(), [(1, "a"), (2, "b")] * 2)
 
 
+def test_an_append_by_another_application_during_compaction_is_kept(lakehouse, table, rows, monkeypatch):
+    for _ in range(2):
+        table.append(rows((1, "a"), (2, "b")))
+    stage = table._stage
+
+    def stage_then_interfere(compacted):
+        monkeypatch.undo()
+        version = stage(compacted)
+        reopened(lakehouse).append(rows((3, "a")))
+        return version
+
+    monkeypatch.setattr(table, "_stage", stage_then_interfere)
+    for files_left in (4, 2):
+        table.compact()
+        assert len(table.read().inputFiles()) == files_left
+        assert_same_rows(table.read(), [(1, "a"), (2, "b")] * 2 + [(3, "a")])
+
+
+def test_applications_that_share_a_table_lose_nothing(lakehouse, table, rows):
+    def write(number):
+        own = reopened(lakehouse)
+        for day in "abc":
+            own.append(rows((number, "a"), (number, day)))
+            own.compact()
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, range(3)))
+    table.refresh()
+    assert_same_rows(table.read(), [(number, day) for number in range(3) for day in "aaaabc"])
+
+
+def test_the_turn_of_a_dead_writer_is_taken_over(lakehouse):
+    folder, started = lakehouse.path("turn"), time.time()
+    lakehouse.storage.make_folder(f"{folder}/{started + 0.3}-dead")
+    with lease(lakehouse.storage, folder, timedelta(minutes=1)):
+        assert time.time() > started + 0.3
+    assert lakehouse.storage.glob(f"{folder}/*") == [f"{folder}/0-free"]
+
+
 def test_clean_up_waits_for_the_retention_and_spares_other_runs_files(lakehouse, table, rows):
     def files(of):
         return rows_of(storage_usage(of).select("live_files", "stale_files"))

@@ -73,6 +73,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def catch_up_batch_bytes(spark: SparkSession) -> int:
+    """A batch size for working off a backlog: enough to keep every core busy, yet cheap to repeat after a crash."""
+    return spark.sparkContext.defaultParallelism * 2**30
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back afterwards."""

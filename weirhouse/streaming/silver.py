@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from weirhouse.frames import no_rows
 from weirhouse.operators.dedup import DEFAULT_DELAY
 from weirhouse.operators.merge import MergeRule, merge
-from weirhouse.plans.settings import DEFAULT_MAX_BYTES, SILVER_COMPACT_EVERY, parse_starting_time
+from weirhouse.plans.settings import DEFAULT_MAX_BYTES, DRAIN, SILVER_COMPACT_EVERY, parse_starting_time
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
 from weirhouse.plans.user_sql import parse_merge
-from weirhouse.streaming.query import start
+from weirhouse.session import catch_up_batch_bytes
+from weirhouse.streaming.query import finish, start
 from weirhouse.streaming.sinks import append_to, merge_into, with_upkeep
-from weirhouse.tables.base import DEFAULT_RETENTION
+from weirhouse.tables.base import DEFAULT_RETENTION, Table
 from weirhouse.tables.lakehouse import Lakehouse, absolute_path
 from weirhouse.tables.storage import read_text
 
@@ -93,6 +94,11 @@ class SilverStream:
         rows = source.tail(lakehouse.path(self.checkpoint), self.starting_time, self.max_bytes)
         return self.start_from(lakehouse, rows)
 
+    def catch_up(self, lakehouse: Lakehouse) -> Table:
+        """Refine all that is new in the source, in batches sized for the cluster, then stop and return the target."""
+        finish(replace(self, trigger=DRAIN, max_bytes=str(catch_up_batch_bytes(lakehouse.spark))).start(lakehouse))
+        return lakehouse.open(self.table)
+
     def start_from(self, lakehouse: Lakehouse, rows: DataFrame) -> StreamingQuery:
         """Start refining any stream. A missing target is created with the spec's columns.
 

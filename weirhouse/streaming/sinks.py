@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from weirhouse.frames import cached
+from weirhouse.operators.lookup import BROADCAST_BYTES, Snapshot, lookup_join
 from weirhouse.operators.merge import MergeRule
 from weirhouse.streaming.query import Sink
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
@@ -54,6 +56,17 @@ def merge_into(table: Table, rule: MergeRule, step: Step = _unchanged) -> Sink:
     return once(table, lambda rows, batch: table.merge(step(rows), rule, batch))
 
 
+def append_enriched(table: Table, lookup: Snapshot, key: str) -> Sink:
+    """Append each batch, left-joined to ``lookup`` on ``key``, without that column."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        # Joining to a large lookup takes several passes over the batch.
+        with nullcontext() if lookup.size_bytes <= BROADCAST_BYTES else cached(rows):
+            table.append(lookup_join(rows, lookup, key).drop(key), batch)
+
+    return once(table, write)
+
+
 def fan_out(*sinks: Sink) -> Sink:
     """Pass each batch to several sinks in order, reading it from its source once."""
 

@@ -1,0 +1,42 @@
+"""Taking turns at a short step among applications that share nothing but storage.
+
+The turn is a token in a folder. It is taken and returned by renaming, at which only one of several contenders
+can succeed. Its name says until when it is held, so the token of an application that died is taken over.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from datetime import timedelta
+
+from weirhouse.tables.storage import Storage
+
+_FREE = "0-free"
+_POLL_SECONDS = 0.05
+
+
+@contextmanager
+def lease(storage: Storage, folder: str, term: timedelta) -> Iterator[None]:
+    """Wait for the token in ``folder`` and hold it inside the block, which must end within ``term``."""
+    if not storage.exists(folder):
+        storage.make_folder(f"{folder}/{_FREE}")
+    while not (held := _take(storage, folder, term)):
+        time.sleep(_POLL_SECONDS)
+    try:
+        yield
+    finally:
+        storage.move(held, f"{folder}/{_FREE}")
+
+
+def _take(storage: Storage, folder: str, term: timedelta) -> str | None:
+    held = f"{folder}/{time.time() + term.total_seconds():.3f}-{uuid.uuid4().hex}"
+    for token in storage.glob(f"{folder}/*"):
+        held_until = float(token.rpartition("/")[2].partition("-")[0])
+        if held_until < time.time():
+            with suppress(OSError):
+                storage.move(token, held)
+                return held
+    return None

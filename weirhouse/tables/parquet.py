@@ -8,8 +8,9 @@ Every write is an ordinary Spark write to a new folder, followed by a cheap step
 A small marker between the two steps lets a retried micro-batch finish the first attempt's work instead of
 writing again. Readers need none of this: the table is what the catalog says it is.
 
-A replaced partition changes atomically; a write as a whole does not. All writers of one table must run in
-one application and share one :class:`ParquetTable`, as they do when they come from the same lakehouse.
+A replaced partition changes atomically; a write as a whole does not. Writers take turns at publishing, so any
+number of streams and applications may append to a table and compact it. A table that is merged into or
+overwritten must have just that one writer.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import json
 import threading
 import time
-from collections.abc import Collection, Iterable, Mapping, Sequence, Set
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence, Set
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import accumulate
 from urllib.parse import unquote
@@ -31,6 +33,7 @@ from weirhouse.functions.quoting import identifier
 from weirhouse.operators.merge import MergeRule, inserted_rows, matched_rows, merge, surviving_rows
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
 from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN
+from weirhouse.tables.lease import lease
 from weirhouse.tables.partitions import Partitions
 from weirhouse.tables.storage import Storage, concurrently
 from weirhouse.tables.tail import close_replay_before, follow
@@ -42,6 +45,9 @@ _COMMIT = "_commit"
 _PARTITIONS_WORTH_LISTING = 100
 # Spark's checkpoints go back this many batches by default, so no older one can be delivered again.
 _MARKERS_KEPT = 100
+# How long others wait for a writer that may have died while publishing.
+_TURN = timedelta(minutes=5)
+_TURN_PER_FILE = timedelta(milliseconds=100)
 
 
 class ParquetTable(Table):
@@ -61,7 +67,11 @@ class ParquetTable(Table):
         self.partitions = Partitions(spark, name, [schema[column] for column in partition_by])
         self._lock = threading.RLock()
         self._replaced_at: dict[str, float] = {}
-        self._changed_since_compaction: set[str] | None = None
+        self._uncompacted: set[str] | None = None
+
+    def refresh(self) -> None:
+        """Make the session forget which files it last saw."""
+        self.spark.catalog.refreshTable(self.name)
 
     def folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
         """The folder of each partition that has files, for the given partitions or for all."""
@@ -78,11 +88,10 @@ class ParquetTable(Table):
 
     def tail(self, checkpoint: str, since: datetime | None = None, max_bytes: str | None = None) -> DataFrame:
         """Follow the appended files; see :mod:`weirhouse.tables.tail`."""
-        with self._lock:
-            return follow(self, checkpoint, since, max_bytes)
+        return follow(self, checkpoint, since, max_bytes)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._write(self._clustered(rows), [], batch)
+        self._write(rows, [], batch)
 
     def append_commits(self, rows: DataFrame, committed_at: str) -> None:
         """Load an archive as past commits, one for each value of the extra timestamp column ``committed_at``."""
@@ -92,25 +101,23 @@ class ParquetTable(Table):
         self._publish(version, [], extra_levels=1)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, where: str | None = None) -> None:
-        with self._lock:
-            if where is None:
-                self._write(self._clustered(rows), self.partitions.names(), batch)
-            else:
-                self._write(self._clustered(rows.where(where)), self.partitions.meeting(where), batch)
+        if where is None:
+            self._write(rows, self.partitions.names(), batch)
+        else:
+            self._write(rows.where(where), self.partitions.meeting(where), batch)
 
     def merge(self, changes: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:
         """Rewrite only the partitions in which a stored row can change, and append to the others."""
-        with self._lock:
-            if rule.situations == {"NOT MATCHED"}:
-                self._insert_missing(changes, rule, batch)
-            elif not self.partition_by:
-                self._merge_into([""], changes, rule, batch)
-            else:
-                with cached(changes):
-                    self._merge_into(self._affected_partitions(changes, rule), changes, rule, batch)
+        if rule.situations == {"NOT MATCHED"}:
+            self._insert_missing(changes, rule, batch)
+        elif not self.partition_by:
+            self._merge_into([""], changes, rule, batch)
+        else:
+            with cached(changes):
+                self._merge_into(self._affected_partitions(changes, rule), changes, rule, batch)
 
     def delete_partitions(self, where: str) -> None:
-        with self._lock:
+        with self._turn():
             names = self.partitions.meeting(where)
             folders = self.folders(names)
             self.partitions.drop(names)
@@ -123,18 +130,18 @@ class ParquetTable(Table):
         when they are joined, so a partition is rewritten again if its new files still came out small.
         """
         with self._lock:
-            candidates = self._changed_since_compaction
-            while True:
-                wanted_files = {
-                    name: max(1, round(size / target_bytes))
-                    for name, (files, size) in self._usage(candidates).items()
-                    if files > 1 and size / files < target_bytes / 4
-                }
-                if not wanted_files:
-                    break
-                self._write(self._spread_over_files(wanted_files), list(wanted_files), None)
-                candidates = {name for name, files in wanted_files.items() if files > 1}
-            self._changed_since_compaction = set()
+            candidates, postponed = self._uncompacted, set()
+            while crowded := self._crowded(candidates, target_bytes / 4):
+                wanted_files = {name: max(1, round(size / target_bytes)) for name, (_, size) in crowded.items()}
+                version = self._stage(self._spread_over_files(wanted_files))
+                with self._turn(len(crowded)):
+                    # A partition that another application has changed meanwhile is left for the next time.
+                    unchanged = {name for name, usage in self._usage(crowded).items() if usage == crowded[name]}
+                    self._register(version, unchanged, unchanged)
+                self._note_replaced(_folder(version, name) for name in crowded.keys() - unchanged)
+                postponed |= crowded.keys() - unchanged
+                candidates = {name for name in unchanged if wanted_files[name] > 1}
+            self._uncompacted = postponed
 
     def remove_replaced_files(self, retention: timedelta = DEFAULT_RETENTION) -> None:
         """Delete the replaced folders that this run wrote. Those of earlier runs are never deleted."""
@@ -151,16 +158,19 @@ class ParquetTable(Table):
 
     def recover(self, batch: Batch) -> bool:
         staged, published = self._markers(batch)
-        with self._lock:
-            if self.storage.exists(staged):
-                self._publish(**json.loads(self.storage.read_text(staged)), batch_label=str(batch.number))
-                self.storage.move(staged, published)
-                _, outdated = self._markers(batch._replace(number=batch.number - _MARKERS_KEPT))
-                if self.storage.owns(outdated):
-                    self.storage.remove(outdated)
-            return self.storage.exists(published)
+        if self.storage.exists(staged):
+            self._publish(**json.loads(self.storage.read_text(staged)), batch_label=str(batch.number))
+            self.storage.move(staged, published)
+            _, outdated = self._markers(batch._replace(number=batch.number - _MARKERS_KEPT))
+            if self.storage.owns(outdated):
+                self.storage.remove(outdated)
+        return self.storage.exists(published)
 
     def _write(self, rows: DataFrame, replacing: list[str], batch: Batch | None) -> None:
+        rows = self.conform(rows)
+        if self.partition_by:
+            # Brings each partition's rows together. Adaptive execution splits the large ones again.
+            rows = rows.hint("rebalance", *self._partition_columns())
         if batch is None:
             self._publish(self._stage(rows), replacing)
         elif not self.recover(batch):
@@ -168,6 +178,14 @@ class ParquetTable(Table):
             self.storage.write_text(self._markers(batch)[0], json.dumps(intent))
             self.recover(batch)
 
+    @contextmanager
+    def _turn(self, files: int = 0) -> Iterator[None]:
+        """Be the only one to change the catalog entry and the folders in use, with a fresh view of both."""
+        with self._lock, lease(self.storage, f"{self.root}/_turn", _TURN + files * _TURN_PER_FILE):
+            self.refresh()
+            yield
+            self.refresh()
+
     def _markers(self, batch: Batch) -> tuple[str, str]:
         stem = f"{self.root}/_batches/{batch.stream_id}-{batch.number}"
         return f"{stem}.staged", f"{stem}.published"
@@ -185,7 +203,7 @@ class ParquetTable(Table):
             staged.setdefault(self.partitions.name_of(path.rsplit("/", 1 + extra_levels)[0]), []).append(path)
         appending = staged.keys() - replacing
 
-        with self._lock:
+        with self._turn(sum(map(len, staged.values()))):
             folders = self._register(version, staged.keys(), set(replacing))
             now = time.time_ns() // 1000
             renames = [
@@ -194,9 +212,8 @@ class ParquetTable(Table):
                 for path in staged[name]
             ]
             concurrently(lambda rename: self.storage.move(*rename), renames)
-            self.spark.catalog.refreshTable(self.name)
-            if self._changed_since_compaction is not None:
-                self._changed_since_compaction |= staged.keys()
+            if self._uncompacted is not None:
+                self._uncompacted |= staged.keys()
         if appending == staged.keys() and self.storage.owns(version):
             self.storage.remove(version)
 
@@ -205,8 +222,8 @@ class ParquetTable(Table):
         known = set(self.partitions.names())
         before = self.folders(known & (staged | replacing))
         landing = self.storage.new_folder(f"{self.root}/{LANDED}")
-        created = {name: f"{landing}/{name}".rstrip("/") for name in staged - replacing - before.keys()}
-        changed = created | {name: f"{version}/{name}".rstrip("/") for name in staged & replacing}
+        created = {name: _folder(landing, name) for name in staged - replacing - before.keys()}
+        changed = created | {name: _folder(version, name) for name in staged & replacing}
 
         concurrently(self.storage.make_folder, created.values())
         self.partitions.add({name: changed[name] for name in changed.keys() - known})
@@ -223,15 +240,16 @@ class ParquetTable(Table):
     def _read_partitions(self, names: Collection[str]) -> DataFrame:
         return self.read().where(self.partitions.selecting(names))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; adaptive execution splits the large ones again."""
-        rows = self.conform(rows)
-        return rows.hint("rebalance", *self._partition_columns()) if self.partition_by else rows
-
     def _usage(self, partitions: Collection[str] | None) -> dict[str, tuple[int, int]]:
         folders = self.folders(partitions)
         return dict(zip(folders, concurrently(self.storage.usage, folders.values())))
 
+    def _crowded(self, partitions: Collection[str] | None, small_bytes: float) -> dict[str, tuple[int, int]]:
+        """The usage of the partitions that have several small files. Later reads see at least these files."""
+        usages = self._usage(partitions)
+        self.refresh()
+        return {name: (files, size) for name, (files, size) in usages.items() if files > max(1, size / small_bytes)}
+
     def _are_small(self, partitions: Collection[str]) -> bool:
         """Whether some partitions hold few bytes. Very many of them count as large without being listed."""
         if len(partitions) > _PARTITIONS_WORTH_LISTING:
@@ -248,11 +266,11 @@ class ParquetTable(Table):
     def _merge_into(self, partitions: list[str], changes: DataFrame, rule: MergeRule, batch: Batch | None) -> None:
         stored = self._read_partitions(partitions)
         if self._are_small(partitions):
-            self._write(self._clustered(merge(stored, changes, rule)), partitions, batch)
+            self._write(merge(stored, changes, rule), partitions, batch)
         else:
             with measured(changes):
                 rows = surviving_rows(stored, changes, rule).union(inserted_rows(stored, changes, rule))
-                self._write(self._clustered(rows), partitions, batch)
+                self._write(rows, partitions, batch)
 
     def _affected_partitions(self, changes: DataFrame, rule: MergeRule) -> list[str]:
         if not self.partition_by or "NOT MATCHED BY SOURCE" in rule.situations:
@@ -265,7 +283,8 @@ class ParquetTable(Table):
     def _spread_over_files(self, wanted_files: Mapping[str, int]) -> DataFrame:
         """The rows of some partitions, arranged as one task per file to be written."""
         *first_tasks, tasks = accumulate(wanted_files.values(), initial=0)
-        shares = list(zip(wanted_files, first_tasks, wanted_files.values()))
+        one_per_partition = list(zip(wanted_files, first_tasks, wanted_files.values()))
+        shares = small_table(self.spark, one_per_partition, "_partition string, _first int, _files int")
         rows = self._read_partitions(wanted_files).withColumns(
             {
                 "_partition": self.partitions.name_in(F.col("_metadata.file_path")),
@@ -273,8 +292,11 @@ class ParquetTable(Table):
             }
         )
         task = F.expr("int(_first + pmod(_chunk, _files))")
-        placed = rows.join(small_table(self.spark, shares, "_partition string, _first int, _files int"), "_partition")
-        return placed.repartitionById(tasks, task).to(self.schema)
+        return rows.join(F.broadcast(shares), "_partition").repartitionById(tasks, task).to(self.schema)
+
+
+def _folder(version: str, partition: str) -> str:
+    return f"{version}/{partition}".rstrip("/")
 
 
 def _appended_name(staged_path: str, now: int, batch_label: str) -> str:

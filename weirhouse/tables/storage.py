@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -46,8 +47,12 @@ class Storage:
         self._fs.mkdirs(self._path(path))
 
     def move(self, source: str, destination: str) -> None:
-        """Rename a file. The destination's folder must exist."""
-        if not self._fs.rename(self._path(source), self._path(destination)):
+        """Rename a file or folder. The destination's folder must exist."""
+        try:
+            moved = self._fs.rename(self._path(source), self._path(destination))
+        except Py4JJavaError as error:
+            raise OSError(f"Could not move {source} to {destination}") from error
+        if not moved:
             raise OSError(f"Could not move {source} to {destination}")
         if source in self._own_paths:
             self._own_paths.remove(source)

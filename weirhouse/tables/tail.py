@@ -35,7 +35,7 @@ def byte_count(size: str) -> int:
 
 
 def follow(table: ParquetTable, checkpoint: str, since: datetime | None, max_bytes: str | None) -> DataFrame:
-    """The stream for :meth:`ParquetTable.tail`. No write may be published during the call."""
+    """The stream for :meth:`ParquetTable.tail`."""
     columns = [identifier(name) for name in table.schema.names]
     appended = _stream_files(table, table.folder_pattern(), f"{APPENDED}*", max_bytes)
     if since is not None:
@@ -80,12 +80,14 @@ def _starting_point(table: ParquetTable, checkpoint: str) -> dict[str, list[str]
     """The folders that were already replaced, or the result of a rewrite, when the stream first started."""
     storage, path, root = Storage(table.spark, checkpoint), f"{checkpoint}/starting-point.json", f"{table.root}/"
     if not storage.exists(path):
+        # Listed first, so that a folder which comes into use meanwhile is not mistaken for a replaced one.
+        received = {file.rpartition("/")[0] for file in table.storage.glob(f"{table.folder_pattern()}/{APPENDED}*")}
+        table.refresh()
         live = set(table.folders().values())
         if not all(folder.startswith(root) for folder in live):
             raise ValueError(f"{table.name} holds files written by other tools; overwrite it once before tailing it")
-        unused = set(table.storage.glob(table.folder_pattern())) - live
         start = {
-            "replaced": [each.removeprefix(root) for each in unused if table.storage.glob(f"{each}/{APPENDED}*")],
+            "replaced": [each.removeprefix(root) for each in received - live],
             "rewritten": [each.removeprefix(root) for each in live if each.startswith(root + WRITTEN)],
         }
         storage.write_text(path, json.dumps(start))

@@ -84,9 +84,9 @@ def two_hop_restart_resume(spark: SparkSession, data_dir: str, cutover: datetime
         if delivery is not None:
             broker.publish(delivery)
         stamping = Spec(select=[f"{run_no} AS run_no", *IDENTITY, "payload"])
-        refining = SilverStream(stamping, SILVER_READINGS, "checkpoints/silver", source=landing.table, trigger=DRAIN)
+        refining = SilverStream(stamping, SILVER_READINGS, "checkpoints/silver", source=landing.table)
         finish(landing.start(lakehouse, broker))
-        finish(refining.start(lakehouse))
+        refining.catch_up(lakehouse)
     runs = lakehouse.open(SILVER_READINGS).read().groupBy("run_no", *TOPIC_PARTITION)
     return runs.agg(
         F.count("*").alias("row_count"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
@@ -101,16 +101,15 @@ def bronze_retention_tail(
     earlier, later = _split_at(dataset.load(spark, data_dir, "weather_messages"), cutover)
     bronze = create_bronze_table(lakehouse, BRONZE_READINGS)
     decoding = Spec(select=[*IDENTITY, DAY, "payload"])
-    refining = SilverStream(decoding, SILVER_READINGS, "checkpoints/silver", source=BRONZE_READINGS, trigger=DRAIN)
+    refining = SilverStream(decoding, SILVER_READINGS, "checkpoints/silver", source=BRONZE_READINGS)
 
     bronze.append(to_bronze(earlier))
-    finish(refining.start(lakehouse))
+    refining.catch_up(lakehouse)
     bronze.delete_partitions(f"{DAY} < '{keep_from}'")
     bronze.remove_replaced_files(timedelta(0))
     bronze.append(to_bronze(later))
-    finish(refining.start(lakehouse))
+    silver = refining.catch_up(lakehouse)
 
-    silver = lakehouse.open(SILVER_READINGS)
     both = bronze.read().selectExpr(DAY, "true AS is_bronze").union(silver.read().selectExpr(DAY, "false"))
     return both.groupBy(DAY).agg(
         F.expr("count_if(is_bronze) AS bronze_rows"), F.expr("count_if(NOT is_bronze) AS silver_rows")

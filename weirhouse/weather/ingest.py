@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,8 @@ def rate_limited_ingest(
     """
     lakehouse = Lakehouse.scratch(spark)
     backlog = Backlog(dataset.load(spark, data_dir, "weather_messages"), drop_copies=True)
-    subscription = Subscription(max_offsets=cap or max(1000, -(-backlog.size // 8)), min_partitions=min_partitions)
+    cap = cap or max(1000, math.ceil(backlog.size / 8))
+    subscription = Subscription(max_offsets=cap, min_partitions=min_partitions)
     # Compaction would erase the record of which batch wrote which file.
     landing = BronzeStream(BRONZE_READINGS, "checkpoints/bronze", subscription, trigger=DRAIN, compact_every=None)
     finish(landing.start(lakehouse, backlog.segmented(lakehouse.path("topics"), subscription)))
@@ -97,11 +100,9 @@ def topic_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "checkpoints/silver",
         source=landing.table,
         payload_schema=dataset.payload_schema(spark, "reading"),
-        trigger=DRAIN,
     )
     finish(landing.start(lakehouse, dataset.reading_topics(spark, data_dir)))
-    finish(refining.start(lakehouse))
-    return daily_peaks(lakehouse.open(refining.table).read())
+    return daily_peaks(refining.catch_up(lakehouse).read())
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:

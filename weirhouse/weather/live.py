@@ -12,7 +12,7 @@ from weirhouse.frames import no_rows
 from weirhouse.functions.text import trimmed_or_null
 from weirhouse.monitoring.traffic import sliding_throughput
 from weirhouse.operators.dedup import keep_first
-from weirhouse.operators.lookup import lookup_join, snapshot
+from weirhouse.operators.lookup import snapshot
 from weirhouse.operators.merge import Clause, MergeRule
 from weirhouse.plans.settings import DRAIN
 from weirhouse.sources.envelope import DAY, IDENTITY, with_day
@@ -21,7 +21,7 @@ from weirhouse.streaming.aftermath import Aftermath, interleave
 from weirhouse.streaming.alerts import AlertRule, ThresholdAlerts
 from weirhouse.streaming.query import Sink, finish, start
 from weirhouse.streaming.sessions import SessionTracker
-from weirhouse.streaming.sinks import append_to, merge_into
+from weirhouse.streaming.sinks import append_enriched, merge_into
 from weirhouse.tables.lakehouse import Lakehouse
 from weirhouse.weather import dataset
 from weirhouse.weather.fields import measure, with_data, with_measures, with_reading_fields
@@ -108,8 +108,7 @@ def stream_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = with_reading_fields(messages, "location").select(*IDENTITY, "location", _place())
     layout = no_rows(spark, readings.schema).join(stations.rows, "place").drop("place").schema
     enriched = lakehouse.create("silver.enriched_readings", layout)
-    sink = append_to(enriched, lambda batch: lookup_join(batch, stations, "place").drop("place"))
-    _drain(lakehouse, "enriched_readings", [readings], sink)
+    _drain(lakehouse, "enriched_readings", [readings], append_enriched(enriched, stations, "place"))
     return enriched.read()
 
 

@@ -21,6 +21,10 @@ from weirhouse.weather.series import hourly_temperatures, located_readings
 
 TRAINED_UNTIL = datetime(2025, 2, 24, tzinfo=UTC)
 
+# How far an hour's mean ordinarily lies from the hour before it and from its last day. Anything beyond is
+# likely a faulty reading, and gets a weight of its own so that it does not distort the ordinary case.
+ORDINARY_DEGREES = {"step": 6, "anomaly": 15}
+
 # The values of each measure between which its effect on the odds of rain or snow is taken to be linear.
 WET_WEATHER_KNOTS = {
     "temperature": (-20, 35, 65, 120),
@@ -69,12 +73,17 @@ def temperature_forecast_model(
     )
     is_training = F.col("target_hour") < trained_until
     stored = snapshot(hours.where("earlier_mean IS NOT NULL"), "examples", training=F.count_if(is_training))
-    features = [*(f"double(hour(target_hour) = {hour})" for hour in range(24)), "step", "anomaly"]
+    features = [f"double(hour(target_hour) = {hour})" for hour in range(24)]
+    for name, limit in ORDINARY_DEGREES.items():
+        ordinary = f"least(greatest({name}, -{limit}), {limit})"
+        features += [f"{ordinary} / 10", f"({name} - {ordinary}) / 10"]
 
     change = F.lit(0.0)
-    if stored.metrics["training"]:
+    if examples := stored.metrics["training"]:
         training = stored.rows.where(is_training).select(_vector(features), F.expr("actual - earlier_mean AS label"))
-        change = _linear_score(LinearRegression(solver="normal", fitIntercept=False).fit(training), features)
+        # The penalty matters only to a feature that a handful of examples have.
+        learner = LinearRegression(solver="normal", regParam=2.5 / examples, standardization=False)
+        change = _linear_score(learner.fit(training), features)
     predicted = (F.col("earlier_mean") + change).alias("predicted")
     return stored.rows.where(~is_training).select("location", "target_hour", "earlier_mean", "actual", predicted)
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.monitoring.loads import LINEAGE
-from weirhouse.plans.settings import DRAIN, parse_starting_time
+from weirhouse.plans.settings import parse_starting_time
 from weirhouse.sources.envelope import DAY, IDENTITY, with_day
-from weirhouse.streaming.query import finish
 from weirhouse.streaming.silver import SilverStream
 from weirhouse.tables.lakehouse import Lakehouse
 from weirhouse.weather import dataset
@@ -53,7 +52,5 @@ def replay_commits(lakehouse: Lakehouse, bronze_table: str, starting_time: str)
         source=bronze_table,
         payload_schema=dataset.payload_schema(spark, "reading"),
         starting_time=parse_starting_time(starting_time),
-        trigger=DRAIN,
     )
-    finish(replaying.start(lakehouse))
-    return lakehouse.open(replaying.table).read()
+    return replaying.catch_up(lakehouse).read()
