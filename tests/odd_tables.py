@@ -49,10 +49,15 @@ class _OddRows(random.Random):
         day, half_hour = self.choice([0, 1, 3, 6, 14, 15, 17, 27]), self.choice([*range(8), 20, 47])
         return at(days=day, minutes=30 * half_hour, microseconds=self.choice([0, 0, 0, 1, 1500]))
 
+    def offset(self, number: int) -> int:
+        """Runs of consecutive offsets, which start at zero, straddle large powers of two and pass 32 bits."""
+        run, place = divmod(number, 40)
+        return run * (2**30) + place - (20 if run else 0)
+
     def envelope(self, number: int, topics: list[str], data: dict) -> tuple:
         arrival, key = self.instant(), self.choice(PLACES)
         return message(
-            number,
+            self.offset(number),
             self.choice(BROKEN) if self.random() < 0.15 else data,
             key=None if key is None else key.encode(),
             topic=self.choice(topics),
@@ -101,7 +106,7 @@ class _OddRows(random.Random):
     def history_row(self, number: int) -> tuple:
         time = self.instant() - timedelta(days=14)
         loaded = time + timedelta(microseconds=self.choice([-1, 0, 600_000_999, 600_001_000, number * 7_000_000]))
-        lineage = self.choice(TOPICS), self.choice([0, 2]), number // 3
+        lineage = self.choice(TOPICS), self.choice([0, 2]), self.offset(number // 3)
         return *self.reading().values(), *lineage, time, time.date(), loaded
 
     def station(self) -> tuple:
@@ -119,4 +124,5 @@ class _OddRows(random.Random):
 
     def commit(self, size: int) -> tuple:
         place = self.choice([*TOPICS, "silent"]), self.choice([0, 0, 3])
-        return self.choice(["g1", "g2"]), *place, self.randrange(size + 50), self.choice([at(), at(days=1)])
+        next_offset = self.offset(self.randrange(size + 50))
+        return self.choice(["g1", "g2"]), *place, next_offset, self.choice([at(), at(days=1)])

@@ -77,4 +77,4 @@ def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     session = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session, "work")
+        scratch_folder(session)

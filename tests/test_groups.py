@@ -34,7 +34,7 @@ def silver_row(table, source, spec, **cells):
 
 @pytest.fixture
 def command(lakehouse):
-    common = ["--root", lakehouse.root, "--database_prefix", lakehouse.prefix]
+    common = ["--root", lakehouse.root, "--prefix", lakehouse.prefix]
     return lambda *arguments: main([*common, *arguments], lakehouse.spark)
 
 
@@ -82,7 +82,7 @@ def test_an_interval_stream_is_left_running_under_its_name(spark, lakehouse):
     [outcome] = run_module(lakehouse, "KafkaToBronze", parameters)
     broker.publish(messages(spark, message(1, timestamp=at(days=1))))
     outcome.query.processAllAvailable()
-    assert outcome.query.name == "sky_south_stream" and outcome.query.isActive
+    assert outcome.query.name == f"{lakehouse.prefix}sky_south_stream" and outcome.query.isActive
     assert lakehouse.open("bronze.sky").read().count() == 1
 
 

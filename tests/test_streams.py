@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, at, message, messages, rows_of
@@ -22,6 +23,7 @@ from weirhouse.sources.replay import ARRIVAL, Replay
 from weirhouse.streaming.aftermath import Aftermath
 from weirhouse.streaming.alerts import AlertRule, ThresholdAlerts
 from weirhouse.streaming.bronze import BronzeStream, create_bronze_table
+from weirhouse.streaming.export import ExportStream
 from weirhouse.streaming.history import ValidityHistory
 from weirhouse.streaming.progress import ProgressLog
 from weirhouse.streaming.quarantine import route_by_verdict, with_verdict
@@ -43,13 +45,13 @@ def broker(lakehouse):
 
 def feed(lakehouse, sink, *batches, prepare=lambda rows: rows):
     """Deliver each DataFrame as one batch, restarting for each and after a failure. Returns the failures."""
-    inbox, checkpoint, failures = lakehouse.path("inbox"), lakehouse.path("checkpoint"), []
+    inbox, failures = lakehouse.path("inbox"), []
     for batch in batches:
         batch.write.mode("append").parquet(inbox)
         stream = prepare(lakehouse.spark.readStream.schema(batch.schema).parquet(inbox))
-        if failed := wait(start(stream, sink, "feed", checkpoint, DRAIN)):
+        if failed := wait(start(lakehouse, stream, sink, "feed", "checkpoint")):
             failures += failed
-            finish(start(stream, sink, "feed", checkpoint, DRAIN))
+            finish(start(lakehouse, stream, sink, "feed", "checkpoint"))
     return failures
 
 
@@ -156,6 +158,15 @@ def test_each_message_lands_in_silver_or_quarantine_despite_a_crash_between_them
     assert_same_rows(quarantine.read(), list(verdicts.items()))
 
 
+def test_rows_sent_through_a_connector_carry_their_load(spark, lakehouse, monkeypatch):
+    loads = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: loads.append((options, writer._df.first())))
+    create_bronze_table(lakehouse, LANDING.table).append(to_bronze(messages(spark, message(7))))
+    export = ExportStream(LANDING.table, "export", "jdbc", {"dbtable": "sky"}, "SELECT payload FROM @temp_table", DRAIN)
+    finish(query := export.start(lakehouse))
+    assert loads == [({"format": "jdbc", "mode": "append", "dbtable": "sky"}, ("{}", f"{query.id}-0"))]
+
+
 def test_progress_never_falls_and_a_retried_batch_is_logged_once(spark, lakehouse, monkeypatch):
     log = ProgressLog(lakehouse, "bronze.progress")
     fail_once(monkeypatch, log.state, "overwrite")

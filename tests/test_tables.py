@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from tests.support import assert_same_rows, at, rows_of
 from weirhouse.frames import small_table
 from weirhouse.operators.merge import MergeRule
-from weirhouse.plans.settings import DRAIN
 from weirhouse.streaming.query import finish, start
 from weirhouse.tables.base import Batch
 from weirhouse.tables.files import file_stats, storage_usage
@@ -43,8 +42,8 @@ def reopened(lakehouse, name="db.events"):
 
 def new_rows(lakehouse, table, checkpoint="tail", **options):
     """What a stream tailing the table gets when it is next drained."""
-    received, path = [], lakehouse.path(checkpoint)
-    finish(start(table.tail(path, **options), lambda batch, _: received.extend(rows_of(batch)), "tail", path, DRAIN))
+    received, stream = [], table.tail(lakehouse.path(checkpoint), **options)
+    finish(start(lakehouse, stream, lambda batch, _: received.extend(rows_of(batch)), "tail", checkpoint))
     return sorted(received, key=repr)
 
 
@@ -133,6 +132,15 @@ def test_a_merge_rewrites_only_partitions_with_a_match(table, rows, small_table_
     assert untouched in table.read().inputFiles()
 
 
+def test_a_merge_into_a_table_bucketed_by_key_rewrites_one_bucket(spark, lakehouse):
+    stored = spark.range(40).selectExpr("id", "'old' AS note", "pmod(xxhash64(id), 4) AS bucket")
+    table = lakehouse.replace("db.bucketed", stored, ["bucket"])
+    before = table.folders()
+    table.merge(stored.where("id = 7").withColumn("note", F.lit("new")), MergeRule.upsert(["id", "bucket"]))
+    assert len(before.items() - table.folders().items()) == 1
+    assert_same_rows(table.read().select("id", "note"), [(key, "new" if key == 7 else "old") for key in range(40)])
+
+
 @pytest.mark.parametrize("partition_by", [["day"], []])
 def test_tails_get_each_row_once_whenever_they_start(lakehouse, rows, partition_by):
     table = lakehouse.create("db.events", StructType.fromDDL(COLUMNS), partition_by)

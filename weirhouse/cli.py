@@ -28,7 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirhouse", description=__doc__)
     parser.add_argument("--root", required=True, help="folder for new tables and for relative paths")
     parser.add_argument("--table_format", choices=TABLE_FORMATS, default="parquet", help="format of new tables")
-    parser.add_argument("--database_prefix", default="", help="text put before every database name")
+    parser.add_argument("--prefix", default="", help="text put before every database and stream name")
     commands = parser.add_subparsers(dest="command", required=True)
 
     refresh = commands.add_parser("refresh", help="replace a control table by a CSV sheet")
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = spark or build_session(f"weirhouse-{arguments.command}", _SETTINGS)
-    lakehouse = Lakehouse(spark, arguments.root, prefix=arguments.database_prefix, table_format=arguments.table_format)
+    lakehouse = Lakehouse(spark, arguments.root, prefix=arguments.prefix, table_format=arguments.table_format)
     return arguments.action(lakehouse, arguments)
 
 

@@ -10,7 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.clock import elapsed, micros
+from weirhouse.functions.clock import elapsed, floor_to, micros
+from weirhouse.operators.lookup import lookup_join, snapshot
 from weirhouse.operators.ordered import Fold, with_running
 from weirhouse.sources.broker import consumer_group
 from weirhouse.sources.envelope import IDENTITY, TOPIC_PARTITION
@@ -71,27 +72,48 @@ def measure_disorder(messages: DataFrame) -> DataFrame:
 def measure_lag(messages: DataFrame, commits: DataFrame, arrival: str) -> DataFrame:
     """Per consumer group and partition of the topics it reads: the messages at or above its latest commit.
 
-    The commits are placed among the messages and pick up totals counted down from the newest offset, so the
-    messages are passed once however many groups there are.
+    The messages are reduced to stretches that no commit falls inside, and these are totalled from the newest
+    down. So they are read once, and not shuffled, however many groups there are.
     """
     latest = commits.groupBy("consumer_group", *TOPIC_PARTITION).agg(
         F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("offset")
     )
-    landed = messages.select(*IDENTITY, arrival).distinct()
-    folds = {"unread": Fold.sum(F.col("consumer_group").isNull().cast("bigint")), "oldest": Fold.min(F.col(arrival))}
-    together = landed.unionByName(latest, allowMissingColumns=True)
-    counted = with_running(together, TOPIC_PARTITION, -F.col("offset"), OFFSET_BLOCK, folds, ["consumer_group"])
-
-    partitions = landed.groupBy(*TOPIC_PARTITION).agg(
-        (F.max("offset") + 1).alias("end_offset"), F.count("*").alias("messages"), F.min(arrival).alias("first_arrival")
+    stretches = snapshot(_stretches(messages, latest, arrival), "stretches").rows
+    folds = {"unread": Fold.sum(F.col("messages")), "oldest": Fold.min(F.col("first_arrival"))}
+    together = stretches.drop("last_offset").unionByName(latest, allowMissingColumns=True)
+    # A stretch stands for up to a block of messages, so a block of stretches is that much wider.
+    counted = with_running(together, TOPIC_PARTITION, -F.col("offset"), OFFSET_BLOCK**2, folds, ["consumer_group"])
+    committed = counted.where("consumer_group IS NOT NULL").drop("messages", "first_arrival")
+
+    partitions = stretches.groupBy(*TOPIC_PARTITION).agg(
+        (F.max("last_offset") + 1).alias("end_offset"),
+        F.sum("messages").alias("messages"),
+        F.min("first_arrival").alias("first_arrival"),
     )
     subscribed = latest.select("consumer_group", "topic").distinct().join(partitions, "topic")
-    committed = counted.where("consumer_group IS NOT NULL")
     return subscribed.join(committed, ["consumer_group", *TOPIC_PARTITION], "full_outer").selectExpr(
         "consumer_group",
         *TOPIC_PARTITION,
         "offset AS committed_offset",
         "end_offset",
-        "if(offset IS NULL, messages, unread) AS unread_messages",
+        "if(offset IS NULL, messages, coalesce(unread, 0)) AS unread_messages",
         "if(offset IS NULL, first_arrival, oldest) AS oldest_unread",
     )
+
+
+def _stretches(messages: DataFrame, cuts: DataFrame, arrival: str) -> DataFrame:
+    """Count the distinct messages from each ``offset`` at which a block starts or ``cuts`` has a row, to the next."""
+    block_start = floor_to(F.col("offset"), OFFSET_BLOCK)
+    block = F.concat_ws(":", *TOPIC_PARTITION, block_start).alias("block")
+    cuts_by_block = snapshot(cuts.groupBy(block).agg(F.collect_set("offset").alias("cuts")), "cuts")
+    last_cut = F.expr("if(cuts IS NULL, NULL, array_max(filter(cuts, cut -> cut <= offset)))")
+    return (
+        lookup_join(messages.select(*IDENTITY, arrival, block), cuts_by_block, "block")
+        .groupBy(*TOPIC_PARTITION, F.coalesce(last_cut, block_start).alias("start"))
+        .agg(
+            F.bitmap_count(F.bitmap_construct_agg(F.col("offset") - block_start)).alias("messages"),
+            F.min(arrival).alias("first_arrival"),
+            F.max("offset").alias("last_offset"),
+        )
+        .withColumnRenamed("start", "offset")
+    )

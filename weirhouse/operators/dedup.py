@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.quoting import identifier
 from weirhouse.operators.skew import hot_values
 
+# How far a row may be behind the newest one before it counts as late.
 DEFAULT_DELAY = "3 days"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from weirhouse.functions.quoting import identifier
 from weirhouse.operators.skew import hot_values
-from weirhouse.session import scratch_folder
+from weirhouse.storage import Scratch
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -22,17 +23,18 @@ class Snapshot:
     rows: DataFrame
     row_count: int
     size_bytes: int
-    metrics: dict[str, object]
+    metrics: dict[str, Any]
+    folder: Scratch
 
 
 def snapshot(rows: DataFrame, label: str, **metrics: Column) -> Snapshot:
     """Store ``rows``, measuring their uncompressed size and the aggregates in ``metrics`` on the way."""
     spark, observation = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, label)
+    folder = Scratch(spark, label)
     measures = {"_rows": F.count("*"), "_bytes": F.sum(sum(map(_field_bytes, rows.schema))), **metrics}
-    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(folder)
-    seen = observation.get
-    return Snapshot(spark.read.schema(rows.schema).parquet(folder), seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
+    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(folder.path)
+    stored, seen = spark.read.schema(rows.schema).parquet(folder.path), observation.get
+    return Snapshot(stored, seen.pop("_rows"), seen.pop("_bytes") or 0, seen, folder)
 
 
 def lookup_join(facts: DataFrame, lookup: Snapshot, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -14,7 +14,10 @@ from weirhouse.functions.text import trimmed_or_null
 
 logger = logging.getLogger(__name__)
 
+# The trigger that processes what is there and then stops.
 DRAIN = "availablenow"
+
+# What a stream runs with where its row is blank or unreadable. Compaction periods count batches.
 DEFAULT_TRIGGER = "120 seconds"
 DEFAULT_MAX_BYTES = "1g"
 FALLBACK_MAX_OFFSETS = 1000

@@ -18,7 +18,7 @@ from weirhouse.functions.payloads import parse_json, with_computed_once
 from weirhouse.functions.text import utf8_text
 from weirhouse.operators.dedup import DEFAULT_DELAY, drop_repeats, keep_first
 from weirhouse.operators.merge import MergeRule
-from weirhouse.tables.storage import read_text
+from weirhouse.storage import read_text
 
 logger = logging.getLogger(__name__)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import functools
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Settings that can only be given when a session is created.
 AT_START = {
@@ -58,10 +58,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC and fill in the library's defaults where the user has set nothing."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(DEFAULTS)
+    defaults, cores = dict(DEFAULTS), spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        defaults |= SINGLE_MACHINE_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= SINGLE_MACHINE_DEFAULTS | {SHUFFLE_PARTITIONS: str(cores)}
+    elif spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Adaptive execution merges small shuffle partitions but cannot add any, so it starts from plenty.
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(max(200, 8 * cores))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -94,8 +96,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 
     A single machine without that setting gets a temporary folder that lasts as long as the process.
     """
@@ -104,7 +106,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = f"file:{_temporary_folder().name}"
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return shared.rstrip("/")
 
 
 @functools.cache

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.clock import utc_week
-from weirhouse.session import scratch_folder
-from weirhouse.tables.storage import Storage
+from weirhouse.storage import Scratch
 
 ARRIVAL = "arrived_at"
 BULK_WEEKS = 2
@@ -22,15 +21,16 @@ class Replay:
     """An archive split once, without a shuffle, into one folder per period; by default per UTC week of arrival.
 
     Iterating gives streams that each see one more period than the last. Draining each in turn from the same
-    checkpoint makes every period exactly one micro-batch, read in parallel however large it is.
+    checkpoint makes every period exactly one micro-batch, read in parallel however large it is. The copy is
+    deleted when the iteration ends, so drain each stream before asking for the next.
     """
 
     def __init__(self, rows: DataFrame, period: Column | None = None) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._folder = scratch_folder(self._spark, "replay")
+        self._copy = Scratch(self._spark, "replay")
         start_date = utc_week(ARRIVAL) if period is None else period
-        rows.withColumn(_PERIOD, start_date).write.partitionBy(_PERIOD).parquet(self._folder)
-        folders = Storage(self._spark, self._folder).glob(f"{self._folder}/{_PERIOD}=*")
+        rows.withColumn(_PERIOD, start_date).write.partitionBy(_PERIOD).parquet(self._copy.path)
+        folders = self._copy.storage.glob(f"{self._copy.path}/{_PERIOD}=*")
         self.periods = sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
 
     @classmethod
@@ -47,12 +47,13 @@ class Replay:
         periods = sorted({period for replay in replays for period in replay.periods})
         # Empty archives give one set of empty streams, so that their consumers still create their tables.
         for count in range(1, max(len(periods), 1) + 1):
-            yield [replay.stream(periods[:count]) for replay in replays]
+            yield [replay._stream(periods[:count]) for replay in replays]
+        for replay in replays:
+            replay._copy.discard()
 
-    def stream(self, periods: Sequence[date]) -> DataFrame:
-        """The rows of some periods as a stream."""
+    def _stream(self, periods: Sequence[date]) -> DataFrame:
         choices = ",".join(map(date.isoformat, periods))
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/{_PERIOD}={{{choices}}}")
+        return self._spark.readStream.schema(self._schema).parquet(f"{self._copy.path}/{_PERIOD}={{{choices}}}")
 
 
 def weekly_slices(rows: DataFrame) -> list[DataFrame]:

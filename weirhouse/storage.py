@@ -6,11 +6,14 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from itertools import count
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from weirhouse.session import scratch_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -60,9 +63,8 @@ class Storage:
 
     def date_in_order(self, paths: Sequence[str]) -> None:
         """Give files rising modification times, which is the order in which Spark streams them."""
-        start = time.time_ns() // 1_000_000 - len(paths)
-        for number, path in enumerate(paths):
-            self._fs.setTimes(self._path(path), start + number, -1)
+        seconds = dict(zip(paths, count(int(time.time()) - len(paths))))
+        concurrently(lambda path: self._fs.setTimes(self._path(path), seconds[path] * 1000, -1), paths)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -104,6 +106,19 @@ class Storage:
         self._fs.delete(self._path(path), True)
 
 
+class Scratch:
+    """A new folder, at ``path``, in the shared scratch folder."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        shared = scratch_folder(spark)
+        self.storage = Storage(spark, shared)
+        self.path = self.storage.new_folder(f"{shared}/{label}-")
+
+    def discard(self) -> None:
+        """Delete the folder."""
+        self.storage.remove(self.path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file on any file system."""
     return Storage(spark, path).read_text(path)

@@ -88,8 +88,7 @@ class BronzeStream:
         table = create_bronze_table(lakehouse, self.table, self.subscription.topic)
         progress = [ProgressLog(lakehouse, self.progress_table)] if self.progress_table else []
         sink = with_upkeep(fan_out(append_to(table), *progress, *followers), table, self.compact_every)
-        checkpoint = lakehouse.path(self.checkpoint)
-        return start(to_bronze(messages), sink, self.name, checkpoint, self.trigger, settings=settings)
+        return start(lakehouse, to_bronze(messages), sink, self.name, self.checkpoint, self.trigger, settings=settings)
 
 
 def _comment(topics: Sequence[str]) -> str:

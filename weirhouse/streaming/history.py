@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.frames import cached
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.runs import collapse_runs
 from weirhouse.streaming.sinks import once
@@ -34,18 +33,16 @@ class ValidityHistory:
 
     def add(self, versions: DataFrame, batch: Batch | None = None) -> None:
         """Fold versions into the history. Those without a key or a time are ignored."""
-        with cached(self._decisive(versions.dropna(subset=[self._key, self._time]))) as fresh:
-            self.versions.append(fresh, batch)
-            touched = fresh.select(self._key).distinct()
-            rebuilt = self._periods(self.versions.read().join(touched, self._key, "left_semi"))
-            untouched = self.periods.read().join(touched, self._key, "left_anti")
-            self.periods.overwrite(untouched.unionByName(rebuilt), batch)
-
-    def _decisive(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, [self._key, self._time], {self._rank: False})
+        fresh = versions.dropna(subset=[self._key, self._time])
+        self.versions.append(fresh, batch)
+        touched = fresh.select(self._key).distinct()
+        rebuilt = self._periods(self.versions.read().join(touched, self._key, "left_semi"))
+        untouched = self.periods.read().join(touched, self._key, "left_anti")
+        self.periods.overwrite(untouched.unionByName(rebuilt), batch)
 
     def _periods(self, versions: DataFrame) -> DataFrame:
-        return collapse_runs(self._decisive(versions), [self._key], self._time, self._value).select(
+        decisive = keep_first(versions, [self._key, self._time], {self._rank: False})
+        return collapse_runs(decisive, [self._key], self._time, self._value).select(
             self._key,
             self._value,
             F.col("run_start").alias("valid_from"),

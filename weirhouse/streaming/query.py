@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.plans.settings import DEFAULT_TRIGGER, DRAIN
 from weirhouse.session import overridden
+from weirhouse.tables.lakehouse import Lakehouse
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -35,28 +36,37 @@ def trigger_arguments(trigger: str | None) -> dict[str, bool | str]:
     return {"availableNow": True} if drains(trigger) else {"processingTime": (trigger or "").strip() or DEFAULT_TRIGGER}
 
 
-def stream_writer(rows: DataFrame, name: str, checkpoint: str, trigger: str | None) -> DataStreamWriter:
-    """A named, checkpointed writer, for use with one of Spark's own sinks."""
-    writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger_arguments(trigger))
+def stream_writer(
+    lakehouse: Lakehouse, rows: DataFrame, name: str, checkpoint: str, trigger: str | None = DRAIN
+) -> DataStreamWriter:
+    """A writer that is named and checkpointed within a lakehouse, for use with one of Spark's own sinks."""
+    writer = rows.writeStream.queryName(lakehouse.prefix + name).trigger(**trigger_arguments(trigger))
+    return writer.option("checkpointLocation", lakehouse.path(checkpoint))
 
 
 def start(
+    lakehouse: Lakehouse,
     rows: DataFrame,
     sink: Sink,
     name: str,
     checkpoint: str,
-    trigger: str | None,
+    trigger: str | None = DRAIN,
     *,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start passing micro-batches to ``sink``. ``settings`` apply to this stream alone."""
-    writer = stream_writer(rows, name, checkpoint, trigger).outputMode(output_mode).foreachBatch(sink)
+    writer = stream_writer(lakehouse, rows, name, checkpoint, trigger).outputMode(output_mode).foreachBatch(sink)
     with _starting, overridden(rows.sparkSession, {**_ONE_STATEFUL_OPERATOR, **(settings or {})}):
         return writer.start()
 
 
+def drain(lakehouse: Lakehouse, feeds: Iterable[DataFrame], sink: Sink, name: str, output_mode: str = "append") -> None:
+    """Drain each stream in turn into ``sink``, resuming from one checkpoint."""
+    for feed in feeds:
+        finish(start(lakehouse, feed, sink, f"{name}_stream", f"checkpoints/{name}", output_mode=output_mode))
+
+
 def wait(*queries: StreamingQuery) -> list[StreamingQueryException]:
     """Wait until all the queries have ended, and return the failures among them."""
     failures = []

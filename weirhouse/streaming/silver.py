@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -17,11 +17,11 @@ from weirhouse.plans.settings import DEFAULT_MAX_BYTES, DRAIN, SILVER_COMPACT_EV
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
 from weirhouse.plans.user_sql import parse_merge
 from weirhouse.session import catch_up_batch_bytes
+from weirhouse.storage import read_text
 from weirhouse.streaming.query import finish, start
 from weirhouse.streaming.sinks import append_to, merge_into, with_upkeep
 from weirhouse.tables.base import DEFAULT_RETENTION, Table
 from weirhouse.tables.lakehouse import Lakehouse, absolute_path
-from weirhouse.tables.storage import read_text
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,12 @@ class SilverStream:
         finish(replace(self, trigger=DRAIN, max_bytes=str(catch_up_batch_bytes(lakehouse.spark))).start(lakehouse))
         return lakehouse.open(self.table)
 
+    def drain(self, lakehouse: Lakehouse, feeds: Iterable[DataFrame]) -> Table:
+        """Refine each of some streams to its end in turn, resuming from the checkpoint, and return the target."""
+        for feed in feeds:
+            finish(replace(self, trigger=DRAIN).start_from(lakehouse, feed))
+        return lakehouse.open(self.table)
+
     def start_from(self, lakehouse: Lakehouse, rows: DataFrame) -> StreamingQuery:
         """Start refining any stream. A missing target is created with the spec's columns.
 
@@ -116,7 +122,7 @@ class SilverStream:
             merge(table.read(), changes, rule)
             write = merge_into(table, rule, self._winners)
         sink = with_upkeep(write, table, self.compact_every, self.retention)
-        return start(refined, sink, self.name, lakehouse.path(self.checkpoint), self.trigger)
+        return start(lakehouse, refined, sink, self.name, self.checkpoint, self.trigger)
 
     def _winners(self, batch: DataFrame) -> DataFrame:
         return self.spec.winners(batch, self.tie_break)

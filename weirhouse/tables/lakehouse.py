@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weirhouse.functions.quoting import identifier, literal
-from weirhouse.session import prepare, scratch_folder
+from weirhouse.session import prepare
+from weirhouse.storage import Scratch, Storage
 from weirhouse.tables.base import Table
 from weirhouse.tables.delta import DeltaTable
 from weirhouse.tables.layout import LANDED
 from weirhouse.tables.parquet import ParquetTable
-from weirhouse.tables.storage import Storage
 
 TABLE_NAME = r"[A-Za-z0-9_]+\.[A-Za-z0-9_]+"
 TABLE_FORMATS = ("parquet", "delta")
@@ -35,7 +35,7 @@ class Description:
 class Lakehouse:
     """Creates and opens tables named ``<database>.<table>``, keeping new ones under ``root``.
 
-    ``prefix`` goes before every database name in the catalog, so that several deployments can share one.
+    ``prefix`` goes before every database and stream name, so that several deployments can share a catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, prefix: str = "", table_format: str = "parquet") -> None:
@@ -51,7 +51,7 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse of its own in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "lakehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, Scratch(spark, "lakehouse").path, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def path(self, location: str) -> str:
         """``location`` itself if it is absolute, and otherwise its place under the root."""

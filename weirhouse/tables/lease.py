@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import timedelta
 
-from weirhouse.tables.storage import Storage
+from weirhouse.storage import Storage
 
 _FREE = "0-free"
 _POLL_SECONDS = 0.05

@@ -31,11 +31,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from weirhouse.frames import cached, measured, small_table
 from weirhouse.functions.quoting import identifier
 from weirhouse.operators.merge import MergeRule, inserted_rows, matched_rows, merge, surviving_rows
+from weirhouse.storage import Storage, concurrently
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
 from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN
 from weirhouse.tables.lease import lease
 from weirhouse.tables.partitions import Partitions
-from weirhouse.tables.storage import Storage, concurrently
 from weirhouse.tables.tail import close_replay_before, follow
 
 TARGET_FILE_BYTES = 128 * 2**20

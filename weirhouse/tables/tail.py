@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.quoting import identifier
+from weirhouse.storage import Storage
 from weirhouse.tables.layout import APPENDED, VERSION, WRITTEN, commit_micros, commit_time
 from weirhouse.tables.partitions import unescaped
-from weirhouse.tables.storage import Storage
 
 if TYPE_CHECKING:
     from weirhouse.tables.parquet import ParquetTable

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from weirhouse.plans.spec import Spec, load_payload_schema
 from weirhouse.session import prepare
-from weirhouse.sources.files import FileBroker
-from weirhouse.tables.storage import read_text
+from weirhouse.sources.files import COMMITS, FileBroker
+from weirhouse.storage import read_text
 
 _MESSAGES = (
     "key binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, value binary, "
@@ -33,7 +33,7 @@ SCHEMAS = {
     "stations": _STATION,
     "station_changes": f"change_id bigint, op string, {_STATION}, arrived_at timestamp",
     "weather_pages": "page_id bigint, city string, fetched_at timestamp, html string",
-    "offset_commits": "consumer_group string, topic string, partition int, next_offset bigint, committed_at timestamp",
+    "offset_commits": COMMITS,
 }
 
 _CONFIG = f"file:{Path(__file__).resolve().parent / 'config'}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,12 +128,12 @@ def upsert_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert = merge_into(stations, spec.upsert_rule(), lambda batch: spec.winners(batch, FEED_ORDER))
     sink = CrashOnce(upsert, batch_number=min(1, len(weeks.periods) - 1))
     for changes in weeks:
-        stream = (spec.apply(changes), sink, "station_drill_stream", lakehouse.path("checkpoints/stations"), DRAIN)
-        for failure in wait(start(*stream)):
+        resume = partial(start, lakehouse, spec.apply(changes), sink, "station_drill_stream", "checkpoints/stations")
+        for failure in wait(resume()):
             if CrashOnce.MESSAGE not in str(failure):
                 raise failure
             logger.info("Restarting from the checkpoint after the planned crash")
-            finish(start(*stream))
+            finish(resume())
     return stations.read()
 
 

@@ -57,7 +57,7 @@ def topic_to_text_table(spark: SparkSession, data_dir: str, topic: str = "sky_so
     lakehouse = Lakehouse.scratch(spark)
     messages = with_text_payload(dataset.reading_topics(spark, data_dir).subscribe(Subscription(topic)))
     table = lakehouse.declare("bronze.readings_text", messages.schema)
-    finish(stream_writer(messages, f"{topic}_text_stream", lakehouse.path("checkpoints/text"), DRAIN).toTable(table))
+    finish(stream_writer(lakehouse, messages, f"{topic}_text_stream", "checkpoints/text").toTable(table))
     return spark.table(table).select(F.hex("key").alias("key_hex"), *IDENTITY, "timestamp", "timestampType", "payload")
 
 

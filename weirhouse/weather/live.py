@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +13,11 @@ from weirhouse.monitoring.traffic import sliding_throughput
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.lookup import snapshot
 from weirhouse.operators.merge import Clause, MergeRule
-from weirhouse.plans.settings import DRAIN
 from weirhouse.sources.envelope import DAY, IDENTITY, with_day
 from weirhouse.sources.replay import ARRIVAL, Replay
 from weirhouse.streaming.aftermath import Aftermath, interleave
 from weirhouse.streaming.alerts import AlertRule, ThresholdAlerts
-from weirhouse.streaming.query import Sink, finish, start
+from weirhouse.streaming.query import drain
 from weirhouse.streaming.sessions import SessionTracker
 from weirhouse.streaming.sinks import append_enriched, merge_into
 from weirhouse.tables.lakehouse import Lakehouse
@@ -36,7 +34,7 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = lakehouse.create("silver.throughput", sliding_throughput(messages, ARRIVAL).schema)
     sink = merge_into(windows, MergeRule.upsert(["topic", "window_start"]))
     updates = (sliding_throughput(feed, ARRIVAL) for feed in Replay.in_bulk(messages))
-    _drain(lakehouse, "throughput", updates, sink, output_mode="update")
+    drain(lakehouse, updates, sink, "throughput", output_mode="update")
     return windows.read()
 
 
@@ -67,7 +65,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = dataset.load(spark, data_dir, "weather_messages").select("timestamp", "value", ARRIVAL)
     summary = lakehouse.create("silver.daily_summary", summarise(archive).schema, ["week"])
     sink = merge_into(summary, MergeRule.on_keys(["location", DAY, "week"], *clauses), summarise)
-    _drain(lakehouse, "daily_summary", Replay(archive), sink)
+    drain(lakehouse, Replay(archive), sink, "daily_summary")
     return summary.read().selectExpr(
         "location", DAY, "readings", "min_temperature", "max_temperature", "total / readings AS mean_temperature"
     )
@@ -78,9 +76,9 @@ def stream_producer_sessions(
 ) -> DataFrame:
     """The stretches in which each producer, known by its message key, was sending."""
     lakehouse = Lakehouse.scratch(spark)
-    arrivals = dataset.load(spark, data_dir, "weather_messages").select("key", ARRIVAL)
+    arrivals = dataset.load(spark, data_dir, "weather_messages").where("key IS NOT NULL").select("key", ARRIVAL)
     tracker = SessionTracker(lakehouse, "silver.sessions", arrivals.schema, ["key"], ARRIVAL, max_pause)
-    _drain(lakehouse, "sessions", (feed.where("key IS NOT NULL") for feed in Replay.in_bulk(arrivals)), tracker)
+    drain(lakehouse, Replay.in_bulk(arrivals), tracker, "sessions")
     return tracker.sessions().selectExpr("hex(key) AS key_hex", "session_start", "session_end", "row_count")
 
 
@@ -93,7 +91,7 @@ def stream_wind_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = STR
     lakehouse = Lakehouse.scratch(spark)
     archive = dataset.load(spark, data_dir, "weather_messages").select(*IDENTITY, "value", ARRIVAL)
     alerts = ThresholdAlerts(lakehouse, "silver.wind_alerts", winds(archive).schema, rule)
-    _drain(lakehouse, "wind_alerts", map(winds, Replay.in_bulk(archive)), alerts)
+    drain(lakehouse, map(winds, Replay.in_bulk(archive)), alerts, "wind_alerts")
     return alerts.output.read().select(*IDENTITY, ARRIVAL, "location", "event", "wind")
 
 
@@ -108,7 +106,7 @@ def stream_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = with_reading_fields(messages, "location").select(*IDENTITY, "location", _place())
     layout = no_rows(spark, readings.schema).join(stations.rows, "place").drop("place").schema
     enriched = lakehouse.create("silver.enriched_readings", layout)
-    _drain(lakehouse, "enriched_readings", [readings], append_enriched(enriched, stations, "place"))
+    drain(lakehouse, [readings], append_enriched(enriched, stations, "place"), "enriched_readings")
     return enriched.read()
 
 
@@ -130,19 +128,10 @@ def stream_alert_readings_join(spark: SparkSession, data_dir: str, span: timedel
         lakehouse, "silver.wind_warnings", events(*archives).schema, key="key", time=ARRIVAL, measure="wind", span=span
     )
     in_step = Replay.together(*map(Replay.in_bulk, archives))
-    _drain(lakehouse, "wind_warnings", (events(*feeds) for feeds in in_step), aftermath)
+    drain(lakehouse, (events(*feeds) for feeds in in_step), aftermath, "wind_warnings")
     return aftermath.results().selectExpr(*IDENTITY, "readings", "peak AS max_wind")
 
 
 def _place() -> Column:
     """A location's name in the form in which its spellings compare equal."""
     return F.lower(trimmed_or_null(F.translate("location", "+", " "))).alias("place")
-
-
-def _drain(
-    lakehouse: Lakehouse, name: str, feeds: Iterable[DataFrame], sink: Sink, output_mode: str = "append"
-) -> None:
-    """Drain each feed in turn into ``sink``, resuming from one checkpoint."""
-    checkpoint = lakehouse.path(f"checkpoints/{name}")
-    for feed in feeds:
-        finish(start(feed, sink, f"{name}_stream", checkpoint, DRAIN, output_mode=output_mode))

@@ -13,12 +13,11 @@ from weirhouse.sources.envelope import DAY, to_bronze
 from weirhouse.sources.replay import Replay, weekly_slices
 from weirhouse.streaming.bronze import create_bronze_table
 from weirhouse.streaming.history import ValidityHistory
-from weirhouse.streaming.query import finish, start
+from weirhouse.streaming.query import drain, finish
 from weirhouse.streaming.silver import SilverStream
 from weirhouse.tables.lakehouse import Lakehouse
 from weirhouse.weather import dataset
 from weirhouse.weather.ingest import BRONZE_READINGS, SILVER_READINGS
-from weirhouse.weather.refine import drain_each
 
 STATIONS = "silver.stations"
 # Among changes that tie on the sequence, the later one in the feed wins.
@@ -99,9 +98,8 @@ def insert_only_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "checkpoints/silver",
         payload_schema=dataset.payload_schema(spark, "reading"),
         merge_rule=MergeRule.insert_only(spec.merge_cols, spec.sink_filter),
-        trigger=DRAIN,
     )
-    history = drain_each(lakehouse, catching_up, [to_bronze(dataset.stream(spark, data_dir, "weather_messages"))])
+    history = catching_up.drain(lakehouse, [to_bronze(dataset.stream(spark, data_dir, "weather_messages"))]).read()
     return history.select(*spec.merge_cols, DAY, "location", "temperature", "humidity", "wind")
 
 
@@ -114,10 +112,9 @@ def forecast_composite_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         payload_schema=dataset.payload_schema(spark, "forecast"),
         partition_by=["forecast_date"],
         tie_break=(*MESSAGE_ORDER, "day_pos"),
-        trigger=DRAIN,
     )
     weeks = Replay(dataset.load(spark, data_dir, "forecast_messages"))
-    forecasts = drain_each(Lakehouse.scratch(spark), upserting, weeks)
+    forecasts = upserting.drain(Lakehouse.scratch(spark), weeks).read()
     return forecasts.select("location", "forecast_date", "issued_at", "model", "high", "low", "rain")
 
 
@@ -136,14 +133,13 @@ def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         rank="change_id",
     )
     history.add(first_versions)
-    spec = dataset.spec(spark, "station_versions")
-    for changes in Replay(dataset.load(spark, data_dir, "station_changes")):
-        finish(start(spec.apply(changes), history, "history_stream", lakehouse.path("checkpoints/history"), DRAIN))
+    weeks = Replay(dataset.load(spark, data_dir, "station_changes"))
+    drain(lakehouse, map(dataset.spec(spark, "station_versions").apply, weeks), history, "station_history")
     return history.periods.read()
 
 
 def _merged_stations(spark: SparkSession, data_dir: str, spec: Spec, rule: MergeRule | None = None) -> DataFrame:
     lakehouse = Lakehouse.scratch(spark)
     lakehouse.replace(STATIONS, dataset.load(spark, data_dir, "stations"))
-    merging = SilverStream(spec, STATIONS, "checkpoints/stations", merge_rule=rule, tie_break=FEED_ORDER, trigger=DRAIN)
-    return drain_each(lakehouse, merging, Replay(dataset.load(spark, data_dir, "station_changes")))
+    merging = SilverStream(spec, STATIONS, "checkpoints/stations", merge_rule=rule, tie_break=FEED_ORDER)
+    return merging.drain(lakehouse, Replay(dataset.load(spark, data_dir, "station_changes"))).read()

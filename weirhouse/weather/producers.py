@@ -9,9 +9,9 @@ from weirhouse.functions.clock import utc_day
 from weirhouse.functions.pages import elements_by_id
 from weirhouse.functions.payloads import with_computed_once
 from weirhouse.functions.text import title_case
-from weirhouse.session import scratch_folder
 from weirhouse.sources.envelope import encode_messages
 from weirhouse.sources.files import FileBroker
+from weirhouse.storage import Scratch
 from weirhouse.weather import dataset
 from weirhouse.weather.fields import WIRE_NAMES, with_data
 
@@ -64,7 +64,7 @@ def page_selector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(readings: DataFrame, topic: str, time: str, key: str | None = None) -> DataFrame:
     """Send readings to a new topic folder, and read the messages back with their decoded ``data``."""
     spark = readings.sparkSession
-    broker = FileBroker(spark, scratch_folder(spark, "topics"))
+    broker = FileBroker(spark, Scratch(spark, "topics").path)
     data = F.struct(*(F.col(name).alias(wire_name) for name, wire_name in WIRE_NAMES.items()))
     broker.publish(encode_messages(readings, topic, F.col(time), data, F.col(key) if key else None))
     return with_data(broker.read(), ", ".join(f"{wire_name}: string" for wire_name in WIRE_NAMES.values()))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +13,7 @@ from weirhouse.plans.settings import DRAIN
 from weirhouse.sources.envelope import IDENTITY, to_bronze, with_day, with_text_payload
 from weirhouse.sources.replay import ARRIVAL, BULK_WEEKS, Replay
 from weirhouse.streaming.quarantine import OK, route_by_verdict, with_verdict
-from weirhouse.streaming.query import finish, start, stream_writer
+from weirhouse.streaming.query import drain, finish, stream_writer
 from weirhouse.streaming.silver import SilverStream
 from weirhouse.tables.lakehouse import Lakehouse
 from weirhouse.weather import dataset
@@ -23,13 +21,6 @@ from weirhouse.weather.fields import WIRE_NAMES, with_reading_fields
 from weirhouse.weather.ingest import BRONZE_READINGS, SILVER_READINGS, load_bronze
 
 
-def drain_each(lakehouse: Lakehouse, stream: SilverStream, feeds: Iterable[DataFrame]) -> DataFrame:
-    """Run a draining stream over each feed in turn, resuming from its checkpoint, and return its table."""
-    for feed in feeds:
-        finish(stream.start_from(lakehouse, feed))
-    return lakehouse.open(stream.table).read()
-
-
 def bronze_to_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail bronze and append one flat silver row per message, with a message key and its lineage."""
     lakehouse = Lakehouse.scratch(spark)
@@ -66,7 +57,7 @@ def text_table_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("load_time", F.current_timestamp())
         .select(columns.names)
     )
-    finish(stream_writer(readings, "flattening_stream", lakehouse.path("checkpoints/silver"), DRAIN).toTable(silver))
+    finish(stream_writer(lakehouse, readings, "flattening_stream", "checkpoints/silver").toTable(silver))
     return spark.table(silver)
 
 
@@ -103,7 +94,6 @@ def full_spec_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         "checkpoints/silver",
         payload_schema=dataset.payload_schema(spark, "forecast"),
         expire_keys=True,
-        trigger=DRAIN,
     )
     return _deduplicate(refining, dataset.load(spark, data_dir, "forecast_messages"), utc_week(ARRIVAL, BULK_WEEKS))
 
@@ -115,8 +105,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = with_verdict(messages, dataset.payload_schema(spark, "reading"), "location")
     silver = lakehouse.create(SILVER_READINGS, spec.shape(judged).schema)
     quarantine = lakehouse.create("silver.quarantine", judged.drop("payload").schema)
-    sink = route_by_verdict(silver, spec.shape, quarantine)
-    finish(start(judged, sink, "quarantine_stream", lakehouse.path("checkpoints/quarantine"), DRAIN))
+    drain(lakehouse, [judged], route_by_verdict(silver, spec.shape, quarantine), "quarantine")
 
     passed = silver.read().select(*LINEAGE, F.lit(OK)).toDF(*IDENTITY, "verdict")
     return passed.union(quarantine.read().select(*IDENTITY, "verdict"))
@@ -125,9 +114,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arrival per topic, key and timestamp, dropping what is behind the three-day watermark."""
     messages = dataset.load(spark, data_dir, "weather_messages").select("topic", "key", "timestamp", ARRIVAL)
-    refining = SilverStream(
-        dataset.spec(spark, "first_arrivals"), "silver.arrivals", "checkpoints/silver", trigger=DRAIN
-    )
+    refining = SilverStream(dataset.spec(spark, "first_arrivals"), "silver.arrivals", "checkpoints/silver")
     return _deduplicate(refining, messages, utc_week(ARRIVAL))
 
 
@@ -145,7 +132,6 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str, delay: str = DEFAU
         "checkpoints/silver",
         watermark_delay=delay,
         expire_keys=True,
-        trigger=DRAIN,
     )
     passed = _deduplicate(refining, messages, utc_week(ARRIVAL))
     return passed.groupBy(passed.columns).agg(F.count("*").alias("kept"))
@@ -160,7 +146,6 @@ def keep_each_message_once(messages: DataFrame, delivery: Column) -> DataFrame:
         "checkpoints/silver",
         payload_schema=dataset.payload_schema(spark, "reading"),
         expire_keys=True,
-        trigger=DRAIN,
     )
     return _deduplicate(refining, messages, delivery)
 
@@ -168,7 +153,7 @@ def keep_each_message_once(messages: DataFrame, delivery: Column) -> DataFrame:
 def _deduplicate(stream: SilverStream, archive: DataFrame, period: Column) -> DataFrame:
     """Replay an archive through a stream whose spec deduplicates, restarting it for each period."""
     batched = collapse_floods(archive, [*map(F.col, stream.spec.stream_dedup), period])
-    return drain_each(Lakehouse.scratch(archive.sparkSession), stream, Replay(batched, period))
+    return stream.drain(Lakehouse.scratch(archive.sparkSession), Replay(batched, period)).read()
 
 
 def _refined_forecasts(spark: SparkSession, data_dir: str, spec_name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from weirhouse.plans.lineage import table_name
 from weirhouse.plans.settings import bronze_settings
 from weirhouse.sources.broker import Subscription
 from weirhouse.sources.envelope import DAY, TOPIC_PARTITION, to_bronze
-from weirhouse.sources.files import FileBroker
+from weirhouse.sources.files import FileBroker, read_commit_log
 from weirhouse.streaming.bronze import create_bronze_tables
 from weirhouse.streaming.groups import Outcome, run_module
 from weirhouse.tables.lakehouse import Lakehouse
@@ -58,7 +58,7 @@ def ingest_and_commit_offsets(spark: SparkSession, data_dir: str, group_id: str
         .groupBy(*TOPIC_PARTITION)
         .agg(F.count("*").alias("landed_rows"), F.max("offset").alias("last_landed_offset"))
     )
-    commits = spark.read.schema(dataset.SCHEMAS["offset_commits"]).parquet(commit_log)
+    commits = read_commit_log(spark, commit_log)
     committed = commits.groupBy("consumer_group", *TOPIC_PARTITION).agg(F.max("next_offset").alias("committed_offset"))
     return committed.join(landed, list(TOPIC_PARTITION), "full_outer")
 
