@@ -68,6 +68,11 @@ def test_job_matches_its_sql(request, result_of, tables, job):
     assert_matches_sql(result_of(job, data_dir), data_dir, equivalent_sql(job))
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        JOBS["topic_to_bronze"](spark, str(tmp_path))
+
+
 def test_silver_group_counts(result_of, odd_dir):
     sky = "parsed_readings WHERE topic IN ('sky_north_test_v2', 'sky_south_test_v2')"
     counts = {

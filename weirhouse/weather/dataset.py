@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from weirhouse.plans.spec import Spec, load_payload_schema
 from weirhouse.session import prepare
 from weirhouse.sources.files import COMMITS, FileBroker
-from weirhouse.storage import read_text
+from weirhouse.storage import Storage, read_text
 
 _MESSAGES = (
     "key binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, value binary, "
@@ -49,19 +49,22 @@ def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "weather_messages").union(load(spark, data_dir, "forecast_messages"))
 
 
-def files_of(data_dir: str, *tables: str) -> str:
-    """A glob for some tables. Spark streams a glob whether it matches files or folders."""
+def files_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A glob for some tables. Spark streams a glob whether it matches files, folders or nothing at all."""
+    for path in (f"{data_dir}/{table}.parquet" for table in tables):
+        if not Storage(spark, path).exists(path):
+            raise FileNotFoundError(path)
     return f"{data_dir}/{{{','.join(tables)}}}.parquet"
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table as a stream, read where it lies."""
-    return prepare(spark).readStream.schema(SCHEMAS[table]).parquet(files_of(data_dir, table))
+    return prepare(spark).readStream.schema(SCHEMAS[table]).parquet(files_of(spark, data_dir, table))
 
 
 def reading_topics(spark: SparkSession, data_dir: str) -> FileBroker:
     """The broker of the topics that carry weather readings."""
-    return FileBroker(prepare(spark), files_of(data_dir, "weather_messages"))
+    return FileBroker(prepare(spark), files_of(spark, data_dir, "weather_messages"))
 
 
 def spec(spark: SparkSession, name: str) -> Spec:

@@ -104,7 +104,8 @@ def _land_group(lakehouse: Lakehouse, data_dir: str, group_id: str, **parameters
     """Drain a bronze group from the archived topics, first cutting up files that exceed one of its caps."""
     settings = bronze_settings(_store_control(lakehouse, data_dir, BRONZE_LAYER, group_id))
     tightest_cap = settings.where("max_offsets > 0").agg(F.min("max_offsets")).first()[0]
-    archive = FileBroker(lakehouse.spark, dataset.files_of(data_dir, "weather_messages", "forecast_messages"))
+    spark = lakehouse.spark
+    archive = FileBroker(spark, dataset.files_of(spark, data_dir, "weather_messages", "forecast_messages"))
     topics = archive.fitting(Subscription(max_offsets=tightest_cap), lakehouse.path("topics"))
     return _drain(lakehouse, "KafkaToBronze", group_id=group_id, topic_files=topics.path, **parameters)
 
