@@ -13,6 +13,7 @@ from weirhouse.tables.lakehouse import Lakehouse
 
 ENVIRONMENTS = ("test", "stg", "prd")
 DEFAULT_ENVIRONMENT = "test"
+SILVER_FILE_COLUMNS = ("silver_transformation_json_path", "schema_json_loc", "silver_custom_merge_path")
 
 # The CSV dialect of spreadsheets: quotes are doubled, and white space belongs to the cell.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -58,14 +59,7 @@ BRONZE_LAYER = Layer(
 )
 SILVER_LAYER = Layer(
     "silver",
-    env_columns=(
-        "bronze_table",
-        "silver_table",
-        "silver_checkpoint",
-        "silver_transformation_json_path",
-        "schema_json_loc",
-        "silver_custom_merge_path",
-    ),
+    env_columns=("bronze_table", "silver_table", "silver_checkpoint", *SILVER_FILE_COLUMNS),
     key_sets=(("pipeline_id",), ("silver_table",), ("silver_checkpoint",)),
 )
 LAYERS = {layer.name: layer for layer in (BRONZE_LAYER, SILVER_LAYER)}

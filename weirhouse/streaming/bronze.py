@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from weirhouse.sources.broker import Broker, Subscription
 from weirhouse.sources.envelope import BRONZE, DAY, to_bronze
 from weirhouse.streaming.progress import ProgressLog
 from weirhouse.streaming.query import Sink, start
-from weirhouse.streaming.sinks import append_to, best_effort, fan_out, with_upkeep
-from weirhouse.tables.base import Table
+from weirhouse.streaming.sinks import append_to, best_effort, fan_out, in_turn, upkeep
+from weirhouse.tables.base import DEFAULT_RETENTION, Table
 from weirhouse.tables.lakehouse import TABLE_NAME, Lakehouse
 
 
@@ -40,6 +41,7 @@ class BronzeStream:
     """The settings of one ingest stream. Streams from several regions may share a ``table``.
 
     With a ``progress_table``, the stream logs the end offset of each partition there after every batch.
+    Files that compaction has replaced are kept for ``retention``, which must exceed the lag of any reader.
     """
 
     table: str
@@ -48,6 +50,7 @@ class BronzeStream:
     region: str = "main"
     trigger: str | None = None
     compact_every: int | None = BRONZE_COMPACT_EVERY
+    retention: timedelta = DEFAULT_RETENTION
     progress_table: str | None = None
 
     @classmethod
@@ -71,24 +74,22 @@ class BronzeStream:
         return f"{self.subscription.topic or 'all_topics'}_{self.region}_stream"
 
     def start(self, lakehouse: Lakehouse, broker: Broker) -> StreamingQuery:
-        """Subscribe and start landing. A broker that keeps consumer offsets is told of every batch."""
-        acknowledge = best_effort(lambda rows, _: broker.acknowledge(self.subscription, rows), "commit offsets")
-        followers = [acknowledge] if broker.keeps_offsets else []
-        messages, settings = broker.subscribe(self.subscription), broker.stream_settings(self.subscription)
-        return self.start_from(lakehouse, messages, followers, settings)
-
-    def start_from(
-        self,
-        lakehouse: Lakehouse,
-        messages: DataFrame,
-        followers: Sequence[Sink] = (),
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
-        """Start landing any stream of envelopes. ``followers`` see each batch once it is stored."""
+        """Subscribe and start landing. A broker that keeps consumer offsets is told of each stored batch."""
+        messages, sink = to_bronze(broker.subscribe(self.subscription)), self._sink(lakehouse)
+        if broker.keeps_offsets:
+            acknowledge = best_effort(lambda rows, _: broker.acknowledge(self.subscription, rows), "commit offsets")
+            sink = fan_out(sink, acknowledge)
+        settings = broker.stream_settings(self.subscription)
+        return start(lakehouse, messages, sink, self.name, self.checkpoint, self.trigger, settings=settings)
+
+    def start_from(self, lakehouse: Lakehouse, messages: DataFrame) -> StreamingQuery:
+        """Start landing any stream of envelopes."""
+        return start(lakehouse, to_bronze(messages), self._sink(lakehouse), self.name, self.checkpoint, self.trigger)
+
+    def _sink(self, lakehouse: Lakehouse) -> Sink:
         table = create_bronze_table(lakehouse, self.table, self.subscription.topic)
         progress = [ProgressLog(lakehouse, self.progress_table)] if self.progress_table else []
-        sink = with_upkeep(fan_out(append_to(table), *progress, *followers), table, self.compact_every)
-        return start(lakehouse, to_bronze(messages), sink, self.name, self.checkpoint, self.trigger, settings=settings)
+        return in_turn(append_to(table), *progress, upkeep(table, self.compact_every, self.retention))
 
 
 def _comment(topics: Sequence[str]) -> str:

@@ -19,7 +19,7 @@ from weirhouse.plans.user_sql import parse_merge
 from weirhouse.session import catch_up_batch_bytes
 from weirhouse.storage import read_text
 from weirhouse.streaming.query import finish, start
-from weirhouse.streaming.sinks import append_to, merge_into, with_upkeep
+from weirhouse.streaming.sinks import append_to, in_turn, merge_into, upkeep
 from weirhouse.tables.base import DEFAULT_RETENTION, Table
 from weirhouse.tables.lakehouse import Lakehouse, absolute_path
 
@@ -121,7 +121,7 @@ class SilverStream:
             rule = self.merge_rule or self.spec.upsert_rule()
             merge(table.read(), changes, rule)
             write = merge_into(table, rule, self._winners)
-        sink = with_upkeep(write, table, self.compact_every, self.retention)
+        sink = in_turn(write, upkeep(table, self.compact_every, self.retention))
         return start(lakehouse, refined, sink, self.name, self.checkpoint, self.trigger)
 
     def _winners(self, batch: DataFrame) -> DataFrame:

@@ -67,15 +67,24 @@ def append_enriched(table: Table, lookup: Snapshot, key: str) -> Sink:
     return once(table, write)
 
 
+def in_turn(*sinks: Sink) -> Sink:
+    """Pass each batch to several sinks in order. Each reads it anew, which for files costs less than caching."""
+
+    def sink(rows: DataFrame, number: int) -> None:
+        for each in sinks:
+            each(rows, number)
+
+    return sink
+
+
 def fan_out(*sinks: Sink) -> Sink:
-    """Pass each batch to several sinks in order, reading it from its source once."""
+    """Like :func:`in_turn`, for a batch that is costly to fetch or compute and is therefore cached."""
 
     def sink(rows: DataFrame, number: int) -> None:
         with cached(rows):
-            for each in sinks:
-                each(rows, number)
+            in_turn(*sinks)(rows, number)
 
-    return sinks[0] if len(sinks) == 1 else sink
+    return sink
 
 
 def best_effort(sink: Sink, purpose: str) -> Sink:
@@ -90,16 +99,12 @@ def best_effort(sink: Sink, purpose: str) -> Sink:
     return guarded
 
 
-def with_upkeep(sink: Sink, table: Table, every: int | None, retention: timedelta = DEFAULT_RETENTION) -> Sink:
+def upkeep(table: Table, every: int | None, retention: timedelta = DEFAULT_RETENTION) -> Sink:
     """After every ``every`` batches compact the table and clear out its old files; never if it is ``None``."""
 
-    def tidy(_rows: DataFrame, _number: int) -> None:
-        table.compact()
-        table.remove_replaced_files(retention)
-
-    def sink_then_tidy(rows: DataFrame, number: int) -> None:
-        sink(rows, number)
+    def tidy(_rows: DataFrame, number: int) -> None:
         if every and (number + 1) % every == 0:
-            best_effort(tidy, f"compact {table.name}")(rows, number)
+            table.compact()
+            table.remove_replaced_files(retention)
 
-    return sink_then_tidy
+    return best_effort(tidy, f"compact {table.name}")

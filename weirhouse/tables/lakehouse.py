@@ -94,6 +94,8 @@ class Lakehouse:
             clauses = [f"({schema.toNullable().toDDL()}) USING {self._table_format} LOCATION {literal(location)}"]
             if partition_by:
                 clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
+            if self._table_format == "delta" and (indexed := _columns_before_payload(schema)):
+                clauses.append(f"TBLPROPERTIES ('delta.dataSkippingNumIndexedCols' = {indexed})")
             if comment:
                 clauses.append(f"COMMENT {literal(comment)}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(database)} LOCATION {literal(folder)}")
@@ -150,6 +152,11 @@ def absolute_path(base: str, location: str) -> str:
     return location if re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", location) else f"{base.rstrip('/')}/{location}"
 
 
+def _columns_before_payload(schema: StructType) -> int | None:
+    """Statistics on raw message values cost much and skip nothing, so they stop at that column."""
+    return next((place for place, field in enumerate(schema) if field.simpleString() == "value:binary"), None)
+
+
 def _split(name: str) -> list[str]:
     if not re.fullmatch(TABLE_NAME, name):
         raise ValueError(f"Not a <database>.<table> name: {name!r}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.frames import no_rows, small_table
-from weirhouse.plans.control import BRONZE_LAYER, SILVER_LAYER, Layer
+from weirhouse.plans.control import BRONZE_LAYER, SILVER_FILE_COLUMNS, SILVER_LAYER, Layer
 from weirhouse.plans.lineage import table_name
 from weirhouse.plans.settings import bronze_settings
 from weirhouse.sources.broker import Subscription
@@ -66,10 +66,9 @@ def ingest_and_commit_offsets(spark: SparkSession, data_dir: str, group_id: str
 def run_silver_group(spark: SparkSession, data_dir: str, group_id: str = "1") -> DataFrame:
     """Drain every bronze-to-silver stream of a group from its rows and files alone, and count each target."""
     lakehouse = Lakehouse.scratch(spark)
-    _load_sources(lakehouse, data_dir, _store_control(lakehouse, data_dir, SILVER_LAYER, group_id))
-    for path, content in dataset.load(spark, data_dir, "config_files").select("path", "content").collect():
-        if ".." not in path.split("/"):
-            lakehouse.storage.write_text(lakehouse.path(f"config/{path}"), content)
+    group = _store_control(lakehouse, data_dir, SILVER_LAYER, group_id)
+    _load_sources(lakehouse, data_dir, group)
+    _unpack_files(lakehouse, data_dir, group, "config")
     started = _drain(lakehouse, "BronzeToSilver", group_id=group_id, config_root="config")
 
     def summary(run: Outcome) -> tuple[str, ...]:
@@ -119,6 +118,15 @@ def _load_sources(lakehouse: Lakehouse, data_dir: str, silver_rows: DataFrame) -
         lakehouse.open(name).append(messages.where(F.col("topic").isin(topics)))
 
 
+def _unpack_files(lakehouse: Lakehouse, data_dir: str, silver_rows: DataFrame, folder: str) -> None:
+    """Write out the spec, schema and merge files that some silver rows name, never outside ``folder``."""
+    named = silver_rows.select(F.explode(F.array(*SILVER_FILE_COLUMNS)).alias("path"))
+    files = dataset.load(lakehouse.spark, data_dir, "config_files").join(named, "path", "left_semi")
+    for path, content in files.select("path", "content").collect():
+        if ".." not in path.split("/"):
+            lakehouse.storage.write_text(lakehouse.path(f"{folder}/{path}"), content)
+
+
 def _targets_of(lakehouse: Lakehouse, runs: Iterable[Outcome], columns: str) -> DataFrame:
     """The rows of the tables that some streams wrote. ``columns`` is DDL, and may name the table as ``target``."""
     schema, tables = StructType.fromDDL(columns), {run.stream.table for run in runs}
