@@ -288,6 +288,19 @@ def test_a_table_created_by_hand_can_be_written(spark, lakehouse, table, rows):
     assert new_rows(lakehouse, reopened(lakehouse, "db.by_hand")) == [(1, "a"), (2, "c")]
 
 
+def test_the_files_of_a_managed_table_are_never_deleted(spark, lakehouse, table, rows):
+    rows((1, "a"), (2, "b")).write.partitionBy("day").saveAsTable(lakehouse.catalog_name("db.managed"))
+    managed = lakehouse.open("db.managed")
+    files = managed.read().inputFiles()
+    managed.delete_partitions("day = 'a'")
+    with pytest.raises(ValueError, match="managed"):
+        lakehouse.drop("db.managed")
+    with pytest.raises(ValueError, match="managed"):
+        lakehouse.replace("db.managed", rows((3, "c")))
+    assert spark.read.parquet(*files).count() == 2
+    assert_same_rows(managed.read(), [(2, "b")])
+
+
 def test_byte_count():
     assert [byte_count(size) for size in ("7", "2k", " 512M ", "1gb")] == [7, 2048, 512 * 2**20, 2**30]
     with pytest.raises(ValueError):

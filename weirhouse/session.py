@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,7 +60,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     defaults, cores = dict(DEFAULTS), spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        defaults |= SINGLE_MACHINE_DEFAULTS | {SHUFFLE_PARTITIONS: str(cores)}
+        defaults |= SINGLE_MACHINE_DEFAULTS | {SHUFFLE_PARTITIONS: str(max(cores, 8))}
     elif spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         # Adaptive execution merges small shuffle partitions but cannot add any, so it starts from plenty.
         defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(max(200, 8 * cores))
@@ -96,6 +96,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the streams first started in the block one state store per core, since each has a cost per batch."""
+    return overridden(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -104,6 +104,7 @@ class Storage:
         if not self.owns(path):
             raise PermissionError(f"Refusing to delete {path}, which this run did not create")
         self._fs.delete(self._path(path), True)
+        self._own_paths.discard(path)
 
 
 class Scratch:

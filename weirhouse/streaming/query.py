@@ -15,6 +15,8 @@ from weirhouse.tables.lakehouse import Lakehouse
 
 Sink = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # No stream here chains stateful operators or waits for the watermark to emit. Rows can therefore be judged
 # against the newest watermark, not the one before it, and need no empty batch to move it on.
 _ONE_STATEFUL_OPERATOR = {
@@ -56,9 +58,16 @@ def start(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start passing micro-batches to ``sink``. ``settings`` apply to this stream alone."""
-    writer = stream_writer(lakehouse, rows, name, checkpoint, trigger).outputMode(output_mode).foreachBatch(sink)
+    adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
+
+    def adaptive_sink(batch: DataFrame, number: int) -> None:
+        # Spark turns adaptive execution off for a stateful stream, but the sink's own jobs need it against skew.
+        with overridden(batch.sparkSession, adaptive):
+            sink(batch, number)
+
+    writer = stream_writer(lakehouse, rows, name, checkpoint, trigger).outputMode(output_mode)
     with _starting, overridden(rows.sparkSession, {**_ONE_STATEFUL_OPERATOR, **(settings or {})}):
-        return writer.start()
+        return writer.foreachBatch(adaptive_sink).start()
 
 
 def drain(lakehouse: Lakehouse, feeds: Iterable[DataFrame], sink: Sink, name: str, output_mode: str = "append") -> None:

@@ -31,6 +31,11 @@ class Description:
     partition_by: list[str]
     details: dict[str, str]
 
+    @property
+    def is_managed(self) -> bool:
+        """Whether the catalog deletes the files of whatever is dropped from it."""
+        return self.details.get("Type") == "MANAGED"
+
 
 class Lakehouse:
     """Creates and opens tables named ``<database>.<table>``, keeping new ones under ``root``.
@@ -114,10 +119,13 @@ class Lakehouse:
         if catalog_name not in self._open_tables:
             described = self.describe(name)
             layout = (self.spark, catalog_name, self.spark.table(catalog_name).schema, described.partition_by)
-            provider = described.details.get("Provider", "").lower()
-            if provider not in TABLE_FORMATS:
-                raise ValueError(f"{name} is neither a Parquet nor a Delta table")
-            table = DeltaTable(*layout) if provider == "delta" else ParquetTable(*layout, described.details["Location"])
+            match described.details.get("Provider", "").lower():
+                case "parquet":
+                    table = ParquetTable(*layout, described.details["Location"], described.is_managed)
+                case "delta":
+                    table = DeltaTable(*layout)
+                case _:
+                    raise ValueError(f"{name} is neither a Parquet nor a Delta table")
             self._open_tables.setdefault(catalog_name, table)
         return self._open_tables[catalog_name]
 
@@ -126,23 +134,34 @@ class Lakehouse:
 
         The new table is written in full under another name first, so a failed job leaves the old one as it was.
         """
-        draft = f"{name}_draft_{uuid.uuid4().hex[:12]}" if self.exists(name) else name
+        self._refuse_managed(name)
+        stamp = uuid.uuid4().hex[:12]
+        draft = f"{name}_draft_{stamp}" if self.exists(name) else name
         try:
             self.create(draft, rows.schema, partition_by).append(rows)
         except Exception:
             self.drop(draft)
             raise
         if draft != name:
-            self.drop(name)
-            self.spark.sql(f"ALTER TABLE {self.catalog_name(draft)} RENAME TO {self.catalog_name(name)}")
-            del self._open_tables[self.catalog_name(draft)]
+            self._rename(name, f"{name}_old_{stamp}")
+            self._rename(draft, name)
+            self.drop(f"{name}_old_{stamp}")
         return self.open(name)
 
     def drop(self, name: str) -> None:
-        """Take a table out of the catalog. The tables created here are external, so their files stay."""
+        """Take a table out of the catalog, if it is there. Its files stay."""
+        self._refuse_managed(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(name)}")
         self._open_tables.pop(self.catalog_name(name), None)
 
+    def _refuse_managed(self, name: str) -> None:
+        if self.exists(name) and self.describe(name).is_managed:
+            raise ValueError(f"{name} is a managed table, whose files would be deleted; drop it yourself first")
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} RENAME TO {self.catalog_name(new_name)}")
+        self._open_tables.pop(self.catalog_name(name), None)
+
     def _database(self, name: str) -> str:
         return identifier(self.prefix + name)
 

@@ -43,6 +43,8 @@ SMALL_FILE_BYTES = TARGET_FILE_BYTES // 4
 
 _COMMIT = "_commit"
 _PARTITIONS_WORTH_LISTING = 100
+# Enough that the partitions of one write rarely share a bucket. The number of tasks follows from their sizes.
+_WRITE_BUCKETS = 512
 # Spark's checkpoints go back this many batches by default, so no older one can be delivered again.
 _MARKERS_KEPT = 100
 # How long others wait for a writer that may have died while publishing.
@@ -57,14 +59,20 @@ class ParquetTable(Table):
     small_table_bytes = SMALL_FILE_BYTES
 
     def __init__(
-        self, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], location: str
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        location: str,
+        is_managed: bool = False,
     ) -> None:
         super().__init__(spark, name, schema, partition_by)
         parent, _, leaf = location.rstrip("/").rpartition("/")
         self.storage = Storage(spark, location)
         # A table that was created by hand keeps its new folders beside its own.
         self.root = self.storage.qualified(parent if leaf.startswith(f"{VERSION}=") else f"{parent}/{leaf}-versions")
-        self.partitions = Partitions(spark, name, [schema[column] for column in partition_by])
+        self.partitions = Partitions(spark, name, [schema[column] for column in partition_by], is_managed)
         self._lock = threading.RLock()
         self._replaced_at: dict[str, float] = {}
         self._uncompacted: set[str] | None = None
@@ -97,8 +105,8 @@ class ParquetTable(Table):
         """Load an archive as past commits, one for each value of the extra timestamp column ``committed_at``."""
         layout = StructType([*self.schema, StructField(_COMMIT, LongType())])
         stamped = rows.withColumn(_COMMIT, F.unix_micros(committed_at)).to(layout)
-        version = self._stage(stamped.hint("rebalance", *self._partition_columns(), _COMMIT), [_COMMIT])
-        self._publish(version, [], extra_levels=1)
+        clustered = stamped.hint("rebalance", _WRITE_BUCKETS, *self._partition_columns(), _COMMIT)
+        self._publish(self._stage(clustered, [_COMMIT]), [], extra_levels=1)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, where: str | None = None) -> None:
         if where is None:
@@ -120,7 +128,7 @@ class ParquetTable(Table):
         with self._turn():
             names = self.partitions.meeting(where)
             folders = self.folders(names)
-            self.partitions.drop(names)
+            self.partitions.drop(names, self._new_version(LANDED))
             self._note_replaced(folders.values())
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -170,7 +178,7 @@ class ParquetTable(Table):
         rows = self.conform(rows)
         if self.partition_by:
             # Brings each partition's rows together. Adaptive execution splits the large ones again.
-            rows = rows.hint("rebalance", *self._partition_columns())
+            rows = rows.hint("rebalance", _WRITE_BUCKETS, *self._partition_columns())
         if batch is None:
             self._publish(self._stage(rows), replacing)
         elif not self.recover(batch):
@@ -190,8 +198,11 @@ class ParquetTable(Table):
         stem = f"{self.root}/_batches/{batch.stream_id}-{batch.number}"
         return f"{stem}.staged", f"{stem}.published"
 
+    def _new_version(self, kind: str) -> str:
+        return self.storage.new_folder(f"{self.root}/{kind}")
+
     def _stage(self, rows: DataFrame, extra_levels: Sequence[str] = ()) -> str:
-        version = self.storage.new_folder(f"{self.root}/{WRITTEN}")
+        version = self._new_version(WRITTEN)
         writer = rows.write.partitionBy(*self.partition_by, *extra_levels)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(version)
         return version
@@ -221,14 +232,14 @@ class ParquetTable(Table):
         """Make the catalog name the folder in which each staged partition's files belong, and return these."""
         known = set(self.partitions.names())
         before = self.folders(known & (staged | replacing))
-        landing = self.storage.new_folder(f"{self.root}/{LANDED}")
+        landing = self._new_version(LANDED)
         created = {name: _folder(landing, name) for name in staged - replacing - before.keys()}
         changed = created | {name: _folder(version, name) for name in staged & replacing}
 
         concurrently(self.storage.make_folder, created.values())
         self.partitions.add({name: changed[name] for name in changed.keys() - known})
         concurrently(lambda name: self.partitions.relocate(name, changed[name]), changed.keys() & known)
-        self.partitions.drop(replacing - staged)
+        self.partitions.drop(replacing - staged, landing)
 
         after = {name: changed.get(name) or before[name] for name in staged}
         self._note_replaced(set(before.values()) - set(after.values()))

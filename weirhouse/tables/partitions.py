@@ -22,10 +22,11 @@ NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class Partitions:
     """Lists and moves the partitions of the catalog table ``table``."""
 
-    def __init__(self, spark: SparkSession, table: str, fields: Sequence[StructField]) -> None:
+    def __init__(self, spark: SparkSession, table: str, fields: Sequence[StructField], is_managed: bool) -> None:
         self._spark = spark
         self._table = table
         self._fields = fields
+        self._is_managed = is_managed
 
     def names(self) -> list[str]:
         """All partitions."""
@@ -79,8 +80,14 @@ class Partitions:
         """Point a partition at another folder. Readers see either the old files or the new ones."""
         self._spark.sql(f"ALTER TABLE {self._table} {self._spec(name)} SET LOCATION {literal(folder)}")
 
-    def drop(self, names: Collection[str]) -> None:
-        """Take partitions out of the catalog."""
+    def drop(self, names: Collection[str], unused_folder: str) -> None:
+        """Take partitions out of the catalog, leaving their files.
+
+        A managed table's would be deleted, so its partitions are first pointed into ``unused_folder``.
+        """
+        if self._is_managed:
+            for name in names:
+                self.relocate(name, f"{unused_folder}/{name}")
         if names:
             self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {', '.join(map(self._spec, names))}")
 

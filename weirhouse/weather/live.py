@@ -13,6 +13,7 @@ from weirhouse.monitoring.traffic import sliding_throughput
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.lookup import snapshot
 from weirhouse.operators.merge import Clause, MergeRule
+from weirhouse.session import state_per_core
 from weirhouse.sources.envelope import DAY, IDENTITY, with_day
 from weirhouse.sources.replay import ARRIVAL, Replay
 from weirhouse.streaming.aftermath import Aftermath, interleave
@@ -34,7 +35,8 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = lakehouse.create("silver.throughput", sliding_throughput(messages, ARRIVAL).schema)
     sink = merge_into(windows, MergeRule.upsert(["topic", "window_start"]))
     updates = (sliding_throughput(feed, ARRIVAL) for feed in Replay.in_bulk(messages))
-    drain(lakehouse, updates, sink, "throughput", output_mode="update")
+    with state_per_core(spark):
+        drain(lakehouse, updates, sink, "throughput", output_mode="update")
     return windows.read()
 
 

@@ -10,6 +10,7 @@ from weirhouse.functions.clock import utc_week
 from weirhouse.monitoring.loads import LINEAGE
 from weirhouse.operators.dedup import DEFAULT_DELAY, collapse_floods
 from weirhouse.plans.settings import DRAIN
+from weirhouse.session import state_per_core
 from weirhouse.sources.envelope import IDENTITY, to_bronze, with_day, with_text_payload
 from weirhouse.sources.replay import ARRIVAL, BULK_WEEKS, Replay
 from weirhouse.streaming.quarantine import OK, route_by_verdict, with_verdict
@@ -152,8 +153,9 @@ def keep_each_message_once(messages: DataFrame, delivery: Column) -> DataFrame:
 
 def _deduplicate(stream: SilverStream, archive: DataFrame, period: Column) -> DataFrame:
     """Replay an archive through a stream whose spec deduplicates, restarting it for each period."""
-    batched = collapse_floods(archive, [*map(F.col, stream.spec.stream_dedup), period])
-    return stream.drain(Lakehouse.scratch(archive.sparkSession), Replay(batched, period)).read()
+    periods = Replay(collapse_floods(archive, [*map(F.col, stream.spec.stream_dedup), period]), period)
+    with state_per_core(archive.sparkSession):
+        return stream.drain(Lakehouse.scratch(archive.sparkSession), periods).read()
 
 
 def _refined_forecasts(spark: SparkSession, data_dir: str, spec_name: str) -> DataFrame:
