@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, rows_of
 from weirhouse.frames import small_table
 from weirhouse.operators.dedup import keep_first
-from weirhouse.operators.merge import MergeRule, inserted_rows, merge, preview, surviving_rows
+from weirhouse.operators.merge import Clause, MergeRule, inserted_rows, merge, preview, surviving_rows
 from weirhouse.plans.spec import SpecError
 from weirhouse.plans.user_sql import parse_merge, run_query
 
@@ -82,8 +82,31 @@ def test_other_statements_are_refused(spark, statement):
         parse_merge(spark, statement, ["id"])
 
 
+@pytest.mark.parametrize(
+    ("condition", "keys"), [("t.a > 0 AND (S.id = t.`id`)", ["id"]), ("s.id = t.id OR t.a > 0", ()), ("s.a = t.a", ())]
+)
+def test_a_statement_is_known_to_match_on_keys_only_if_it_requires_them_equal(spark, condition, keys):
+    statement = f"MERGE INTO @silver_table t USING @temp_table s ON {condition} WHEN MATCHED THEN DELETE"
+    assert parse_merge(spark, statement, ["id"]).keys == keys
+
+
+def test_several_changes_for_one_stored_row_are_refused(spark, lakehouse):
+    table = lakehouse.replace("db.target", small_table(spark, [(1, 0, 0, "old")], COLUMNS))
+    changes = small_table(spark, [(1, 0, 0, "one"), (2, 0, 0, "other")], COLUMNS)
+    with pytest.raises(ValueError, match="Several changes"):
+        table.merge(changes, MergeRule("s.a = t.a", [Clause("MATCHED", "UPDATE")]))
+
+
+def test_columns_that_the_changes_lack_are_kept_but_a_misspelled_one_is_refused(spark):
+    stored, rule = small_table(spark, [(1, 1, 1, "kept")], COLUMNS), MergeRule.upsert(["id"])
+    changes = small_table(spark, [(1, 2), (2, 2)], "id int, A int")
+    assert_same_rows(merge(stored, changes, rule), [(1, 2, 1, "kept"), (2, 2, None, None)])
+    with pytest.raises(ValueError, match="no column noet"):
+        merge(stored, changes.selectExpr("*", "'x' AS noet"), rule)
+
+
 def test_a_user_query_may_contain_braces(spark):
-    assert run_query("SELECT '{id}' || id FROM @batch", batch=spark.range(1)).first()[0] == "{id}0"
+    assert run_query("SELECT '{id}' || id FROM @temp_table", spark.range(1)).first()[0] == "{id}0"
 
 
 def test_preview_names_each_action(spark):

@@ -16,6 +16,7 @@ from weirhouse.frames import small_table
 from weirhouse.functions.clock import utc_day
 from weirhouse.plans.settings import DRAIN
 from weirhouse.plans.spec import Spec
+from weirhouse.plans.user_sql import parse_merge
 from weirhouse.sources.broker import Subscription
 from weirhouse.sources.envelope import ENVELOPE, to_bronze
 from weirhouse.sources.files import Backlog, FileBroker
@@ -131,6 +132,21 @@ def test_deduplication_state_survives_a_crash_after_the_write(spark, lakehouse):
     assert_same_rows(table.read(), [(1,), (2,), (3,)])
 
 
+def test_a_merge_file_may_use_a_query_over_the_batch_and_the_target(spark, lakehouse):
+    statement = """
+        MERGE INTO @silver_table t USING (
+            SELECT key AS closes, * FROM @temp_table  -- ends the current row (if any)
+            UNION ALL SELECT NULL, * FROM @temp_table SEMI JOIN @silver_table USING (key)
+        ) s ON t.key = s.closes AND t.is_current
+        WHEN MATCHED THEN UPDATE SET is_current = false
+        WHEN NOT MATCHED THEN INSERT *
+    """
+    spec = Spec(select=["key", "offset", "true AS is_current"], merge_cols=["key"], sequence_dict={"offset": False})
+    stream = SilverStream(spec, "silver.kept", "checkpoints/silver", merge_rule=parse_merge(spark, statement, ["key"]))
+    weeks = Replay(messages(spark, *(message(week, timestamp=at(weeks=week)) for week in range(3))))
+    assert_same_rows(stream.drain(lakehouse, weeks).read(), [(b"k", 0, False), (b"k", 1, False), (b"k", 2, True)])
+
+
 def test_a_spec_that_does_not_fit_fails_before_the_stream_starts(lakehouse):
     create_bronze_table(lakehouse, LANDING.table)
     spec = Spec(select=["offset"], merge_cols=["offset"], sequence_dict={"missing": False})

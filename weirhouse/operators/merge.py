@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from weirhouse.functions.quoting import identifier, type_sql
 
@@ -23,21 +23,20 @@ _SITUATIONS = {
 
 @dataclass(frozen=True)
 class Clause:
-    """One ``WHEN`` clause. ``values`` maps columns to SQL; ``None`` takes every column from the change."""
+    """One ``WHEN`` clause. ``values`` maps columns to SQL; ``None`` takes those that the change has."""
 
     situation: Situation
     action: Literal["UPDATE", "DELETE", "INSERT"]
     condition: str = "true"
     values: Mapping[str, str] | None = None
 
-    def value_for(self, column: str, source_alias: str) -> str | None:
-        """The SQL for the value that the clause gives a column, if it gives one."""
+    def assignments(self, source_alias: str, source_columns: Sequence[str]) -> dict[str, str]:
+        """The SQL for each column that the clause sets, by the column's name in lower case."""
         if self.action == "DELETE":
-            return None
+            return {}
         if self.values is None:
-            return identifier(source_alias, column)
-        by_name = {name.lower(): sql for name, sql in self.values.items()}
-        return by_name.get(column.lower())
+            return {name.lower(): identifier(source_alias, name) for name in source_columns}
+        return {name.lower(): sql for name, sql in self.values.items()}
 
     def to_sql(self) -> str:
         """The clause as SQL text."""
@@ -54,18 +53,19 @@ class Clause:
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How changes, one row per ``keys``, apply to a table. The first clause that fits a row decides.
+    """How changes apply to a table. The first clause that fits a row decides.
 
-    As in SQL, ``on`` must match a stored row with at most one change. ``matches_on_keys`` promises that it
-    implies equal keys, which lets a table partitioned by a key skip partitions without reading them.
+    As in SQL, ``on`` must match a stored row with at most one change. Naming ``keys`` promises that the changes
+    are unique in them and that ``on`` requires them to be equal, which spares checking this and lets a table
+    skip partitions. ``source_query``, if any, is the user's ``SELECT`` that makes the changes from a batch.
     """
 
-    keys: Sequence[str]
     on: str
     clauses: Sequence[Clause]
+    keys: Sequence[str] = ()
     target_alias: str = "t"
     source_alias: str = "s"
-    matches_on_keys: bool = False
+    source_query: str | None = None
 
     @classmethod
     def on_keys(cls, keys: Sequence[str], *clauses: Clause, sink_filter: Sequence[str] = ()) -> MergeRule:
@@ -76,7 +76,7 @@ class MergeRule:
         """
         terms = [f"s.{identifier(key)} = t.{identifier(key)}" for key in keys]
         terms += [f"(t.{term.strip()})" for term in sink_filter]
-        return cls(keys, " AND ".join(terms), clauses, matches_on_keys=True)
+        return cls(" AND ".join(terms), clauses, keys)
 
     @classmethod
     def upsert(
@@ -119,27 +119,26 @@ def merge(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     That join shuffles both sides and cannot be split on skew. For a large target, take the union of
     :func:`surviving_rows` and :func:`inserted_rows` instead.
     """
-    return _apply(_pairs(target, changes, rule, "full_outer"), target.schema, rule)
+    return _apply(target, changes, rule, "full_outer")
 
 
 def surviving_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """The stored rows after updates and deletes. If the changes are few, the target is not shuffled."""
-    return _apply(_pairs(target, changes, rule, "left_outer"), target.schema, rule)
+    return _apply(target, changes, rule, "left_outer")
 
 
 def inserted_rows(target: DataFrame, changes: DataFrame, rule: MergeRule, *, small_target: bool = False) -> DataFrame:
     """The rows that the merge adds. Only the target columns that the match needs are read."""
     incoming = changes.alias(rule.source_alias)
-    if small_target:
+    if small_target or not rule.keys:
         unmatched = incoming.join(target.alias(rule.target_alias), F.expr(rule.on), "left_anti")
     else:
         # Unlike an anti join, an inner join can broadcast few changes and split a key that the target repeats.
         keys = {f"_key_{number}": identifier(rule.source_alias, name) for number, name in enumerate(rule.keys)}
         matched = _pairs(target, changes, rule, "inner").select(*keys.values()).toDF(*keys).distinct()
-        equals = "=" if rule.matches_on_keys else "<=>"
-        same_key = " AND ".join(f"{own} {equals} {other}" for other, own in keys.items())
+        same_key = " AND ".join(f"{own} = {other}" for other, own in keys.items())
         unmatched = incoming.join(matched, F.expr(same_key), "left_anti")
-    return _apply(_pairs(target.limit(0), unmatched, rule, "right_outer"), target.schema, rule)
+    return _apply(target.where("false"), unmatched, rule, "right_outer")
 
 
 def matched_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
@@ -147,6 +146,12 @@ def matched_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> Data
     return _pairs(target, changes, rule, "left_semi").drop("_stored")
 
 
+def check_matches_once(target: DataFrame, changes: DataFrame, rule: MergeRule) -> None:
+    """Refuse a merge in which several changes match one stored row, unless the rule's keys rule that out."""
+    if not rule.keys and _pairs(target, changes, rule, "inner").count() > matched_rows(target, changes, rule).count():
+        raise ValueError("Several changes match the same stored row")
+
+
 def preview(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """Pair stored rows with changes, under the rule's aliases, and name the ``action`` a merge would take.
 
@@ -174,23 +179,32 @@ def _test(clause: Clause) -> str:
     return f"{_SITUATIONS[clause.situation]} AND ({clause.condition})"
 
 
-def _apply(pairs: DataFrame, schema: StructType, rule: MergeRule) -> DataFrame:
+def _apply(target: DataFrame, changes: DataFrame, rule: MergeRule, how: str) -> DataFrame:
     """Choose each pair's clause by number and compute the row that it leaves in the target."""
     numbered = list(enumerate(rule.clauses))
+    assignments = [clause.assignments(rule.source_alias, changes.columns) for clause in rule.clauses]
+    stored_columns = {name.lower() for name in target.columns}
+    for clause, assigned in zip(rule.clauses, assignments):
+        # A change may carry extra columns, or only some of the target's. Both at once suggests a misspelling.
+        unknown = assigned.keys() - stored_columns
+        if unknown and (clause.values is not None or stored_columns - assigned.keys()):
+            raise ValueError(f"The merge target has no column {', '.join(sorted(unknown))}")
+
     chosen = " ".join(f"WHEN {_test(clause)} THEN {number}" for number, clause in numbered)
     keeps_row = " ".join(f"WHEN {number} THEN {clause.action != 'DELETE'}" for number, clause in numbered)
     return (
-        pairs.selectExpr("*", f"CASE {chosen} END AS _clause")
+        _pairs(target, changes, rule, how)
+        .selectExpr("*", f"CASE {chosen} END AS _clause")
         .where(f"CASE _clause {keeps_row} ELSE _stored END")
-        .selectExpr(*(_new_value(field, rule) for field in schema))
+        .selectExpr(*(_new_value(field, rule.target_alias, assignments) for field in target.schema))
     )
 
 
-def _new_value(field: StructField, rule: MergeRule) -> str:
-    name, stored = identifier(field.name), identifier(rule.target_alias, field.name)
+def _new_value(field: StructField, target_alias: str, assignments: Sequence[Mapping[str, str]]) -> str:
+    stored = identifier(target_alias, field.name)
     branches = [
         f"WHEN {number} THEN CAST(({value}) AS {type_sql(field.dataType)})"
-        for number, clause in enumerate(rule.clauses)
-        if (value := clause.value_for(field.name, rule.source_alias))
+        for number, assigned in enumerate(assignments)
+        if (value := assigned.get(field.name.lower()))
     ]
-    return f"CASE _clause {' '.join(branches)} ELSE {stored} END AS {name}" if branches else stored
+    return f"CASE _clause {' '.join(branches)} ELSE {stored} END AS {identifier(field.name)}" if branches else stored

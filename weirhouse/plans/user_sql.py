@@ -6,7 +6,10 @@ statement is read by Spark's own parser and becomes a :class:`MergeRule`, so it
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, suppress
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
@@ -19,23 +22,28 @@ TARGET = "silver_table"
 SOURCE = "temp_table"
 
 
-def run_query(text: str, **tables: DataFrame) -> DataFrame:
-    """Run a ``SELECT`` in which each ``@name`` stands for the DataFrame passed under that name."""
-    template = text.replace("{", "{{").replace("}", "}}")
-    used = {name: rows for name, rows in tables.items() if f"@{name}" in text}
-    for name in used:
-        template = template.replace(f"@{name}", f"{{{name}}}")
-    return next(iter(tables.values())).sparkSession.sql(template, **used)
+def run_query(text: str, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Run a ``SELECT`` over a batch, and over the target's ``stored`` rows if they are given."""
+    spark = batch.sparkSession
+    with ExitStack() as views:
+        for placeholder, rows in {SOURCE: batch, TARGET: stored}.items():
+            if rows is not None:
+                # The view is global because a micro-batch belongs to a session of its own.
+                view = f"{placeholder}_{uuid.uuid4().hex}"
+                rows.createGlobalTempView(view)
+                views.callback(spark.catalog.dropGlobalTempView, view)
+                text = text.replace(f"@{placeholder}", f"global_temp.{view}")
+        return spark.sql(text)
 
 
 def parse_merge(spark: SparkSession, text: str, keys: Sequence[str]) -> MergeRule:
-    """The rule of a ``MERGE INTO @silver_table ... USING @temp_table ...`` statement.
+    """The rule of a ``MERGE INTO @silver_table`` statement whose source is ``@temp_table`` or a query.
 
     The batch will have one row per ``keys``.
     """
-    statement = text.replace(f"@{TARGET}", TARGET).replace(f"@{SOURCE}", SOURCE)
+    text, source_query = _split_off_source_query(spark, text)
     try:
-        parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        parsed = _parse(spark, text)
     except ParseException as error:
         raise SpecError(f"The merge file is not valid SQL: {error}") from error
     if parsed.nodeName() != "MergeIntoTable":
@@ -46,15 +54,45 @@ def parse_merge(spark: SparkSession, text: str, keys: Sequence[str]) -> MergeRul
         "NOT MATCHED": parsed.notMatchedActions(),
         "NOT MATCHED BY SOURCE": parsed.notMatchedBySourceActions(),
     }
+    aliases = _alias(parsed.targetTable(), TARGET), _alias(parsed.sourceTable(), SOURCE)
+    equalities = list(_equalities(parsed.mergeCondition()))
+    on_keys = all({f"{alias}.{key}".lower() for alias in aliases} in equalities for key in keys)
     return MergeRule(
-        keys,
         parsed.mergeCondition().sql(),
         [_clause(situation, action) for situation, listed in actions.items() for action in _items(listed)],
-        target_alias=_alias(parsed.targetTable(), TARGET),
-        source_alias=_alias(parsed.sourceTable(), SOURCE),
+        keys if on_keys and source_query is None else (),
+        *aliases,
+        source_query,
     )
 
 
+def _parse(spark: SparkSession, text: str) -> JavaObject:
+    statement = text.replace(f"@{TARGET}", TARGET).replace(f"@{SOURCE}", SOURCE)
+    return spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+
+
+def _split_off_source_query(spark: SparkSession, text: str) -> tuple[str, str | None]:
+    """Put ``@temp_table`` in place of a query after ``USING``. It ends at the bracket where both parts parse."""
+    for opening in re.finditer(r"(?i)\bUSING\s*\(", text):
+        for closing in re.compile(r"\)").finditer(text, opening.end()):
+            query = text[opening.end() : closing.start()]
+            rest = f"{text[: opening.start()]}USING @{SOURCE} {text[closing.end() :]}"
+            with suppress(ParseException):
+                _parse(spark, f"SELECT * FROM ({query})")
+                _parse(spark, rest)
+                return rest, query
+    return text, None
+
+
+def _equalities(condition: JavaObject) -> Iterator[set[str]]:
+    """The two sides, in lower case, of each equality that a condition requires."""
+    if condition.nodeName() == "And":
+        for part in _items(condition.children()):
+            yield from _equalities(part)
+    elif condition.nodeName() == "EqualTo":
+        yield {side.sql().lower() for side in _items(condition.children())}
+
+
 def _clause(situation: Situation, action: JavaObject) -> Clause:
     kind = action.nodeName().removesuffix("Action")
     condition = action.condition().get().sql() if action.condition().isDefined() else "true"
@@ -70,7 +108,7 @@ def _alias(relation: JavaObject, expected: str) -> str:
     if relation.nodeName() == "SubqueryAlias":
         alias, relation = relation.alias(), relation.child()
     if relation.nodeName() != "UnresolvedRelation" or relation.name() != expected:
-        raise SpecError(f"The merge must name @{expected} directly; reshape the batch in the spec instead")
+        raise SpecError(f"The merge must name @{expected} here, not another table")
     return alias
 
 

@@ -15,7 +15,7 @@ from weirhouse.operators.dedup import DEFAULT_DELAY
 from weirhouse.operators.merge import MergeRule, merge
 from weirhouse.plans.settings import DEFAULT_MAX_BYTES, DRAIN, SILVER_COMPACT_EVERY, parse_starting_time
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
-from weirhouse.plans.user_sql import parse_merge
+from weirhouse.plans.user_sql import parse_merge, run_query
 from weirhouse.session import catch_up_batch_bytes
 from weirhouse.storage import read_text
 from weirhouse.streaming.query import finish, start
@@ -112,17 +112,22 @@ class SilverStream:
         """
         refined = self.refine(rows)
         sample = no_rows(lakehouse.spark, refined.schema)
-        changes = self._winners(sample) if self.spec.merge_cols else None
+        if self.spec.merge_cols:
+            stored = lakehouse.open(self.table).read() if lakehouse.exists(self.table) else sample
+            merge(stored, self._changes(sample, stored), self._rule)
         table = lakehouse.create(self.table, refined.schema, self.partition_by)
-        if changes is None:
+        if self.spec.merge_cols:
+            write = merge_into(table, self._rule, lambda batch: self._changes(batch, table.read()))
+        else:
             table.conform(sample)
             write = append_to(table)
-        else:
-            rule = self.merge_rule or self.spec.upsert_rule()
-            merge(table.read(), changes, rule)
-            write = merge_into(table, rule, self._winners)
         sink = in_turn(write, upkeep(table, self.compact_every, self.retention))
         return start(lakehouse, refined, sink, self.name, self.checkpoint, self.trigger)
 
-    def _winners(self, batch: DataFrame) -> DataFrame:
-        return self.spec.winners(batch, self.tie_break)
+    @property
+    def _rule(self) -> MergeRule:
+        return self.merge_rule or self.spec.upsert_rule()
+
+    def _changes(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        winners, query = self.spec.winners(batch, self.tie_break), self._rule.source_query
+        return run_query(query, winners, stored) if query else winners

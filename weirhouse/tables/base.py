@@ -65,7 +65,7 @@ class Table(ABC):
 
     @abstractmethod
     def merge(self, changes: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:
-        """Apply changes, which have one row per key of the rule."""
+        """Apply changes by a rule."""
 
     @abstractmethod
     def delete_partitions(self, where: str) -> None:

@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from weirhouse.frames import cached, measured, small_table
 from weirhouse.functions.quoting import identifier
-from weirhouse.operators.merge import MergeRule, inserted_rows, matched_rows, merge, surviving_rows
+from weirhouse.operators.merge import MergeRule, check_matches_once, inserted_rows, matched_rows, merge, surviving_rows
 from weirhouse.storage import Storage, concurrently
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
 from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN
@@ -276,6 +276,7 @@ class ParquetTable(Table):
 
     def _merge_into(self, partitions: list[str], changes: DataFrame, rule: MergeRule, batch: Batch | None) -> None:
         stored = self._read_partitions(partitions)
+        check_matches_once(stored, changes, rule)
         if self._are_small(partitions):
             self._write(merge(stored, changes, rule), partitions, batch)
         else:
@@ -287,7 +288,7 @@ class ParquetTable(Table):
         if not self.partition_by or "NOT MATCHED BY SOURCE" in rule.situations:
             return self.partitions.names()
         keyed_by = [identifier(column) for column in self.partition_by if column in rule.keys]
-        if keyed_by and rule.matches_on_keys:
+        if keyed_by:
             return self.partitions.holding(changes.select(keyed_by))
         return self.partitions.holding(matched_rows(self.read(), changes, rule))
 
