@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from unittest.mock import MagicMock
 
 import pytest
@@ -44,7 +43,7 @@ def test_secrets_give_a_login_and_a_missing_one_is_refused():
 
 def test_end_offsets_are_committed_to_the_topics_group(spark, monkeypatch):
     client = MagicMock(TopicPartition=lambda *fields: fields)
-    monkeypatch.setitem(sys.modules, "confluent_kafka", client)
+    monkeypatch.setattr("weirhouse.sources.kafka.confluent_kafka", client)
     landed = messages(spark, message(4), message(9), message(2, partition=1))
     KafkaBroker(spark, secrets=SECRETS).acknowledge(SECURED, landed)
     [settings], consumer = client.Consumer.call_args.args, client.Consumer.return_value

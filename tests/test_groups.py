@@ -38,7 +38,7 @@ def command(lakehouse):
     return lambda *arguments: main([*common, *arguments], lakehouse.spark)
 
 
-def test_the_example_deployment_runs_from_its_sheets_alone(spark, lakehouse, command):
+def test_the_example_deployment_runs_from_its_sheets_alone(spark, lakehouse, command, capsys):
     def run(module, **parameters):
         return command("run", "--module_name", module, "--module_parameters", json.dumps({"group_id": 1, **parameters}))
 
@@ -47,6 +47,8 @@ def test_the_example_deployment_runs_from_its_sheets_alone(spark, lakehouse, com
 
     for layer in ("bronze", "silver"):
         assert command("refresh", layer, "--env", "prd", "--file_location", str(EXAMPLES / f"{layer}.csv")) == 0
+    assert command("check") == 1 and "3: spec_missing" in capsys.readouterr().out
+    assert command("check", "--config_root", str(EXAMPLES / "config")) == 0
     deliveries = [
         [count(1, "north", "a"), count(2, "south", "b"), count(3, "elsewhere", "c")],
         [count(5, "south", "a"), message(9, b"\xff", key=None, topic="doors_north_prd")],

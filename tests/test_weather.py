@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import html
-import importlib
 import json
 import math
-import pkgutil
 import re
 from collections import Counter
 from functools import cache
@@ -16,15 +14,11 @@ import pytest
 
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sample_dir
-from weirhouse import weather
+from weirhouse.weather.cli import jobs, main
 from weirhouse.weather.equivalents import SQL_FOLDER, equivalent_sql, with_views
 from weirhouse.weather.producers import ELEMENT_IDS
 
-JOBS = {
-    name: member
-    for module in pkgutil.iter_modules(weather.__path__, f"{weather.__name__}.")
-    for name, member in vars(importlib.import_module(module.name)).items()
-}
+JOBS = jobs()
 JOBS_WITH_SQL = sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
 
 
@@ -68,6 +62,11 @@ def test_job_matches_its_sql(request, result_of, tables, job):
     assert_matches_sql(result_of(job, data_dir), data_dir, equivalent_sql(job))
 
 
+def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
+    main(["offset_gaps", odd_dir, "--output", str(tmp_path / "gaps")], spark)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")).toArrow(), odd_dir, equivalent_sql("offset_gaps"))
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_topic(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         JOBS["topic_to_bronze"](spark, str(tmp_path))

@@ -1,4 +1,4 @@
-"""The command line: load control sheets, and run the streams that they describe."""
+"""The command line: load and check control sheets, and run the streams that they describe."""
 
 from __future__ import annotations
 
@@ -8,7 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from weirhouse.plans.control import DEFAULT_ENVIRONMENT, ENVIRONMENTS, LAYERS, KeyClashError, refresh_control_table
+from weirhouse.plans.control import (
+    DEFAULT_ENVIRONMENT,
+    ENVIRONMENTS,
+    LAYERS,
+    SILVER_LAYER,
+    KeyClashError,
+    refresh_control_table,
+)
+from weirhouse.plans.validation import find_problems, read_named_files
 from weirhouse.session import build_session
 from weirhouse.streaming.groups import LOG_LEVELS, MODULES, run_module
 from weirhouse.tables.lakehouse import TABLE_FORMATS, Lakehouse
@@ -38,6 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--table_name", help="default: <layer>.metadata_table")
     refresh.set_defaults(action=_refresh)
 
+    check = commands.add_parser("check", help="list what is wrong with the files that the silver rows name")
+    check.add_argument("--config_root", default="", help="where the spec, schema and merge files lie")
+    check.add_argument("--table_name", default=SILVER_LAYER.control_table, help="default: %(default)s")
+    check.set_defaults(action=_check)
+
     run = commands.add_parser("run", help="run a module for a group of control rows")
     run.add_argument("--module_name", choices=MODULES, required=True)
     run.add_argument("--module_parameters", required=True, help='JSON such as {"group_id": "1"}')
@@ -47,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return its exit status: 1 if a sheet was refused or a control row skipped."""
+    """Run a command and return its exit status: 1 if a sheet was refused, or a control row faulty or skipped."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = spark or build_session(f"weirhouse-{arguments.command}", _SETTINGS)
@@ -65,6 +78,15 @@ def _refresh(lakehouse: Lakehouse, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _check(lakehouse: Lakehouse, arguments: argparse.Namespace) -> int:
+    sheet = lakehouse.spark.table(lakehouse.catalog_name(arguments.table_name))
+    files = read_named_files(sheet, lakehouse.path(arguments.config_root))
+    problems = find_problems(sheet, files).orderBy("pipeline_id", "problem").collect()
+    for pipeline_id, problem in problems:
+        print(f"{pipeline_id}: {problem}")
+    return int(bool(problems))
+
+
 def _run(lakehouse: Lakehouse, arguments: argparse.Namespace) -> int:
     outcomes = run_module(lakehouse, arguments.module_name, arguments.module_parameters, arguments.log_level)
     running = [outcome.query for outcome in outcomes if outcome.query]

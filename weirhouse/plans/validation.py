@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.frames import small_table
 from weirhouse.functions.payloads import json_members, json_type, parse_any_json, with_computed_once
+from weirhouse.plans.control import SILVER_FILE_COLUMNS
 from weirhouse.plans.settings import says
 from weirhouse.plans.spec import SPEC_KEYS
+from weirhouse.storage import absolute_path, read_text
 
 
 def find_problems(sheet: DataFrame, files: DataFrame) -> DataFrame:
@@ -37,6 +42,20 @@ def find_problems(sheet: DataFrame, files: DataFrame) -> DataFrame:
     return rows.select("pipeline_id", F.explode(found).alias("problem")).distinct()
 
 
+def read_named_files(sheet: DataFrame, config_root: str) -> DataFrame:
+    """The ``path`` and ``content`` of those files named by a silver sheet that exist."""
+    spark, found = sheet.sparkSession, []
+    for [path] in named_files(sheet).collect():
+        with suppress(FileNotFoundError):
+            found.append((path, read_text(spark, absolute_path(config_root, path))))
+    return small_table(spark, found, "path string, content string")
+
+
+def named_files(sheet: DataFrame) -> DataFrame:
+    """Each ``path`` that a silver sheet gives for a spec, a schema or a merge."""
+    return sheet.select(F.explode(F.array(*SILVER_FILE_COLUMNS)).alias("path")).dropna().distinct()
+
+
 def _spec_facts(files: DataFrame) -> DataFrame:
     """What each file would amount to if it were used as a spec."""
     parsed = with_computed_once(files, "entries", json_members(parse_any_json(F.col("content"))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import importlib
+import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import closing
@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse.sources.broker import Broker, Subscription, offsets_to_commit
 from weirhouse.sources.envelope import ENVELOPE
 
+try:
+    import confluent_kafka
+except ImportError:
+    confluent_kafka = None
+
+logger = logging.getLogger(__name__)
+
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -22,14 +29,15 @@ class KafkaBroker(Broker):
     SASL/PLAIN login over TLS; its server may be such a key too. Without, the connection is anonymous.
     """
 
-    keeps_offsets = True
-
     def __init__(
         self, spark: SparkSession, default_server: str | None = None, secrets: Mapping[str, str] | None = None
     ) -> None:
         self._spark = spark
         self._default_server = default_server
         self._secrets = secrets or {}
+        self.keeps_offsets = confluent_kafka is not None
+        if not self.keeps_offsets:
+            logger.warning("confluent_kafka is not installed, so no consumer-group offsets will be committed")
 
     def read_options(self, subscription: Subscription) -> dict[str, str]:
         """The options of Spark's Kafka source for a subscription."""
@@ -53,14 +61,13 @@ class KafkaBroker(Broker):
 
     def acknowledge(self, subscription: Subscription, landed: DataFrame) -> None:
         """Commit each partition's end offset to its topic's consumer group, so that lag monitors can see it."""
-        client = importlib.import_module("confluent_kafka")
         by_group = defaultdict(list)
         for group, topic, partition, next_offset in offsets_to_commit(landed).collect():
-            by_group[group].append(client.TopicPartition(topic, partition, next_offset))
+            by_group[group].append(confluent_kafka.TopicPartition(topic, partition, next_offset))
         login = {f"sasl.{field}": value for field, value in self._login(subscription).items()}
         for group, offsets in by_group.items():
             settings = self._client_settings(subscription) | login | {"group.id": group, "enable.auto.commit": "false"}
-            with closing(client.Consumer(settings)) as consumer:
+            with closing(confluent_kafka.Consumer(settings)) as consumer:
                 consumer.commit(offsets=offsets, asynchronous=False)
 
     def _login(self, subscription: Subscription) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterable, Mapping
 
@@ -13,6 +14,8 @@ from weirhouse.plans.settings import DEFAULT_TRIGGER, DRAIN
 from weirhouse.session import overridden
 from weirhouse.tables.lakehouse import Lakehouse
 
+logger = logging.getLogger(__name__)
+
 Sink = Callable[[DataFrame, int], None]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -64,6 +67,7 @@ def start(
         # Spark turns adaptive execution off for a stateful stream, but the sink's own jobs need it against skew.
         with overridden(batch.sparkSession, adaptive):
             sink(batch, number)
+        logger.info("%s has written batch %d", name, number)
 
     writer = stream_writer(lakehouse, rows, name, checkpoint, trigger).outputMode(output_mode)
     with _starting, overridden(rows.sparkSession, {**_ONE_STATEFUL_OPERATOR, **(settings or {})}):

@@ -17,11 +17,11 @@ from weirhouse.plans.settings import DEFAULT_MAX_BYTES, DRAIN, SILVER_COMPACT_EV
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
 from weirhouse.plans.user_sql import parse_merge, run_query
 from weirhouse.session import catch_up_batch_bytes
-from weirhouse.storage import read_text
+from weirhouse.storage import absolute_path, read_text
 from weirhouse.streaming.query import finish, start
 from weirhouse.streaming.sinks import append_to, in_turn, merge_into, upkeep
 from weirhouse.tables.base import DEFAULT_RETENTION, Table
-from weirhouse.tables.lakehouse import Lakehouse, absolute_path
+from weirhouse.tables.lakehouse import Lakehouse
 
 
 @dataclass(frozen=True)

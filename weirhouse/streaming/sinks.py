@@ -38,6 +38,7 @@ def once(table: Table, write: Callable[[DataFrame, Batch], None]) -> Sink:
     def sink(rows: DataFrame, number: int) -> None:
         batch = current_batch(rows, number)
         if table.recover(batch):
+            logger.info("%s already holds batch %d", table.name, number)
             # Stateful operators upstream save their state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
         else:

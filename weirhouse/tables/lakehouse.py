@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from weirhouse.functions.quoting import identifier, literal
 from weirhouse.session import prepare
-from weirhouse.storage import Scratch, Storage
+from weirhouse.storage import Scratch, Storage, absolute_path
 from weirhouse.tables.base import Table
 from weirhouse.tables.delta import DeltaTable
 from weirhouse.tables.layout import LANDED
@@ -166,11 +166,6 @@ class Lakehouse:
         return identifier(self.prefix + name)
 
 
-def absolute_path(base: str, location: str) -> str:
-    """``location`` itself if it is absolute or has a scheme, and otherwise its place under ``base``."""
-    return location if re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", location) else f"{base.rstrip('/')}/{location}"
-
-
 def _columns_before_payload(schema: StructType) -> int | None:
     """Statistics on raw message values cost much and skip nothing, so they stop at that column."""
     return next((place for place, field in enumerate(schema) if field.simpleString() == "value:binary"), None)

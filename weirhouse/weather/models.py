@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from weirhouse.monitoring.loads import LINEAGE
 from weirhouse.operators.clustering import k_means
 from weirhouse.operators.lookup import snapshot
-from weirhouse.weather.dataset import load
+from weirhouse.weather.dataset import load, located_readings
 from weirhouse.weather.fields import UNITS, with_measures
-from weirhouse.weather.series import hourly_temperatures, located_readings
+from weirhouse.weather.series import hourly_temperatures
 
 TRAINED_UNTIL = datetime(2025, 2, 24, tzinfo=UTC)
 

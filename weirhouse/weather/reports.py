@@ -11,7 +11,7 @@ from weirhouse.functions.clock import elapsed, slot_start
 from weirhouse.functions.text import title_case, trimmed_or_null
 from weirhouse.monitoring.loads import LINEAGE
 from weirhouse.sources.envelope import DAY, IDENTITY, with_text_payload
-from weirhouse.weather.dataset import load
+from weirhouse.weather.dataset import load, located_readings
 from weirhouse.weather.fields import UNITS, measure, with_measures
 
 HOME_LOCATION = "Varnowick"
@@ -77,8 +77,7 @@ def normalize_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a location with its clean name, its rows, and how many spellings share that name."""
     clean_name = title_case(trimmed_or_null(F.regexp_replace("location", "[ +]+", " ")))
     spellings = (
-        load(spark, data_dir, "weather_history")
-        .where("location IS NOT NULL")
+        located_readings(spark, data_dir)
         .groupBy("location")
         .agg(clean_name.alias("clean_name"), F.count("*").alias("row_count"))
     )
@@ -111,7 +110,7 @@ def temperature_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hottest_locations(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Each day's hottest locations in order, and when each first reached its peak."""
-    readings = with_measures(load(spark, data_dir, "weather_history").where("location IS NOT NULL"), "temperature")
+    readings = with_measures(located_readings(spark, data_dir), "temperature")
     first_seen = readings.groupBy(DAY, "location", "temperature").agg(F.min("kafka_timestamp").alias("first_time"))
     peaks = first_seen.groupBy(DAY, "location").agg(
         F.max("temperature").alias("max_temperature"), F.max_by("first_time", "temperature").alias("peak_time")

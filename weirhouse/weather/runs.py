@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.frames import no_rows, small_table
-from weirhouse.plans.control import BRONZE_LAYER, SILVER_FILE_COLUMNS, SILVER_LAYER, Layer
+from weirhouse.plans.control import BRONZE_LAYER, SILVER_LAYER, Layer
 from weirhouse.plans.lineage import table_name
 from weirhouse.plans.settings import bronze_settings
+from weirhouse.plans.validation import named_files
 from weirhouse.sources.broker import Subscription
 from weirhouse.sources.envelope import DAY, TOPIC_PARTITION, to_bronze
 from weirhouse.sources.files import FileBroker, read_commit_log
@@ -120,8 +121,7 @@ def _load_sources(lakehouse: Lakehouse, data_dir: str, silver_rows: DataFrame) -
 
 def _unpack_files(lakehouse: Lakehouse, data_dir: str, silver_rows: DataFrame, folder: str) -> None:
     """Write out the spec, schema and merge files that some silver rows name, never outside ``folder``."""
-    named = silver_rows.select(F.explode(F.array(*SILVER_FILE_COLUMNS)).alias("path"))
-    files = dataset.load(lakehouse.spark, data_dir, "config_files").join(named, "path", "left_semi")
+    files = dataset.load(lakehouse.spark, data_dir, "config_files").join(named_files(silver_rows), "path", "left_semi")
     for path, content in files.select("path", "content").collect():
         if ".." not in path.split("/"):
             lakehouse.storage.write_text(lakehouse.path(f"{folder}/{path}"), content)

@@ -11,17 +11,12 @@ from weirhouse.functions.clock import micros, slot_start
 from weirhouse.functions.text import trimmed_or_null
 from weirhouse.operators.ordered import Fold, with_running
 from weirhouse.operators.runs import collapse_runs
-from weirhouse.weather.dataset import load
+from weirhouse.weather.dataset import located_readings
 from weirhouse.weather.fields import with_measures
 
 HOUR = timedelta(hours=1)
 
 
-def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the history that name a location."""
-    return load(spark, data_dir, "weather_history").where("location IS NOT NULL")
-
-
 def hourly_temperatures(readings: DataFrame) -> DataFrame:
     """The number of ``readings`` and their mean ``temperature`` per location and observed ``hour_start``."""
     hour_start = slot_start("kafka_timestamp", HOUR).alias("hour_start")
