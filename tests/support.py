@@ -19,17 +19,6 @@ from weirhouse.weather.dataset import SCHEMAS
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 
-BRONZE_COLUMNS = (
-    "pipeline_id group_id kafka_topic username_key password_key server region bronze_table bronze_database "
-    "bronze_checkpoint trigger_interval maxOffsetsPerTrigger minPartitions partition_cols optimized_write "
-    "optimize_batch_frequency"
-).split()
-SILVER_COLUMNS = (
-    "pipeline_id group_id bronze_database bronze_table silver_database silver_table silver_checkpoint "
-    "silver_transformation_json_path use_schema schema_json_loc partition_cols silver_custom_merge_path "
-    "trigger_interval delta_starting_timestamp maxBytesPerTrigger"
-).split()
-
 
 def local_session(folder: Path) -> SparkSession:
     settings = {

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import BRONZE_COLUMNS, SILVER_COLUMNS, assert_same_rows, at, message, messages, sheet
+from tests.support import assert_same_rows, at, message, messages, sheet
 from weirhouse.cli import main
-from weirhouse.plans.control import write_sheet
+from weirhouse.plans.control import BRONZE_COLUMNS, SILVER_COLUMNS, write_sheet
 from weirhouse.sources.files import FileBroker
 from weirhouse.streaming.groups import run_module
 

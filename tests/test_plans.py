@@ -8,9 +8,17 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import BRONZE_COLUMNS, SILVER_COLUMNS, assert_same_rows, at, message, messages, rows_of, sheet
+from tests.support import assert_same_rows, at, message, messages, rows_of, sheet
 from weirhouse.frames import small_table
-from weirhouse.plans.control import BRONZE_LAYER, KeyClashError, read_sheet, refresh_control_table, write_sheet
+from weirhouse.plans.control import (
+    BRONZE_COLUMNS,
+    BRONZE_LAYER,
+    SILVER_COLUMNS,
+    KeyClashError,
+    read_sheet,
+    refresh_control_table,
+    write_sheet,
+)
 from weirhouse.plans.settings import bronze_settings, parse_starting_time, silver_settings
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
 from weirhouse.plans.validation import find_problems
@@ -66,6 +74,12 @@ def test_a_sheet_survives_its_csv_file(spark, tmp_path):
     assert_same_rows(read_sheet(spark, str(tmp_path / "sheet")), written.toArrow())
 
 
+def test_a_sheet_saved_by_a_spreadsheet_program_is_read(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_bytes('pipeline_id,region\r\n1,"a,b"\r\n2,'.encode("utf-8-sig"))
+    rows = read_sheet(spark, str(tmp_path / "sheet.csv")).select("pipeline_id", "region")
+    assert_same_rows(rows, [("1", "a,b"), ("2", None)])
+
+
 def test_a_refused_refresh_leaves_the_control_table_and_an_accepted_one_replaces_its_schema(lakehouse, tmp_path):
     path, header = tmp_path / "sheet.csv", "pipeline_id,kafka_topic,region,bronze_table,bronze_checkpoint"
     path.write_text(f"{header}\n1,a_{{env}},,t1,c1\n2,a_prd,,t2,{{ENV}}\n")

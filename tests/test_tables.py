@@ -68,6 +68,12 @@ def test_creating_again_keeps_rows_and_description(lakehouse, table, rows):
     assert_same_rows(lakehouse.spark.sql(f"SELECT * FROM {table.name}"), [(1, "a")])
 
 
+def test_creating_a_dropped_table_again_warns_that_it_starts_empty(lakehouse, table, rows, caplog):
+    table.append(rows((1, "a")))
+    lakehouse.drop("db.events")
+    assert lakehouse.create("db.events", table.schema).read().isEmpty() and "starts empty" in caplog.text
+
+
 def test_bad_names_and_unknown_columns_are_refused(lakehouse, table, rows):
     with pytest.raises(ValueError, match="name"):
         lakehouse.open("db.a`; DROP TABLE b")
@@ -173,7 +179,7 @@ def test_a_replay_goes_by_commit_time_and_refuses_deleted_commits(spark, lakehou
     table.compact()
     assert new_rows(lakehouse, table, "first", since=at(hours=1)) == [(1, "a"), (2, "a")]
     table.remove_replaced_files(timedelta(0))
-    assert new_rows(lakehouse, table, "first", since=at(hours=1)) == []
+    assert new_rows(lakehouse, table, "first", since=at(hours=1)) == new_rows(lakehouse, table, "first") == []
     with pytest.raises(ValueError, match="cannot be replayed"):
         new_rows(lakehouse, table, "second", since=at(hours=1))
 
@@ -288,6 +294,12 @@ def test_a_table_created_by_hand_can_be_written(spark, lakehouse, table, rows):
     assert new_rows(lakehouse, reopened(lakehouse, "db.by_hand")) == [(1, "a"), (2, "c")]
 
 
+def test_rows_inserted_by_plain_sql_are_not_silently_missed_by_a_new_tail(spark, lakehouse, table):
+    spark.sql(f"INSERT INTO {table.name} VALUES (1, 'a')")
+    with pytest.raises(ValueError, match="other tools"):
+        new_rows(lakehouse, table)
+
+
 def test_the_files_of_a_managed_table_are_never_deleted(spark, lakehouse, table, rows):
     rows((1, "a"), (2, "b")).write.partitionBy("day").saveAsTable(lakehouse.catalog_name("db.managed"))
     managed = lakehouse.open("db.managed")
@@ -301,6 +313,13 @@ def test_the_files_of_a_managed_table_are_never_deleted(spark, lakehouse, table,
     assert_same_rows(managed.read(), [(2, "b")])
 
 
+def test_a_scratch_lakehouse_forgets_only_its_own_databases(spark, lakehouse, table, rows):
+    other = Lakehouse.scratch(spark)
+    other.replace("db.events", rows((1, "a")))
+    other._forget_scratch_databases()
+    assert lakehouse.exists("db.events") and not other.exists("db.events")
+
+
 def test_byte_count():
     assert [byte_count(size) for size in ("7", "2k", " 512M ", "1gb")] == [7, 2048, 512 * 2**20, 2**30]
     with pytest.raises(ValueError):

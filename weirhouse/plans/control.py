@@ -13,6 +13,18 @@ from weirhouse.tables.lakehouse import Lakehouse
 
 ENVIRONMENTS = ("test", "stg", "prd")
 DEFAULT_ENVIRONMENT = "test"
+
+# The headers of the two sheets.
+BRONZE_COLUMNS = (
+    "pipeline_id group_id kafka_topic username_key password_key server region bronze_table bronze_database "
+    "bronze_checkpoint trigger_interval maxOffsetsPerTrigger minPartitions partition_cols optimized_write "
+    "optimize_batch_frequency"
+).split()
+SILVER_COLUMNS = (
+    "pipeline_id group_id bronze_database bronze_table silver_database silver_table silver_checkpoint "
+    "silver_transformation_json_path use_schema schema_json_loc partition_cols silver_custom_merge_path "
+    "trigger_interval delta_starting_timestamp maxBytesPerTrigger"
+).split()
 SILVER_FILE_COLUMNS = ("silver_transformation_json_path", "schema_json_loc", "silver_custom_merge_path")
 
 # The CSV dialect of spreadsheets: quotes are doubled, and white space belongs to the cell.

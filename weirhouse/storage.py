@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from itertools import count
 from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import SparkSession
 
 from weirhouse.session import scratch_folder
@@ -109,16 +111,23 @@ class Storage:
 
 
 class Scratch:
-    """A new folder, at ``path``, in the shared scratch folder."""
+    """A new folder, at ``path``, in the shared scratch folder. It lasts until this process ends, at the longest."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         shared = scratch_folder(spark)
         self.storage = Storage(spark, shared)
         self.path = self.storage.new_folder(f"{shared}/{label}-")
+        atexit.register(self._discard_if_possible)
 
     def discard(self) -> None:
-        """Delete the folder."""
+        """Delete the folder now."""
         self.storage.remove(self.path)
+        atexit.unregister(self._discard_if_possible)
+
+    def _discard_if_possible(self) -> None:
+        # The JVM may have gone first.
+        with suppress(Py4JError, OSError):
+            self.storage.remove(self.path)
 
 
 def absolute_path(base: str, location: str) -> str:

@@ -52,7 +52,7 @@ class Table(ABC):
         """Stream the present rows and all later appends, or only the commits made at or after ``since``.
 
         Later compactions, updates and deletes are invisible to the stream that checkpoints to ``checkpoint``.
-        ``max_bytes``, such as ``1g``, limits the size of a batch.
+        ``since`` counts at its first start only. ``max_bytes``, such as ``1g``, limits the size of a batch.
         """
 
     @abstractmethod

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
+import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import takewhile
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,9 +21,11 @@ from weirhouse.session import prepare
 from weirhouse.storage import Scratch, Storage, absolute_path
 from weirhouse.tables.base import Table
 from weirhouse.tables.delta import DeltaTable
-from weirhouse.tables.layout import LANDED
+from weirhouse.tables.layout import DECLARED
 from weirhouse.tables.parquet import ParquetTable
 
+logger = logging.getLogger(__name__)
+
 TABLE_NAME = r"[A-Za-z0-9_]+\.[A-Za-z0-9_]+"
 TABLE_FORMATS = ("parquet", "delta")
 
@@ -55,8 +62,11 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
-        """An empty lakehouse of its own in the shared scratch folder."""
-        return cls(spark, Scratch(spark, "lakehouse").path, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        """An empty lakehouse of its own in the shared scratch folder, which lasts until this process ends."""
+        lakehouse = cls(spark, Scratch(spark, "lakehouse").path, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(lakehouse._forget_scratch_databases)
+        return lakehouse
 
     def path(self, location: str) -> str:
         """``location`` itself if it is absolute, and otherwise its place under the root."""
@@ -79,32 +89,36 @@ class Lakehouse:
     def describe(self, name: str) -> Description:
         """A table's columns, partitioning and details, from the catalog."""
         lines = [line[:2] for line in self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name(name)}").collect()]
-        labels = [label for label, _ in lines]
-
-        def section(heading: str | None) -> dict[str, str]:
-            start = 0 if heading is None else labels.index(heading) + 1 if heading in labels else len(lines)
-            return dict(takewhile(lambda line: line[0] and not line[0].startswith("# "), lines[start:]))
-
-        return Description(section(None), list(section("# col_name")), section("# Detailed Table Information"))
+        sections, heading = defaultdict(dict), "columns"
+        for label, value in lines:
+            if label.startswith("# "):
+                heading = label
+            elif label:
+                sections[heading][label] = value
+        return Description(sections["columns"], list(sections["# col_name"]), sections["# Detailed Table Information"])
 
     def declare(self, name: str, schema: StructType, partition_by: Sequence[str] = (), comment: str = "") -> str:
         """Create a table and its database if they are missing, and return the table's name in the catalog."""
-        if not self.exists(name):
-            database, table = _split(name)
-            folder = f"{self.root}/{database}"
-            location = f"{folder}/{table}-{uuid.uuid4().hex[:12]}"
-            if self._table_format == "parquet":
-                location += f"/{LANDED}first"
-                self.storage.make_folder(location)
-            clauses = [f"({schema.toNullable().toDDL()}) USING {self._table_format} LOCATION {literal(location)}"]
-            if partition_by:
-                clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
-            if self._table_format == "delta" and (indexed := _columns_before_payload(schema)):
-                clauses.append(f"TBLPROPERTIES ('delta.dataSkippingNumIndexedCols' = {indexed})")
-            if comment:
-                clauses.append(f"COMMENT {literal(comment)}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(database)} LOCATION {literal(folder)}")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.catalog_name(name)} {' '.join(clauses)}")
+        if self.exists(name):
+            return self.catalog_name(name)
+        database, table = _split(name)
+        folder = f"{self.root}/{database}"
+        if self.storage.glob(f"{folder}/{table}-*"):
+            logger.warning("%s was dropped or forgotten and starts empty; old checkpoints will not refill it", name)
+        location = f"{folder}/{table}-{uuid.uuid4().hex[:12]}"
+        if self._table_format == "parquet":
+            location += f"/{DECLARED}"
+            self.storage.make_folder(location)
+
+        clauses = [f"({schema.toNullable().toDDL()}) USING {self._table_format} LOCATION {literal(location)}"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
+        if self._table_format == "delta" and (indexed := _columns_before_payload(schema)):
+            clauses.append(f"TBLPROPERTIES ('delta.dataSkippingNumIndexedCols' = {indexed})")
+        if comment:
+            clauses.append(f"COMMENT {literal(comment)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(database)} LOCATION {literal(folder)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.catalog_name(name)} {' '.join(clauses)}")
         return self.catalog_name(name)
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = (), comment: str = "") -> Table:
@@ -117,6 +131,8 @@ class Lakehouse:
         """An existing Parquet or Delta table. Every caller gets the same object, through which writes take turns."""
         catalog_name = self.catalog_name(name)
         if catalog_name not in self._open_tables:
+            if not self.exists(name):
+                raise ValueError(f"There is no table {name}")
             described = self.describe(name)
             layout = (self.spark, catalog_name, self.spark.table(catalog_name).schema, described.partition_by)
             match described.details.get("Provider", "").lower():
@@ -154,6 +170,13 @@ class Lakehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(name)}")
         self._open_tables.pop(self.catalog_name(name), None)
 
+    def _forget_scratch_databases(self) -> None:
+        # The session may have been stopped already.
+        with suppress(Py4JError, PySparkException, OSError):
+            for database in self.spark.catalog.listDatabases(f"{self.prefix}*"):
+                if self.storage.qualified(database.locationUri).startswith(f"{self.root}/"):
+                    self.spark.sql(f"DROP DATABASE {identifier(database.name)} CASCADE")
+
     def _refuse_managed(self, name: str) -> None:
         if self.exists(name) and self.describe(name).is_managed:
             raise ValueError(f"{name} is a managed table, whose files would be deleted; drop it yourself first")

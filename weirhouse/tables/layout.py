@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 VERSION = "_version"
 WRITTEN = f"{VERSION}=written-"
 LANDED = f"{VERSION}=landed-"
+# A new table's location, which only Spark's own sinks and SQL statements write to.
+DECLARED = f"{VERSION}=declared"
 APPENDED = "append-"
 
 _APPENDED_NAME = rf"^{APPENDED}(-?\d+)-(\d*)-"

@@ -10,22 +10,31 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from datetime import datetime
-from typing import TYPE_CHECKING
+from datetime import UTC, datetime
+from typing import TYPE_CHECKING, TypedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from weirhouse.functions.clock import micros
 from weirhouse.functions.quoting import identifier
 from weirhouse.storage import Storage
-from weirhouse.tables.layout import APPENDED, VERSION, WRITTEN, commit_micros, commit_time
+from weirhouse.tables.layout import APPENDED, DECLARED, VERSION, WRITTEN, commit_micros, commit_time
 from weirhouse.tables.partitions import unescaped
 
 if TYPE_CHECKING:
     from weirhouse.tables.parquet import ParquetTable
 
 
+class _Start(TypedDict):
+    """The first commit time to read, the folders to skip, and the folders whose rewritten files stand in for them."""
+
+    since: int | None
+    replaced: list[str]
+    rewritten: list[str]
+
+
 def byte_count(size: str) -> int:
     """The bytes in a size such as ``512m`` or ``1g``."""
     parts = re.fullmatch(r"([1-9]\d*)([kmgtp]?)b?", size.strip().lower())
@@ -36,14 +45,11 @@ def byte_count(size: str) -> int:
 
 def follow(table: ParquetTable, checkpoint: str, since: datetime | None, max_bytes: str | None) -> DataFrame:
     """The stream for :meth:`ParquetTable.tail`."""
+    start = _starting_point(table, checkpoint, since)
     columns = [identifier(name) for name in table.schema.names]
     appended = _stream_files(table, table.folder_pattern(), f"{APPENDED}*", max_bytes)
-    if since is not None:
-        if not Storage(table.spark, checkpoint).exists(f"{checkpoint}/offsets"):
-            _check_replay_reaches(table, since)
-        return appended.where(commit_time() >= F.lit(since)).select(columns)
-
-    start = _starting_point(table, checkpoint)
+    if start["since"] is not None:
+        appended = appended.where(F.unix_micros(commit_time()) >= start["since"])
     if start["replaced"]:
         folder = F.regexp_extract(unescaped(F.col("_metadata.file_path")), f".*/({VERSION}=.*)/", 1)
         appended = appended.where(~folder.isin(start["replaced"]))
@@ -61,12 +67,6 @@ def close_replay_before(table: ParquetTable, folders: Iterable[str]) -> None:
         table.storage.make_folder(f"{table.root}/_deleted_through/{max(commits)}")
 
 
-def _check_replay_reaches(table: ParquetTable, since: datetime) -> None:
-    marks = (int(path.rpartition("/")[2]) for path in table.storage.glob(f"{table.root}/_deleted_through/*"))
-    if any(mark >= since.timestamp() * 1e6 for mark in marks):
-        raise ValueError(f"{table.name} cannot be replayed from {since}: the files of later commits were deleted")
-
-
 def _stream_files(table: ParquetTable, folders: str, file_names: str, max_bytes: str | None) -> DataFrame:
     stored = [field for field in table.schema if field.name not in table.partition_by]
     in_path = [StructField(VERSION, StringType()), *(table.schema[column] for column in table.partition_by)]
@@ -76,19 +76,31 @@ def _stream_files(table: ParquetTable, folders: str, file_names: str, max_bytes:
     return reader.options(basePath=table.root, pathGlobFilter=file_names).parquet(folders)
 
 
-def _starting_point(table: ParquetTable, checkpoint: str) -> dict[str, list[str]]:
-    """The folders that were already replaced, or the result of a rewrite, when the stream first started."""
-    storage, path, root = Storage(table.spark, checkpoint), f"{checkpoint}/starting-point.json", f"{table.root}/"
+def _starting_point(table: ParquetTable, checkpoint: str, since: datetime | None) -> _Start:
+    """Where a stream began. That is settled at its first start and kept with its checkpoint."""
+    storage, path = Storage(table.spark, checkpoint), f"{checkpoint}/starting-point.json"
     if not storage.exists(path):
-        # Listed first, so that a folder which comes into use meanwhile is not mistaken for a replaced one.
-        received = {file.rpartition("/")[0] for file in table.storage.glob(f"{table.folder_pattern()}/{APPENDED}*")}
-        table.refresh()
-        live = set(table.folders().values())
-        if not all(folder.startswith(root) for folder in live):
-            raise ValueError(f"{table.name} holds files written by other tools; overwrite it once before tailing it")
-        start = {
-            "replaced": [each.removeprefix(root) for each in received - live],
-            "rewritten": [each.removeprefix(root) for each in live if each.startswith(root + WRITTEN)],
-        }
-        storage.write_text(path, json.dumps(start))
+        storage.write_text(path, json.dumps(_from_present(table) if since is None else _from_commit(table, since)))
     return json.loads(storage.read_text(path))
+
+
+def _from_present(table: ParquetTable) -> _Start:
+    # Listed first, so that a folder which comes into use meanwhile is not mistaken for a replaced one.
+    received = {file.rpartition("/")[0] for file in table.storage.glob(f"{table.folder_pattern()}/{APPENDED}*")}
+    table.refresh()
+    live, root = set(table.folders().values()), f"{table.root}/"
+    if any(not folder.startswith(root) or folder.startswith(root + DECLARED) for folder in live):
+        raise ValueError(f"{table.name} holds files written by other tools; overwrite it once before tailing it")
+    return _Start(
+        since=None,
+        replaced=[folder.removeprefix(root) for folder in received - live],
+        rewritten=[folder.removeprefix(root) for folder in live if folder.startswith(root + WRITTEN)],
+    )
+
+
+def _from_commit(table: ParquetTable, since: datetime) -> _Start:
+    first = micros(since.astimezone(UTC) - datetime.fromtimestamp(0, UTC))
+    deleted = (int(path.rpartition("/")[2]) for path in table.storage.glob(f"{table.root}/_deleted_through/*"))
+    if any(commit >= first for commit in deleted):
+        raise ValueError(f"{table.name} cannot be replayed from {since}: the files of later commits were deleted")
+    return _Start(since=first, replaced=[], rewritten=[])

@@ -1,4 +1,13 @@
-"""The platform's input tables, and the configuration files that ship with its jobs."""
+"""The platform's input tables, and the configuration files that ship with its jobs.
+
+* ``weather_messages``, ``forecast_messages``: archives of the topics, with the time at which the broker took
+  each message. Rows that agree in topic, partition and offset are copies.
+* ``weather_history``: the silver table of readings, as earlier loads left it.
+* ``stations``, ``station_changes``: a keyed table and its change feed. Rows that agree in ``change_id`` are copies.
+* ``weather_pages``: the pages that the scraper fetched.
+* ``offset_commits``: the broker's log of what consumer groups committed.
+* ``bronze_control``, ``silver_control``, ``config_files``: the control sheets, and the files that they name.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from weirhouse.plans.control import BRONZE_COLUMNS, SILVER_COLUMNS
 from weirhouse.plans.spec import Spec, load_payload_schema
 from weirhouse.session import prepare
 from weirhouse.sources.files import COMMITS, FileBroker
@@ -21,7 +31,6 @@ _STATION = (
     "revision int, changed_at timestamp"
 )
 
-# The tables that grow. The control sheets and configuration files are all text and are read as they come.
 SCHEMAS = {
     "weather_messages": _MESSAGES,
     "forecast_messages": _MESSAGES,
@@ -34,6 +43,9 @@ SCHEMAS = {
     "station_changes": f"change_id bigint, op string, {_STATION}, arrived_at timestamp",
     "weather_pages": "page_id bigint, city string, fetched_at timestamp, html string",
     "offset_commits": COMMITS,
+    "bronze_control": ", ".join(f"{name} string" for name in BRONZE_COLUMNS),
+    "silver_control": ", ".join(f"{name} string" for name in SILVER_COLUMNS),
+    "config_files": "path string, content string",
 }
 
 _CONFIG = f"file:{Path(__file__).resolve().parent / 'config'}"
@@ -41,7 +53,7 @@ _CONFIG = f"file:{Path(__file__).resolve().parent / 'config'}"
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, stored as the file or folder ``<data_dir>/<table>.parquet``."""
-    return prepare(spark).read.load(f"{data_dir}/{table}.parquet", "parquet", SCHEMAS.get(table))
+    return prepare(spark).read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
