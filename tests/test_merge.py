@@ -55,7 +55,7 @@ def test_a_row_outside_the_sink_filter_is_left_alone_and_its_key_inserted_again(
 def test_a_merge_statement_with_every_kind_of_clause(spark):
     statement = """
         MERGE INTO @silver_table USING @temp_table AS src ON @silver_table.id <=> src.id  -- null matches null
-        WHEN MATCHED AND src.note LIKE 'it\\'s gone%' THEN DELETE
+        WHEN MATCHED AND src.note ILIKE 'IT\\'s gone%' THEN DELETE
         WHEN MATCHED AND src.a BETWEEN 1 AND 5 THEN UPDATE SET @silver_table.a = @silver_table.a + src.a, NOTE = 'sum'
         WHEN MATCHED THEN UPDATE SET *
         WHEN NOT MATCHED AND src.a IS NOT NULL THEN INSERT (id, note) VALUES (src.id, upper(src.note))
@@ -74,6 +74,7 @@ def test_a_merge_statement_with_every_kind_of_clause(spark):
     [
         "MERGE INTO",
         "DELETE FROM @silver_table",
+        "MERGE INTO @silver_table t USING @temp_table s ON NOT t.note ILIKE 'a#_' ESCAPE '#' WHEN MATCHED THEN DELETE",
         "MERGE INTO other t USING @temp_table s ON t.id = s.id WHEN MATCHED THEN DELETE",
     ],
 )

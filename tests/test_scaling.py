@@ -58,6 +58,11 @@ def test_a_report_pushes_its_filter_down_and_reads_only_its_columns(spark, plan_
     assert "EqualTo(location,Varnowick)" in plan and "load_time" not in plan
 
 
+@pytest.mark.parametrize("job", [reports.recent_readings, refine.envelope_filter])
+def test_time_ranges_reach_the_scan(spark, plan_of, tables, job):
+    assert re.search(r"PushedFilters: .*GreaterThan\w*\(\w*timestamp,", plan_of(job(spark, tables)))
+
+
 def test_offset_reports_do_not_read_payloads(spark, plan_of, tables):
     assert "value:binary" not in plan_of(health.offset_gaps(spark, tables))
 

@@ -20,16 +20,17 @@ def exact_percentiles(
     ``percents`` maps output names to percents from 1 to 100. A histogram shows which bin holds each wanted
     rank, and only the distinct values of those bins are sorted.
     """
-    frequencies = rows.where(F.col(value).isNotNull()).groupBy(F.struct(*keys).alias("_group"), value).count()
-    frequencies = frequencies.withColumn("_bin", floor_to(F.col(value), bin_width))
+    binned = rows.where(F.col(value).isNotNull()).select(
+        F.struct(*keys).alias("_group"), floor_to(F.col(value), bin_width).alias("_bin"), value
+    )
 
     def reaches(rank: Column, percent: int) -> Column:
         return rank * 100 >= F.col("row_count") * percent
 
     whole_group = Window.partitionBy("_group")
     histogram = (
-        frequencies.groupBy("_group", "_bin")
-        .agg(F.sum("count").alias("_inside"))
+        binned.groupBy("_group", "_bin")
+        .agg(F.count("*").alias("_inside"))
         .withColumns(
             {
                 "row_count": F.sum("_inside").over(whole_group),
@@ -42,7 +43,9 @@ def exact_percentiles(
 
     rank = below + F.sum("count").over(Window.partitionBy("_group", "_bin").orderBy(value))
     return (
-        frequencies.join(histogram.where(holds_a_rank), ["_group", "_bin"])
+        binned.groupBy("_group", "_bin", value)
+        .count()
+        .join(histogram.where(holds_a_rank), ["_group", "_bin"])
         .withColumn("_rank", rank)
         .groupBy("_group", "row_count")
         .agg(*(F.min(F.when(reaches(F.col("_rank"), p), F.col(value))).alias(name) for name, p in percents.items()))

@@ -58,7 +58,7 @@ def parse_merge(spark: SparkSession, text: str, keys: Sequence[str]) -> MergeRul
     equalities = list(_equalities(parsed.mergeCondition()))
     on_keys = all({f"{alias}.{key}".lower() for alias in aliases} in equalities for key in keys)
     return MergeRule(
-        parsed.mergeCondition().sql(),
+        _sql(parsed.mergeCondition()),
         [_clause(situation, action) for situation, listed in actions.items() for action in _items(listed)],
         keys if on_keys and source_query is None else (),
         *aliases,
@@ -95,13 +95,24 @@ def _equalities(condition: JavaObject) -> Iterator[set[str]]:
 
 def _clause(situation: Situation, action: JavaObject) -> Clause:
     kind = action.nodeName().removesuffix("Action")
-    condition = action.condition().get().sql() if action.condition().isDefined() else "true"
+    condition = _sql(action.condition().get()) if action.condition().isDefined() else "true"
     values = None
     if kind in ("Update", "Insert"):
-        values = {each.key().nameParts().last(): each.value().sql() for each in _items(action.assignments())}
+        values = {each.key().nameParts().last(): _sql(each.value()) for each in _items(action.assignments())}
     return Clause(situation, kind.removesuffix("Star").upper(), condition, values)
 
 
+def _sql(expression: JavaObject) -> str:
+    """An expression as text. Spark would print ``ILIKE`` without its escape character, changing its meaning."""
+    pending = [expression]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ILike" and node.escapeChar() != "\\":
+            raise SpecError("A merge clause cannot use ILIKE with ESCAPE; use lower() and LIKE instead")
+        pending += _items(node.children())
+    return expression.sql()
+
+
 def _alias(relation: JavaObject, expected: str) -> str:
     """The name by which the statement refers to a relation, which must be the expected placeholder."""
     alias = expected

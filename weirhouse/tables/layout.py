@@ -36,6 +36,17 @@ def batch_number() -> Column:
     return _number_in_file_name(2)
 
 
+def enclosing_folders(depth: int) -> Column:
+    """The last ``depth`` folders of the path that a row was read from."""
+    last_levels = F.substring_index("_metadata.file_path", "/", -depth - 1)
+    return unescaped(F.substring_index(last_levels, "/", depth))
+
+
+def unescaped(text: Column) -> Column:
+    """Undo the percent escapes of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def commit_micros(appended_file: str) -> int:
     """When a file was appended, in microseconds since the epoch."""
     return int(re.match(_APPENDED_NAME, appended_file.rpartition("/")[2])[1])

@@ -33,7 +33,7 @@ from weirhouse.functions.quoting import identifier
 from weirhouse.operators.merge import MergeRule, check_matches_once, inserted_rows, matched_rows, merge, surviving_rows
 from weirhouse.storage import Storage, concurrently
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
-from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN
+from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN, enclosing_folders
 from weirhouse.tables.lease import lease
 from weirhouse.tables.partitions import Partitions
 from weirhouse.tables.tail import close_replay_before, follow
@@ -299,7 +299,7 @@ class ParquetTable(Table):
         shares = small_table(self.spark, one_per_partition, "_partition string, _first int, _files int")
         rows = self._read_partitions(wanted_files).withColumns(
             {
-                "_partition": self.partitions.name_in(F.col("_metadata.file_path")),
+                "_partition": enclosing_folders(len(self.partition_by)),
                 "_chunk": F.expr("xxhash64(_metadata.file_name, _metadata.row_index div 1024)"),
             }
         )

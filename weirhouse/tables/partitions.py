@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from weirhouse.functions.quoting import identifier, literal
+from weirhouse.tables.layout import unescaped
 
 # How Spark spells a null partition value in a path.
 NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -65,11 +66,6 @@ class Partitions:
         """The partition whose files lie in ``folder``."""
         return "/".join(folder.split("/")[-len(self._fields) :]) if self._fields else ""
 
-    def name_in(self, file_url: Column) -> Column:
-        """The partition of a data file, from the file's URL."""
-        depth = len(self._fields)
-        return unescaped(F.substring_index(F.substring_index(file_url, "/", -depth - 1), "/", depth))
-
     def add(self, folders: Mapping[str, str]) -> None:
         """Register new partitions at the given folders."""
         if folders:
@@ -116,11 +112,6 @@ class Partitions:
         return " AND ".join(terms)
 
 
-def unescaped(text: Column) -> Column:
-    """Undo the percent escapes of a path, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _values(name: str) -> list[str | None]:
     texts = (level.partition("=")[2] for level in name.split("/"))
     return [None if text == NULL_VALUE else unquote(text) for text in texts]

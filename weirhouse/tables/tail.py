@@ -20,8 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from weirhouse.functions.clock import micros
 from weirhouse.functions.quoting import identifier
 from weirhouse.storage import Storage
-from weirhouse.tables.layout import APPENDED, DECLARED, VERSION, WRITTEN, commit_micros, commit_time
-from weirhouse.tables.partitions import unescaped
+from weirhouse.tables.layout import APPENDED, DECLARED, VERSION, WRITTEN, commit_micros, commit_time, enclosing_folders
 
 if TYPE_CHECKING:
     from weirhouse.tables.parquet import ParquetTable
@@ -51,8 +50,7 @@ def follow(table: ParquetTable, checkpoint: str, since: datetime | None, max_byt
     if start["since"] is not None:
         appended = appended.where(F.unix_micros(commit_time()) >= start["since"])
     if start["replaced"]:
-        folder = F.regexp_extract(unescaped(F.col("_metadata.file_path")), f".*/({VERSION}=.*)/", 1)
-        appended = appended.where(~folder.isin(start["replaced"]))
+        appended = appended.where(~enclosing_folders(len(table.partition_by) + 1).isin(start["replaced"]))
     if not start["rewritten"]:
         return appended.select(columns)
     choices = ",".join(re.sub(r"([,}])", r"\\\1", folder) for folder in start["rewritten"])

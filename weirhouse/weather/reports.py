@@ -64,13 +64,14 @@ def recent_readings(
 ) -> DataFrame:
     """One location's readings since ``span`` before ``as_of``, which is by default its newest reading's time."""
     readings = load(spark, data_dir, "weather_history").where(F.col("location") == location)
-    clock = readings.agg(F.max("kafka_timestamp")).scalar() if as_of is None else F.lit(as_of)
-    age = elapsed("kafka_timestamp", "as_of", timedelta(seconds=1))
-    return (
-        readings.withColumn("as_of", clock)
-        .where(F.col("kafka_timestamp") > F.col("as_of") - F.lit(span))
-        .select(*LINEAGE, "kafka_timestamp", "info", "temperature", age.alias("age_seconds"))
-    )
+    # As a constant, the clock lets the scan skip all but the newest files.
+    if as_of is None:
+        clock = F.timestamp_micros(F.lit(readings.agg(F.unix_micros(F.max("kafka_timestamp"))).first()[0]).cast("long"))
+    else:
+        clock = F.lit(as_of)
+    age = elapsed("kafka_timestamp", clock, timedelta(seconds=1)).alias("age_seconds")
+    recent = readings.where(F.col("kafka_timestamp") > clock - F.lit(span))
+    return recent.select(*LINEAGE, "kafka_timestamp", "info", "temperature", age)
 
 
 def normalize_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
