@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from weirhouse.operators.clustering import k_means
 from weirhouse.operators.dedup import collapse_floods
 from weirhouse.operators.graph import chain_roots, fewest_hops
 from weirhouse.operators.lookup import BROADCAST_BYTES, lookup_join, snapshot
-from weirhouse.operators.skew import hot_values
+from weirhouse.operators.skew import hot_values, time_block
 
 
 @pytest.fixture
@@ -28,6 +30,11 @@ def test_hot_values(skewed):
     assert hot_values(skewed.limit(0), F.col("key")) == []
 
 
+@pytest.mark.parametrize(("cores", "minutes"), [(8, 60), (1000, 20), (4000, 5), (10**6, 1)])
+def test_larger_clusters_get_shorter_blocks(cores, minutes):
+    assert time_block(MagicMock(**{"sparkContext.defaultParallelism": cores})) == timedelta(minutes=minutes)
+
+
 def test_collapse_floods_touches_only_the_floods(skewed):
     rows = skewed.union(skewed.where("id = 1"))
     expected = [(0,), (None,), (1,), *((key,) for key in range(1, 6000, 3))]

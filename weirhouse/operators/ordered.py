@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.clock import floor_to, micros
+from weirhouse.operators.skew import time_block
 
 
 @dataclass(frozen=True)
@@ -100,13 +101,14 @@ def as_of_join(
     keys: Sequence[str],
     time: str,
     name: str,
-    block: timedelta = timedelta(hours=1),
+    block: timedelta | None = None,
 ) -> DataFrame:
     """Attach to each left row, as the struct ``name``, the latest right row of its key at or before its time.
 
     Right rows of equal time are ranked by their remaining columns in order, greatest first. Null keys and
     null times match nothing. No pairs of rows are formed.
     """
+    block = block or time_block(left.sparkSession)
     details = [column for column in right.columns if column not in (*keys, time)]
     best = F.max(F.struct(time, *details)).alias(name)
     candidates = right.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(best)

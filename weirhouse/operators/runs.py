@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.clock import slot_start
+from weirhouse.operators.skew import time_block
 
 
 def collapse_runs(
@@ -17,7 +18,7 @@ def collapse_runs(
     time: str,
     value: str,
     max_pause: timedelta | None = None,
-    block: timedelta = timedelta(hours=6),
+    block: timedelta | None = None,
 ) -> DataFrame:
     """One row per run of consecutive points with an equal ``value`` (null equals null) and no longer pause.
 
@@ -35,7 +36,7 @@ def collapse_runs(
         F.lit(1).alias("points"),
         F.lit(None).cast("timestamp").alias("next_start"),
         F.lit(True).alias("_lacks_previous"),
-        slot_start(time, block).alias("_block"),
+        slot_start(time, block or time_block(points.sparkSession)).alias("_block"),
     )
     in_blocks = _fuse_neighbours(pieces, [*keys, "_block"], value, max_pause)
     is_interior = ~F.col("_lacks_previous") & F.col("next_start").isNotNull()

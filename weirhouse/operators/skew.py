@@ -1,17 +1,31 @@
-"""Finding the few values that hold a large share of the rows, so that they can be treated apart."""
+"""Finding the few values that hold a large share of the rows, and choosing how finely to split them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_VALUES = 1000
 # Fewer rows than this are no burden for one task, whatever their share.
 MIN_HOT_ROWS = 1000
 
+# Lengths that divide an hour, longest first.
+_TIME_BLOCKS = [timedelta(minutes=minutes) for minutes in (60, 20, 5, 1)]
+
 
 def hot_values(rows: DataFrame, value: Column) -> list:
     """The non-null values that hold about a thousandth of the rows or more, from one pass with a small sketch."""
     sketch = F.expr(f"approx_top_k(value, {MAX_HOT_VALUES}, {10 * MAX_HOT_VALUES})")
     total, top = rows.select(value.alias("value")).dropna().agg(F.count("*"), sketch).first()
     return [item for item, count in top if count >= max(MIN_HOT_ROWS, total / MAX_HOT_VALUES)]
+
+
+def time_block(spark: SparkSession, span: timedelta = timedelta(weeks=2)) -> timedelta:
+    """The longest block of time that cuts one key's rows over ``span`` into at least a piece per core.
+
+    Shorter blocks spread a busy key further, but give the quiet keys more summaries to shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return next((block for block in _TIME_BLOCKS if span / block >= cores), _TIME_BLOCKS[-1])

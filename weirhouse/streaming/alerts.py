@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from pyspark.sql.types import StructType
 
 from weirhouse.functions.clock import micros
 from weirhouse.operators.ordered import Fold, with_running
+from weirhouse.operators.skew import time_block
 from weirhouse.streaming.state import StatefulSink
 from weirhouse.tables.lakehouse import Lakehouse
 
-_BLOCK = timedelta(minutes=30)
-
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -55,9 +53,9 @@ class ThresholdAlerts(StatefulSink):
         return batch.withColumn("event", event).dropna(subset=[self._rule.key, "event"]).distinct()
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        rule = self._rule
+        rule, block = self._rule, micros(time_block(rows.sparkSession))
         previous = {"_previous": Fold.max(F.struct(rule.time, *rule.ties, "event")).before_row()}
-        compared = with_running(rows, [rule.key], F.unix_micros(rule.time), micros(_BLOCK), previous, rule.ties)
+        compared = with_running(rows, [rule.key], F.unix_micros(rule.time), block, previous, rule.ties)
         return compared.where("event != coalesce(_previous.event, 'cleared')").drop("_previous")
 
     def split(self, advanced: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from weirhouse.functions.clock import micros, slot_start
 from weirhouse.functions.text import trimmed_or_null
 from weirhouse.operators.ordered import Fold, with_running
 from weirhouse.operators.runs import collapse_runs
+from weirhouse.operators.skew import time_block
 from weirhouse.weather.dataset import located_readings
 from weirhouse.weather.fields import with_measures
 
@@ -35,7 +36,8 @@ def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_24h": Fold.sum(temperature).within(day),
         "max_24h": Fold.max(temperature).within(day),
     }
-    return with_running(points, ["location"], F.unix_micros("kafka_timestamp"), micros(3 * HOUR), folds).selectExpr(
+    folded = with_running(points, ["location"], F.unix_micros("kafka_timestamp"), micros(time_block(spark)), folds)
+    return folded.selectExpr(
         *points.columns,
         "temperature - previous.temperature AS temperature_change",
         "points_24h",
