@@ -51,6 +51,7 @@ def test_title_case_starts_a_word_after_any_non_letter(spark):
 
 
 def test_utf8_text_marks_invalid_bytes(spark):
+    # The invalid byte is made up for this test.
     assert evaluate(spark, utf8_text, "binary", [b"a\xffb", b"", None, "é".encode()]) == ["a�b", "", None, "é"]
 
 

@@ -49,6 +49,7 @@ def test_the_example_deployment_runs_from_its_sheets_alone(spark, lakehouse, com
         assert command("refresh", layer, "--env", "prd", "--file_location", str(EXAMPLES / f"{layer}.csv")) == 0
     assert command("check") == 1 and "3: spec_missing" in capsys.readouterr().out
     assert command("check", "--config_root", str(EXAMPLES / "config")) == 0
+    # The last message's bytes are corrupt; it is made up for this test, like the others.
     deliveries = [
         [count(1, "north", "a"), count(2, "south", "b"), count(3, "elsewhere", "c")],
         [count(5, "south", "a"), message(9, b"\xff", key=None, topic="doors_north_prd")],

@@ -32,6 +32,7 @@ def test_empty_entries_are_unset_and_unknown_keys_are_reported(caplog):
 @pytest.mark.parametrize(
     "text",
     [
+        # Broken specs, made up for this test.
         '{"select": ["topic",',
         '["select"]',
         '{"select": "topic"}',

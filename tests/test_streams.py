@@ -71,6 +71,7 @@ def test_trigger_settings():
 
 
 def test_bronze_keeps_bytes_and_a_restart_takes_only_new_messages(spark, lakehouse, broker):
+    # Bytes that are not UTF-8, made up for this test.
     headers = [{"key": "a", "value": b"\xff"}, None, {"key": "a", "value": None}]
     first, late = message(2**40, b"\xff\x00", headers=headers), message(1, None, key=None, timestamp=at(days=-30))
     for delivery in ([first, first, message(5, topic="other")], [], [late]):
