@@ -81,11 +81,15 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         self._own_paths.add(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
@@ -97,7 +101,7 @@ class Storage:
         return folder
 
     def owns(self, path: str) -> bool:
-        """Whether ``path`` is a file from :meth:`write_text`, or is or lies in a folder from :meth:`new_folder`."""
+        """Whether ``path`` is a file written here, or is or lies in a folder from :meth:`new_folder`."""
         parts = path.split("/")
         ancestors = ("/".join(parts[: depth + 1]) for depth in range(len(parts)))
         return ".." not in parts and not self._own_paths.isdisjoint(ancestors)
