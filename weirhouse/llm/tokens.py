@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import os
 from array import array
 from collections.abc import Sequence
 
@@ -62,6 +63,8 @@ class _Encoder:
     """Gives the ids of a batch of texts in one array, with the bounds of each text's ids."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the tokenizer's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
