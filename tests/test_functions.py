@@ -27,6 +27,8 @@ MALFORMED = [
     b'{"data": {"name": "x"}}}',
     b'{"data": {"name": "x"}}]',
     b'{"data": {"name": "x"}}, {"data": {"name": "y"}}',
+    b'{"data": {"name": "x"}}],"x":[1',
+    b'{"data": {"name": "x"}}],"values":[{"data": {"name": "y"}}',
     b"{'data': {'name': 'x'}}",
     b'{"data": {"name": "x", "size": NaN}}',
     b'{"data": {"size": 1, "name": "\\u00", "other": 2}}',
@@ -86,6 +88,27 @@ def test_a_mistyped_field_costs_only_itself(spark):
     ]
 
 
+def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
+    numbers = ["28.50", "1e2", "12345678.5", "-0.0E+1", "7"]
+    texts = [f'{{"note": "\\"size\\": 1.0}}", "size" : {number}, "ratio": 0.50}}' for number in numbers]
+    schema = StructType.fromDDL("note string, size string, ratio double")
+    expected = [{"note": '"size": 1.0}', "size": number, "ratio": 0.5} for number in numbers]
+    assert evaluate(spark, lambda x: parse_json(x, schema), "string", [*texts, '{"size": 01.5}']) == [*expected, None]
+
+
+def test_strict_strings_and_timestamps_must_be_json_strings(spark):
+    fields = "location string, model string, issued_at timestamp, tags map<string, string>, kinds array<string>"
+    schema = StructType().add("data", StructType.fromDDL(fields), metadata={"strict": True})
+    texts = [
+        '{"data": {"location": 7, "model": true, "issued_at": 12345, "tags": {"a": 1, "b": "1"}, "kinds": [{}, "{}"]}}',
+        '{"data": {"location": "7", "model": "true", "issued_at": "2025-03-03T01:00:00+01:00"}}',
+    ]
+    assert evaluate(spark, lambda x: parse_json(x, schema)["data"], "string", texts) == [
+        {"location": None, "model": None, "issued_at": None, "tags": [("a", None), ("b", "1")], "kinds": [None, "{}"]},
+        {"location": "7", "model": "true", "issued_at": at(), "tags": None, "kinds": None},
+    ]
+
+
 def test_json_types(spark):
     cases = {'"7"': "string", "7": "number", "7.5": "number", "1e99": "number", "true": "boolean", "null": "null"}
     cases |= {'{"a": 1, "a": 2}': "object", "[]": "array", "nope": None}

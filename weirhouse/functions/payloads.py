@@ -8,29 +8,48 @@ second parse.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from weirhouse.functions.quoting import identifier
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A member name that no payload can know, so none can close the frame around it and open another.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 # How Spark's names for the types of a variant begin. Every other name is a kind of number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def parse_json(value: Column, schema: StructType) -> Column:
-    """Parse UTF-8 JSON against ``schema``. A malformed value is null, and so is a missing or mistyped field."""
-    frame = StructType().add("values", ArrayType(schema)).add("complete", "boolean").add("faulty", "string")
-    framed = F.concat(F.lit('{"values":['), _valid_text(value), F.lit('],"complete":true}'))
+    """Parse UTF-8 JSON against ``schema``. A malformed value is null, and so is a missing or mistyped field.
+
+    A string field takes any other JSON value as its text, and a number just as it was written. That does not hold
+    in or below a field with the metadata ``"strict": true``: there, strings and timestamps must be JSON strings.
+    """
+    element = StructType([*_as_read(schema), StructField(_SEAL, BooleanType())])
+    frame = StructType().add(_SEAL, ArrayType(element)).add("faulty", "string")
+    text = _with_numbers_quoted(_valid_text(value), schema)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def only_value(parsed: Column) -> Column:
         # Spark reads on after a mistyped field, but also after some syntax errors. Only the first is allowed.
         well_formed = parsed["faulty"].isNull() | F.try_parse_json(parsed["faulty"]).isNotNull()
-        return F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1) & well_formed, parsed["values"][0])
+        checked = _checked(parsed[_SEAL][0].dropFields(_SEAL), schema, F.try_parse_json(_valid_text(value)))
+        return F.when(F.get(parsed[_SEAL], 1)[_SEAL] & well_formed, checked)
 
     return _let(F.from_json(framed, frame, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "faulty"}), only_value)
 
@@ -91,6 +110,65 @@ def _valid_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def _is_strict(field: StructField) -> bool:
+    return field.metadata.get("strict", False)
+
+
+def _members(data_type: DataType, strict: bool = False) -> Iterator[tuple[str, bool]]:
+    """The name of every field at any depth, and whether it takes any JSON value as text."""
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield field.name, isinstance(field.dataType, StringType) and not (strict or _is_strict(field))
+            yield from _members(field.dataType, strict or _is_strict(field))
+    elif isinstance(data_type, (ArrayType, MapType)):
+        yield from _members(data_type.elementType if isinstance(data_type, ArrayType) else data_type.valueType, strict)
+
+
+def _with_numbers_quoted(text: Column, schema: StructType) -> Column:
+    """Quote the fractions that string fields will take, which Spark would turn into doubles and back."""
+    members = set(_members(schema))
+    names = sorted(re.escape(name) for name, takes_text in members if takes_text and (name, False) not in members)
+    fraction = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}])"
+    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)({fraction})', '$1"$2"') if names else text
+
+
+def _as_read(data_type: DataType, strict: bool = False) -> DataType:
+    """The type with strings for its strict timestamps, since Spark would take a number for seconds."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _as_read(f.dataType, strict or _is_strict(f))) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_as_read(data_type.elementType, strict))
+    if isinstance(data_type, MapType):
+        return MapType(data_type.keyType, _as_read(data_type.valueType, strict))
+    return StringType() if strict and isinstance(data_type, TimestampType) else data_type
+
+
+def _checked(parsed: Column, data_type: DataType, original: Column, strict: bool = False) -> Column:
+    """``parsed`` with null for its mistyped strict leaves, or that very column if it has no strict leaves.
+
+    ``original`` is the same part as a variant. It is evaluated only for a string that reads like another value.
+    """
+    if isinstance(data_type, StructType):
+        result = parsed
+        for field in data_type:
+            member = parsed[field.name]
+            checked = _checked(member, field.dataType, json_members(original)[field.name], strict or _is_strict(field))
+            result = result if checked is member else result.withField(identifier(field.name), checked)
+        return result
+    if isinstance(data_type, ArrayType) and _checked(parsed, data_type.elementType, original, strict) is not parsed:
+        items = F.try_variant_get(original, "$", "array<variant>")
+        return F.transform(parsed, lambda item, at: _checked(item, data_type.elementType, F.get(items, at), strict))
+    if isinstance(data_type, MapType) and _checked(parsed, data_type.valueType, original, strict) is not parsed:
+        members = json_members(original)
+        return F.transform_values(parsed, lambda key, item: _checked(item, data_type.valueType, members[key], strict))
+    if strict and isinstance(data_type, StringType):
+        is_string = ~parsed.rlike(r"^([-\d{\[]|true$|false$)") | (F.schema_of_variant(original) == "STRING")
+        return F.when(is_string, parsed)
+    if strict and isinstance(data_type, TimestampType):
+        return F.when(parsed.rlike(r"^\d{4}-\d\d-\d\d"), parsed.try_cast("timestamp"))
+    return parsed
+
+
 def _steps(path: str) -> list[str]:
     if not re.fullmatch(r"\$(\.[^.\[\]*]+)+", path):
         raise ValueError(f"Not a dotted JSON path: {path!r}")
