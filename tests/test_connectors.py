@@ -49,6 +49,7 @@ def test_end_offsets_are_committed_to_the_topics_group(spark, monkeypatch):
     [settings], consumer = client.Consumer.call_args.args, client.Consumer.return_value
     assert (settings["group.id"], settings["sasl.username"]) == ("sky-lakehouse-ingestion-worker", "reader")
     assert sorted(consumer.commit.call_args.kwargs["offsets"]) == [("sky", 0, 10), ("sky", 1, 3)]
+    assert settings["socket.timeout.ms"] <= 2000
     consumer.close.assert_called_once()
 
 

@@ -20,6 +20,8 @@ except ImportError:
 logger = logging.getLogger(__name__)
 
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
+# A commit only informs lag monitors, so a broker that does not answer must not hold up the next batch.
+_COMMIT_TIMEOUTS = {"socket.timeout.ms": 2000, "socket.connection.setup.timeout.ms": 2000, "session.timeout.ms": 6000}
 
 
 class KafkaBroker(Broker):
@@ -67,7 +69,7 @@ class KafkaBroker(Broker):
         login = {f"sasl.{field}": value for field, value in self._login(subscription).items()}
         for group, offsets in by_group.items():
             settings = self._client_settings(subscription) | login | {"group.id": group, "enable.auto.commit": "false"}
-            with closing(confluent_kafka.Consumer(settings)) as consumer:
+            with closing(confluent_kafka.Consumer(settings | _COMMIT_TIMEOUTS)) as consumer:
                 consumer.commit(offsets=offsets, asynchronous=False)
 
     def _login(self, subscription: Subscription) -> dict[str, str]:
