@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from itertools import count
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +18,6 @@ from weirhouse.streaming.query import finish, start
 from weirhouse.tables.base import Batch
 from weirhouse.tables.files import file_stats, storage_usage
 from weirhouse.tables.lakehouse import Lakehouse
-from weirhouse.tables.lease import lease
 from weirhouse.tables.tail import byte_count
 
 COLUMNS = "id int, day string"
@@ -36,7 +34,7 @@ def rows(spark):
 
 
 def reopened(lakehouse, name="db.events"):
-    """The table as another application sees it."""
+    """The table as a later application sees it."""
     return Lakehouse(lakehouse.spark.newSession(), lakehouse.root, prefix=lakehouse.prefix).open(name)
 
 
@@ -48,11 +46,10 @@ def new_rows(lakehouse, table, checkpoint="tail", **options):
 
 
 def fail_on_call(monkeypatch, owner, method, number):
-    """Make one call of a method fail, not counting those that take or return the writers' turn."""
     original, calls = getattr(owner, method), count(1)
 
     def failing(*arguments):
-        if "/_turn/" not in arguments[0] and next(calls) == number:
+        if next(calls) == number:
             raise OSError("made-up outage")
         return original(*arguments)
 
@@ -220,43 +217,43 @@ def test_a_failed_compaction_leaves_every_row(table, rows, monkeypatch):
     assert_same_rows(table.read(), [(1, "a"), (2, "b")] * 2)
 
 
-def test_an_append_by_another_application_during_compaction_is_kept(lakehouse, table, rows, monkeypatch):
-    for _ in range(2):
-        table.append(rows((1, "a"), (2, "b")))
-    stage = table._stage
-
-    def stage_then_interfere(compacted):
-        monkeypatch.undo()
-        version = stage(compacted)
-        reopened(lakehouse).append(rows((3, "a")))
-        return version
-
-    monkeypatch.setattr(table, "_stage", stage_then_interfere)
-    for files_left in (4, 2):
-        table.compact()
-        assert len(table.read().inputFiles()) == files_left
-        assert_same_rows(table.read(), [(1, "a"), (2, "b")] * 2 + [(3, "a")])
-
-
-def test_applications_that_share_a_table_lose_nothing(lakehouse, table, rows):
+def test_streams_that_share_a_table_lose_nothing(table, rows):
     def write(number):
-        own = reopened(lakehouse)
         for day in "abc":
-            own.append(rows((number, "a"), (number, day)))
-            own.compact()
+            table.append(rows((number, "a"), (number, day)))
+            table.compact()
 
     with ThreadPoolExecutor() as pool:
         list(pool.map(write, range(3)))
-    table.refresh()
     assert_same_rows(table.read(), [(number, day) for number in range(3) for day in "aaaabc"])
 
 
-def test_the_turn_of_a_dead_writer_is_taken_over(lakehouse):
-    folder, started = lakehouse.path("turn"), time.time()
-    lakehouse.storage.make_folder(f"{folder}/{started + 0.3}-dead")
-    with lease(lakehouse.storage, folder, timedelta(minutes=1)):
-        assert time.time() > started + 0.3
-    assert lakehouse.storage.glob(f"{folder}/*") == [f"{folder}/0-free"]
+def test_a_new_partition_is_landed_unshuffled_and_with_one_rename(spark, table, monkeypatch):
+    fail_on_call(monkeypatch, table.storage, "move", 2)
+    table.append(spark.range(0, 20, 1, 5).selectExpr("int(id)", "'a' AS day"))
+    assert len(table.read().inputFiles()) == 5
+
+
+@pytest.mark.parametrize("change", ["merge", "insert"])
+def test_a_running_tail_stops_at_rows_that_it_cannot_deliver(spark, lakehouse, table, rows, change):
+    table.append(rows((1, "a")))
+    assert new_rows(lakehouse, table) == [(1, "a")]
+    table.merge(rows((2, "a")), MergeRule.upsert(["id"]))
+    assert new_rows(lakehouse, table) == [(2, "a")]
+    if change == "merge":
+        table.merge(rows((1, "a"), (3, "a")), MergeRule.upsert(["id"]))
+    else:
+        spark.sql(f"INSERT INTO {table.name} VALUES (3, 'a')")
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        new_rows(lakehouse, table)
+
+
+def test_stale_changes_write_nothing(spark, lakehouse):
+    stored = spark.range(20).selectExpr("id", "5 AS revision", "id % 4 AS bucket")
+    table = lakehouse.replace("db.revised", stored, ["bucket"])
+    files = sorted(table.read().inputFiles())
+    table.merge(stored.withColumn("revision", F.lit(4)), MergeRule.upsert(["id"], {"revision": False}))
+    assert sorted(table.read().inputFiles()) == files
 
 
 def test_clean_up_waits_for_the_retention_and_spares_other_runs_files(lakehouse, table, rows):
@@ -294,7 +291,9 @@ def test_a_table_created_by_hand_can_be_written(spark, lakehouse, table, rows):
     assert new_rows(lakehouse, reopened(lakehouse, "db.by_hand")) == [(1, "a"), (2, "c")]
 
 
-def test_rows_inserted_by_plain_sql_are_not_silently_missed_by_a_new_tail(spark, lakehouse, table):
+@pytest.mark.parametrize("appended", [[], [(0, "a")]])
+def test_rows_inserted_by_plain_sql_are_not_silently_missed_by_a_new_tail(spark, lakehouse, table, rows, appended):
+    table.append(rows(*appended))
     spark.sql(f"INSERT INTO {table.name} VALUES (1, 'a')")
     with pytest.raises(ValueError, match="other tools"):
         new_rows(lakehouse, table)

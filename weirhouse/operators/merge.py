@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ from weirhouse.functions.quoting import identifier, type_sql
 
 Situation = Literal["MATCHED", "NOT MATCHED", "NOT MATCHED BY SOURCE"]
 
+KEY_BUCKET = "key_bucket"
+
 _SITUATIONS = {
     "MATCHED": "_stored AND _incoming",
     "NOT MATCHED": "_stored IS NULL",
@@ -104,6 +106,16 @@ class MergeRule:
         """The situations for which the rule has a clause."""
         return {clause.situation for clause in self.clauses}
 
+    def reworded(self, reword: Callable[[str], str]) -> MergeRule:
+        """The rule with ``reword`` applied to each of its pieces of SQL."""
+
+        def clause(old: Clause) -> Clause:
+            values = old.values and {name: reword(sql) for name, sql in old.values.items()}
+            return replace(old, condition=reword(old.condition), values=values)
+
+        query = self.source_query and reword(self.source_query)
+        return replace(self, on=reword(self.on), clauses=list(map(clause, self.clauses)), source_query=query)
+
     def to_sql(self, target: str, source: str) -> str:
         """The rule as a ``MERGE INTO`` statement over the given relations."""
         head = (
@@ -141,17 +153,26 @@ def inserted_rows(target: DataFrame, changes: DataFrame, rule: MergeRule, *, sma
     return _apply(target.where("false"), unmatched, rule, "right_outer")
 
 
-def matched_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The stored rows that some change matches."""
-    return _pairs(target, changes, rule, "left_semi").drop("_stored")
+def changed_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows that a change updates or deletes."""
+    applies = " OR ".join(_test(clause) for clause in rule.clauses if clause.situation == "MATCHED") or "false"
+    pairs = _pairs(target, changes, rule, "inner").where(applies)
+    return pairs.select(*(identifier(rule.target_alias, name) for name in target.columns))
 
 
 def check_matches_once(target: DataFrame, changes: DataFrame, rule: MergeRule) -> None:
     """Refuse a merge in which several changes match one stored row, unless the rule's keys rule that out."""
-    if not rule.keys and _pairs(target, changes, rule, "inner").count() > matched_rows(target, changes, rule).count():
+    if not rule.keys and len({_pairs(target, changes, rule, how).count() for how in ("inner", "left_semi")}) > 1:
         raise ValueError("Several changes match the same stored row")
 
 
+def with_key_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add ``key_bucket``, by which to partition a keyed table that has no date, unless there is just one."""
+    if buckets == 1:
+        return rows
+    return rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*map(identifier, keys)), F.lit(buckets)))
+
+
 def preview(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """Pair stored rows with changes, under the rule's aliases, and name the ``action`` a merge would take.
 

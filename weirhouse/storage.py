@@ -14,6 +14,8 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from weirhouse.session import scratch_folder
 
@@ -43,6 +45,10 @@ class Storage:
         """The absolute paths that match ``pattern``."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
 
+    def matches(self, folder: str, names: str) -> bool:
+        """Whether some file in ``folder`` has a name that matches the glob ``names``."""
+        return bool(self._fs.globStatus(self._path(f"{glob_escaped(folder)}/{names}")))
+
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files under ``folder`` and their total bytes."""
         summary = self._fs.getContentSummary(self._path(folder))
@@ -139,6 +145,16 @@ def absolute_path(base: str, location: str) -> str:
     return location if re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", location) else f"{base.rstrip('/')}/{location}"
 
 
+def glob_escaped(path: str) -> str:
+    """A glob that matches just ``path``."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the newest it has seen."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file on any file system."""
     return Storage(spark, path).read_text(path)

@@ -51,7 +51,8 @@ class Table(ABC):
     def tail(self, checkpoint: str, since: datetime | None = None, max_bytes: str | None = None) -> DataFrame:
         """Stream the present rows and all later appends, or only the commits made at or after ``since``.
 
-        Later compactions, updates and deletes are invisible to the stream that checkpoints to ``checkpoint``.
+        Later compactions and dropped partitions are invisible to the stream that checkpoints to ``checkpoint``.
+        A later rewrite of stored rows stops it with an error, so that no row is missed in silence.
         ``since`` counts at its first start only. ``max_bytes``, such as ``1g``, limits the size of a batch.
         """
 

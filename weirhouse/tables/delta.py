@@ -5,6 +5,7 @@ Delta gives atomic commits and writers in several applications, and its merges r
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,6 +14,8 @@ from weirhouse.operators.merge import MergeRule
 from weirhouse.session import overridden
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
 
+logger = logging.getLogger(__name__)
+
 
 class DeltaTable(Table):
     """A catalog table whose provider is ``delta``."""
@@ -50,6 +53,7 @@ class DeltaTable(Table):
 
     def remove_replaced_files(self, retention: timedelta = DEFAULT_RETENTION) -> None:
         """Nothing is deleted: run Delta's own ``VACUUM`` on the table."""
+        logger.warning("The replaced files of %s stay until VACUUM is run on it", self.name)
 
     def _writer(self, rows: DataFrame, batch: Batch | None) -> DataFrameWriter:
         return self.conform(rows).write.format("delta").options(**_transaction(batch))

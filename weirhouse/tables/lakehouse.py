@@ -145,6 +145,15 @@ class Lakehouse:
             self._open_tables.setdefault(catalog_name, table)
         return self._open_tables[catalog_name]
 
+    def add_columns(self, name: str, schema: StructType) -> Table:
+        """Give a table those columns of ``schema`` that it lacks, without rewriting a file."""
+        table = self.open(name)
+        present = {column.lower() for column in table.schema.names}
+        if missing := StructType([field for field in schema.toNullable() if field.name.lower() not in present]):
+            self.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({missing.toDDL()})")
+            table.schema = table.read().schema
+        return table
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows``, with their schema, the table ``name``. They may be computed from that very table.
 

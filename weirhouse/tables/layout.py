@@ -2,16 +2,16 @@
 
 ::
 
-    <root>/_version=landed-<id>/kafka_date=2025-03-03/append-<commit time>-<batch>-part-00000-....parquet
-    <root>/_version=written-<id>/kafka_date=2025-03-02/part-00000-....parquet
+    <root>/_version=landed-<id>/kafka_date=2025-03-03/append-<commit time>-<batch>-00000-....parquet
+    <root>/_version=written-<id>/kafka_date=2025-03-02/compact-<commit time>--00000-....parquet
 
-A landed folder only ever receives appended files. A written one starts as the output of a rewrite, and later
-appends join it. The catalog says which folder of each partition is in use.
+A file's name starts with the kind of write that made it, and the time at which that began. A written folder starts
+as the output of a rewrite or compaction, and later appends join it. The catalog says which folder is in use.
 """
 
 from __future__ import annotations
 
-import re
+import time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,19 +21,37 @@ WRITTEN = f"{VERSION}=written-"
 LANDED = f"{VERSION}=landed-"
 # A new table's location, which only Spark's own sinks and SQL statements write to.
 DECLARED = f"{VERSION}=declared"
-APPENDED = "append-"
+# Appended files wait here, where no stream looks for them.
+STAGED = "_staged-"
 
-_APPENDED_NAME = rf"^{APPENDED}(-?\d+)-(\d*)-"
+APPEND, REWRITE, COMPACT = "append", "rewrite", "compact"
 
+_FILE_NAME = rf"^({APPEND}|{REWRITE}|{COMPACT})-(-?\d+)-(\d*)-"
 
-def commit_time() -> Column:
-    """When a row read from a table was appended; null once its file has been rewritten."""
-    return F.timestamp_micros(_number_in_file_name(1))
+
+def now_micros() -> int:
+    """The present commit time."""
+    return time.time_ns() // 1000
+
+
+def file_prefix(kind: str, micros: int, batch: int | None = None) -> str:
+    """How the names of a write's files begin."""
+    return f"{kind}-{micros}-{'' if batch is None else batch}"
+
+
+def write_kind() -> Column:
+    """The kind of write that made the file that a row was read from; empty if another tool did."""
+    return F.regexp_extract("_metadata.file_name", _FILE_NAME, 1)
+
+
+def commit_micros() -> Column:
+    """When the file that a row was read from was written, in microseconds since the epoch."""
+    return F.regexp_extract("_metadata.file_name", _FILE_NAME, 2).try_cast("bigint")
 
 
 def batch_number() -> Column:
-    """The micro-batch that appended a row read from a table; null if none did or its file was rewritten."""
-    return _number_in_file_name(2)
+    """The micro-batch that wrote the file that a row was read from; null if none did."""
+    return F.regexp_extract("_metadata.file_name", _FILE_NAME, 3).try_cast("bigint")
 
 
 def enclosing_folders(depth: int) -> Column:
@@ -45,12 +63,3 @@ def enclosing_folders(depth: int) -> Column:
 def unescaped(text: Column) -> Column:
     """Undo the percent escapes of a path, in which a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def commit_micros(appended_file: str) -> int:
-    """When a file was appended, in microseconds since the epoch."""
-    return int(re.match(_APPENDED_NAME, appended_file.rpartition("/")[2])[1])
-
-
-def _number_in_file_name(group: int) -> Column:
-    return F.regexp_extract("_metadata.file_name", _APPENDED_NAME, group).try_cast("bigint")

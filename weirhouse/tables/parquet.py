@@ -2,15 +2,14 @@
 
 Every write is an ordinary Spark write to a new folder, followed by a cheap step that can be repeated safely:
 
-* to append, the files are renamed into their partition's folder as ``append-<commit time>-<batch>-...``;
+* to append, a new partition's folder is renamed into place, and the files of a known one join its folder;
 * to replace a partition, the catalog is pointed at the new folder, and the old one stays behind.
 
 A small marker between the two steps lets a retried micro-batch finish the first attempt's work instead of
 writing again. Readers need none of this: the table is what the catalog says it is.
 
-A replaced partition changes atomically; a write as a whole does not. Writers take turns at publishing, so any
-number of streams and applications may append to a table and compact it. A table that is merged into or
-overwritten must have just that one writer.
+A replaced partition changes atomically; a write as a whole does not. A table has one writing application at a
+time, in which any number of streams may append to it and compact it.
 """
 
 from __future__ import annotations
@@ -18,23 +17,22 @@ from __future__ import annotations
 import json
 import threading
 import time
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence, Set
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from weirhouse.frames import cached, measured, small_table
+from weirhouse.frames import measured, small_table
 from weirhouse.functions.quoting import identifier
-from weirhouse.operators.merge import MergeRule, check_matches_once, inserted_rows, matched_rows, merge, surviving_rows
-from weirhouse.storage import Storage, concurrently
+from weirhouse.operators.merge import MergeRule, changed_rows, check_matches_once, inserted_rows, merge, surviving_rows
+from weirhouse.storage import Storage, concurrently, glob_escaped
+from weirhouse.tables import layout
 from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
-from weirhouse.tables.layout import APPENDED, LANDED, VERSION, WRITTEN, enclosing_folders
-from weirhouse.tables.lease import lease
+from weirhouse.tables.layout import APPEND, COMPACT, LANDED, REWRITE, STAGED, VERSION, WRITTEN
 from weirhouse.tables.partitions import Partitions
 from weirhouse.tables.tail import close_replay_before, follow
 
@@ -47,9 +45,6 @@ _PARTITIONS_WORTH_LISTING = 100
 _WRITE_BUCKETS = 512
 # Spark's checkpoints go back this many batches by default, so no older one can be delivered again.
 _MARKERS_KEPT = 100
-# How long others wait for a writer that may have died while publishing.
-_TURN = timedelta(minutes=5)
-_TURN_PER_FILE = timedelta(milliseconds=100)
 
 
 class ParquetTable(Table):
@@ -83,12 +78,9 @@ class ParquetTable(Table):
 
     def folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
         """The folder of each partition that has files, for the given partitions or for all."""
-        if partitions is not None and not partitions:
-            return {}
-        rows = self.read() if partitions is None else self._read_partitions(partitions)
-        urls = {path.rpartition("/")[0] for path in rows.inputFiles()}
-        folders = (self.storage.qualified(unquote(url)) for url in urls)
-        return {self.partitions.name_of(folder): folder for folder in folders}
+        names = self.partitions.names() if partitions is None else list(partitions)
+        folders = dict(zip(names, map(self.storage.qualified, concurrently(self.partitions.folder_of, names))))
+        return {name: folder for name, folder in folders.items() if self.storage.matches(folder, "[!_.]*")}
 
     def folder_pattern(self) -> str:
         """A glob for every folder that a partition uses or has used."""
@@ -103,10 +95,21 @@ class ParquetTable(Table):
 
     def append_commits(self, rows: DataFrame, committed_at: str) -> None:
         """Load an archive as past commits, one for each value of the extra timestamp column ``committed_at``."""
-        layout = StructType([*self.schema, StructField(_COMMIT, LongType())])
-        stamped = rows.withColumn(_COMMIT, F.unix_micros(committed_at)).to(layout)
+        columns = StructType([*self.schema, StructField(_COMMIT, LongType())])
+        stamped = rows.withColumn(_COMMIT, F.unix_micros(committed_at)).to(columns)
+        by_commit, staged = self._new_version(STAGED), self._new_version(STAGED)
         clustered = stamped.hint("rebalance", _WRITE_BUCKETS, *self._partition_columns(), _COMMIT)
-        self._publish(self._stage(clustered, [_COMMIT]), [], extra_levels=1)
+        clustered.write.partitionBy(*self.partition_by, _COMMIT).parquet(by_commit)
+
+        def name_after_commit(path: str) -> None:
+            folder, commit, name = path.replace(by_commit, staged).rsplit("/", 2)
+            self.storage.make_folder(folder)
+            self.storage.move(path, f"{folder}/{layout.file_prefix(APPEND, int(commit.partition('=')[2]))}-{name}")
+
+        folders = by_commit + "/*=*" * (len(self.partition_by) + 1)
+        concurrently(name_after_commit, self.storage.glob(f"{folders}/part-*"))
+        self._publish(staged, [])
+        self.storage.remove(by_commit)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, where: str | None = None) -> None:
         if where is None:
@@ -115,14 +118,15 @@ class ParquetTable(Table):
             self._write(rows.where(where), self.partitions.meeting(where), batch)
 
     def merge(self, changes: DataFrame, rule: MergeRule, batch: Batch | None = None) -> None:
-        """Rewrite only the partitions in which a stored row can change, and append to the others."""
+        """Rewrite only the partitions in which a stored row changes, and add to the others."""
         if rule.situations == {"NOT MATCHED"}:
             self._insert_missing(changes, rule, batch)
-        elif not self.partition_by:
-            self._merge_into([""], changes, rule, batch)
+        elif not self.partition_by and self._are_small([""]):
+            check_matches_once(self.read(), changes, rule)
+            self._write(merge(self.read(), changes, rule), [""], batch)
         else:
-            with cached(changes):
-                self._merge_into(self._affected_partitions(changes, rule), changes, rule, batch)
+            with measured(changes):
+                self._merge_where_it_changes(changes, rule, batch)
 
     def delete_partitions(self, where: str) -> None:
         with self._turn():
@@ -138,18 +142,12 @@ class ParquetTable(Table):
         when they are joined, so a partition is rewritten again if its new files still came out small.
         """
         with self._lock:
-            candidates, postponed = self._uncompacted, set()
+            candidates = self._uncompacted
             while crowded := self._crowded(candidates, target_bytes / 4):
-                wanted_files = {name: max(1, round(size / target_bytes)) for name, (_, size) in crowded.items()}
-                version = self._stage(self._spread_over_files(wanted_files))
-                with self._turn(len(crowded)):
-                    # A partition that another application has changed meanwhile is left for the next time.
-                    unchanged = {name for name, usage in self._usage(crowded).items() if usage == crowded[name]}
-                    self._register(version, unchanged, unchanged)
-                self._note_replaced(_folder(version, name) for name in crowded.keys() - unchanged)
-                postponed |= crowded.keys() - unchanged
-                candidates = {name for name in unchanged if wanted_files[name] > 1}
-            self._uncompacted = postponed
+                wanted_files = {name: max(1, round(size / target_bytes)) for name, size in crowded.items()}
+                self._publish(self._stage(self._spread_over_files(wanted_files), COMPACT), crowded)
+                candidates = {name for name, files in wanted_files.items() if files > 1}
+            self._uncompacted = set()
 
     def remove_replaced_files(self, retention: timedelta = DEFAULT_RETENTION) -> None:
         """Delete the replaced folders that this run wrote. Those of earlier runs are never deleted."""
@@ -167,7 +165,7 @@ class ParquetTable(Table):
     def recover(self, batch: Batch) -> bool:
         staged, published = self._markers(batch)
         if self.storage.exists(staged):
-            self._publish(**json.loads(self.storage.read_text(staged)), batch_label=str(batch.number))
+            self._publish(**json.loads(self.storage.read_text(staged)))
             self.storage.move(staged, published)
             _, outdated = self._markers(batch._replace(number=batch.number - _MARKERS_KEPT))
             if self.storage.owns(outdated):
@@ -175,22 +173,22 @@ class ParquetTable(Table):
         return self.storage.exists(published)
 
     def _write(self, rows: DataFrame, replacing: list[str], batch: Batch | None) -> None:
-        rows = self.conform(rows)
-        if self.partition_by:
+        """An append is written where its rows lie, without a shuffle; compaction joins its small files later."""
+        rows, kind = self.conform(rows), REWRITE if replacing else APPEND
+        if replacing and self.partition_by:
             # Brings each partition's rows together. Adaptive execution splits the large ones again.
             rows = rows.hint("rebalance", _WRITE_BUCKETS, *self._partition_columns())
         if batch is None:
-            self._publish(self._stage(rows), replacing)
+            self._publish(self._stage(rows, kind), replacing)
         elif not self.recover(batch):
-            intent = {"version": self._stage(rows), "replacing": replacing}
+            intent = {"version": self._stage(rows, kind, batch.number), "replacing": replacing}
             self.storage.write_text(self._markers(batch)[0], json.dumps(intent))
             self.recover(batch)
 
     @contextmanager
-    def _turn(self, files: int = 0) -> Iterator[None]:
-        """Be the only one to change the catalog entry and the folders in use, with a fresh view of both."""
-        with self._lock, lease(self.storage, f"{self.root}/_turn", _TURN + files * _TURN_PER_FILE):
-            self.refresh()
+    def _turn(self) -> Iterator[None]:
+        """Be the only thread to change the catalog entry and the folders in use."""
+        with self._lock:
             yield
             self.refresh()
 
@@ -201,49 +199,45 @@ class ParquetTable(Table):
     def _new_version(self, kind: str) -> str:
         return self.storage.new_folder(f"{self.root}/{kind}")
 
-    def _stage(self, rows: DataFrame, extra_levels: Sequence[str] = ()) -> str:
-        version = self._new_version(WRITTEN)
-        writer = rows.write.partitionBy(*self.partition_by, *extra_levels)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(version)
+    def _stage(self, rows: DataFrame, kind: str, batch_number: int | None = None) -> str:
+        version = self._new_version(STAGED if kind == APPEND else WRITTEN)
+        options = {
+            "mapreduce.output.basename": layout.file_prefix(kind, layout.now_micros(), batch_number),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        rows.write.partitionBy(*self.partition_by).options(**options).parquet(version)
         return version
 
-    def _publish(self, version: str, replacing: Collection[str], batch_label: str = "", extra_levels: int = 0) -> None:
-        """Swap the partitions in ``replacing`` for their staged folders, and append the other staged files."""
-        staged: dict[str, list[str]] = {}
-        for path in self.storage.glob(version + "/*=*" * (len(self.partition_by) + extra_levels) + "/part-*"):
-            staged.setdefault(self.partitions.name_of(path.rsplit("/", 1 + extra_levels)[0]), []).append(path)
-        appending = staged.keys() - replacing
-
-        with self._turn(sum(map(len, staged.values()))):
-            folders = self._register(version, staged.keys(), set(replacing))
-            now = time.time_ns() // 1000
-            renames = [
-                (path, f"{folders[name]}/{_appended_name(path, now, batch_label)}")
-                for name in appending
-                for path in staged[name]
-            ]
-            concurrently(lambda rename: self.storage.move(*rename), renames)
+    def _publish(self, version: str, replacing: Collection[str]) -> None:
+        """Swap the partitions in ``replacing`` for their staged folders, and add the other staged files."""
+        staged = set(map(self.partitions.name_of, self.storage.glob(version + "/*=*" * len(self.partition_by))))
+        swapped, added = staged.intersection(replacing), staged.difference(replacing)
+        with self._turn():
+            known, landing = set(self.partitions.names()), self._new_version(LANDED)
+            before = self.folders(known & staged.union(replacing))
+            changed = {name: _folder(landing, name) for name in added - before.keys()}
+            changed |= {name: _folder(version, name) for name in swapped}
+            self.partitions.add({name: changed[name] for name in changed.keys() - known})
+            concurrently(lambda name: self.partitions.relocate(name, changed[name]), changed.keys() & known)
+            self.partitions.drop(set(replacing) - staged, landing)
+
+            after = {name: changed.get(name) or before[name] for name in staged}
+            concurrently(lambda name: self._move_in(_folder(version, name), after[name], name in changed), added)
+            self._note_replaced(set(before.values()) - set(after.values()))
             if self._uncompacted is not None:
-                self._uncompacted |= staged.keys()
-        if appending == staged.keys() and self.storage.owns(version):
+                self._uncompacted |= staged
+        if not swapped and self.storage.owns(version):
             self.storage.remove(version)
 
-    def _register(self, version: str, staged: Set[str], replacing: Set[str]) -> dict[str, str]:
-        """Make the catalog name the folder in which each staged partition's files belong, and return these."""
-        known = set(self.partitions.names())
-        before = self.folders(known & (staged | replacing))
-        landing = self._new_version(LANDED)
-        created = {name: _folder(landing, name) for name in staged - replacing - before.keys()}
-        changed = created | {name: _folder(version, name) for name in staged & replacing}
-
-        concurrently(self.storage.make_folder, created.values())
-        self.partitions.add({name: changed[name] for name in changed.keys() - known})
-        concurrently(lambda name: self.partitions.relocate(name, changed[name]), changed.keys() & known)
-        self.partitions.drop(replacing - staged, landing)
-
-        after = {name: changed.get(name) or before[name] for name in staged}
-        self._note_replaced(set(before.values()) - set(after.values()))
-        return after
+    def _move_in(self, staged: str, folder: str, is_new: bool) -> None:
+        """A new partition, whose folder is still empty, takes one rename however many files it has."""
+        self.storage.make_folder(folder)
+        if is_new:
+            self.storage.remove(folder)
+            self.storage.move(staged, folder)
+        else:
+            for path in self.storage.glob(f"{glob_escaped(staged)}/*.parquet"):
+                self.storage.move(path, folder + path.removeprefix(staged))
 
     def _note_replaced(self, paths: Iterable[str]) -> None:
         self._replaced_at |= dict.fromkeys(filter(self.storage.owns, paths), time.monotonic())
@@ -255,11 +249,11 @@ class ParquetTable(Table):
         folders = self.folders(partitions)
         return dict(zip(folders, concurrently(self.storage.usage, folders.values())))
 
-    def _crowded(self, partitions: Collection[str] | None, small_bytes: float) -> dict[str, tuple[int, int]]:
-        """The usage of the partitions that have several small files. Later reads see at least these files."""
+    def _crowded(self, partitions: Collection[str] | None, small_bytes: float) -> dict[str, int]:
+        """The bytes of each partition that has several small files."""
         usages = self._usage(partitions)
         self.refresh()
-        return {name: (files, size) for name, (files, size) in usages.items() if files > max(1, size / small_bytes)}
+        return {name: size for name, (files, size) in usages.items() if files > max(1, size / small_bytes)}
 
     def _are_small(self, partitions: Collection[str]) -> bool:
         """Whether some partitions hold few bytes. Very many of them count as large without being listed."""
@@ -274,23 +268,21 @@ class ParquetTable(Table):
             with measured(changes):
                 self.append(inserted_rows(self.read(), changes, rule), batch)
 
-    def _merge_into(self, partitions: list[str], changes: DataFrame, rule: MergeRule, batch: Batch | None) -> None:
-        stored = self._read_partitions(partitions)
-        check_matches_once(stored, changes, rule)
-        if self._are_small(partitions):
-            self._write(merge(stored, changes, rule), partitions, batch)
-        else:
-            with measured(changes):
-                rows = surviving_rows(stored, changes, rule).union(inserted_rows(stored, changes, rule))
-                self._write(rows, partitions, batch)
-
-    def _affected_partitions(self, changes: DataFrame, rule: MergeRule) -> list[str]:
-        if not self.partition_by or "NOT MATCHED BY SOURCE" in rule.situations:
-            return self.partitions.names()
+    def _merge_where_it_changes(self, changes: DataFrame, rule: MergeRule, batch: Batch | None) -> None:
+        searched, reaches_all = self.read(), "NOT MATCHED BY SOURCE" in rule.situations
         keyed_by = [identifier(column) for column in self.partition_by if column in rule.keys]
-        if keyed_by:
-            return self.partitions.holding(changes.select(keyed_by))
-        return self.partitions.holding(matched_rows(self.read(), changes, rule))
+        if keyed_by and not reaches_all:
+            searched = self._read_partitions(self.partitions.holding(changes.select(keyed_by)))
+        check_matches_once(searched, changes, rule)
+
+        if reaches_all:
+            partitions = self.partitions.names()
+        elif self.partition_by:
+            partitions = self.partitions.holding(changed_rows(searched, changes, rule))
+        else:
+            partitions = [] if changed_rows(searched, changes, rule).isEmpty() else [""]
+        surviving = surviving_rows(self._read_partitions(partitions), changes, rule)
+        self._write(surviving.union(inserted_rows(searched, changes, rule)), partitions, batch)
 
     def _spread_over_files(self, wanted_files: Mapping[str, int]) -> DataFrame:
         """The rows of some partitions, arranged as one task per file to be written."""
@@ -299,7 +291,7 @@ class ParquetTable(Table):
         shares = small_table(self.spark, one_per_partition, "_partition string, _first int, _files int")
         rows = self._read_partitions(wanted_files).withColumns(
             {
-                "_partition": enclosing_folders(len(self.partition_by)),
+                "_partition": layout.enclosing_folders(len(self.partition_by)),
                 "_chunk": F.expr("xxhash64(_metadata.file_name, _metadata.row_index div 1024)"),
             }
         )
@@ -309,9 +301,3 @@ class ParquetTable(Table):
 
 def _folder(version: str, partition: str) -> str:
     return f"{version}/{partition}".rstrip("/")
-
-
-def _appended_name(staged_path: str, now: int, batch_label: str) -> str:
-    folder, _, file_name = staged_path.rpartition("/")
-    level, _, past_commit = folder.rpartition("/")[2].partition("=")
-    return f"{APPENDED}{past_commit if level == _COMMIT else now}-{batch_label}-{file_name}"

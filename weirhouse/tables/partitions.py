@@ -66,6 +66,11 @@ class Partitions:
         """The partition whose files lie in ``folder``."""
         return "/".join(folder.split("/")[-len(self._fields) :]) if self._fields else ""
 
+    def folder_of(self, name: str) -> str:
+        """The folder that the catalog gives for a partition."""
+        described = self._spark.sql(f"DESCRIBE EXTENDED {self._table} {self._spec(name)}").collect()
+        return [value for label, value, _ in described if label == "Location"][-2 if self._fields else -1]
+
     def add(self, folders: Mapping[str, str]) -> None:
         """Register new partitions at the given folders."""
         if folders:

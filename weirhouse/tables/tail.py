@@ -1,8 +1,8 @@
 """Streaming a Parquet table through Spark's file source, although its files get compacted and expired.
 
-The stream looks at appended files only, in whatever folder they lie, so rewrites and dropped partitions go
-unnoticed. Rows that were compacted before its very first start are the exception: it reads these from the
-rewritten files and skips the originals, which may be gone already.
+The stream takes the files in use at its very first start, and every file appended later, in whatever folder it
+lies. Later compactions and dropped partitions go unnoticed. A later merge or overwrite, or a file from another
+tool, may hold rows that the stream cannot tell from those it has had, so it stops with an error.
 """
 
 from __future__ import annotations
@@ -19,19 +19,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from weirhouse.functions.clock import micros
 from weirhouse.functions.quoting import identifier
-from weirhouse.storage import Storage
-from weirhouse.tables.layout import APPENDED, DECLARED, VERSION, WRITTEN, commit_micros, commit_time, enclosing_folders
+from weirhouse.storage import Storage, file_stream, glob_escaped
+from weirhouse.tables import layout
+from weirhouse.tables.layout import APPEND, COMPACT, REWRITE, VERSION
 
 if TYPE_CHECKING:
     from weirhouse.tables.parquet import ParquetTable
 
 
 class _Start(TypedDict):
-    """The first commit time to read, the folders to skip, and the folders whose rewritten files stand in for them."""
+    """The commit time at which a stream began, and the folders that were then in use and out of use."""
 
-    since: int | None
+    at: int
+    is_replay: bool
+    live: list[str]
     replaced: list[str]
-    rewritten: list[str]
 
 
 def byte_count(size: str) -> int:
@@ -43,62 +45,65 @@ def byte_count(size: str) -> int:
 
 
 def follow(table: ParquetTable, checkpoint: str, since: datetime | None, max_bytes: str | None) -> DataFrame:
-    """The stream for :meth:`ParquetTable.tail`."""
-    start = _starting_point(table, checkpoint, since)
-    columns = [identifier(name) for name in table.schema.names]
-    appended = _stream_files(table, table.folder_pattern(), f"{APPENDED}*", max_bytes)
-    if start["since"] is not None:
-        appended = appended.where(F.unix_micros(commit_time()) >= start["since"])
-    if start["replaced"]:
-        appended = appended.where(~enclosing_folders(len(table.partition_by) + 1).isin(start["replaced"]))
-    if not start["rewritten"]:
-        return appended.select(columns)
-    choices = ",".join(re.sub(r"([,}])", r"\\\1", folder) for folder in start["rewritten"])
-    rewritten = _stream_files(table, f"{table.root}/{{{choices}}}", "part-*", max_bytes)
-    return appended.select(columns).union(rewritten.select(columns))
+    """The stream for :meth:`ParquetTable.tail`. Files are chosen by their paths, so the others are never opened."""
+    start, kind = _starting_point(table, checkpoint, since), layout.write_kind()
+    folder, is_later = layout.enclosing_folders(len(table.partition_by) + 1), layout.commit_micros() >= start["at"]
+    was_live, was_replaced = folder.isin(start["live"]), folder.isin(start["replaced"])
+    complaint = f"{table.name} was merged into, overwritten or written by other tools; tail it from a new checkpoint"
+    refusal = F.raise_error(complaint)
+    is_wanted = (
+        F.when(kind == APPEND, is_later if start["is_replay"] else ~was_replaced)
+        .when((kind == REWRITE) & is_later, refusal)
+        .when(kind.isin(REWRITE, COMPACT), was_live)
+        .when(was_replaced, False)
+        .otherwise(refusal)
+    )
+
+    stored = [field for field in table.schema if field.name not in table.partition_by]
+    in_path = [StructField(VERSION, StringType()), *(table.schema[column] for column in table.partition_by)]
+    reader = file_stream(table.spark, StructType(stored + in_path)).option("basePath", table.root)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", byte_count(max_bytes))
+    return reader.parquet(table.folder_pattern()).where(is_wanted).select(*map(identifier, table.schema.names))
 
 
 def close_replay_before(table: ParquetTable, folders: Iterable[str]) -> None:
     """Record that the commits in some folders are about to be deleted, and can then no longer be replayed."""
-    commits = [commit_micros(path) for folder in folders for path in table.storage.glob(f"{folder}/{APPENDED}*")]
+    paths = (path for folder in folders for path in table.storage.glob(f"{glob_escaped(folder)}/{APPEND}-*"))
+    commits = [int(re.search(rf"/{APPEND}-(-?\d+)[^/]*$", path)[1]) for path in paths]
     if commits:
         table.storage.make_folder(f"{table.root}/_deleted_through/{max(commits)}")
 
 
-def _stream_files(table: ParquetTable, folders: str, file_names: str, max_bytes: str | None) -> DataFrame:
-    stored = [field for field in table.schema if field.name not in table.partition_by]
-    in_path = [StructField(VERSION, StringType()), *(table.schema[column] for column in table.partition_by)]
-    reader = table.spark.readStream.schema(StructType(stored + in_path))
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", byte_count(max_bytes))
-    return reader.options(basePath=table.root, pathGlobFilter=file_names).parquet(folders)
-
-
 def _starting_point(table: ParquetTable, checkpoint: str, since: datetime | None) -> _Start:
     """Where a stream began. That is settled at its first start and kept with its checkpoint."""
     storage, path = Storage(table.spark, checkpoint), f"{checkpoint}/starting-point.json"
     if not storage.exists(path):
-        storage.write_text(path, json.dumps(_from_present(table) if since is None else _from_commit(table, since)))
+        start = _from_present(table)
+        if since is not None:
+            start |= {"at": _first_commit(table, since), "is_replay": True, "live": []}
+        storage.write_text(path, json.dumps(start))
     return json.loads(storage.read_text(path))
 
 
 def _from_present(table: ParquetTable) -> _Start:
+    storage, root, now = table.storage, f"{table.root}/", layout.now_micros()
     # Listed first, so that a folder which comes into use meanwhile is not mistaken for a replaced one.
-    received = {file.rpartition("/")[0] for file in table.storage.glob(f"{table.folder_pattern()}/{APPENDED}*")}
-    table.refresh()
-    live, root = set(table.folders().values()), f"{table.root}/"
-    if any(not folder.startswith(root) or folder.startswith(root + DECLARED) for folder in live):
+    used = {each for each in storage.glob(table.folder_pattern()) if storage.matches(each, f"{{{APPEND},part}}-*")}
+    live = set(table.folders().values())
+    if any(not folder.startswith(root) or storage.matches(folder, "part-*") for folder in live):
         raise ValueError(f"{table.name} holds files written by other tools; overwrite it once before tailing it")
     return _Start(
-        since=None,
-        replaced=[folder.removeprefix(root) for folder in received - live],
-        rewritten=[folder.removeprefix(root) for folder in live if folder.startswith(root + WRITTEN)],
+        at=now,
+        is_replay=False,
+        live=[folder.removeprefix(root) for folder in live],
+        replaced=[folder.removeprefix(root) for folder in used - live],
     )
 
 
-def _from_commit(table: ParquetTable, since: datetime) -> _Start:
+def _first_commit(table: ParquetTable, since: datetime) -> int:
     first = micros(since.astimezone(UTC) - datetime.fromtimestamp(0, UTC))
     deleted = (int(path.rpartition("/")[2]) for path in table.storage.glob(f"{table.root}/_deleted_through/*"))
     if any(commit >= first for commit in deleted):
         raise ValueError(f"{table.name} cannot be replayed from {since}: the files of later commits were deleted")
-    return _Start(since=first, replaced=[], rewritten=[])
+    return first
