@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from weirhouse.frames import small_table
 from weirhouse.operators.clustering import k_means
-from weirhouse.operators.dedup import collapse_floods
+from weirhouse.operators.dedup import thin_out_copies
 from weirhouse.operators.graph import chain_roots, fewest_hops
 from weirhouse.operators.lookup import BROADCAST_BYTES, lookup_join, snapshot
 from weirhouse.operators.skew import hot_values, time_block
@@ -35,10 +35,10 @@ def test_larger_clusters_get_shorter_blocks(cores, minutes):
     assert time_block(MagicMock(**{"sparkContext.defaultParallelism": cores})) == timedelta(minutes=minutes)
 
 
-def test_collapse_floods_touches_only_the_floods(skewed):
-    rows = skewed.union(skewed.where("id = 1"))
-    expected = [(0,), (None,), (1,), *((key,) for key in range(1, 6000, 3))]
-    assert_same_rows(collapse_floods(rows, [F.col("key")]).select("key"), expected)
+def test_thinning_out_keeps_the_newest_row_of_each_key_in_a_partition(skewed):
+    rows = skewed.withColumn("time", F.timestamp_seconds("id")).coalesce(1)
+    expected = [(0, 5997), (None, 5999), *((key, key) for key in range(1, 6000, 3))]
+    assert_same_rows(thin_out_copies(rows, ["key"], "time").drop("time"), expected)
 
 
 def test_a_snapshot_lies_in_the_shared_folder_and_knows_its_size(spark):

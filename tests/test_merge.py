@@ -11,7 +11,7 @@ from weirhouse.frames import small_table
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.merge import Clause, MergeRule, inserted_rows, merge, preview, surviving_rows
 from weirhouse.plans.spec import SpecError
-from weirhouse.plans.user_sql import parse_merge, run_query
+from weirhouse.plans.user_sql import parse_merge, placeholders, run_query
 
 COLUMNS = "id int, a int, b int, note string"
 
@@ -69,6 +69,29 @@ def test_a_merge_statement_with_every_kind_of_clause(spark):
     assert parse_merge(spark, rule.to_sql("@silver_table", "@temp_table"), ["id"]) == rule
 
 
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        (
+            """MERGE INTO @silver_table t USING @temp_table s ON t.id = s.id
+            WHEN MATCHED AND s.a IN (SELECT a + 1 FROM @silver_table) THEN UPDATE SET note = '(SELECT 1)'
+            WHEN NOT MATCHED AND EXISTS (SELECT 1 FROM @silver_table o WHERE o.id = s.b)
+            THEN INSERT (id, a) VALUES (s.id, (SELECT max(a) FROM @temp_table))""",
+            [(1, 1, 1, "(SELECT 1)"), (2, 9, None, None)],
+        ),
+        ("INSERT INTO @silver_table SELECT b, a, id, note FROM @temp_table WHERE a = 9;", [(7, 9, 3, "y")]),
+        ("-- two columns\ninsert into @silver_table (b, id) VALUES (4, 5)", [(5, None, 4, None)]),
+    ],
+)
+def test_subqueries_in_clauses_and_inserts(spark, statement, expected):
+    stored, changes = [(1, 1, 1, "x")], [(1, 2, 1, "y"), (2, 3, 1, "y"), (3, 9, 7, "y")]
+    target, batch = (small_table(spark, rows, "id int, a int, b int, note string") for rows in (stored, changes))
+    with placeholders(batch, target) as fill:
+        rule = parse_merge(spark, statement, ["id"]).reworded(fill)
+        result = merge(target, spark.sql(rule.source_query) if rule.source_query else batch, rule)
+    assert_same_rows(result, stored + expected if rule.source_query else expected)
+
+
 @pytest.mark.parametrize(
     "statement",
     [

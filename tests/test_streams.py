@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -17,6 +19,7 @@ from weirhouse.functions.clock import utc_day
 from weirhouse.plans.settings import DRAIN
 from weirhouse.plans.spec import Spec
 from weirhouse.plans.user_sql import parse_merge
+from weirhouse.session import SHUFFLE_PARTITIONS, overridden
 from weirhouse.sources.broker import Subscription
 from weirhouse.sources.envelope import ENVELOPE, to_bronze
 from weirhouse.sources.files import Backlog, FileBroker
@@ -125,6 +128,41 @@ def test_deduplication_drops_late_rows_and_may_forget_keys(spark, lakehouse, exp
     assert_same_rows(lakehouse.open(stream.table).read(), [(b"a", 1), (b"b", 1), (b"c", 10), (b"d", 8), *again])
 
 
+@pytest.mark.parametrize("max_bytes", ["512m", "1k"])
+def test_a_backlog_with_a_flood_of_copies_loses_no_day_under_any_cap(spark, lakehouse, max_bytes):
+    bronze = create_bronze_table(lakehouse, LANDING.table)
+    for days in ([30] * 3000, range(0, 30, 5)):
+        bronze.append(to_bronze(messages(spark, *(message(day, timestamp=at(days=day)) for day in days))))
+    spec = Spec(stream_dedup=["offset"], select=["offset"])
+    stream = SilverStream(spec, "silver.once", "checkpoints/once", LANDING.table, trigger=DRAIN, max_bytes=max_bytes)
+    with overridden(spark, {SHUFFLE_PARTITIONS: "3"}):
+        finish(query := stream.start(lakehouse))
+    assert_same_rows(lakehouse.open(stream.table).read(), [(day,) for day in range(0, 31, 5)])
+    [state] = query.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == 3 and state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
+def test_a_new_file_with_an_old_modification_time_is_landed(spark, lakehouse, tmp_path):
+    broker = FileBroker(spark, str(tmp_path))
+    for offset, age in enumerate([timedelta(0), timedelta(days=30)]):
+        earlier = set(tmp_path.rglob("*.parquet"))
+        broker.publish(messages(spark, message(offset)))
+        for path in set(tmp_path.rglob("*.parquet")) - earlier:
+            os.utime(path, (time.time() - age.total_seconds(),) * 2)
+        finish(LANDING.start(lakehouse, broker))
+    assert lakehouse.open(LANDING.table).read().count() == 2
+
+
+def test_a_failed_cast_in_a_spec_gives_null_and_leaves_the_session_strict(spark, lakehouse):
+    winds = messages(spark, message(1, b"13 mph"), message(2, b"N/A"), message(3, b" -5.5 "))
+    lakehouse.replace(LANDING.table, winds)
+    spec = Spec(select=["CAST(replace(payload, ' mph', '') AS int) AS wind"])
+    refined = SilverStream(spec, "silver.winds", "checkpoints/winds", LANDING.table).catch_up(lakehouse)
+    for result in (refined.read(), spec.apply(winds)):
+        assert_same_rows(result, [(13,), (None,), (-5,)])
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_deduplication_state_survives_a_crash_after_the_write(spark, lakehouse):
     spec = Spec(stream_dedup=["offset"], select=["offset"])
     table = lakehouse.create("silver.once", StructType.fromDDL("offset long"))

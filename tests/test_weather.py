@@ -14,6 +14,7 @@ import pytest
 
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sample_dir
+from weirhouse.weather import dataset
 from weirhouse.weather.cli import jobs, main
 from weirhouse.weather.equivalents import SQL_FOLDER, equivalent_sql, with_views
 from weirhouse.weather.producers import ELEMENT_IDS
@@ -62,6 +63,20 @@ def test_job_matches_its_sql(request, result_of, tables, job):
     assert_matches_sql(result_of(job, data_dir), data_dir, equivalent_sql(job))
 
 
+@pytest.mark.parametrize("job", ["silver_custom_merge", "station_history_merge", "upsert_crash_recovery"])
+def test_a_table_in_key_buckets_ends_up_with_the_same_rows(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(dataset, "key_buckets", lambda *_: 3)
+    assert_matches_sql(JOBS[job](spark, odd_dir).toArrow(), odd_dir, equivalent_sql(job))
+
+
+@pytest.mark.parametrize("job", ["insert_only_merge", "payload_quarantine", "stream_station_enrich"])
+def test_copies_in_different_batches_change_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
+    for table in ("weather_messages", "weather_messages", "weather_history", "stations"):
+        dataset.load(spark, odd_dir, table).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(dataset, "catch_up_batch_bytes", lambda _: 1)
+    assert_matches_sql(JOBS[job](spark, str(tmp_path)).toArrow(), str(tmp_path), equivalent_sql(job))
+
+
 def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
     main(["offset_gaps", odd_dir, "--output", str(tmp_path / "gaps")], spark)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gaps")).toArrow(), odd_dir, equivalent_sql("offset_gaps"))

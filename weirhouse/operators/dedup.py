@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.quoting import identifier
-from weirhouse.operators.skew import hot_values
 
 # How far a row may be behind the newest one before it counts as late.
 DEFAULT_DELAY = "3 days"
@@ -35,21 +37,27 @@ def drop_repeats(
     """
     if not rows.isStreaming:
         return rows.dropDuplicates(list(keys))
-    watermarked = rows.withWatermark(event_time, delay)
+    watermarked = thin_out_copies(rows, keys, event_time).withWatermark(event_time, delay)
     deduplicate = watermarked.dropDuplicatesWithinWatermark if expire_keys else watermarked.dropDuplicates
     # Spark lets late rows through if no later step uses their event time. This progress metric does.
     return deduplicate(list(keys)).observe("first_arrivals", F.max(event_time).alias("newest"))
 
 
-def collapse_floods(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Reduce each key that holds a large share of the rows to one of them, and leave all other rows as they are.
+def thin_out_copies(rows: DataFrame, keys: Sequence[str], event_time: str) -> DataFrame:
+    """Keep one row per key among every few thousand neighbouring rows, with no shuffle and no state.
 
-    A stream's deduplication has no map-side step, so it would send such a flood to a single task. Collapsing
-    the floods of a batch beforehand does not change which keys come out.
+    A stream's deduplication has no map-side step, so it would send a flood of copies to a single task. The row
+    kept is the newest, which leaves the watermark as it was and is late only if all its copies are.
     """
-    floods = hot_values(rows, F.xxhash64(*keys))
-    if not floods:
-        return rows
-    in_flood = F.xxhash64(*keys).isin(floods)
-    one_each = rows.where(in_flood).withColumn("_key", F.struct(*keys)).dropDuplicates(["_key"]).drop("_key")
-    return rows.where(~in_flood).union(one_each)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest_first = pc.array_sort_indices(batch["_time"], order="descending").to_numpy()
+            codes = batch["_key"].dictionary_encode().indices.to_numpy()[newest_first]
+            kept = np.sort(newest_first[np.unique(codes, return_index=True)[1]])
+            yield batch.drop_columns(["_key", "_time"]).take(kept)
+
+    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    key = F.to_json(F.struct(*map(identifier, keys)), {**exact_times, "timeZone": "UTC"})
+    keyed = rows.withColumns({"_key": key, "_time": F.col(identifier(event_time))})
+    return keyed.mapInArrow(thin_out, rows.schema)

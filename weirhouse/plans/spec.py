@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from weirhouse.functions.payloads import parse_json, with_computed_once
 from weirhouse.functions.text import utf8_text
 from weirhouse.operators.dedup import DEFAULT_DELAY, drop_repeats, keep_first
-from weirhouse.operators.merge import MergeRule
+from weirhouse.operators.merge import KEY_BUCKET, MergeRule, with_key_bucket
+from weirhouse.session import LENIENT, overridden
 from weirhouse.storage import read_text
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,11 @@ class SpecError(ValueError):
 
 @dataclass(frozen=True)
 class Spec:
-    """A parsed spec. The same one runs on a stream and on a batch."""
+    """A parsed spec. The same one runs on a stream and on a batch, and a failed cast in it gives null.
+
+    With several ``key_buckets``, rows get a hash of their merge key by which the target is partitioned, so that
+    a batch rewrites only the buckets in which it changes a row. The number must stay the same for a table.
+    """
 
     stream_filter: Sequence[str] = ()
     stream_dedup: Sequence[str] = ()
@@ -55,6 +60,7 @@ class Spec:
     merge_cols: Sequence[str] = ()
     sequence_dict: Mapping[str, bool] = field(default_factory=dict)
     sink_filter: Sequence[str] = ()
+    key_buckets: int = 1
 
     def __post_init__(self) -> None:
         if self.merge_cols and not self.sequence_dict:
@@ -99,8 +105,9 @@ class Spec:
 
         If the rows have a ``value``, it becomes ``payload``: parsed against ``payload_schema``, or else as text.
         """
-        for condition in self.stream_filter:
-            rows = rows.where(condition)
+        with overridden(rows.sparkSession, LENIENT):
+            for condition in self.stream_filter:
+                rows = rows.where(condition)
         if self.stream_dedup:
             rows = drop_repeats(rows, self.stream_dedup, self.watermark_col, watermark_delay, expire_keys)
         if payload_schema is not None:
@@ -111,15 +118,21 @@ class Spec:
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """The stages after parsing, for rows that have their ``payload`` already."""
-        for array, name in self.explode.items():
-            rows = rows.withColumn(name, F.explode(F.expr(array)))
-        for array, names in self.pos_explode.items():
-            rows = rows.select("*", F.posexplode(F.expr(array)).alias(*map(str.strip, names.split(";"))))
-        if self.select:
-            rows = rows.selectExpr(*self.select)
-        for condition in self.where:
-            rows = rows.where(condition)
-        return rows
+        with overridden(rows.sparkSession, LENIENT):
+            for array, name in self.explode.items():
+                rows = rows.withColumn(name, F.explode(F.expr(array)))
+            for array, names in self.pos_explode.items():
+                rows = rows.select("*", F.posexplode(F.expr(array)).alias(*map(str.strip, names.split(";"))))
+            if self.select:
+                rows = rows.selectExpr(*self.select)
+            for condition in self.where:
+                rows = rows.where(condition)
+        return with_key_bucket(rows, self.merge_cols, self.key_buckets)
+
+    @property
+    def bucket_columns(self) -> list[str]:
+        """The column that ``key_buckets`` adds, if it adds one."""
+        return [KEY_BUCKET] if self.key_buckets > 1 else []
 
     def winners(self, batch: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
         """One row per merge key: the first by the sequence, and among equals the greatest in ``tie_break``."""
@@ -128,7 +141,7 @@ class Spec:
 
     def upsert_rule(self) -> MergeRule:
         """The merge that the spec asks for when no other is given."""
-        return MergeRule.upsert(self.merge_cols, self.sequence_dict, self.sink_filter)
+        return MergeRule.upsert([*self.merge_cols, *self.bucket_columns], self.sequence_dict, self.sink_filter)
 
 
 def load_payload_schema(spark: SparkSession, path: str) -> StructType:

@@ -2,14 +2,16 @@
 
 In such a file ``@silver_table`` stands for the target and ``@temp_table`` for the batch. A ``MERGE INTO``
 statement is read by Spark's own parser and becomes a :class:`MergeRule`, so it also runs on Parquet tables.
+An ``INSERT INTO`` is a merge in which nothing matches.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, suppress
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
@@ -21,33 +23,62 @@ from weirhouse.plans.spec import SpecError
 TARGET = "silver_table"
 SOURCE = "temp_table"
 
+_SUBQUERY = "_subquery_"
+_INSERT = re.compile(
+    rf"(?is)(?:\s|--[^\n]*\n|/\*.*?\*/)*INSERT\s+INTO\s+(?:TABLE\s+)?@{TARGET}\b\s*"
+    r"(?:\((?P<columns>[\w`\s,]+)\)|(?P<by_name>BY\s+NAME))?(?P<query>.*?)[\s;]*"
+)
 
-def run_query(text: str, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Run a ``SELECT`` over a batch, and over the target's ``stored`` rows if they are given."""
-    spark = batch.sparkSession
-    with ExitStack() as views:
+
+@contextmanager
+def placeholders(batch: DataFrame, stored: DataFrame | None = None) -> Iterator[Callable[[str], str]]:
+    """A function that makes SQL refer to a batch, and to the target's ``stored`` rows, inside the block."""
+    views = {}
+    with ExitStack() as registered:
         for placeholder, rows in {SOURCE: batch, TARGET: stored}.items():
             if rows is not None:
                 # The view is global because a micro-batch belongs to a session of its own.
                 view = f"{placeholder}_{uuid.uuid4().hex}"
                 rows.createGlobalTempView(view)
-                views.callback(spark.catalog.dropGlobalTempView, view)
-                text = text.replace(f"@{placeholder}", f"global_temp.{view}")
-        return spark.sql(text)
+                registered.callback(batch.sparkSession.catalog.dropGlobalTempView, view)
+                views[f"@{placeholder}"] = f"global_temp.{view}"
+        yield partial(re.sub, "|".join(views), lambda found: views[found[0]])
+
+
+def run_query(text: str, batch: DataFrame) -> DataFrame:
+    """Run a ``SELECT`` over a batch."""
+    with placeholders(batch) as fill:
+        return batch.sparkSession.sql(fill(text))
 
 
 def parse_merge(spark: SparkSession, text: str, keys: Sequence[str]) -> MergeRule:
-    """The rule of a ``MERGE INTO @silver_table`` statement whose source is ``@temp_table`` or a query.
+    """The rule of a ``MERGE INTO @silver_table`` or ``INSERT INTO @silver_table`` statement.
 
-    The batch will have one row per ``keys``.
+    The batch will have one row per ``keys``. Subqueries see the target as it was before the batch.
     """
-    text, source_query = _split_off_source_query(spark, text)
+    if insert := _INSERT.fullmatch(text):
+        # A union takes its columns by position and names them after its first part, as an insert does.
+        head = "" if insert["by_name"] else f"SELECT {insert['columns'] or '*'} FROM @{TARGET} WHERE false UNION ALL"
+        query = f"{head} ({insert['query']}\n)"
+        text = f"MERGE INTO @{TARGET} USING ({query}) ON false WHEN NOT MATCHED THEN INSERT *"
+    text, sources = _split_off_queries(spark, text, r"\bUSING\s*\(", f"USING @{SOURCE} ")
+    text, subqueries = _split_off_queries(spark, text, r"\((?=\s*(?:SELECT|WITH|FROM|--|/\*))", f"({_SUBQUERY}{{}})")
+
+    def restore(found: re.Match) -> str:
+        subquery = subqueries[int(found[2])]
+        return found[1] + subquery if found[1] else f"({subquery})"
+
+    rule = _merge_rule(spark, text, keys, sources[0] if sources else None)
+    return rule.reworded(partial(re.sub, rf"(?i)(\bIN \(|\bEXISTS\()?{_SUBQUERY}(\d+)", restore))
+
+
+def _merge_rule(spark: SparkSession, text: str, keys: Sequence[str], source_query: str | None) -> MergeRule:
     try:
         parsed = _parse(spark, text)
     except ParseException as error:
         raise SpecError(f"The merge file is not valid SQL: {error}") from error
     if parsed.nodeName() != "MergeIntoTable":
-        raise SpecError("The merge file must hold one MERGE INTO statement")
+        raise SpecError("The merge file must hold one MERGE INTO or INSERT INTO statement")
 
     actions: dict[Situation, JavaObject] = {
         "MATCHED": parsed.matchedActions(),
@@ -71,17 +102,30 @@ def _parse(spark: SparkSession, text: str) -> JavaObject:
     return spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
 
 
-def _split_off_source_query(spark: SparkSession, text: str) -> tuple[str, str | None]:
-    """Put ``@temp_table`` in place of a query after ``USING``. It ends at the bracket where both parts parse."""
-    for opening in re.finditer(r"(?i)\bUSING\s*\(", text):
-        for closing in re.compile(r"\)").finditer(text, opening.end()):
-            query = text[opening.end() : closing.start()]
-            rest = f"{text[: opening.start()]}USING @{SOURCE} {text[closing.end() :]}"
-            with suppress(ParseException):
-                _parse(spark, f"SELECT * FROM ({query})")
-                _parse(spark, rest)
-                return rest, query
-    return text, None
+def _split_off_queries(spark: SparkSession, text: str, opening: str, stand_in: str) -> tuple[str, list[str]]:
+    """Replace each query between ``opening`` and its closing bracket by ``stand_in``, formatted with its number.
+
+    Spark cannot print a parsed query as SQL again, so queries are kept as the user wrote them.
+    """
+    queries, position = [], 0
+    while start := re.compile(opening, re.IGNORECASE).search(text, position):
+        position = start.start() + 1
+        for closing in re.compile(r"\)").finditer(text, start.end()):
+            query = text[start.end() : closing.start()]
+            rest = text[: start.start()] + stand_in.format(len(queries)) + text[closing.end() :]
+            # Nonsense in place of the query does no harm inside a comment or a string.
+            nonsense = f"{text[: start.start()]} ? ? ? {text[closing.end() :]}"
+            if _parses(spark, f"SELECT * FROM ({query})") and _parses(spark, rest) and not _parses(spark, nonsense):
+                text = rest
+                queries.append(query)
+                break
+    return text, queries
+
+
+def _parses(spark: SparkSession, text: str) -> bool:
+    with suppress(ParseException):
+        return _parse(spark, text) is not None
+    return False
 
 
 def _equalities(condition: JavaObject) -> Iterator[set[str]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +49,9 @@ SINGLE_MACHINE_DEFAULTS = {
     ),
 }
 
+# A bad cast in a user's spec should give null, not stop the stream at the same message on every restart.
+LENIENT = {"spark.sql.ansi.enabled": "false"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and the catalog come from ``spark-submit`` or ``settings``."""
@@ -96,11 +99,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give the streams first started in the block one state store per core, since each has a cost per batch."""
-    return overridden(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.frames import no_rows
 from weirhouse.operators.dedup import keep_first
+from weirhouse.operators.merge import KEY_BUCKET, with_key_bucket
 from weirhouse.operators.runs import collapse_runs
 from weirhouse.streaming.sinks import once
 from weirhouse.tables.base import Batch
@@ -18,27 +22,41 @@ class ValidityHistory:
 
     Of a key's versions with equal ``time`` the greatest ``rank`` counts. A late version may split a period
     at a version that had changed nothing, so all versions are kept in ``<name>_versions``. Each batch
-    recomputes the periods of the keys it touches.
+    recomputes the periods of the keys it touches, and rewrites those of the ``key_buckets`` that hold them.
     """
 
     def __init__(
-        self, lakehouse: Lakehouse, name: str, schema: StructType, *, key: str, time: str, value: str, rank: str
+        self,
+        lakehouse: Lakehouse,
+        name: str,
+        schema: StructType,
+        *,
+        key: str,
+        time: str,
+        value: str,
+        rank: str,
+        key_buckets: int = 1,
     ) -> None:
         self._key, self._time, self._value, self._rank = key, time, value, rank
-        self.versions = lakehouse.create(f"{name}_versions", schema)
-        self.periods = lakehouse.create(name, self._periods(self.versions.read()).schema)
+        self._bucketed = partial(with_key_bucket, keys=[key], buckets=key_buckets)
+        sample, partition_by = self._bucketed(no_rows(lakehouse.spark, schema)), [KEY_BUCKET] if key_buckets > 1 else []
+        self.versions = lakehouse.create(f"{name}_versions", sample.schema, partition_by)
+        self.periods = lakehouse.create(name, self._bucketed(self._periods(sample)).schema, partition_by)
 
     def __call__(self, rows: DataFrame, number: int) -> None:
         once(self.periods, self.add)(rows, number)
 
     def add(self, versions: DataFrame, batch: Batch | None = None) -> None:
         """Fold versions into the history. Those without a key or a time are ignored."""
-        fresh = versions.dropna(subset=[self._key, self._time])
+        fresh, where = self._bucketed(versions.dropna(subset=[self._key, self._time])), None
         self.versions.append(fresh, batch)
+        if self.periods.partition_by:
+            buckets = ", ".join(str(bucket) for (bucket,) in fresh.select(KEY_BUCKET).distinct().collect())
+            where = f"{KEY_BUCKET} IN ({buckets or 'NULL'})"
+        known, periods = (table.read().where(where or "true") for table in (self.versions, self.periods))
         touched = fresh.select(self._key).distinct()
-        rebuilt = self._periods(self.versions.read().join(touched, self._key, "left_semi"))
-        untouched = self.periods.read().join(touched, self._key, "left_anti")
-        self.periods.overwrite(untouched.unionByName(rebuilt), batch)
+        rebuilt = self._bucketed(self._periods(known.join(touched, self._key, "left_semi")))
+        self.periods.overwrite(periods.join(touched, self._key, "left_anti").unionByName(rebuilt), batch, where)
 
     def _periods(self, versions: DataFrame) -> DataFrame:
         decisive = keep_first(versions, [self._key, self._time], {self._rank: False})

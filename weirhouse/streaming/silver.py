@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -15,12 +16,12 @@ from weirhouse.operators.dedup import DEFAULT_DELAY
 from weirhouse.operators.merge import MergeRule, merge
 from weirhouse.plans.settings import DEFAULT_MAX_BYTES, DRAIN, SILVER_COMPACT_EVERY, parse_starting_time
 from weirhouse.plans.spec import Spec, SpecError, load_payload_schema
-from weirhouse.plans.user_sql import parse_merge, run_query
-from weirhouse.session import catch_up_batch_bytes
+from weirhouse.plans.user_sql import parse_merge, placeholders
+from weirhouse.session import LENIENT, catch_up_batch_bytes
 from weirhouse.storage import absolute_path, read_text
 from weirhouse.streaming.query import finish, start
-from weirhouse.streaming.sinks import append_to, in_turn, merge_into, upkeep
-from weirhouse.tables.base import DEFAULT_RETENTION, Table
+from weirhouse.streaming.sinks import append_to, in_turn, once, upkeep
+from weirhouse.tables.base import DEFAULT_RETENTION, Batch, Table
 from weirhouse.tables.lakehouse import Lakehouse
 
 
@@ -29,7 +30,8 @@ class SilverStream:
     """The settings of one refining stream, which appends unless its spec has merge keys.
 
     ``merge_rule`` replaces the default upsert. ``tie_break`` lists expressions whose greatest value decides
-    among a batch's rows with an equal key and sequence; they play no part against stored rows.
+    among a batch's rows with an equal key and sequence; they play no part against stored rows. With
+    ``add_columns`` the target gains the columns that a new spec selects, which are null in its earlier rows.
     """
 
     spec: Spec
@@ -45,6 +47,7 @@ class SilverStream:
     max_bytes: str | None = DEFAULT_MAX_BYTES
     watermark_delay: str = DEFAULT_DELAY
     expire_keys: bool = False
+    add_columns: bool = False
     compact_every: int | None = SILVER_COMPACT_EVERY
     retention: timedelta = DEFAULT_RETENTION
 
@@ -87,11 +90,15 @@ class SilverStream:
         )
 
     def start(self, lakehouse: Lakehouse) -> StreamingQuery:
-        """Start refining the source table."""
+        """Start refining the source table.
+
+        A spec that deduplicates takes all new commits whole, whatever ``max_bytes`` is. A cap would cut them up by
+        file, so that a batch with a late day could move the watermark past the earlier days still waiting.
+        """
         if self.source is None:
             raise ValueError(f"{self.name} has no source table")
-        source = lakehouse.open(self.source)
-        rows = source.tail(lakehouse.path(self.checkpoint), self.starting_time, self.max_bytes)
+        max_bytes = None if self.spec.stream_dedup else self.max_bytes
+        rows = lakehouse.open(self.source).tail(lakehouse.path(self.checkpoint), self.starting_time, max_bytes)
         return self.start_from(lakehouse, rows)
 
     def catch_up(self, lakehouse: Lakehouse) -> Table:
@@ -114,20 +121,29 @@ class SilverStream:
         sample = no_rows(lakehouse.spark, refined.schema)
         if self.spec.merge_cols:
             stored = lakehouse.open(self.table).read() if lakehouse.exists(self.table) else sample
-            merge(stored, self._changes(sample, stored), self._rule)
-        table = lakehouse.create(self.table, refined.schema, self.partition_by)
-        if self.spec.merge_cols:
-            write = merge_into(table, self._rule, lambda batch: self._changes(batch, table.read()))
-        else:
+            with self._merging(sample, stored) as (changes, rule):
+                merge(stored, changes, rule)
+        table = lakehouse.create(self.table, refined.schema, [*self.partition_by, *self.spec.bucket_columns])
+        if self.add_columns:
+            table = lakehouse.add_columns(self.table, refined.schema)
+        if not self.spec.merge_cols:
             table.conform(sample)
-            write = append_to(table)
-        sink = in_turn(write, upkeep(table, self.compact_every, self.retention))
-        return start(lakehouse, refined, sink, self.name, self.checkpoint, self.trigger)
 
-    @property
-    def _rule(self) -> MergeRule:
-        return self.merge_rule or self.spec.upsert_rule()
+        def upsert(rows: DataFrame, batch: Batch) -> None:
+            with self._merging(rows, table.read()) as (changes, rule):
+                table.merge(changes, rule, batch)
 
-    def _changes(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        winners, query = self.spec.winners(batch, self.tie_break), self._rule.source_query
-        return run_query(query, winners, stored) if query else winners
+        write = once(table, upsert) if self.spec.merge_cols else append_to(table)
+        sink = in_turn(write, upkeep(table, self.compact_every, self.retention))
+        return start(lakehouse, refined, sink, self.name, self.checkpoint, self.trigger, settings=LENIENT)
+
+    @contextmanager
+    def _merging(self, batch: DataFrame, stored: DataFrame) -> Iterator[tuple[DataFrame, MergeRule]]:
+        """A batch's changes and the rule for them, whose SQL may refer to both tables inside the block."""
+        winners = self.spec.winners(batch, self.tie_break)
+        if self.merge_rule is None:
+            yield winners, self.spec.upsert_rule()
+            return
+        with placeholders(winners, stored) as fill:
+            rule = self.merge_rule.reworded(fill)
+            yield batch.sparkSession.sql(rule.source_query) if rule.source_query else winners, rule

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from pyspark.sql.types import StructType
 
 from weirhouse.plans.control import BRONZE_COLUMNS, SILVER_COLUMNS
 from weirhouse.plans.spec import Spec, load_payload_schema
-from weirhouse.session import prepare
+from weirhouse.session import catch_up_batch_bytes, prepare
 from weirhouse.sources.files import COMMITS, FileBroker
-from weirhouse.storage import Storage, read_text
+from weirhouse.storage import Storage, file_stream, read_text
+
+BUCKET_BYTES = 128 * 2**20
 
 _MESSAGES = (
     "key binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, value binary, "
@@ -75,8 +78,15 @@ def files_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table as a stream, read where it lies."""
-    return prepare(spark).readStream.schema(SCHEMAS[table]).parquet(files_of(spark, data_dir, table))
+    """One input table as a stream, read where it lies in batches sized for the cluster."""
+    reader = file_stream(prepare(spark), SCHEMAS[table]).option("maxBytesPerTrigger", catch_up_batch_bytes(spark))
+    return reader.parquet(files_of(spark, data_dir, table))
+
+
+def key_buckets(spark: SparkSession, data_dir: str, table: str, share: float = 1) -> int:
+    """Into how many buckets of about one file to cut a keyed table that holds a ``share`` of an input table."""
+    _, size = Storage(spark, data_dir).usage(f"{data_dir}/{table}.parquet")
+    return max(1, math.ceil(share * size / BUCKET_BYTES))
 
 
 def reading_topics(spark: SparkSession, data_dir: str) -> FileBroker:

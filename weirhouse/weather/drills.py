@@ -22,7 +22,7 @@ from weirhouse.streaming.sinks import merge_into
 from weirhouse.tables.lakehouse import Lakehouse
 from weirhouse.weather import dataset
 from weirhouse.weather.ingest import BRONZE_READINGS, SILVER_READINGS
-from weirhouse.weather.merges import FEED_ORDER, STATIONS
+from weirhouse.weather.merges import FEED_ORDER, STATIONS, load_stations
 
 logger = logging.getLogger(__name__)
 
@@ -117,14 +117,33 @@ def bronze_retention_tail(
     )
 
 
+def silver_schema_upgrade(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+    """Resume a silver stream under a new schema and spec, whose further columns are null in the rows it had."""
+    lakehouse = Lakehouse.scratch(spark)
+    bronze = create_bronze_table(lakehouse, BRONZE_READINGS)
+    deliveries = _split_at(dataset.load(spark, data_dir, "weather_messages"), cutover)
+    for delivery, spec, schema in zip(deliveries, ("humidity", "humidity_and_sensors"), ("reading", "sensor_reading")):
+        bronze.append(to_bronze(delivery))
+        refining = SilverStream(
+            dataset.spec(spark, spec),
+            SILVER_READINGS,
+            "checkpoints/silver",
+            source=BRONZE_READINGS,
+            payload_schema=dataset.payload_schema(spark, schema),
+            add_columns=True,
+        )
+        refining.catch_up(lakehouse)
+    return spark.table(lakehouse.catalog_name(SILVER_READINGS))
+
+
 def upsert_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the station feed, crash after the second batch is written, restart, and return the stations.
 
     Changes without a key never match, so a batch that took effect twice would show as an extra row.
     """
     lakehouse = Lakehouse.scratch(spark)
-    stations = lakehouse.replace(STATIONS, dataset.load(spark, data_dir, "stations"))
-    spec, weeks = dataset.spec(spark, "stations_with_unkeyed"), Replay(dataset.load(spark, data_dir, "station_changes"))
+    spec = load_stations(lakehouse, data_dir, dataset.spec(spark, "stations_with_unkeyed"))
+    stations, weeks = lakehouse.open(STATIONS), Replay(dataset.load(spark, data_dir, "station_changes"))
     upsert = merge_into(stations, spec.upsert_rule(), lambda batch: spec.winners(batch, FEED_ORDER))
     sink = CrashOnce(upsert, batch_number=min(1, len(weeks.periods) - 1))
     for changes in weeks:
@@ -134,7 +153,7 @@ def upsert_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
                 raise failure
             logger.info("Restarting from the checkpoint after the planned crash")
             finish(resume())
-    return stations.read()
+    return stations.read().drop(*spec.bucket_columns)
 
 
 def _split_at(messages: DataFrame, cutover: datetime) -> tuple[DataFrame, DataFrame]:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.frames import no_rows
+from weirhouse.functions.clock import utc_week
 from weirhouse.functions.text import trimmed_or_null
 from weirhouse.monitoring.traffic import sliding_throughput
 from weirhouse.operators.dedup import keep_first
 from weirhouse.operators.lookup import snapshot
 from weirhouse.operators.merge import Clause, MergeRule
-from weirhouse.session import state_per_core
 from weirhouse.sources.envelope import DAY, IDENTITY, with_day
 from weirhouse.sources.replay import ARRIVAL, Replay
 from weirhouse.streaming.aftermath import Aftermath, interleave
@@ -29,15 +29,17 @@ STRONG_WIND = AlertRule(key="location", measure="wind", raise_at=25, clear_at=15
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's traffic over sliding one-hour windows. Every batch upserts the windows that it changed."""
+    """Each topic's traffic over sliding one-hour windows. A batch rewrites only the weeks whose windows it changed."""
+
+    def by_week(messages: DataFrame) -> DataFrame:
+        return sliding_throughput(messages, ARRIVAL).withColumn("week", utc_week("window_start"))
+
     lakehouse = Lakehouse.scratch(spark)
-    messages = dataset.load(spark, data_dir, "weather_messages").select("topic", "timestamp", "value", ARRIVAL)
-    windows = lakehouse.create("silver.throughput", sliding_throughput(messages, ARRIVAL).schema)
-    sink = merge_into(windows, MergeRule.upsert(["topic", "window_start"]))
-    updates = (sliding_throughput(feed, ARRIVAL) for feed in Replay.in_bulk(messages))
-    with state_per_core(spark):
-        drain(lakehouse, updates, sink, "throughput", output_mode="update")
-    return windows.read()
+    archive = dataset.load(spark, data_dir, "weather_messages").select("topic", "timestamp", "value", ARRIVAL)
+    windows = lakehouse.create("silver.throughput", by_week(archive).schema, ["week"])
+    sink = merge_into(windows, MergeRule.upsert(["topic", "window_start", "week"]))
+    drain(lakehouse, map(by_week, Replay.in_bulk(archive)), sink, "throughput", output_mode="update")
+    return windows.read().drop("week")
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.operators.dedup import keep_first
-from weirhouse.operators.merge import MergeRule, preview
+from weirhouse.operators.merge import KEY_BUCKET, MergeRule, preview, with_key_bucket
 from weirhouse.plans.settings import DRAIN
 from weirhouse.plans.spec import Spec
 from weirhouse.plans.user_sql import parse_merge
-from weirhouse.sources.envelope import DAY, to_bronze
+from weirhouse.sources.envelope import DAY, IDENTITY, to_bronze
 from weirhouse.sources.replay import Replay, weekly_slices
 from weirhouse.streaming.bronze import create_bronze_table
 from weirhouse.streaming.history import ValidityHistory
@@ -23,6 +25,8 @@ STATIONS = "silver.stations"
 # Among changes that tie on the sequence, the later one in the feed wins.
 FEED_ORDER = ("change_id",)
 MESSAGE_ORDER = ("kafka_offset", "kafka_partition", "kafka_topic")
+# A rough figure, for sizing the table of current conditions.
+MESSAGES_PER_LOCATION = 200
 
 
 def bronze_to_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +34,9 @@ def bronze_to_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = Lakehouse.scratch(spark)
     messages = dataset.load(spark, data_dir, "weather_messages")
     bronze = create_bronze_table(lakehouse, BRONZE_READINGS)
+    buckets = dataset.key_buckets(spark, data_dir, "weather_messages", share=1 / MESSAGES_PER_LOCATION)
     upserting = SilverStream(
-        dataset.spec(spark, "current_conditions"),
+        replace(dataset.spec(spark, "current_conditions"), key_buckets=buckets),
         "silver.conditions",
         "checkpoints/silver",
         source=BRONZE_READINGS,
@@ -43,7 +48,7 @@ def bronze_to_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for week in weekly_slices(messages):
         bronze.append(to_bronze(week))
         finish(upserting.start(lakehouse))
-    return lakehouse.open(upserting.table).read()
+    return lakehouse.open(upserting.table).read().drop(KEY_BUCKET)
 
 
 def silver_custom_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,25 @@ def silver_custom_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_stations(spark, data_dir, spec, rule)
 
 
+def silver_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the station feed to two tables by users' SQL: a merge with subqueries, and an insert."""
+    lakehouse, spec, streams = Lakehouse.scratch(spark), dataset.spec(spark, "stations_by_revision"), {}
+    for statement, file in {"merge": "relayed_stations", "insert": "newer_revisions"}.items():
+        table = f"silver.stations_by_{statement}"
+        lakehouse.replace(table, dataset.load(spark, data_dir, "stations"))
+        rule = parse_merge(spark, dataset.sql_file(spark, f"merges/{file}"), spec.merge_cols)
+        streams[statement] = SilverStream(
+            spec, table, f"checkpoints/{statement}", merge_rule=rule, tie_break=FEED_ORDER, trigger=DRAIN
+        )
+    for week in Replay(dataset.load(spark, data_dir, "station_changes")):
+        finish(*(stream.start_from(lakehouse, week) for stream in streams.values()))
+    merged, inserted = (
+        lakehouse.open(stream.table).read().selectExpr(f"'{statement}' AS statement", "*")
+        for statement, stream in streams.items()
+    )
+    return merged.union(inserted)
+
+
 def upsert_keep_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the earliest known row of each station, by upserting on an ascending sequence."""
     return _merged_stations(spark, data_dir, dataset.spec(spark, "stations_earliest"))
@@ -99,7 +123,11 @@ def insert_only_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         payload_schema=dataset.payload_schema(spark, "reading"),
         merge_rule=MergeRule.insert_only(spec.merge_cols, spec.sink_filter),
     )
-    history = catching_up.drain(lakehouse, [to_bronze(dataset.stream(spark, data_dir, "weather_messages"))]).read()
+    # A message of a day that is not searched would not find its own copy from an earlier batch, so these few are
+    # remembered by the stream.
+    messages, is_searched = to_bronze(dataset.stream(spark, data_dir, "weather_messages")), spec.sink_filter[0]
+    older = messages.where(f"({is_searched}) IS NOT TRUE").dropDuplicates(list(IDENTITY))
+    history = catching_up.drain(lakehouse, [messages.where(is_searched).union(older)]).read()
     return history.select(*spec.merge_cols, DAY, "location", "temperature", "humidity", "wind")
 
 
@@ -131,15 +159,25 @@ def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         time="changed_at",
         value="status",
         rank="change_id",
+        key_buckets=dataset.key_buckets(spark, data_dir, "stations"),
     )
     history.add(first_versions)
     weeks = Replay(dataset.load(spark, data_dir, "station_changes"))
     drain(lakehouse, map(dataset.spec(spark, "station_versions").apply, weeks), history, "station_history")
-    return history.periods.read()
+    return history.periods.read().drop(KEY_BUCKET)
+
+
+def load_stations(lakehouse: Lakehouse, data_dir: str, spec: Spec) -> Spec:
+    """Store the stations in as many key buckets as their size calls for, and return ``spec`` fitted to these."""
+    spec = replace(spec, key_buckets=dataset.key_buckets(lakehouse.spark, data_dir, "stations"))
+    stations = with_key_bucket(dataset.load(lakehouse.spark, data_dir, "stations"), spec.merge_cols, spec.key_buckets)
+    clustered = stations.repartition(KEY_BUCKET) if spec.bucket_columns else stations
+    lakehouse.replace(STATIONS, clustered, spec.bucket_columns)
+    return spec
 
 
 def _merged_stations(spark: SparkSession, data_dir: str, spec: Spec, rule: MergeRule | None = None) -> DataFrame:
     lakehouse = Lakehouse.scratch(spark)
-    lakehouse.replace(STATIONS, dataset.load(spark, data_dir, "stations"))
+    spec = load_stations(lakehouse, data_dir, spec)
     merging = SilverStream(spec, STATIONS, "checkpoints/stations", merge_rule=rule, tie_break=FEED_ORDER)
-    return merging.drain(lakehouse, Replay(dataset.load(spark, data_dir, "station_changes"))).read()
+    return merging.drain(lakehouse, Replay(dataset.load(spark, data_dir, "station_changes"))).read().drop(KEY_BUCKET)

@@ -8,9 +8,8 @@ from pyspark.sql.types import StructType
 
 from weirhouse.functions.clock import utc_week
 from weirhouse.monitoring.loads import LINEAGE
-from weirhouse.operators.dedup import DEFAULT_DELAY, collapse_floods
+from weirhouse.operators.dedup import DEFAULT_DELAY
 from weirhouse.plans.settings import DRAIN
-from weirhouse.session import state_per_core
 from weirhouse.sources.envelope import IDENTITY, to_bronze, with_day, with_text_payload
 from weirhouse.sources.replay import ARRIVAL, BULK_WEEKS, Replay
 from weirhouse.streaming.quarantine import OK, route_by_verdict, with_verdict
@@ -43,6 +42,20 @@ def bronze_to_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def spec_lenient_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze through a spec of plain casts; an unreadable measure becomes null, however strict the session."""
+    lakehouse = Lakehouse.scratch(spark)
+    load_bronze(lakehouse, data_dir)
+    refining = SilverStream(
+        dataset.spec(spark, "plain_casts"),
+        "silver.measures",
+        "checkpoints/silver",
+        source=BRONZE_READINGS,
+        payload_schema=dataset.payload_schema(spark, "reading"),
+    )
+    return refining.catch_up(lakehouse).read()
+
+
 def text_table_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a catalog table of text payloads into a flat one, picking fields by JSON path without a schema."""
     lakehouse = Lakehouse.scratch(spark)
@@ -153,9 +166,7 @@ def keep_each_message_once(messages: DataFrame, delivery: Column) -> DataFrame:
 
 def _deduplicate(stream: SilverStream, archive: DataFrame, period: Column) -> DataFrame:
     """Replay an archive through a stream whose spec deduplicates, restarting it for each period."""
-    periods = Replay(collapse_floods(archive, [*map(F.col, stream.spec.stream_dedup), period]), period)
-    with state_per_core(archive.sparkSession):
-        return stream.drain(Lakehouse.scratch(archive.sparkSession), periods).read()
+    return stream.drain(Lakehouse.scratch(archive.sparkSession), Replay(archive, period)).read()
 
 
 def _refined_forecasts(spark: SparkSession, data_dir: str, spec_name: str) -> DataFrame:

@@ -7,5 +7,5 @@ WITH watermarks AS (
 )
 SELECT topic, hex(key) AS key_hex, timestamp, min(batch_week) AS batch_week
 FROM decoded_messages JOIN watermarks USING (batch_week)
-WHERE watermark_ms IS NULL OR epoch_us(timestamp) > watermark_ms * 1000
+WHERE epoch_us(timestamp) > greatest(watermark_ms, 0) * 1000
 GROUP BY ALL
