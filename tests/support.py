@@ -101,6 +101,14 @@ def run_sql(data_dir: str, query: str, **results: pa.Table) -> pa.Table:
 
 
 def assert_matches_sql(result: pa.Table, data_dir: str, query: str) -> None:
-    """The result agrees with a query in all the columns that the query has."""
+    """The result agrees with a query in the order, kind and values of all the columns that the query has."""
     expected = run_sql(data_dir, query)
+    kinds = {field.name: _kind(field.type) for field in expected.schema}
+    assert [(field.name, _kind(field.type)) for field in result.schema if field.name in kinds] == list(kinds.items())
     assert_same_rows(result.select(expected.column_names), expected)
+
+
+def _kind(data_type: pa.DataType) -> str:
+    """The two engines widen numbers differently, so all numbers are one kind."""
+    is_number = pa.types.is_integer(data_type) or pa.types.is_floating(data_type) or pa.types.is_decimal(data_type)
+    return "number" if is_number else str(data_type).removeprefix("large_").removesuffix("_view")
