@@ -88,7 +88,7 @@ def drop_near_duplicates(
 
 
 def _identity(text_hash: Column) -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("identity")
+    return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash).alias("identity")
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
