@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import weirhouse
 from weirhouse.storage import Scratch
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # Takes some rows and returns the resulting columns by name.
 Convert = Callable[[pa.RecordBatch], dict]

@@ -18,7 +18,7 @@ from weirhouse.storage import read_text
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 500_000
 _TEXTS_PER_CALL = 512
 
 
