@@ -29,6 +29,21 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.bincount(np.repeat(np.arange(len(lengths)), lengths), values, len(lengths))
 
 
+def distinct_and_inverse(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse for non-negative integers. Where a key has room for its index, a sort will do."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        return np.unique(keys, return_inverse=True)
+    tagged = keys << bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    ordered, is_new = tagged >> bits, np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    inverse = np.empty(len(keys), np.int64)
+    inverse[tagged & (1 << bits) - 1] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), inverse
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """Hash unsigned 64-bit integers."""
     keys = (keys ^ (keys >> 30)) * _MULTIPLIERS[0]
@@ -51,7 +66,8 @@ class Words:
         is_word = pc.binary_length(split.values).to_numpy() > 0
         coded = split.values.filter(is_word).dictionary_encode()
         lengths = np.diff(bounds_of(is_word)[split.offsets.to_numpy()])
-        return cls(coded.dictionary.cast(pa.large_binary()).to_pylist(), coded.indices.to_numpy(), lengths)
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        return cls(distinct, coded.indices.to_numpy(), lengths)
 
     def hashes(self) -> np.ndarray:
         """The XXH64 of each distinct word."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from weirhouse.llm.arrays import bounds_of
+from weirhouse.llm.arrays import bounds_of, distinct_and_inverse
 
 
 def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
@@ -117,7 +117,7 @@ class Forest:
 
     def _add_level(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         bits = int(words.max(initial=0)).bit_length()
-        keys, nodes = np.unique(parents << bits | words, return_inverse=True)
+        keys, nodes = distinct_and_inverse(parents << bits | words)
         self.parents.append(keys >> bits)
         self.words.append(keys & (1 << bits) - 1)
         return nodes
