@@ -78,9 +78,10 @@ class ParquetTable(Table):
 
     def folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
         """The folder of each partition that has files, for the given partitions or for all."""
-        names = self.partitions.names() if partitions is None else list(partitions)
-        folders = dict(zip(names, map(self.storage.qualified, concurrently(self.partitions.folder_of, names))))
-        return {name: folder for name, folder in folders.items() if self.storage.matches(folder, "[!_.]*")}
+        folders = self.partitions.folders()
+        names = folders.keys() if partitions is None else folders.keys() & partitions
+        filled = (name for name in names if self.storage.matches(folders[name], "[!_.]*"))
+        return {name: self.storage.qualified(folders[name]) for name in filled}
 
     def folder_pattern(self) -> str:
         """A glob for every folder that a partition uses or has used."""

@@ -66,10 +66,17 @@ class Partitions:
         """The partition whose files lie in ``folder``."""
         return "/".join(folder.split("/")[-len(self._fields) :]) if self._fields else ""
 
-    def folder_of(self, name: str) -> str:
-        """The folder that the catalog gives for a partition."""
-        described = self._spark.sql(f"DESCRIBE EXTENDED {self._table} {self._spec(name)}").collect()
-        return [value for label, value, _ in described if label == "Location"][-2 if self._fields else -1]
+    def folders(self) -> dict[str, str]:
+        """The folder of each partition, from one call to the catalog. SQL would take a statement for each."""
+        state, path = self._spark._jsparkSession.sessionState(), getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        table = state.sqlParser().parseTableIdentifier(self._table)
+        if self._fields:
+            listed = state.catalog().listPartitions(table, self._spark._jvm.scala.Option.empty())
+            entries = map(listed.apply, range(listed.size()))
+        else:
+            entries = [state.catalog().getTableMetadata(table)]
+        folders = (path(entry.location()).toString() for entry in entries)
+        return {self.name_of(folder): folder for folder in folders}
 
     def add(self, folders: Mapping[str, str]) -> None:
         """Register new partitions at the given folders."""
