@@ -114,6 +114,10 @@ def _is_strict(field: StructField) -> bool:
     return field.metadata.get("strict", False)
 
 
+def _item_type(container: ArrayType | MapType) -> DataType:
+    return container.elementType if isinstance(container, ArrayType) else container.valueType
+
+
 def _members(data_type: DataType, strict: bool = False) -> Iterator[tuple[str, bool]]:
     """The name of every field at any depth, and whether it takes any JSON value as text."""
     if isinstance(data_type, StructType):
@@ -121,7 +125,7 @@ def _members(data_type: DataType, strict: bool = False) -> Iterator[tuple[str, b
             yield field.name, isinstance(field.dataType, StringType) and not (strict or _is_strict(field))
             yield from _members(field.dataType, strict or _is_strict(field))
     elif isinstance(data_type, (ArrayType, MapType)):
-        yield from _members(data_type.elementType if isinstance(data_type, ArrayType) else data_type.valueType, strict)
+        yield from _members(_item_type(data_type), strict)
 
 
 def _with_numbers_quoted(text: Column, schema: StructType) -> Column:
@@ -143,30 +147,35 @@ def _as_read(data_type: DataType, strict: bool = False) -> DataType:
     return StringType() if strict and isinstance(data_type, TimestampType) else data_type
 
 
+def _has_strict_leaves(data_type: DataType, strict: bool) -> bool:
+    if isinstance(data_type, StructType):
+        return any(_has_strict_leaves(field.dataType, strict or _is_strict(field)) for field in data_type)
+    if isinstance(data_type, (ArrayType, MapType)):
+        return _has_strict_leaves(_item_type(data_type), strict)
+    return strict and isinstance(data_type, (StringType, TimestampType))
+
+
 def _checked(parsed: Column, data_type: DataType, original: Column, strict: bool = False) -> Column:
-    """``parsed`` with null for its mistyped strict leaves, or that very column if it has no strict leaves.
+    """``parsed`` with null for its mistyped strict leaves.
 
     ``original`` is the same part as a variant. It is evaluated only for a string that reads like another value.
     """
     if isinstance(data_type, StructType):
         result = parsed
         for field in data_type:
-            member = parsed[field.name]
-            checked = _checked(member, field.dataType, json_members(original)[field.name], strict or _is_strict(field))
-            result = result if checked is member else result.withField(identifier(field.name), checked)
+            if _has_strict_leaves(field.dataType, below := strict or _is_strict(field)):
+                member = _checked(parsed[field.name], field.dataType, json_members(original)[field.name], below)
+                result = result.withField(identifier(field.name), member)
         return result
-    if isinstance(data_type, ArrayType) and _checked(parsed, data_type.elementType, original, strict) is not parsed:
+    if isinstance(data_type, ArrayType):
         items = F.try_variant_get(original, "$", "array<variant>")
         return F.transform(parsed, lambda item, at: _checked(item, data_type.elementType, F.get(items, at), strict))
-    if isinstance(data_type, MapType) and _checked(parsed, data_type.valueType, original, strict) is not parsed:
+    if isinstance(data_type, MapType):
         members = json_members(original)
         return F.transform_values(parsed, lambda key, item: _checked(item, data_type.valueType, members[key], strict))
-    if strict and isinstance(data_type, StringType):
-        is_string = ~parsed.rlike(r"^([-\d{\[]|true$|false$)") | (F.schema_of_variant(original) == "STRING")
-        return F.when(is_string, parsed)
-    if strict and isinstance(data_type, TimestampType):
+    if isinstance(data_type, TimestampType):
         return F.when(parsed.rlike(r"^\d{4}-\d\d-\d\d"), parsed.try_cast("timestamp"))
-    return parsed
+    return F.when(~parsed.rlike(r"^([-\d{\[]|true$|false$)") | (F.schema_of_variant(original) == "STRING"), parsed)
 
 
 def _steps(path: str) -> list[str]:
