@@ -133,6 +133,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert unique["text"].is_unique and 0.8 * len(good) < len(unique) < good["text"].nunique()
     assert set(mixed["text"]) <= set(unique["text"]) and set(mixed["text"].value_counts()) == {1, 2}
     assert Counter(packed[packed["piece"] == 0]["doc_id"].fillna(-1)) == Counter(mixed["doc_id"].fillna(-1))
+    opening = pq.read_table(tmp_path / "mix")["doc_id"].fill_null(-1)[0].as_py()
+    assert opening in set(packed[packed["sequence_id"] == 0]["doc_id"].fillna(-1))
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

@@ -14,14 +14,19 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 from weirhouse.frames import small_table
-from weirhouse.llm.packing import best_fit_decreasing, pack, sequences
+from weirhouse.llm.packing import best_fit_decreasing, pack, pack_in_order, reading_order, sequences
 from weirhouse.llm.tokens import token_pieces
+from weirhouse.session import overridden
 
 
 def tokenizer_file(name):
     return f"{os.environ['TOKENIZER_DIR']}/{name}.json"
 
 
+def ordered_pieces(table, capacity):
+    return token_pieces(table, tokenizer_file("word_bpe_49k"), capacity, 1, by_word=True, carry=reading_order())
+
+
 def plain_best_fit(lengths, capacity):
     fills = []
     for length in sorted(lengths, reverse=True):
@@ -69,7 +74,36 @@ def test_packed_sequences_are_gapless_as_few_as_best_fit_makes_and_lose_nothing(
     assert sorted(len(ids) // 4 for ids in joined.values()) == plain_best_fit([row[2] for row in placed], 256)
 
 
+def test_windows_follow_the_written_order_and_each_is_packed_by_best_fit(spark, tmp_path):
+    # Later files are larger, so Spark reads them first, and each is split among several tasks.
+    table = documents(spark, [(n, prose(n, n % 70 + n // 10)) for n in range(900)])
+    written = table.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write
+    written.option("parquet.block.row.count.limit", 40).parquet(str(tmp_path / "mix"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        packed = pack_in_order(ordered_pieces(spark.read.parquet(str(tmp_path / "mix")), 128), 128, 20)
+
+    stream = packed.toArrow().to_pandas().sort_values(["doc_id", "piece"])
+    stream["before"] = stream["length"].cumsum() - stream["length"]
+    windows = stream["before"] // (20 * 128)
+    assert stream["doc_id"].nunique() == 900 and windows.nunique() > 20
+    assert list(stream["sequence_id"]) == list(stream.groupby("sequence_id")["before"].transform("min"))
+    assert list(stream["sequence_id"] // (20 * 128)) == list(windows)
+    for _, window in stream.groupby(windows):
+        assert sorted(window.groupby("sequence_id")["length"].sum()) == plain_best_fit(window["length"], 128)
+
+
+def test_packing_in_order_is_gapless_and_keeps_odd_and_repeated_rows(spark):
+    pieces = with_clashes(ordered_pieces(documents(spark, [*odd_rows(), *[(7, prose(7, 20))] * 200]), 256))
+    packed = pack_in_order(pieces, 256, 16).toArrow()
+    assert_same_rows(packed.drop_columns(["sequence_id", "offset"]), pieces.drop("stretch", "turn").toArrow())
+    fills = Counter()
+    for number, offset, length in sorted(rows_of(packed.select(["sequence_id", "offset", "length"]))):
+        assert offset == fills[number] <= 256 - length
+        fills[number] += length
+
+
 def test_no_documents_give_no_pieces(spark):
+    assert pack_in_order(ordered_pieces(documents(spark, []), 64), 64).count() == 0
     assert pack(token_pieces(documents(spark, []), tokenizer_file("word_bpe_49k"), 64, 1), 64).count() == 0
 
 

@@ -18,7 +18,7 @@ from weirhouse.llm.katz.corpus import Corpus
 from weirhouse.llm.katz.fitting import fit
 from weirhouse.llm.licenses import Template, scan_licenses, standard_templates
 from weirhouse.llm.main_text import extract_main_text
-from weirhouse.llm.packing import pack
+from weirhouse.llm.packing import pack, pack_in_order, reading_order
 from weirhouse.llm.projected import ProjectedSearch, nearest_neighbours
 from weirhouse.llm.quality import QualityModel
 from weirhouse.llm.tokens import token_pieces
@@ -151,8 +151,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: every row's pieces, with their token ids and their places in the packed sequences."""
-    packed = pack(_pieces(documents), SEQUENCE_TOKENS)
+    """Stage: every row's pieces, with their token ids and their places in sequences that keep the rows' order."""
+    packed = pack_in_order(_pieces(documents, *reading_order()), SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
@@ -181,7 +181,7 @@ def _quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return QualityModel.fit(documents, labels.select("doc_id", F.col("quality").alias("label")))
 
 
-def _pieces(documents: DataFrame) -> DataFrame:
+def _pieces(documents: DataFrame, *carry: Column) -> DataFrame:
     tokenizer = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
-    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID, by_word=True)
+    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_ID, by_word=True, carry=carry)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

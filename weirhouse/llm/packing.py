@@ -3,21 +3,30 @@
 Best-fit decreasing looks at nothing but lengths, and equally long pieces come in one run. So it is worked out on
 the count of each length, with a segment tree over the bins' remaining capacities, and Spark then deals every piece
 to its place. The packing is that of one pass over the whole corpus, with no loss at the borders of partitions.
+
+That would undo a curriculum, so ordered pieces are instead packed window by window, on the executors.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirhouse.frames import small_table
+from weirhouse.llm.arrays import ranges
 from weirhouse.llm.keyed import with_total_before
+from weirhouse.llm.tasks import ship_library
 from weirhouse.operators.lookup import snapshot
 
+# About one step of a large training run, within which the order does not matter.
+WINDOW_SEQUENCES = 4096
+
 
 class Run(NamedTuple):
     """``pieces`` pieces of one length, from the ``first_piece``-th on, go ``per_bin`` at a time into adjacent bins."""
@@ -94,16 +103,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     nulls included, except that these two names are overwritten. Repeated rows are placed one by one, equally long
     pieces in no particular order, and no pieces give no rows.
     """
-    spark = pieces.sparkSession
-    misfit = ~F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    stored = snapshot(pieces.drop("sequence_id", "offset"), "pieces", misfits=F.count_if(misfit))
-    if stored.metrics["misfits"]:
-        raise ValueError(f"{stored.metrics['misfits']} pieces are not 1 to {capacity} tokens long")
+    spark, stored = pieces.sparkSession, _stored(pieces, capacity)
 
     # A row's place in the stored files tells even identical rows apart.
-    place = stored.rows.metadataColumn("_metadata")
+    place = stored.metadataColumn("_metadata")
     draw = F.xxhash64(place["file_name"], place["row_index"])
-    rows = stored.rows.select(F.struct("*").alias("row"), F.col("length").cast("long"), draw.alias("draw"))
+    rows = stored.select(F.struct("*").alias("row"), F.col("length").cast("long"), draw.alias("draw"))
     counts = dict(rows.groupBy("length").count().collect())
     runs = small_table(spark, list(best_fit_decreasing(counts, capacity)), ", ".join(f"{n} long" for n in Run._fields))
 
@@ -120,6 +125,55 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def reading_order() -> tuple[Column, Column]:
+    """``stretch`` and ``turn``, which sort the rows of a table as they were written, and tell equal rows apart.
+
+    A stretch is what one task reads of one file; Spark hands these out by size, not in order. Rows that do not come
+    straight from files sort by partition.
+    """
+    file, start = F.input_file_name(), F.input_file_block_start()
+    # The length goes first, so that part 100000 follows part 99999.
+    stretch = F.format_string("%05d %s %019d %010d", F.length(file), file, start, F.spark_partition_id())
+    return stretch.alias("stretch"), F.monotonically_increasing_id().alias("turn")
+
+
+def pack_in_order(pieces: DataFrame, capacity: int, window_sequences: int = WINDOW_SEQUENCES) -> DataFrame:
+    """Like :func:`pack`, but reading the sequences by rising ``sequence_id`` keeps the order of the documents.
+
+    ``pieces`` also needs ``piece`` and its documents' :func:`reading_order`, whose two columns are dropped. The stream
+    of pieces is cut into windows that fill ``window_sequences``, and each is packed on its own, so no piece leaves
+    its window. A sequence's id is the number of tokens in the stream before its earliest piece. Only lengths go
+    to the task that packs a window. Nulls, repeated rows, misfits and no pieces are treated as in :func:`pack`.
+    """
+    ship_library(pieces.sparkSession)
+    stored = _stored(pieces, capacity)
+
+    def tokens_before(order: WindowSpec) -> Column:
+        return F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("length")
+
+    def pack_window(window: pa.Table) -> pa.Table:
+        window = window.sort_by("before")
+        bins, offsets = _places(window["length"].to_numpy(), capacity)
+        earliest = np.unique(bins, return_index=True)[1][bins]
+        places = {"sequence_id": window["before"].take(earliest), "offset": offsets}
+        return pa.table({"turn": window["turn"], "piece": window["piece"].cast(pa.int32()), **places})
+
+    lengths = stored.select("stretch", "turn", "piece", "length")
+    totals = lengths.groupBy("stretch").agg(F.sum("length").alias("length"))
+    starts = totals.select("stretch", tokens_before(Window.orderBy("stretch")).alias("start"))
+    before = F.col("start") + tokens_before(Window.partitionBy("stretch").orderBy("turn", "piece"))
+    placed = (
+        lengths.join(starts, "stretch")
+        .select("turn", "piece", "length", before.alias("before"))
+        .withColumn("window", F.expr(f"before DIV {window_sequences * capacity}"))
+        .groupBy("window")
+        .applyInArrow(pack_window, "turn long, piece int, sequence_id long, offset long")
+    )
+    # Places are a small share of each partition's bytes, and hashing them spares sorting the token ids.
+    rows = stored.select("turn", "piece", F.struct("*").dropFields("stretch", "turn").alias("row"))
+    return rows.join(placed.hint("shuffle_hash"), ["turn", "piece"]).select("row.*", "sequence_id", "offset")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces that kept their ``ids``: those ids joined, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
@@ -133,3 +187,20 @@ def sequences(packed: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def _stored(pieces: DataFrame, capacity: int) -> DataFrame:
+    misfit = ~F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    stored = snapshot(pieces.drop("sequence_id", "offset"), "pieces", misfits=F.count_if(misfit))
+    if stored.metrics["misfits"]:
+        raise ValueError(f"{stored.metrics['misfits']} pieces are not 1 to {capacity} tokens long")
+    return stored.rows
+
+
+def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the offset of each of some pieces."""
+    runs = Run(*np.array(list(best_fit_decreasing(Counter(lengths.tolist()), capacity))).T)
+    run = Run(*(np.repeat(field, runs.pieces) for field in runs))
+    later_bins, earlier_pieces = np.divmod(ranges(np.zeros_like(runs.pieces), runs.pieces), run.per_bin)
+    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    return (run.first_bin + later_bins)[rank], (run.filled + earlier_pieces * run.length)[rank]

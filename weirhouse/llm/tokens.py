@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from weirhouse.llm.arrays import Words, bounds_of, ranges
@@ -23,7 +23,13 @@ _TEXTS_PER_CALL = 512
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_path: str, max_length: int, end_id: int, *, by_word: bool = False
+    documents: DataFrame,
+    tokenizer_path: str,
+    max_length: int,
+    end_id: int,
+    *,
+    by_word: bool = False,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """Tokenize every text, append ``end_id``, and cut what exceeds ``max_length`` into pieces of that length.
 
@@ -34,10 +40,12 @@ def token_pieces(
     tokenized once and remembered, which gives the same ids several times faster.
 
     A null or empty text gives one piece that holds the end id. Every row is cut on its own, whether its id is
-    null or repeated, and other columns are ignored.
+    null or repeated. Each piece gets its document's values of the named columns in ``carry``; others are ignored.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(read_text(spark, tokenizer_path))
+    texts = texts_of(documents, *carry)
+    carried = dict(texts.dtypes[2:])
 
     def cut(batch: pa.RecordBatch) -> dict:
         encoder = _encoder(definition.value)
@@ -54,9 +62,11 @@ def token_pieces(
             "start": start,
             "length": length,
             "ids": [ids[begin:end].tobytes() for begin, end in zip(first, first + length)],
+            **{name: batch[name].take(row) for name in carried},
         }
 
-    return map_slices(texts_of(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
+    further = "".join(f", {name} {data_type}" for name, data_type in carried.items())
+    return map_slices(texts, cut, f"doc_id long, piece int, start long, length long, ids binary{further}")
 
 
 class _Encoder:
