@@ -18,6 +18,7 @@ from weirhouse.functions.payloads import parse_json, with_computed_once
 from weirhouse.functions.text import utf8_text
 from weirhouse.operators.dedup import DEFAULT_DELAY, drop_repeats, keep_first
 from weirhouse.operators.merge import KEY_BUCKET, MergeRule, with_key_bucket
+from weirhouse.plans.pruning import needed_fields
 from weirhouse.session import LENIENT, overridden
 from weirhouse.storage import read_text
 
@@ -111,11 +112,19 @@ class Spec:
         if self.stream_dedup:
             rows = drop_repeats(rows, self.stream_dedup, self.watermark_col, watermark_delay, expire_keys)
         if payload_schema is not None:
-            rows = with_computed_once(rows, "payload", parse_json(F.col("value"), payload_schema))
+            rows = with_computed_once(rows, "payload", parse_json(F.col("value"), self.fields_read(payload_schema)))
         elif "value" in rows.columns:
             rows = rows.withColumn("payload", utf8_text(F.col("value")))
         return self.shape(rows)
 
+    def fields_read(self, payload_schema: StructType) -> StructType:
+        """The part of the payload that is worth parsing. Without ``select`` all of it is passed on."""
+        if not self.select:
+            return payload_schema
+        positioned = [(array, names.split(";")[1].strip()) for array, names in self.pos_explode.items()]
+        unnested = [*self.explode.items(), *positioned]
+        return needed_fields("payload", payload_schema, unnested, [*self.select, *self.where])
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """The stages after parsing, for rows that have their ``payload`` already."""
         with overridden(rows.sparkSession, LENIENT):
