@@ -102,6 +102,11 @@ def test_packing_in_order_is_gapless_and_keeps_odd_and_repeated_rows(spark):
         fills[number] += length
 
 
+def test_a_flood_of_tiny_pieces_is_cut_into_windows_by_their_number(spark):
+    packed = pack_in_order(ordered_pieces(documents(spark, [(1, "")] * 250), 256), 256, window_pieces=100)
+    assert_same_rows(packed.groupBy("sequence_id").count(), [(0, 100), (100, 100), (200, 50)])
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_in_order(ordered_pieces(documents(spark, []), 64), 64).count() == 0
     assert pack(token_pieces(documents(spark, []), tokenizer_file("word_bpe_49k"), 64, 1), 64).count() == 0

@@ -26,6 +26,8 @@ from weirhouse.operators.lookup import snapshot
 
 # About one step of a large training run, within which the order does not matter.
 WINDOW_SEQUENCES = 4096
+# Bounds a task's memory when the pieces are tiny.
+WINDOW_PIECES = 2**19
 
 
 class Run(NamedTuple):
@@ -137,19 +139,21 @@ def reading_order() -> tuple[Column, Column]:
     return stretch.alias("stretch"), F.monotonically_increasing_id().alias("turn")
 
 
-def pack_in_order(pieces: DataFrame, capacity: int, window_sequences: int = WINDOW_SEQUENCES) -> DataFrame:
+def pack_in_order(
+    pieces: DataFrame, capacity: int, window_sequences: int = WINDOW_SEQUENCES, window_pieces: int = WINDOW_PIECES
+) -> DataFrame:
     """Like :func:`pack`, but reading the sequences by rising ``sequence_id`` keeps the order of the documents.
 
     ``pieces`` also needs ``piece`` and its documents' :func:`reading_order`, whose two columns are dropped. The stream
-    of pieces is cut into windows that fill ``window_sequences``, and each is packed on its own, so no piece leaves
-    its window. A sequence's id is the number of tokens in the stream before its earliest piece. Only lengths go
-    to the task that packs a window. Nulls, repeated rows, misfits and no pieces are treated as in :func:`pack`.
+    of pieces is cut after every ``window_sequences`` times ``capacity`` tokens and after every ``window_pieces``
+    pieces. Each window is packed on its own, by a task that gets only the lengths. A sequence's id is the number of
+    tokens before its earliest piece. Nulls, repeated rows, misfits and no pieces are treated as in :func:`pack`.
     """
     ship_library(pieces.sparkSession)
     stored = _stored(pieces, capacity)
 
-    def tokens_before(order: WindowSpec) -> Column:
-        return F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("length")
+    def sum_before(amount: Column, order: WindowSpec) -> Column:
+        return F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
 
     def pack_window(window: pa.Table) -> pa.Table:
         window = window.sort_by("before")
@@ -159,13 +163,15 @@ def pack_in_order(pieces: DataFrame, capacity: int, window_sequences: int = WIND
         return pa.table({"turn": window["turn"], "piece": window["piece"].cast(pa.int32()), **places})
 
     lengths = stored.select("stretch", "turn", "piece", "length")
-    totals = lengths.groupBy("stretch").agg(F.sum("length").alias("length"))
-    starts = totals.select("stretch", tokens_before(Window.orderBy("stretch")).alias("start"))
-    before = F.col("start") + tokens_before(Window.partitionBy("stretch").orderBy("turn", "piece"))
+    across, within = Window.orderBy("stretch"), Window.partitionBy("stretch").orderBy("turn", "piece")
+    totals = lengths.groupBy("stretch").agg(F.sum("length").alias("tokens"), F.count("*").alias("pieces"))
+    starts = totals.withColumns({name: sum_before(F.col(name), across) for name in ("tokens", "pieces")})
+    before = F.col("tokens") + sum_before(F.col("length"), within)
+    number = F.col("pieces") + sum_before(F.lit(1), within)
     placed = (
         lengths.join(starts, "stretch")
-        .select("turn", "piece", "length", before.alias("before"))
-        .withColumn("window", F.expr(f"before DIV {window_sequences * capacity}"))
+        .select("turn", "piece", "length", before.alias("before"), number.alias("number"))
+        .withColumn("window", F.expr(f"before DIV {window_sequences * capacity} + number DIV {window_pieces}"))
         .groupBy("window")
         .applyInArrow(pack_window, "turn long, piece int, sequence_id long, offset long")
     )
