@@ -15,9 +15,10 @@ time, in which any number of streams may append to it and compact it.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import time
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import accumulate
@@ -36,6 +37,8 @@ from weirhouse.tables.layout import APPEND, COMPACT, LANDED, REWRITE, STAGED, VE
 from weirhouse.tables.partitions import Partitions
 from weirhouse.tables.tail import close_replay_before, follow
 
+logger = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = TARGET_FILE_BYTES // 4
 
@@ -240,8 +243,10 @@ class ParquetTable(Table):
             for path in self.storage.glob(f"{glob_escaped(staged)}/*.parquet"):
                 self.storage.move(path, folder + path.removeprefix(staged))
 
-    def _note_replaced(self, paths: Iterable[str]) -> None:
+    def _note_replaced(self, paths: Collection[str]) -> None:
         self._replaced_at |= dict.fromkeys(filter(self.storage.owns, paths), time.monotonic())
+        for path in sorted(set(paths) - self._replaced_at.keys()):
+            logger.warning("%s no longer uses %s, which clean-up leaves since another run wrote it", self.name, path)
 
     def _read_partitions(self, names: Collection[str]) -> DataFrame:
         return self.read().where(self.partitions.selecting(names))
