@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+import tracemalloc
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,3 +46,13 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     """Rows of an id and a text, and of a source if they have one."""
     padded = [(*row, None)[:3] for row in rows]
     return with_clashes(small_table(spark, padded, "doc_id long, text string, source string"))
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold at once for ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, peak_bytes, prose
 from tests.support import assert_same_rows, rows_of
 from weirhouse.frames import small_table
 from weirhouse.llm.components import connected_components
@@ -48,6 +48,18 @@ def test_a_fingerprint_is_the_majority_of_its_shingles(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("words", range(7))
+@pytest.mark.parametrize("word_length, gap", [(1, 70_000), (70_000, 1), (32_768, 1), (32_767, 1)])
+def test_shingles_reach_across_long_words_and_gaps(words, word_length, gap):
+    text = "".join(letter * word_length + " " * gap for letter in "aBcdefg"[:words])
+    assert fingerprint(text.encode()) == plain_fingerprint(text)
+
+
+def test_a_fingerprint_takes_less_memory_than_a_long_text_does():
+    text = f"{prose(0, 1000)} ".encode() * 600
+    assert peak_bytes(lambda: fingerprint(text)) < len(text)
+
+
 def test_triangle_bounds_prune_most_leaves_and_no_partner():
     points = np.unique(np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64))
     tree = VantageTree(points, [Gauge(~np.uint64(0), 1)], 50)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -20,7 +22,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 
-_SHINGLES_PER_COUNT = 2**16 - 1
+# A passage ends with a whole word, and has too few words for a 16-bit count to overflow.
+_PASSAGE = re.compile(rb"(?s).{1,65536}\S*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -29,18 +32,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     A bit is set if over half of the shingles' XXH64 have it. Shingles are runs of words, with A-Z lower-cased,
     joined by a space. A shorter text is one shingle, and a text without words has the fingerprint zero.
     """
-    joined = b" ".join(text.lower().split())
-    if not joined:
-        return 0
-    gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
-    starts, ends = [0, *(gaps + 1).tolist()], [*gaps[shingle_words - 1 :].tolist(), len(joined)]
-    shingles = map(joined.__getitem__, map(slice, starts, ends))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(ends))
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_COUNT):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_COUNT].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
 def near_duplicate_groups(
@@ -87,6 +84,18 @@ def drop_near_duplicates(
     )
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """All of a text's shingles, a passage at a time, so that a long text is never held as separate words."""
+    words, is_short = [], True
+    for passage in _PASSAGE.finditer(text):
+        words += passage[0].lower().split()
+        if len(words) >= size:
+            yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
+            words, is_short = words[len(words) - size + 1 :], False
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def _identity(text_hash: Column) -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash).alias("identity")
 
