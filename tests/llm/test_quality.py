@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, peak_bytes, prose
 from tests.support import assert_same_rows, rows_of
 from weirhouse.frames import small_table
-from weirhouse.llm.quality import QualityModel, Training
+from weirhouse.llm import quality
+from weirhouse.llm.quality import BUCKETS, QualityModel, Training
 
 QUICK = Training(steps=3000)
 
@@ -60,3 +63,17 @@ def test_the_sample_stays_within_its_bytes(spark):
     table, marks = documents(spark, [(1, "word " * 100), (2, "word")]), labels(spark, [(1, 1), (2, 0)])
     from_the_short_one = QualityModel.fit(table, marks, Training(max_bytes=50, steps=500))
     assert scores(spark, from_the_short_one, [(1, "word " * 100)])[0] < 0.1
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 7])
+def test_no_character_gram_is_lost_or_doubled_between_steps(monkeypatch, step):
+    features = quality._Features.of(pa.array([f"a é😀 {prose(0, 40)} {'long' * 9} z"]))
+    buckets, weights = features.bag()
+    monkeypatch.setattr(quality, "_CHARACTERS_PER_STEP", step)
+    assert all(map(np.array_equal, features.bag(), (buckets, weights)))
+    assert features.means(np.arange(float(BUCKETS)))[0] == pytest.approx(buckets @ weights)
+
+
+def test_one_huge_word_is_scored_in_a_few_times_its_size():
+    text, values = pa.array(["blob" * 2_000_000]), np.ones(BUCKETS)
+    assert peak_bytes(lambda: quality._Features.of(text).means(values)) < 5 * text.nbytes

@@ -27,6 +27,8 @@ CHARACTER_GRAMS = (2, 3, 4)
 _STUTTER, _END, _RESERVED = 0, 1, 2
 _STUTTER_WEIGHT, _END_WEIGHT = 16, 64
 
+_CHARACTERS_PER_STEP = 2**16
+
 
 @dataclass(frozen=True)
 class Training:
@@ -80,23 +82,27 @@ class QualityModel:
 
 @dataclass(frozen=True)
 class _Features:
-    """The buckets of some texts: ``subwords`` belong to the distinct words in ``owners``, ``pairs`` to each word."""
+    """The words of some texts, the ``hashes`` of the distinct ones, and the bucket in ``pairs`` that each word ends."""
 
     words: Words
-    subwords: np.ndarray
-    owners: np.ndarray
+    hashes: np.ndarray
     pairs: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Features:
         words = Words.of(texts)
         hashes = words.hashes()
-        keys, owners = zip((hashes, np.arange(len(hashes))), *_character_grams(words.distinct))
         current = hashes[words.codes]
         previous = np.roll(current, 1)
         previous[bounds_of(words.lengths)[:-1][words.lengths > 0]] = 0
         pairs = np.where(previous == current, _STUTTER, _bucket(scramble(previous) + current))
-        return cls(words, _bucket(np.concatenate(keys)), np.concatenate(owners), pairs)
+        return cls(words, hashes, pairs)
+
+    def subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Part by part, the buckets of the distinct words and of their n-grams, with the index of each one's word."""
+        yield _bucket(self.hashes), np.arange(len(self.hashes))
+        for keys, owners in _character_grams(self.words.distinct):
+            yield _bucket(keys), owners
 
     def pair_weights(self) -> np.ndarray:
         """How often each of ``pairs`` counts in an average."""
@@ -104,16 +110,23 @@ class _Features:
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the average of ``values`` over its buckets."""
+        sums, sizes = np.zeros((2, len(self.hashes)))
+        for buckets, owners in self.subwords():
+            np.add.at(sums, owners, values[buckets].astype(sums.dtype))
+            np.add.at(sizes, owners, 1.0)
         codes, lengths, weights = self.words.codes, self.words.lengths, self.pair_weights()
-        per_word = np.bincount(self.owners, values[self.subwords])[codes] + weights * values[self.pairs]
-        totals, counts = run_sums(per_word, lengths), run_sums(np.bincount(self.owners)[codes] + weights, lengths)
+        totals = run_sums(sums[codes] + weights * values[self.pairs], lengths)
+        counts = run_sums(sizes[codes] + weights, lengths)
         return (totals + _END_WEIGHT * values[_END]) / (counts + _END_WEIGHT)
 
     def bag(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct buckets of a single text, and their weights in its average."""
-        counts = np.concatenate([np.bincount(self.words.codes)[self.owners], self.pair_weights(), [_END_WEIGHT]])
-        buckets, slots = np.unique(np.concatenate([self.subwords, self.pairs, [_END]]), return_inverse=True)
-        return buckets.astype(np.int32), (np.bincount(slots, counts) / counts.sum()).astype(np.float32)
+        counts, repeats = np.bincount(self.pairs, self.pair_weights(), BUCKETS), np.bincount(self.words.codes)
+        counts[_END] = _END_WEIGHT
+        for buckets, owners in self.subwords():
+            np.add.at(counts, buckets, repeats[owners].astype(counts.dtype))
+        used = np.flatnonzero(counts > 0)
+        return used.astype(np.int32), (counts[used] / counts[used].sum()).astype(np.float32)
 
 
 def _bucket(keys: np.ndarray) -> np.ndarray:
@@ -121,17 +134,23 @@ def _bucket(keys: np.ndarray) -> np.ndarray:
 
 
 def _character_grams(words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of the words' n-grams and the index of their word. A space marks both ends."""
-    padded = b"".join(b" %b " % word for word in words).decode()
-    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-    owners = (np.cumsum(characters == ord(" ")) - 1) // 2
-    hashes = np.ones(len(characters), np.uint64)
-    for length in range(1, max(CHARACTER_GRAMS) + 1):
-        last = characters[length - 1 :]
-        hashes = scramble(hashes[: len(last)] + last)
-        if length in CHARACTER_GRAMS:
-            within = np.flatnonzero(owners[: len(last)] == owners[length - 1 :])
-            yield hashes[within], owners[within]
+    """The hashes of the words' n-grams and the index of their word. A space marks both ends.
+
+    They come a step of characters at a time, so that a huge word, such as an encoded image, needs little memory.
+    """
+    padded, longest, spaces = b"".join(b" %b " % word for word in words).decode(), max(CHARACTER_GRAMS), 0
+    for start in range(0, len(padded), _CHARACTERS_PER_STEP):
+        stop = start + _CHARACTERS_PER_STEP
+        characters = np.frombuffer(padded[start : stop + longest - 1].encode("utf-32-le"), "<u4")
+        owners = (spaces + np.cumsum(characters == ord(" ")) - 1) // 2
+        spaces += padded.count(" ", start, stop)
+        hashes = np.ones(min(len(characters), _CHARACTERS_PER_STEP), np.uint64)
+        for length in range(1, longest + 1):
+            last = characters[length - 1 :][: len(hashes)]
+            hashes = scramble(hashes[: len(last)] + last)
+            if length in CHARACTER_GRAMS:
+                within = np.flatnonzero(owners[: len(last)] == owners[length - 1 :][: len(last)])
+                yield hashes[within], owners[within]
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
