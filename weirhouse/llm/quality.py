@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import Words, bounds_of, run_sums, scramble
-from weirhouse.llm.tasks import ship_library, text_slices, texts_of, valid_text
+from weirhouse.llm.tasks import prefer_small_batches, ship_library, text_slices, texts_of, valid_text
 from weirhouse.operators.lookup import snapshot
 
 BUCKETS = 2**18
@@ -64,6 +64,7 @@ class QualityModel:
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability, from 0 to 1, that a whole text has label 1. A null text scores like an empty one."""
         ship_library(spark)
+        prefer_small_batches(spark)
         # The layers are linear, so each bucket's share of the log odds can be worked out in advance.
         contrast = np.array([-1.0, 1.0])
         log_odds = spark.sparkContext.broadcast(self.embeddings @ self.output @ contrast)

@@ -21,6 +21,7 @@ import weirhouse
 from weirhouse.storage import Scratch
 
 SLICE_BYTES = 2 * 2**20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes some rows and returns the resulting columns by name.
 Convert = Callable[[pa.RecordBatch], dict]
@@ -39,6 +40,16 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(folder.storage.qualified(path))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about a slice of text at a time, unless the user has set a size.
+
+    A batch is held by the JVM and by the worker at once, and a filter also queues its rows until the answer is back.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        # A batch ends with the row that crosses the limit, which should still fit the slice.
+        spark.conf.set(ARROW_BATCH_BYTES, str(SLICE_BYTES * 7 // 8))
+
+
 def valid_text(text: Column) -> Column:
     """The text as valid UTF-8, and empty where it was null."""
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
