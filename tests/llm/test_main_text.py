@@ -89,3 +89,26 @@ def test_each_host_loses_its_own_template_also_when_it_is_sharded(spark):
     extracted = extract_main_text(pages, Extraction(shard_pages=30))
     assert_same_rows(extracted, [(page_id, url, text) for page_id, url, _, text in rows])
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def texts_of_one_host(spark, pages, extraction):
+    rows = [(number, f"https://big.example.org/{number}", page) for number, page in enumerate(pages)]
+    extracted = extract_main_text(small_table(spark, rows, "page_id long, url string, html string"), extraction)
+    return [row.text for row in sorted(extracted.collect())]
+
+
+@pytest.mark.parametrize("extraction", [Extraction(), Extraction(shard_pages=28)])
+def test_shares_are_those_of_the_whole_host(spark, extraction):
+    # The notice stands on exactly 5% of the distinct pages, and the quotation on one page fewer.
+    stories = [[prose(seed, 30), *[prose(7777, 20)] * (50 <= seed < 99)] for seed in range(1000)]
+    pages = ["<p>" + "<p>".join([*story, *[NOTICE] * (seed < 50)]) for seed, story in enumerate(stories)]
+    with_copies = [*range(1000), *[50] * 200]
+    texts = texts_of_one_host(spark, [pages[seed] for seed in with_copies], extraction)
+    assert texts == ["\n\n".join(stories[seed]) for seed in with_copies]
+
+
+@pytest.mark.parametrize("extraction", [Extraction(shard_pages=100), Extraction(shard_bytes=1000)])
+def test_sharding_changes_no_text(spark, extraction):
+    draws = np.random.default_rng(0).random((800, 40)) < np.linspace(0.005, 0.08, 40)
+    pages = ["".join(f"<p>{prose(int(seed), 5 + int(seed) % 20)}" for seed in np.flatnonzero(row)) for row in draws]
+    assert texts_of_one_host(spark, pages, extraction) == main_texts(*pages)

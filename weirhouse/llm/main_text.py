@@ -4,38 +4,85 @@ The token streams of a host's pages go into one suffix array, which shows the lo
 Blocks covered by such runs are boilerplate, and the unique ones remain. Repetition cannot expose what changes
 from page to page, such as adverts and comments, or anything on a host with one page. Blocks that the markup sets
 apart from the article are therefore dropped as well.
+
+A host too large for one suffix array is dealt to shards, whose counts are summed before any block is judged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from weirhouse.llm.arrays import Words, bounds_of
+from weirhouse.llm.arrays import Words, bounds_of, ranges
 from weirhouse.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, blocks_of
 from weirhouse.llm.keyed import attach
-from weirhouse.llm.suffix_array import sharing_streams
-from weirhouse.llm.tasks import ship_library, valid_text
+from weirhouse.llm.suffix_array import most_around, run_sharers, sharing_streams
+from weirhouse.llm.tasks import arrow_schema, ship_library, valid_text
 from weirhouse.llm.url_filter import host_and_path
 from weirhouse.operators.lookup import snapshot
 
 Page = tuple[Block, ...]
 
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "tag": pa.string(), "zone": pa.int8(), "is_links": pa.bool_()}))
+_TEXTS = "page_id long, url string, text string"
+_PRINTS = "host string, shards long, shard long, fingerprint binary"
+_COUNTS = "host string, shards long, host_pages long, run long, sharers long"
+_RUN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class _Tokens:
+    """The tokens of distinct pages, with the block and the token at which each page starts."""
+
+    pages: list[Page]
+    words: Words
+    block_bounds: np.ndarray
+    token_bounds: np.ndarray
+
+    @classmethod
+    def of(cls, pages: Sequence[Page]) -> _Tokens:
+        distinct = list(dict.fromkeys(pages))
+        # A block's element leads its words, so that short items of a template still add up to long runs.
+        marked = [f"<{block.tag}> {block.text}" for page in distinct for block in page]
+        words, block_bounds = Words.of(pa.array(marked, pa.large_string())), bounds_of(list(map(len, distinct)))
+        return cls(distinct, words, block_bounds, bounds_of(words.lengths)[block_bounds])
+
+    def streams(self) -> list[np.ndarray]:
+        return np.split(self.words.codes, self.token_bounds[1:-1])
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of ``length`` tokens within a page starts, and its hash, which is the same in any shard."""
+        starts = ranges(self.token_bounds[:-1], np.maximum(np.diff(self.token_bounds) - length + 1, 0))
+        tokens = self.words.hashes()[self.words.codes]
+        hashes = tokens.copy()
+        for depth in range(1, length):
+            hashes *= _RUN_MULTIPLIER
+            hashes[:-depth] += tokens[depth:]
+        return starts, hashes[starts].view(np.int64)
+
+    def find(self, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs with the sorted hashes ``wanted`` start, and which of them starts there."""
+        starts, hashes = self.runs(length)
+        places = np.searchsorted(wanted, hashes)
+        is_found = (places < len(wanted)) & (np.append(wanted, 0)[places] == hashes)
+        return starts[is_found], places[is_found]
 
 
 @dataclass(frozen=True)
 class Extraction:
     """A run of ``min_run`` tokens is template if it stands on a share of the host's distinct pages.
 
-    That is ``min_share`` and two pages, but inside a marked article ``article_share`` and ``article_pages``, as
+    That is ``min_share`` and ``min_pages``, but inside a marked article ``article_share`` and ``article_pages``, as
     articles quote each other. A host beyond ``shard_pages`` or ``shard_bytes`` is dealt at random to shards of
-    about that size, each of which shows the template in the same shares.
+    about that size. These two set the size of a task, and change no text.
     """
 
     min_run: int = 8
@@ -44,24 +91,30 @@ class Extraction:
     article_pages: int = 6
     shard_pages: int = 400
     shard_bytes: int = 8 * 2**20
+    min_pages: int = 2
 
     def main_texts(self, pages: Sequence[Page]) -> list[str]:
-        """What remains of each page of one shard."""
-        distinct = list(dict.fromkeys(pages))
-        # A block's element leads its words, so that short items of a template still add up to long runs.
-        marked = [f"<{block.tag}> {block.text}" for page in distinct for block in page]
-        words = Words.of(pa.array(marked, pa.large_string()))
-        token_bounds, block_bounds = bounds_of(words.lengths), bounds_of([len(page) for page in distinct])
-        streams = np.split(words.codes, token_bounds[block_bounds[1:-1]])
-        support = np.delete(np.concatenate(sharing_streams(streams, self.min_run)), token_bounds[:-1])
-
+        """What remains of each page of a whole host."""
+        tokens = _Tokens.of(pages)
+        support = np.concatenate(sharing_streams(tokens.streams(), self.min_run))
+        return self._remaining(pages, tokens, support, len(tokens.pages))
+
+    def shard_texts(self, pages: Sequence[Page], runs: np.ndarray, sharers: np.ndarray, host_pages: int) -> list[str]:
+        """What remains of some pages of a host, given its frequent runs' sorted hashes and the pages sharing each."""
+        tokens = _Tokens.of(pages)
+        starts, places = tokens.find(runs, self.min_run)
+        by_start = np.ones(len(tokens.words.codes), np.int64)
+        by_start[starts] = sharers[places]
+        return self._remaining(pages, tokens, most_around(by_start, self.min_run), host_pages)
+
+    def _remaining(self, pages: Sequence[Page], tokens: _Tokens, support: np.ndarray, host_pages: int) -> list[str]:
         # A block counts as shared by as many pages as share over half of its words.
-        lengths = words.lengths - 1
-        floors = np.repeat(np.arange(len(marked)), lengths) * (len(distinct) + 1)
+        support, lengths = np.delete(support, bounds_of(tokens.words.lengths)[:-1]), tokens.words.lengths - 1
+        floors = np.repeat(np.arange(len(lengths)), lengths) * (support.max(initial=0) + 1)
         sharers = (np.sort(floors + support) - floors)[bounds_of(lengths)[:-1] + (lengths - 1) // 2]
         texts = {
-            page: self._unique_text(page, sharers[start:stop], len(distinct))
-            for page, start, stop in zip(distinct, block_bounds, block_bounds[1:])
+            page: self._unique_text(page, sharers[start:stop], host_pages)
+            for page, start, stop in zip(tokens.pages, tokens.block_bounds, tokens.block_bounds[1:])
         }
         return [texts[page] for page in pages]
 
@@ -77,7 +130,7 @@ class Extraction:
         # An article that the host publishes several times is no template: that must stand on twice as many pages
         # as the rarest tenth of the text.
         counts, lengths = zip(*sorted((count, len(text)) for text, count in content))
-        needed = 2 * counts[np.searchsorted(np.cumsum(lengths), sum(lengths) / 10)]
+        needed = max(2 * counts[np.searchsorted(np.cumsum(lengths), sum(lengths) / 10)], self.min_pages)
         if zone == ARTICLE:
             needed = max(needed, self.article_pages, self.article_share * host_pages)
         return "\n\n".join(text for text, count in content if count < max(needed, self.min_share * host_pages))
@@ -97,18 +150,105 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
     large_hosts = snapshot(rows.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1"), "hosts")
 
     def parse(html: pa.Array) -> pa.Array:
-        return pa.array([blocks_of(page.as_py()) for page in html], _BLOCKS)
-
-    def clean(shard: pa.Table) -> pa.Table:
-        parsed = [tuple(Block(**block) for block in page) for page in shard["blocks"].to_pylist()]
-        texts = pa.array(extraction.main_texts(parsed), pa.string())
-        return shard.select(["page_id", "url"]).append_column("text", texts)
-
-    blocks = F.arrow_udf(parse, "array<struct<text: string, tag: string, zone: byte, is_links: boolean>>")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    return (
-        attach(rows, large_hosts, "host")
-        .select("page_id", "url", "host", shard.alias("shard"), blocks(valid_text(F.col("html"))).alias("blocks"))
-        .groupBy("host", "shard")
-        .applyInArrow(clean, "page_id long, url string, text string")
-    )
+        return pa.array([_packed(blocks_of(page.as_py())) for page in html], pa.binary())
+
+    def clean(whole_host: pa.Table) -> pa.Table:
+        return _with_texts(whole_host, extraction.main_texts(_pages(whole_host)))
+
+    blocks = F.arrow_udf(parse, "binary")(valid_text(F.col("html")))
+    parsed = attach(rows, large_hosts, "host").select("page_id", "url", "host", "shards", blocks.alias("blocks"))
+    texts = parsed.where("shards IS NULL").groupBy("host").applyInArrow(clean, _TEXTS)
+    if not large_hosts.row_count:
+        return texts
+    sharded = parsed.where("shards IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), "shards"))
+    return texts.union(_sharded_texts(sharded, extraction))
+
+
+def _sharded_texts(sharded: DataFrame, extraction: Extraction) -> DataFrame:
+    """The texts of large hosts, as one suffix array over each whole host would leave them.
+
+    A count under half of ``min_share`` decides nothing, not even when doubled for a republished article. A run
+    that reaches that half gets under a quarter from the shards in which it stays under a quarter, and so a quarter
+    or more from the others. Their reports thus name every run that matters, and all shards then count just these,
+    single occurrences included. The number of such runs follows the length of a page, not the size of the host.
+    """
+    quarter, min_run = extraction.min_share / 4, extraction.min_run
+    prints_schema, counts_schema = arrow_schema(_PRINTS), arrow_schema(_COUNTS)
+
+    def identify(shard: pa.Table) -> pa.Table:
+        return pa.table([shard["host"], shard["shards"], shard["shard"], _fingerprints(shard)], schema=prints_schema)
+
+    def counts(shard: pa.Table, notes: pa.Table, runs: np.ndarray, sharers: np.ndarray) -> pa.Table:
+        host = shard["host"][0], shard["shards"][0], notes["host_pages"].drop_null()[0]
+        return pa.table([*(pa.repeat(value, len(runs)) for value in host), runs, sharers], schema=counts_schema)
+
+    def nominate(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        if not (pages := _counted_pages(shard, notes)):
+            return counts_schema.empty_table()
+        tokens = _Tokens.of(pages)
+        starts, hashes = tokens.runs(min_run)
+        sharers = run_sharers(tokens.streams(), min_run)[starts]
+        is_frequent = sharers >= quarter * len(tokens.pages)
+        runs, firsts = np.unique(hashes[is_frequent], return_index=True)
+        return counts(shard, notes, runs, sharers[is_frequent][firsts])
+
+    def recount(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        runs = np.sort(notes["run"].drop_null().to_numpy())
+        if not len(runs) or not (pages := _counted_pages(shard, notes)):
+            return counts_schema.empty_table()
+        tokens = _Tokens.of(pages)
+        starts, places = tokens.find(runs, min_run)
+        once_a_page = np.unique(np.searchsorted(tokens.token_bounds, starts, "right") * len(runs) + places)
+        places, sharers = np.unique(once_a_page % len(runs), return_counts=True)
+        return counts(shard, notes, runs[places], sharers)
+
+    def clean(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        if not len(shard):
+            return _with_texts(shard, [])
+        totals = notes.select(["run", "sharers"]).drop_null().sort_by("run")
+        runs, sharers = totals["run"].to_numpy(), totals["sharers"].to_numpy()
+        return _with_texts(shard, extraction.shard_texts(_pages(shard), runs, sharers, notes["host_pages"][0].as_py()))
+
+    def at_shards(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, *notes: DataFrame) -> DataFrame:
+        # Every pass reads the same shuffle, under fresh column ids since the notes stem from it too.
+        pages = sharded.toDF(*sharded.columns).groupBy("host", "shard")
+        stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), notes)
+        return pages.cogroup(stacked.toDF(*stacked.columns).groupBy("host", "shard")).applyInArrow(work, schema)
+
+    def summed(reports: DataFrame) -> DataFrame:
+        totals = reports.groupBy("host", "shards", "host_pages", "run").agg(F.sum("sharers").alias("sharers"))
+        return _to_all_shards(totals.where(F.col("sharers") >= quarter * F.col("host_pages")))
+
+    # Equal pages stay spread over the shards, and the first shard that has one counts it.
+    prints = sharded.groupBy("host", "shard").applyInArrow(identify, _PRINTS)
+    counted = prints.groupBy("host", "shards", "fingerprint").agg(F.min("shard").alias("shard"))
+    sizes = _to_all_shards(counted.groupBy("host", "shards").agg(F.count("shard").alias("host_pages")))
+    candidates = summed(at_shards(nominate, _COUNTS, counted, sizes))
+    frequent = summed(at_shards(recount, _COUNTS, counted, candidates))
+    return at_shards(clean, _TEXTS, sizes, frequent)
+
+
+def _to_all_shards(per_host: DataFrame) -> DataFrame:
+    return per_host.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+
+
+def _packed(blocks: Sequence[Block]) -> bytes:
+    return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), zlib.Z_BEST_SPEED)
+
+
+def _pages(rows: pa.Table) -> list[Page]:
+    return [tuple(map(Block._make, json.loads(zlib.decompress(page)))) for page in rows["blocks"].to_pylist()]
+
+
+def _fingerprints(rows: pa.Table) -> list[bytes]:
+    return [xxh3_128_digest(zlib.decompress(page)) for page in rows["blocks"].to_pylist()]
+
+
+def _counted_pages(shard: pa.Table, notes: pa.Table) -> list[Page]:
+    """The pages of a shard that no earlier shard has."""
+    own = set(notes["fingerprint"].drop_null().to_pylist())
+    return _pages(shard.filter(pa.array([each in own for each in _fingerprints(shard)], pa.bool_())))
+
+
+def _with_texts(rows: pa.Table, texts: Sequence[str]) -> pa.Table:
+    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

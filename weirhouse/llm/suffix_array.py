@@ -28,7 +28,13 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 
 def sharing_streams(streams: Sequence[np.ndarray], min_run: int) -> list[np.ndarray]:
-    """For each token, the most streams that share a run of ``min_run`` tokens or more around it; at least 1.
+    """For each token, the most streams that share a run of ``min_run`` tokens or more around it; at least 1."""
+    support = most_around(run_sharers(streams, min_run), min_run)
+    return np.split(support, bounds_of([len(stream) for stream in streams])[1:-1])
+
+
+def run_sharers(streams: Sequence[np.ndarray], min_run: int) -> np.ndarray:
+    """For each token of the streams in turn, how many hold the run of ``min_run`` tokens that it starts; at least 1.
 
     The streams, of non-negative tokens, are concatenated with a different separator after each. Suffixes that
     start with the same run are then neighbours in the suffix array.
@@ -47,8 +53,14 @@ def sharing_streams(streams: Sequence[np.ndarray], min_run: int) -> list[np.ndar
     repeated = np.flatnonzero(np.bincount(runs)[runs] > 1)
     starts, runs = order[repeated], runs[repeated]
     stream_of = np.repeat(np.arange(len(streams)), lengths)
-    sharers = np.bincount(np.unique(runs * len(streams) + stream_of[starts]) // len(streams))[runs]
-    support = np.ones(len(tokens), np.int64)
-    for depth in range(min_run):
-        support[starts + depth] = np.maximum(support[starts + depth], sharers)
-    return [part[:-1] for part in np.split(support, bounds_of(lengths)[1:-1])]
+    sharers = np.ones(len(tokens), np.int64)
+    sharers[starts] = np.bincount(np.unique(runs * len(streams) + stream_of[starts]) // len(streams))[runs]
+    return sharers[tokens >= 0]
+
+
+def most_around(sharers: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the most sharers of a run that covers it, given those of the run that each token starts."""
+    support = sharers.copy()
+    for depth in range(1, min_run):
+        np.maximum(support[depth:], sharers[:-depth], out=support[depth:])
+    return support
