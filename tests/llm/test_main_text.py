@@ -75,6 +75,24 @@ def test_an_article_published_several_times_is_no_template():
     assert main_texts(*copies, *map(unmarked_page, range(1, 7)))[:4] == ["\n\n".join(paragraphs(0))] * 4
 
 
+@pytest.mark.parametrize("element, host_pages", [("div", 3), ("div", 40), ("main", 40), ("article", 40)])
+def test_a_short_post_loses_a_long_template(element, host_pages):
+    posts = [prose(seed, 20) for seed in range(host_pages)]
+    pages = [f"<{element}><p>{prose(501, 200)}<p>{post}<p>{prose(502, 200)}</{element}>" for post in posts]
+    assert main_texts(*pages) == posts
+
+
+def test_a_page_of_nothing_but_the_template_is_empty():
+    posts = ["", *(prose(seed, 20) for seed in range(10))]
+    assert main_texts(*(f"<p>{prose(501, 400)}<p>{post}" for post in posts), "<p>bare") == [*posts, "bare"]
+
+
+@pytest.mark.parametrize("element, host_pages", [("div", 4), ("article", 40)])
+def test_the_only_article_of_a_host_stays(element, host_pages):
+    pages = [f"<{element}>{prose(1, 60)}</{element}><p class=ad>offer {number}" for number in range(host_pages)]
+    assert main_texts(*pages) == [prose(1, 60)] * host_pages
+
+
 def test_each_host_loses_its_own_template_also_when_it_is_sharded(spark):
     rows = [(n, f"https://Big.example.org/{n}", unmarked_page(n), "\n\n".join(paragraphs(n))) for n in range(120)]
     rows += [

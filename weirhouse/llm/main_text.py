@@ -83,6 +83,8 @@ class Extraction:
     That is ``min_share`` and ``min_pages``, but inside a marked article ``article_share`` and ``article_pages``, as
     articles quote each other. A host beyond ``shard_pages`` or ``shard_bytes`` is dealt at random to shards of
     about that size. These two set the size of a task, and change no text.
+
+    A run on ``sitewide_share`` of the pages, and on ``sitewide_pages``, is not taken for a republished article.
     """
 
     min_run: int = 8
@@ -92,6 +94,8 @@ class Extraction:
     shard_pages: int = 400
     shard_bytes: int = 8 * 2**20
     min_pages: int = 2
+    sitewide_share: float = 0.9
+    sitewide_pages: int = 3
 
     def main_texts(self, pages: Sequence[Page]) -> list[str]:
         """What remains of each page of a whole host."""
@@ -125,6 +129,12 @@ class Extraction:
             for block, count in zip(page, sharers.tolist())
             if block.zone == zone != FURNITURE and not (zone == PLAIN and block.is_links and block.tag != "h1")
         ]
+        # What stands on nearly every page is template, however little else the page has. A page with nothing else
+        # may be the host's only article, if the markup says so or the host is too small to tell.
+        sitewide = max(self.sitewide_share * host_pages, self.article_pages if zone == ARTICLE else self.sitewide_pages)
+        rarer = [(text, count) for text, count in content if count < max(sitewide, self.min_pages)]
+        if rarer or (zone != ARTICLE and host_pages >= self.article_pages):
+            content = rarer
         if not content:
             return ""
         # An article that the host publishes several times is no template: that must stand on twice as many pages
