@@ -273,6 +273,30 @@ def test_clean_up_waits_for_the_retention_and_spares_other_runs_files(lakehouse,
             later_run.storage.remove(path)
 
 
+def test_the_audit_measures_no_folder_by_itself_and_outlasts_the_files(table, rows, monkeypatch):
+    assert storage_usage(table).isEmpty()
+    days = ["a", "b c/[%+*", None]
+    table.append(rows(*enumerate(days)))
+    stale = {folder: table.storage.usage(folder)[1] for folder in table.folders().values()}
+    table.overwrite(table.read())
+    live_bytes = sum(table.storage.usage(folder)[1] for folder in table.folders().values())
+    monkeypatch.setattr(table.storage, "usage", None)
+    usage = storage_usage(table)
+    table.remove_replaced_files(timedelta(0))
+    assert_same_rows(usage.select("day", "live_files", "stale_files"), [(day, 1, 1) for day in days])
+    assert_same_rows(usage.select(F.explode("stale_folders"), "stale_bytes"), list(stale.items()))
+    assert_same_rows(usage.agg(F.sum("live_bytes")), [(live_bytes,)])
+
+
+def test_the_audit_counts_a_file_without_rows_but_no_success_marker(lakehouse, table, rows):
+    rows((1, "a")).write.saveAsTable(lakehouse.catalog_name("db.by_hand"))
+    by_hand = lakehouse.open("db.by_hand")
+    assert_same_rows(storage_usage(by_hand).select("live_files", "stale_files"), [(1, 0)])
+    for _ in range(2):
+        by_hand.overwrite(rows())
+    assert_same_rows(storage_usage(by_hand).select("live_files", "stale_files"), [(1, 1)])
+
+
 def test_a_failed_replacement_leaves_the_old_table(lakehouse, table, rows):
     table.append(rows((1, "a")))
     with pytest.raises(Exception, match="made-up failure"):
