@@ -14,6 +14,7 @@ import pytest
 
 from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sample_dir
+from weirhouse.sources.files import FileBroker
 from weirhouse.weather import dataset
 from weirhouse.weather.cli import jobs, main
 from weirhouse.weather.equivalents import SQL_FOLDER, equivalent_sql, with_views
@@ -63,6 +64,20 @@ def test_job_matches_its_sql(request, result_of, tables, job):
     assert_matches_sql(result_of(job, data_dir), data_dir, equivalent_sql(job))
 
 
+def test_next_offsets_follow_the_landed_rows_even_if_the_broker_takes_no_commit(spark, odd_dir, monkeypatch):
+    job, offered = "ingest_and_commit_offsets", []
+
+    def refuse(broker, subscription, landed):
+        offered.append(subscription.topic)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(FileBroker, "keeps_offsets", True)
+    monkeypatch.setattr(FileBroker, "acknowledge", refuse)
+    result = JOBS[job](spark, odd_dir).toArrow()
+    assert_matches_sql(result, odd_dir, equivalent_sql(job))
+    assert set(result["topic"].to_pylist()) <= set(offered)
+
+
 @pytest.mark.parametrize("job", ["silver_custom_merge", "station_history_merge", "upsert_crash_recovery"])
 def test_a_table_in_key_buckets_ends_up_with_the_same_rows(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(dataset, "key_buckets", lambda *_: 3)

@@ -15,9 +15,9 @@ from weirhouse.plans.control import BRONZE_LAYER, SILVER_LAYER, Layer
 from weirhouse.plans.lineage import table_name
 from weirhouse.plans.settings import bronze_settings
 from weirhouse.plans.validation import named_files
-from weirhouse.sources.broker import Subscription
+from weirhouse.sources.broker import Subscription, consumer_group
 from weirhouse.sources.envelope import DAY, TOPIC_PARTITION, to_bronze
-from weirhouse.sources.files import FileBroker, read_commit_log
+from weirhouse.sources.files import FileBroker
 from weirhouse.streaming.bronze import create_bronze_tables
 from weirhouse.streaming.groups import Outcome, run_module
 from weirhouse.tables.lakehouse import Lakehouse
@@ -47,21 +47,19 @@ def run_bronze_group(spark: SparkSession, data_dir: str, group_id: str = "1") ->
 
 
 def ingest_and_commit_offsets(spark: SparkSession, data_dir: str, group_id: str = "1") -> DataFrame:
-    """Drain a bronze group while committing offsets to the broker, as is done with Kafka after each batch.
+    """Drain a bronze group, and work out from what landed the offset at which each consumer group goes on.
 
-    Returns each partition's committed offset beside the rows and the last offset that bronze holds of it.
+    Returns it beside the rows and the last offset that bronze holds of the partition. It is the offset that a
+    stream from Kafka commits; archived topics have no consumer groups, so nothing is sent.
     """
     lakehouse = Lakehouse.scratch(spark)
-    lakehouse.storage.make_folder(commit_log := lakehouse.path("commits"))
-    started = _land_group(lakehouse, data_dir, group_id, commit_log=commit_log)
-    landed = (
-        _targets_of(lakehouse, started, "topic string, partition int, offset bigint")
-        .groupBy(*TOPIC_PARTITION)
-        .agg(F.count("*").alias("landed_rows"), F.max("offset").alias("last_landed_offset"))
+    started = _land_group(lakehouse, data_dir, group_id)
+    landed = _targets_of(lakehouse, started, "topic string, partition int, offset bigint")
+    return landed.groupBy(*TOPIC_PARTITION, consumer_group()).agg(
+        (F.max("offset") + 1).alias("committed_offset"),
+        F.count("*").alias("landed_rows"),
+        F.max("offset").alias("last_landed_offset"),
     )
-    commits = read_commit_log(spark, commit_log)
-    committed = commits.groupBy("consumer_group", *TOPIC_PARTITION).agg(F.max("next_offset").alias("committed_offset"))
-    return committed.join(landed, list(TOPIC_PARTITION), "full_outer")
 
 
 def run_silver_group(spark: SparkSession, data_dir: str, group_id: str = "1") -> DataFrame:
@@ -100,14 +98,14 @@ def _store_control(lakehouse: Lakehouse, data_dir: str, layer: Layer, group_id:
     return control.read().where(F.col("group_id") == group_id)
 
 
-def _land_group(lakehouse: Lakehouse, data_dir: str, group_id: str, **parameters: str) -> list[Outcome]:
+def _land_group(lakehouse: Lakehouse, data_dir: str, group_id: str) -> list[Outcome]:
     """Drain a bronze group from the archived topics, first cutting up files that exceed one of its caps."""
     settings = bronze_settings(_store_control(lakehouse, data_dir, BRONZE_LAYER, group_id))
     tightest_cap = settings.where("max_offsets > 0").agg(F.min("max_offsets")).first()[0]
     spark = lakehouse.spark
     archive = FileBroker(spark, dataset.files_of(spark, data_dir, "weather_messages", "forecast_messages"))
     topics = archive.fitting(Subscription(max_offsets=tightest_cap), lakehouse.path("topics"))
-    return _drain(lakehouse, "KafkaToBronze", group_id=group_id, topic_files=topics.path, **parameters)
+    return _drain(lakehouse, "KafkaToBronze", group_id=group_id, topic_files=topics.path)
 
 
 def _load_sources(lakehouse: Lakehouse, data_dir: str, silver_rows: DataFrame) -> None:
