@@ -11,6 +11,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, at, message, messages, rows_of
@@ -24,6 +25,7 @@ from weirhouse.sources.broker import Subscription
 from weirhouse.sources.envelope import ENVELOPE, to_bronze
 from weirhouse.sources.files import Backlog, FileBroker
 from weirhouse.sources.replay import ARRIVAL, Replay
+from weirhouse.storage import Storage
 from weirhouse.streaming.aftermath import Aftermath
 from weirhouse.streaming.alerts import AlertRule, ThresholdAlerts
 from weirhouse.streaming.bronze import BronzeStream, create_bronze_table
@@ -34,7 +36,7 @@ from weirhouse.streaming.quarantine import route_by_verdict, with_verdict
 from weirhouse.streaming.query import finish, start, trigger_arguments, wait
 from weirhouse.streaming.sessions import SessionTracker
 from weirhouse.streaming.silver import SilverStream
-from weirhouse.streaming.sinks import append_to
+from weirhouse.streaming.sinks import append_to, fan_out
 from weirhouse.tables.layout import batch_number
 from weirhouse.weather.drills import CrashOnce
 
@@ -213,6 +215,38 @@ def test_each_message_lands_in_silver_or_quarantine_despite_a_crash_between_them
     assert_same_rows(quarantine.read(), list(verdicts.items()))
 
 
+def test_a_fanned_out_batch_is_computed_once_and_read_in_splits_however_large_its_partitions(spark):
+    computed, per_task = spark.sparkContext.accumulator(0), []
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    def note_tasks(rows, _number):
+        per_task.append([count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())])
+
+    rows = spark.range(40_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS value")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "256k", "parquet.block.row.count.limit": "5000"}):
+        fan_out(note_tasks, note_tasks)(rows.mapInArrow(count_rows, rows.schema), 0)
+    assert computed.value == 40_000 and list(map(sum, per_task)) == [40_000, 40_000]
+    assert max(map(max, per_task)) <= 10_000
+
+
+def test_a_fanned_out_batch_leaves_no_files_whether_or_not_a_sink_fails(spark):
+    files = []
+
+    def note_files(rows, number):
+        files.extend(rows.inputFiles())
+        if number:
+            raise OSError("made-up outage")
+
+    fan_out(note_files)(spark.range(3), 0)
+    with pytest.raises(OSError):
+        fan_out(note_files)(spark.range(3), 1)
+    assert files and not any(Storage(spark, path).exists(path) for path in files)
+
+
 def test_rows_sent_through_a_connector_carry_their_load(spark, lakehouse, monkeypatch):
     loads = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: loads.append((options, writer._df.first())))
