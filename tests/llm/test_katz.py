@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import cProfile
 import functools
 import math
 from collections import Counter, defaultdict
@@ -21,6 +22,7 @@ from weirhouse.llm.katz.fitting import fit
 from weirhouse.llm.katz.forest import Forest, pack, unpack
 
 ROWS = [*odd_rows(), *((n, prose(n, n % 70, 3000)) for n in range(300)), *((400 + n, "Ta ko " * 40) for n in range(20))]
+PATHS = st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**50)] * 3))
 
 
 def tokens_of(text):
@@ -88,6 +90,38 @@ def test_a_forest_comes_back_from_its_columns(rows):
     assert list(zip(grown.trees()[read.parents[0][first]], read.words[0][first], read.words[1][second])) == rows
 
 
+@given(st.lists(st.lists(st.integers(0, 63).flatmap(lambda bits: st.integers(2**bits // 2, 2**bits - 1)))))
+def test_each_run_is_packed_as_plain_varints(runs):
+    def varint(value):
+        return bytes([value & 127 | 128]) + varint(value >> 7) if value > 127 else bytes([value])
+
+    values = [value for run in runs for value in run]
+    packed = pack(np.array(values, np.int64), np.cumsum([0, *map(len, runs)]))
+    assert packed.to_pylist() == [b"".join(map(varint, run)) for run in runs]
+    assert unpack(packed).tolist() == values
+
+
+@given(PATHS, PATHS)
+def test_paths_of_any_width_are_kept_in_order_and_found_again(stored, sought):
+    def grow(rows):
+        return Forest.grow(np.zeros(len(rows), np.int64), np.array(rows, np.int64).reshape(-1, 3).T)
+
+    (forest, leaves), (asked, _) = grow(stored), grow(sought)
+    assert [sorted(set(stored))[leaf] for leaf in leaves] == stored
+    for depth, found in enumerate(forest.find(asked), 1):
+        known, wanted = (sorted({path[:depth] for path in rows}) for rows in (stored, sought))
+        assert found.tolist() == [known.index(path) if path in known else -1 for path in wanted]
+
+
+def test_trigrams_of_a_large_vocabulary_are_put_in_order_with_two_sorts():
+    random = np.random.default_rng(0)
+    trees, paths = random.integers(10_000, size=10**6), random.integers(10**8, size=(3, 10**6))
+    with cProfile.Profile() as profile:
+        _, leaves = Forest.grow(trees, paths)
+    assert (leaves[np.lexsort([*paths[::-1], trees])] == np.arange(10**6)).all()
+    assert sum(call.callcount for call in profile.getstats() if "'sort' of 'numpy" in str(call.code)) == 2
+
+
 def test_discounts_are_good_turing_and_free_the_share_of_singletons():
     spectrum = {1: 138_741, 2: 25_413, 3: 10_531, 4: 5997, 5: 3565, 6: 2486}
     counts, discounts = np.arange(1, 8), Discounts(spectrum)

@@ -6,8 +6,11 @@ the n-grams that a task has for a partition, at about four bytes each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import ior
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +20,15 @@ from weirhouse.llm.arrays import bounds_of, distinct_and_inverse
 
 def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
     """Non-negative integers as varints, in one binary value or in one for each run between ``cuts``."""
-    widths = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+    bits = int(values.max(initial=0)).bit_length()
+    values, widths = values.astype(np.min_scalar_type((1 << bits) - 1)), np.ones(len(values), np.uint8)
+    for shift in range(7, bits, 7):
         widths += values >= 1 << shift
-    bounds = bounds_of(widths)
-    packed, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(values):
-        more = values > 127
-        packed[at] = values.astype(np.uint8) | more.view(np.uint8) << 7
-        longer = np.flatnonzero(more)
-        values, at = values[longer] >> 7, at[longer] + 1
+    bounds = np.zeros(len(values) + 1, np.int64)
+    bounds[1:] = widths
+    bounds.cumsum(out=bounds)
+    packed = np.empty(bounds[-1] + bits // 7, np.uint8)
+    _write_varints(packed, bounds[:-1], values)
     offsets = bounds[[0, -1] if cuts is None else cuts]
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
@@ -34,15 +36,85 @@ def pack(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.Array:
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers in all the values of a packed column."""
-    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-    at = np.flatnonzero(packed < 128)
-    values, unfinished = packed[at].astype(np.int64), np.arange(len(at))
-    while len(longer := np.flatnonzero(packed[at - 1] > 127)):
-        unfinished, at = unfinished[longer], at[longer] - 1
-        values[unfinished] = values[unfinished] << 7 | packed[at] & 127
+    padded = b"".join([*column.to_pylist(), bytes(3)])
+    packed = np.frombuffer(padded, np.uint8)[:-3]
+    is_start = np.ones(len(packed), bool)
+    np.less(packed[:-1], 128, out=is_start[1:])
+    return _read_varints(np.ndarray(len(packed), "<u4", padded, strides=1), np.flatnonzero(is_start))
+
+
+def _write_varints(packed: np.ndarray, starts: np.ndarray, values: np.ndarray) -> None:
+    """Later bytes go first. What a short value writes beyond its end is thus overwritten by the values after it."""
+    more = values > 127
+    if count := np.count_nonzero(more):
+        longer = np.flatnonzero(more) if 3 * count < len(values) else slice(None)
+        _write_varints(packed[1:], starts[longer], values[longer] >> 7)
+    packed[starts] = values.astype(np.uint8) | more.view(np.uint8) << 7
+
+
+def _read_varints(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Decode four bytes at a time. ``windows`` has the four bytes from each place on as one integer."""
+    groups = windows.take(starts)
+    stops = ~groups & 0x80808080
+    groups &= stops ^ stops - 1
+    groups = groups & 0x007F007F | (groups & 0x7F007F00) >> 1
+    values = (groups & 0x3FFF | groups >> 16 << 14).astype(np.int64)
+    if len(longer := np.flatnonzero(stops == 0)):
+        values[longer] |= _read_varints(windows[4:], starts[longer]) << 28
     return values
 
 
+def sorted_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Columns of non-negative integers with their rows in stable order, and the place that each row came from.
+
+    A radix sort whose digits span several columns, so that a trigram with its tree mostly takes two passes. A digit
+    is sorted in one integer with its row's place, which is far faster than ``argsort``.
+    """
+    places = np.arange(len(columns[0]))
+    bits, widths = len(places).bit_length(), [int(column.max(initial=1)).bit_length() for column in columns[::-1]]
+    digit_widths = [min(63 - bits, left) for left in range(sum(widths), 0, bits - 63)]
+    passes, digits = [], []
+    for width, tagged in zip(digit_widths, _recut(columns[::-1], widths, digit_widths)):
+        for earlier in passes:
+            tagged = tagged.take(earlier & (1 << bits) - 1)
+        # Numpy orders integers this short by counting.
+        counted = tagged.astype(np.uint16).argsort(kind="stable") if width <= 16 else None
+        tagged <<= bits
+        tagged |= places
+        if counted is None:
+            tagged.sort()
+        passes.append(tagged if counted is None else tagged.take(counted))
+    while passes:
+        tagged = passes.pop().take(places) if digits else passes.pop()
+        places = tagged & (1 << bits) - 1
+        tagged >>= bits
+        digits.insert(0, tagged)
+    return list(_recut(digits, digit_widths, widths))[::-1], places
+
+
+def _recut(fields: Sequence[np.ndarray], widths: list[int], new_widths: list[int]) -> Iterator[np.ndarray]:
+    """The bits of ``fields`` side by side, the least significant first, cut into new arrays of other widths."""
+    for low, high in pairwise(accumulate(new_widths, initial=0)):
+        parts = []
+        for field, (start, end) in zip(fields, pairwise(accumulate(widths, initial=0))):
+            if start < high and low < end:
+                part = field & (1 << high - start) - 1 if end > high else field
+                parts.append(part << start - low if start >= low else part >> low - start)
+        yield reduce(ior, parts)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return is_start
+
+
+def _run_numbers(is_start: np.ndarray) -> np.ndarray:
+    numbers = is_start.astype(np.int64)
+    numbers[:1] = 0
+    return numbers.cumsum(out=numbers)
+
+
 @dataclass(frozen=True)
 class Forest:
     """Tries of equal depth. A level has its nodes' parents and words, sorted; the first's parents are the trees."""
@@ -53,21 +125,31 @@ class Forest:
     @classmethod
     def grow(cls, trees: np.ndarray, paths: Sequence[np.ndarray]) -> tuple[Forest, np.ndarray]:
         """The forest with a path ``paths[0][i], paths[1][i], ...`` in tree ``trees[i]``, and the leaf of each path."""
-        forest, nodes = cls([], []), trees
-        for words in paths:
-            nodes = forest._add_level(nodes, words)
-        return forest, nodes
+        (nodes, *levels), order = sorted_rows([trees, *paths])
+        forest, is_new = cls([], []), _starts_run(nodes)
+        for words in levels:
+            is_new |= _starts_run(words)
+            firsts = np.flatnonzero(is_new)
+            forest.parents.append(nodes.take(firsts))
+            forest.words.append(words.take(firsts))
+            nodes = _run_numbers(is_new)
+        leaves = np.empty_like(nodes)
+        leaves[order] = nodes
+        return forest, leaves
 
     @classmethod
     def read(cls, rows: pa.Table | pa.RecordBatch, depth: int) -> Forest:
         """The inverse of :meth:`columns`, with the trees numbered by their row."""
         forest = cls([], [])
         for level in range(depth):
-            coded = unpack(rows[f"words_{level}"])
-            steps, is_first = coded >> 1, coded & 1
-            parents, totals = np.cumsum(is_first) - 1, np.cumsum(steps)
+            steps = unpack(rows[f"words_{level}"])
+            is_first = (steps.astype(np.uint8) & 1).view(bool)
+            steps >>= 1
+            parents, totals = _run_numbers(is_first), np.zeros(len(steps) + 1, np.int64)
+            words = steps.cumsum(out=totals[1:])
+            words -= totals.take(np.flatnonzero(is_first)).take(parents)
             forest.parents.append(parents)
-            forest.words.append(totals - (totals - steps)[np.flatnonzero(is_first)][parents])
+            forest.words.append(words)
         return forest
 
     def trees(self) -> np.ndarray:
@@ -78,8 +160,8 @@ class Forest:
         """A row per tree. A node is written as its word's step from the sibling before, and whether it has none."""
         columns = {}
         for level, (parents, words) in enumerate(zip(self.parents, self.words)):
-            is_first = np.diff(parents, prepend=-1) != 0
-            steps = np.where(is_first, words, np.diff(words, prepend=0))
+            is_first, steps = _starts_run(parents), words.astype(np.min_scalar_type(2 * int(words.max(initial=0))))
+            steps[1:] -= steps[:-1] * ~is_first[1:]
             columns[f"words_{level}"] = self.per_tree(level, steps << 1 | is_first)
         return columns
 
@@ -98,11 +180,8 @@ class Forest:
         """For each level and node of ``other``, the node with its path in this single tree, or -1."""
         found: list[np.ndarray] = []
         for level, words in enumerate(other.words):
-            radix = 1 + max(words.max(initial=0), self.words[level].max(initial=0))
-            keys = np.append(self.parents[level] * radix + self.words[level], np.iinfo(np.int64).max)
-            sought = found[-1][other.parents[level]] * radix + words if level else words
-            places = np.searchsorted(keys, sought)
-            found.append(np.where(keys[places] == sought, places, -1))
+            parents = found[-1].take(other.parents[level]) if level else np.zeros_like(words)
+            found.append(self._children(level, parents, words))
         return found
 
     def lineage(self, level: int, nodes: np.ndarray) -> list[np.ndarray]:
@@ -122,7 +201,18 @@ class Forest:
         self.words.append(keys & (1 << bits) - 1)
         return nodes
 
+    def _children(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The nodes with these parents and words, or -1. Most contexts have one child, which takes no search."""
+        own_parents, own_words = self.parents[level], self.words[level]
+        nodes = np.append(np.flatnonzero(_starts_run(own_parents)), -1).take(parents)
+        later = np.flatnonzero((np.append(own_words, -1).take(nodes) != words) & (nodes >= 0))
+        radix = 1 + max(words.max(initial=0), own_words.max(initial=0))
+        keys, sought = own_parents * radix + own_words, parents.take(later) * radix + words.take(later)
+        places = np.searchsorted(keys, sought)
+        nodes[later] = np.where(keys.take(places, mode="clip") == sought, places, -1)
+        return nodes
+
     def _cuts(self, level: int) -> np.ndarray:
         if level:
             return np.searchsorted(self.parents[level], self._cuts(level - 1))
-        return np.append(np.flatnonzero(np.diff(self.parents[0], prepend=-1)), len(self.parents[0]))
+        return np.append(np.flatnonzero(_starts_run(self.parents[0])), len(self.parents[0]))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from weirhouse.llm.arrays import ranges, scramble
+from weirhouse.llm.arrays import bounds_of, ranges, scramble
 from weirhouse.llm.katz.corpus import UNKNOWN
 from weirhouse.llm.katz.forest import Forest, unpack
 
@@ -32,27 +32,31 @@ class Layout:
     def paths(self, block: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
         """Each token of a block, the one before it, and so on. Before a text come unknown words and an end token."""
         tokens, lengths = unpack(block["tokens"]), block["lengths"][0].values.to_numpy()
-        place, paths = ranges(np.zeros_like(lengths), lengths), [tokens]
+        starts, paths = bounds_of(lengths)[:-1], [tokens]
         for back in range(1, self.order):
-            paths.append(np.where(place >= back - 1, np.roll(tokens, back), UNKNOWN))
+            paths.append(np.roll(tokens, back))
+            paths[back][ranges(starts, np.minimum(lengths, back - 1))] = UNKNOWN
         return paths
 
     def deal(self, paths: Sequence[np.ndarray]) -> tuple[Forest, np.ndarray]:
         """The distinct paths in one tree per shard, and the leaf of each path."""
         keys = scramble(paths[0].view(np.uint64))
-        undecided = np.arange(len(keys))
-        for later, earlier in zip(paths, paths[1:]):
-            undecided = undecided[later[undecided] < self.frequent]
-            keys[undecided] = scramble(keys[undecided] + earlier[undecided].view(np.uint64))
+        undecided = np.flatnonzero(paths[0] < self.frequent)
+        for earlier in paths[1:]:
+            words = earlier.take(undecided)
+            keys[undecided] = scramble(keys.take(undecided) + words.view(np.uint64))
+            undecided = undecided.compress(words < self.frequent)
         return Forest.grow((keys % self.shards).view(np.int64), paths)
 
     def cells(self, forest: Forest) -> list[np.ndarray]:
         """For each level and node, its cell if it is common and otherwise -1."""
         cells: list[np.ndarray] = []
         for level, words in enumerate(forest.words):
-            above = cells[-1][forest.parents[level]] if level else 0
-            is_common = (above >= 0) & (words < self.frequent) & (level < self.order - 1)
-            cells.append(np.where(is_common, above * self.frequent + words, -1))
+            cells.append(np.full(len(words), -1))
+            if level < self.order - 1:
+                nodes = np.flatnonzero(words < self.frequent)
+                above = cells[level - 1].take(forest.parents[level].take(nodes)) if level else 0
+                cells[level][nodes] = np.maximum(above * self.frequent + words.take(nodes), -1)
         return cells
 
     def dense(self, rows: pa.Table, column: str) -> list[np.ndarray]:
@@ -66,7 +70,9 @@ class Layout:
 
 def with_common(values: np.ndarray, cells: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The ``values`` of a level's nodes, with those of the common ones taken from their cells."""
-    return np.where(cells >= 0, common[cells], values)
+    nodes, merged = np.flatnonzero(cells >= 0), values.copy()
+    merged[nodes] = common.take(cells.take(nodes))
+    return merged
 
 
 def binary_columns(name: str, levels: range) -> str:

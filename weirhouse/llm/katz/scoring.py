@@ -33,21 +33,25 @@ class Summary:
 
     def evaluate(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """The scores of a block's documents."""
-        counts, backoffs = self._per_token(block, replies.sort_by("shard"))
+        nodes, counts, backoffs = self._look_up(block, replies.sort_by("shard"))
         tokens, words = self.frequencies.tokens, self.frequencies.words
         unknown = self.discounts[0].freed(self.frequencies.counts) @ words / (UNIT * tokens) if tokens else 1
 
-        def log_probability(level: int) -> np.ndarray:
-            """Of each token given the ``level`` tokens before, which the previous token has looked up."""
-            seen = np.flatnonzero(counts[level])
+        def log_probability(level: int, places: np.ndarray) -> np.ndarray:
+            """Of some tokens given the ``level`` tokens before, which the previous token has looked up."""
+            own, result = counts[level].take(nodes[level].take(places)), np.empty(len(places))
+            seen, unseen = np.flatnonzero(own > 0), np.flatnonzero(own == 0)
             if level:
-                result = log_probability(level - 1) + log_weights(np.roll(backoffs[level - 1], 1))
-                context_counts = counts[level - 1][seen - 1]
+                contexts = nodes[level - 1].take(places - 1)
+                weights = log_weights(backoffs[level - 1].take(contexts[unseen]))
+                result[unseen] = log_probability(level - 1, places[unseen]) + weights
+                context_counts = counts[level - 1].take(contexts[seen])
             else:
-                result, context_counts = np.full(len(counts[0]), math.log10(unknown)), tokens
-            result[seen] = np.log10(self.discounts[level].kept(counts[level][seen]) / (UNIT * context_counts))
+                result[unseen], context_counts = math.log10(unknown), tokens
+            result[seen] = np.log10(self.discounts[level].kept(own[seen]) / (UNIT * context_counts))
             return result
 
+        unigram_scores = np.log10((counts[0] + 0.5) / (tokens + 0.5 * (words.sum() + 1)))
         lengths = block["lengths"][0].values
         per_document = partial(np.add.reduceat, indices=bounds_of(lengths.to_numpy())[:-1])
         return pa.table(
@@ -55,22 +59,21 @@ class Summary:
                 "doc_id": block["doc_ids"][0].values,
                 "is_training": block["is_training"][0].values,
                 "n_tokens": lengths,
-                "n_known": per_document(np.sign(counts[0])),
-                "unigram_score": per_document(np.log10((counts[0] + 0.5) / (tokens + 0.5 * (words.sum() + 1)))),
-                "score": per_document(log_probability(self.layout.order - 1)),
+                "n_known": per_document(np.sign(counts[0]).take(nodes[0])),
+                "unigram_score": per_document(unigram_scores.take(nodes[0])),
+                "score": per_document(log_probability(self.layout.order - 1, np.arange(len(nodes[0])))),
             }
         )
 
-    def _per_token(self, block: pa.Table, replies: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """For each level, the count and the back-off weight of the n-gram that ends at each token."""
+    def _look_up(self, block: pa.Table, replies: pa.Table) -> tuple[list[np.ndarray], ...]:
+        """For each level, the node of the n-gram that ends at each token, and the nodes' counts and weights."""
         last = self.layout.order - 1
         forest, leaves = self.layout.deal(self.layout.paths(block))
         cells, lineage = self.layout.cells(forest), forest.lineage(last, leaves)
         counts = [self.frequencies.of(forest.words[0]), *(unpack(replies[f"counts_{n + 1}"]) for n in range(last))]
         counts = [*map(with_common, counts, cells, self.common_counts), counts[last]]
         backoffs = [unpack(replies[f"backoffs_{n}"]) for n in range(last)]
-        backoffs = map(with_common, backoffs, cells, self.common_backoffs)
-        return list(map(np.take, counts, lineage)), list(map(np.take, backoffs, lineage))
+        return lineage, counts, list(map(with_common, backoffs, cells, self.common_backoffs))
 
 
 @dataclass(frozen=True)
