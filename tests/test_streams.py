@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import time
 from collections import Counter
 from dataclasses import replace
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, at, message, messages, rows_of
-from weirhouse.frames import small_table
+from weirhouse.frames import cached, small_table
 from weirhouse.functions.clock import utc_day
 from weirhouse.plans.settings import DRAIN
 from weirhouse.plans.spec import Spec
@@ -307,6 +308,38 @@ def test_aftermath_matches_across_batches_and_forgets_old_rows(spark, lakehouse)
     assert join.state.read().count() == 1
 
 
+def test_aftermath_finds_the_rows_near_triggers_once_per_batch(spark, lakehouse):
+    columns = "key string, time timestamp, wind int, is_trigger boolean"
+    events = small_table(spark, [("a", at(), None, True), ("a", at(hours=9), 1, False)], columns)
+    join = Aftermath(lakehouse, "silver.after", events.schema, key="key", time="time", measure="wind", span=HOUR)
+    with cached(join.advance(events)) as advanced:
+        finished, _ = join.split(advanced, 0)
+        plan = finished._jdf.queryExecution().optimizedPlan()
+        assert plan.collectLeaves().size() <= 3 and "Join" not in plan.toString()
+
+
+def test_aftermath_agrees_with_pairing_on_copies_nulls_and_a_busy_key(spark, lakehouse):
+    rng, keys = random.Random(3), ["hot"] * 5 + ["a", "b", "", None]
+    events = [
+        (n, rng.choice(keys), at(minutes=5 * rng.randrange(200)), rng.choice([None, *range(9)]), rng.random() < 0.1)
+        for n in range(600)
+    ]
+    timeless = [(-1, "hot", None, None, True), (-2, "hot", None, 99, False)]
+    early, late = ([row for row in events if (row[2] < at(hours=8)) == is_early] for is_early in (True, False))
+    columns = "number int, key string, time timestamp, wind int, is_trigger boolean"
+    batches = [small_table(spark, rows, columns) for rows in (2 * early + timeless, [], late + late[::3])]
+    join = Aftermath(lakehouse, "silver.after", batches[0].schema, key="key", time="time", measure="wind", span=HOUR)
+    feed(lakehouse, join, *batches)
+
+    def figures(key, time):
+        readings = [row for row in events if not row[4] and key is not None]
+        winds = [wind for _, k, t, wind, _ in readings if k == key and time <= t < time + HOUR]
+        return len(winds), max((wind for wind in winds if wind is not None), default=None)
+
+    expected = [(n, key, time, *figures(key, time)) for n, key, time, _, is_trigger in events if is_trigger]
+    assert_same_rows(join.results(), expected)
+
+
 def test_late_versions_split_and_join_periods(spark, lakehouse):
     versions = [
         [(1, 0, "up", 1), (1, 20, "up", 2), (2, 0, "up", 3), (2, 9, None, 4)],

stream_alert_readings_join: find rows near warnings once

Symptom: Every micro-batch was scanned eight times and shuffled whole four times.
Evidence: The trailing aggregate reads its input three times, and each read repeated the semi-join that picks the rows near a warning; on 1.38 million messages the plans held 16 cache scans and 9 joins.
Fix: Aftermath marks those rows with one window before the batch is cached, so the later passes only filter on the mark.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 845 s, shuffle 1.73 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.45 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2795 -> 2302 s, shuffle 10.56 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 20.81 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 745 -> 784 s, shuffle 1.74 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.45 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,13 +47,14 @@ class Aftermath(StatefulSink):
 
     def results(self) -> DataFrame:
         """Every trigger so far with ``readings`` and ``peak``; the figures of the newest may still grow."""
-        return self.output.read().unionByName(self._figures(self.state.read()))
+        return self.output.read().unionByName(self._figures(self.advance(self.state.read())))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return batch.where(F.col("is_trigger") | F.col(self._key).isNotNull())
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("is_new").distinct()
+        # The figures take several passes over these rows, so they are marked before they are cached.
+        return self._near_triggers(rows.drop("is_new").distinct())
 
     def split(self, advanced: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
         time = F.unix_micros(self._time)
@@ -71,7 +72,7 @@ class Aftermath(StatefulSink):
             "peak": Fold.max(F.when(is_reading, F.col(self._measure))),
         }
         ahead = with_running(
-            self._near_triggers(events),
+            events.where("_is_near").drop("_is_near"),
             [self._key],
             -F.unix_micros(self._time),
             self._span // _BLOCKS_PER_SPAN,
@@ -81,8 +82,12 @@ class Aftermath(StatefulSink):
         return ahead.where("is_trigger").drop("is_trigger", self._measure)
 
     def _near_triggers(self, events: DataFrame) -> DataFrame:
-        """Spare the sorting of readings whose key has no trigger in their own span-long slot or the one before."""
+        """Add ``_is_near``: whether a row's key has a trigger in the row's own span-long slot or the one before.
+
+        No other row can count. A trigger is copied into the following slot just to mark the rows there.
+        """
         slot = floor_to(F.unix_micros(self._time), self._span)
-        own, following = (F.xxhash64(self._key, start) for start in (slot, slot + self._span))
-        covered = events.where("is_trigger").select(F.explode(F.array(own, following)).alias("_covered")).distinct()
-        return events.join(covered, own == F.col("_covered"), "left_semi")
+        reached = F.when(F.col("is_trigger"), F.array(slot, slot + self._span)).otherwise(F.array(slot))
+        placed = events.withColumn("_slot", F.explode(reached))
+        marked = placed.withColumn("_is_near", F.bool_or("is_trigger").over(Window.partitionBy("_slot", self._key)))
+        return marked.where(F.col("_slot") == slot).drop("_slot")
