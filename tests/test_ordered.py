@@ -78,6 +78,28 @@ def test_as_of_join(spark):
     assert_same_rows(joined.select("number", "latest.rank"), [(n, best_rank(key, time)) for key, time, n in left])
 
 
+@pytest.mark.parametrize(("distinct", "flood"), [(False, 0), (True, 0), (True, 3000)])
+def test_as_of_join_on_copies_ties_and_nulls(spark, distinct, flood):
+    rng, times = random.Random(4), [None, *(at(minutes=minute) for minute in range(-90, 300, 30))]
+    left = [(rng.choice(KEYS), rng.choice(times), rng.choice([None, 1, 2])) for _ in range(400)]
+    left += [("hot", at(), number % 3) for number in range(flood)] + [(None, None, None)] * flood
+    right = [(rng.choice(KEYS), rng.choice(times), rank, rng.choice([None, -rank])) for rank in range(40)]
+    lefts = small_table(spark, left, "key string, time timestamp, number int")
+    rights = small_table(spark, 2 * right, "key string, time timestamp, rank int, value int")
+
+    def join(one, other):
+        return as_of_join(one, other, ["key"], "time", "latest", rank_only=["rank"], distinct=distinct)
+
+    def latest(key, time):
+        earlier = [rest for k, *rest in right if key is not None and k == key and time and rest[0] and rest[0] <= time]
+        return max(earlier)[::2] if earlier else (None, None)
+
+    expected = [(*row, *latest(*row[:2])) for row in (set(left) if distinct else left)]
+    assert_same_rows(join(lefts, rights).select(*lefts.columns, "latest.*"), expected)
+    assert_same_rows(join(lefts, rights.limit(0)), [(*row[:3], None) for row in expected])
+    assert join(lefts.limit(0), rights).isEmpty()
+
+
 @pytest.mark.parametrize(("block_minutes", "pause_minutes"), [(1, 4), (7, None), (60, 4)])
 def test_collapse_runs(spark, block_minutes, pause_minutes):
     points = random_points(block_minutes, 700, ["sun"] * 6 + ["rain", None])

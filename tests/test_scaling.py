@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import at, message, messages, sample_dir
 from weirhouse.frames import measured
 from weirhouse.operators.merge import MergeRule, inserted_rows, surviving_rows
-from weirhouse.operators.ordered import Fold, with_running
+from weirhouse.operators.ordered import Fold, as_of_join, with_running
 from weirhouse.session import overridden
 from weirhouse.sources.envelope import DAY, IDENTITY, to_bronze
 from weirhouse.weather import dataset, forecasts, health, merges, refine, reports, series
@@ -86,6 +86,18 @@ def test_a_key_with_all_the_rows_is_spread_over_the_tasks(spark):
     assert max(count for _, count in tasks) < 25_000
 
 
+def test_readings_are_shuffled_once_to_meet_their_forecasts(spark, plan_of, tables):
+    plan = plan_of(forecasts.reading_latest_forecast(spark, tables))
+    offset = re.search(r"AdaptiveSparkPlan\nOutput .*? (offset#\d+)L", plan)[1]
+    assert len(re.findall(rf"Exchange\nInput .*{offset}L", plan)) == 1
+
+
+def test_a_flood_of_copies_is_dropped_before_an_as_of_join_sorts(spark, plan_of):
+    left = spark.range(5000).selectExpr("'hot' AS key", "timestamp_seconds(id div 4999) AS time", "id div 4999 AS copy")
+    joined = as_of_join(left, left.select("key", "time"), ["key"], "time", "latest", distinct=True)
+    assert re.search(r"HashAggregate\n.*\nKeys .*copy#", plan_of(joined)) and joined.count() == 2
+
+
 def test_a_sink_filter_prunes_the_partitions_that_a_merge_searches(spark, lakehouse, plan_of):
     rows = to_bronze(messages(spark, message(1), message(2, timestamp=at(days=9))))
     target = lakehouse.replace("db.target", rows, [DAY]).read()

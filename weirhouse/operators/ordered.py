reading_latest_forecast: shuffle the readings once

Symptom: Matching readings to forecasts wrote 126 MB and read 168 MB of shuffle for 0.06 GB of input.
Evidence: The readings were shuffled to drop copies, read back twice, then shuffled again for the join, which also carried each time twice and forecast columns that only break ties.
Fix: as_of_join drops copies in its own sort and moves only the columns it needs; a message repeated often enough to overload a task is still deduplicated first.
Effect: at 1 GB of input CPU 494 -> 452 s, shuffle 1.53 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.47 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1755 -> 1411 s, shuffle 9.29 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.80 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 450 -> 434 s, shuffle 1.53 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.47 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.clock import floor_to, micros
-from weirhouse.operators.skew import time_block
+from weirhouse.operators.skew import hot_values, time_block
 
 
 @dataclass(frozen=True)
@@ -63,11 +63,15 @@ def with_running(
     block_width: int,
     folds: Mapping[str, Fold],
     ties: Sequence[str] = (),
+    *,
+    drop_ties: bool = False,
 ) -> DataFrame:
     """Add one column per fold, taken per key in ascending order of the integer ``position``, then ``ties``.
 
     Negate the position to look ahead instead of back. Rows at one position share a task, so
-    aggregate exact copies away first. ``rows`` is read more than once.
+    aggregate exact copies away first if there can be very many. ``rows`` is read more than once.
+
+    With ``drop_ties`` only the first of the rows that still tie is returned, though the folds take in all of them.
     """
     reaches = {fold.reach for fold in folds.values() if fold.reach is not None}
     if any(reach % block_width or reach < 2 * block_width for reach in reaches):
@@ -92,6 +96,9 @@ def with_running(
         return fold.combine(fold.aggregate(name).over(head), fold.aggregate(f"_far_{name}").over(tail))
 
     folded = blocks.withColumns({name: result(name, fold) for name, fold in folds.items()})
+    if drop_ties:
+        folded = folded.withColumn("_is_first", F.rank().over(forwards) == F.row_number().over(forwards))
+        folded = folded.where("_is_first")
     return folded.where("_is_input").select(*(name for name in rows.columns if name not in folds), *folds)
 
 
@@ -102,21 +109,43 @@ def as_of_join(
     time: str,
     name: str,
     block: timedelta | None = None,
+    *,
+    rank_only: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Attach to each left row, as the struct ``name``, the latest right row of its key at or before its time.
 
-    Right rows of equal time are ranked by their remaining columns in order, greatest first. Null keys and
-    null times match nothing. No pairs of rows are formed.
+    Right rows of equal time are ranked by their remaining columns in order, greatest first; those in ``rank_only``
+    are then left out of the struct. Null keys and null times match nothing. No pairs of rows are formed.
+
+    With ``distinct``, equal left rows are returned once. They meet in the join's own sort, which spares the
+    shuffle that ``left.distinct()`` would take. The keys and times of ``left`` are read more than once.
     """
-    block = block or time_block(left.sparkSession)
+    width = micros(block or time_block(left.sparkSession))
     details = [column for column in right.columns if column not in (*keys, time)]
-    best = F.max(F.struct(time, *details)).alias(name)
-    candidates = right.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(best)
+    best = F.max(F.struct(time, *details))
+    attached = F.struct(*(best[column].alias(column) for column in (time, *details) if column not in rank_only))
+    candidates = right.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(attached.alias(name))
+
+    order = [time, "_is_left"]
+    if distinct:
+        left = _without_floods(left, [*keys, time])
+        order += [column for column in left.columns if column not in (*keys, time)]
     both = left.withColumn("_is_left", F.lit(True)).unionByName(candidates, allowMissingColumns=True)
-    matched = with_running(both, keys, F.unix_micros(time), micros(block), {name: Fold.max(F.col(name))}, ["_is_left"])
+    # The time itself orders a block, so the position need not carry it through the shuffle a second time.
+    block_start = floor_to(F.unix_micros(time), width)
+    matched = with_running(both, keys, block_start, width, {name: Fold.max(F.col(name))}, order, drop_ties=distinct)
     return matched.where("_is_left").drop("_is_left")
 
 
+def _without_floods(rows: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Drop the copies at any ``place`` that holds so many rows that they would overload its task."""
+    hashed = F.xxhash64(*place)
+    if not (flooded := hot_values(rows, hashed)):
+        return rows
+    return rows.where(~hashed.isin(flooded)).union(rows.where(hashed.isin(flooded)).distinct())
+
+
 def _inherited(placed: DataFrame, keys: Sequence[str], block_width: int, folds: Mapping[str, Fold]) -> DataFrame:
     """One row per block with the totals of the whole blocks before it. Lacking a position, it sorts first."""
     summaries = placed.groupBy(*keys, "_block").agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))

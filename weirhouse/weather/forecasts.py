@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.clock import utc_day
 from weirhouse.operators.ordered import as_of_join
-from weirhouse.sources.envelope import IDENTITY
+from weirhouse.sources.envelope import IDENTITY, TOPIC_PARTITION
 from weirhouse.weather.dataset import load
 from weirhouse.weather.fields import measure, with_data, with_reading_fields
 
@@ -41,10 +41,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading message with the most recent forecast message for its key at that moment."""
-    readings = load(spark, data_dir, "weather_messages").select(*IDENTITY, "key", "timestamp").distinct()
+    readings = load(spark, data_dir, "weather_messages").select(*IDENTITY, "key", "timestamp")
     forecasts = with_data(load(spark, data_dir, "forecast_messages"), "model: string")
     ranked = forecasts.select("key", "timestamp", "offset", "partition", "topic", "data.model")
-    return as_of_join(readings, ranked, ["key"], "timestamp", "forecast").selectExpr(
+    matched = as_of_join(readings, ranked, ["key"], "timestamp", "forecast", rank_only=TOPIC_PARTITION, distinct=True)
+    return matched.selectExpr(
         *IDENTITY,
         "timestamp",
         "forecast.offset AS forecast_offset",
