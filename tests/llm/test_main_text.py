@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -10,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_same_rows
 from weirhouse.frames import small_table
+from weirhouse.llm import html_blocks
 from weirhouse.llm.html_blocks import blocks_of
 from weirhouse.llm.main_text import Extraction, extract_main_text
 from weirhouse.llm.suffix_array import sharing_streams, suffix_array
@@ -64,6 +68,26 @@ def test_markup_alone_decides_on_a_single_page(html, text):
     assert main_texts(html) == [text]
 
 
+def test_repeated_and_bare_tags_are_not_analysed_each_time():
+    with (
+        patch.object(html_blocks, "_DESCRIPTIVE", wraps=html_blocks._DESCRIPTIVE) as names,
+        patch.object(HTMLParser, "parse_starttag", autospec=True, side_effect=HTMLParser.parse_starttag) as in_full,
+    ):
+        blocks = blocks_of('<div class="entry"><p>one <b>two</b></p></div>' * 100)
+    assert [block.text for block in blocks] == ["one two"] * 100
+    assert names.sub.call_count <= 3 and in_full.call_count == 100
+
+
+MARKUP = "<p>|</p>|<P>|<p/>|</p >|<li>|<a>|<a href>|</a>|<br>|<nav>|<script>|</script>|<title>|<!--|-->|<|>|<i id='|x| "
+
+
+@given(st.lists(st.sampled_from(MARKUP.split("|"))).map("".join))
+def test_bare_tags_are_read_as_the_full_parser_reads_them(html):
+    with patch.object(html_blocks, "_ORDINARY", frozenset()):
+        expected = blocks_of(html)
+    assert blocks_of(html) == expected
+
+
 def test_a_notice_in_every_article_goes_but_a_quotation_in_some_stays():
     stories = [[*paragraphs(seed), *[prose(77, 60)] * (seed < 4)] for seed in range(10)]
     pages = [f"<article><p>{'<p>'.join(story)}<p>{NOTICE}</article>" for story in stories]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,6 +25,9 @@ _BLOCKS = _HEADINGS | frozenset(
 # Elements whose end tag may be left out, and the elements that then end them. Any block ends a paragraph.
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+# Common elements whose content is ordinary markup. Without attributes, their tags need no parsing beyond the name.
+_ORDINARY = _BLOCKS | frozenset("a b br code em i span strong".split())
+_BARE_TAG = re.compile(r"</?([a-z0-9]+)>")
 
 # The elements, ARIA roles and words in classes and ids by which pages commonly mark furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -57,6 +61,24 @@ class _Element(NamedTuple):
     is_link: bool = False
 
 
+class _Hints(NamedTuple):
+    """All that an element's attributes say about its part in the page. ``names`` are its classes and its id."""
+
+    names: str = ""
+    role: str | None = None
+    is_hidden: bool = False
+    has_href: bool = False
+
+    @classmethod
+    def of(cls, attributes: dict[str, str | None]) -> _Hints:
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        return cls(names, attributes.get("role"), is_hidden, "href" in attributes)
+
+
+_NO_HINTS = _Hints()
+
+
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded. Any text is accepted as HTML."""
     reader = _BlockReader()
@@ -70,9 +92,25 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_counts = [_Element("")], Counter()
+        self._open, self._open_counts = [_Element("")], defaultdict(int)
         self._pieces: list[str] = []
-        self._characters_by_zone, self._linked_characters = Counter(), 0
+        self._characters_by_zone, self._linked_characters = defaultdict(int), 0
+
+    def parse_starttag(self, i: int) -> int:
+        if (bare := _BARE_TAG.match(self.rawdata, i)) and bare[1] in _ORDINARY:
+            self.handle_starttag(bare[1], [])
+            return bare.end()
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        if (bare := _BARE_TAG.match(self.rawdata, i)) and bare[1] in _ORDINARY:
+            self.handle_endtag(bare[1])
+            return bare.end()
+        return super().parse_endtag(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines and columns, which nothing here reports."""
+        return j
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -82,7 +120,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            self._open.append(_opened(tag, dict(attrs), self._open[-1]))
+            self._open.append(_opened(tag, _Hints.of(dict(attrs)) if attrs else _NO_HINTS, self._open[-1]))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,8 +138,9 @@ class _BlockReader(HTMLParser):
         element = self._open[-1]
         if element.is_visible:
             self._pieces.append(data)
-            self._characters_by_zone[element.zone] += len(data.strip())
-            self._linked_characters += element.is_link * len(data.strip())
+            characters = len(data.strip())
+            self._characters_by_zone[element.zone] += characters
+            self._linked_characters += element.is_link * characters
 
     def close(self) -> None:
         super().close()
@@ -112,15 +151,16 @@ class _BlockReader(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             zone = max(self._characters_by_zone, key=self._characters_by_zone.get)
-            is_links = 2 * self._linked_characters > self._characters_by_zone.total()
+            is_links = 2 * self._linked_characters > sum(self._characters_by_zone.values())
             self.blocks.append(Block(text, self._open[-1].block_tag, zone, is_links))
-        self._pieces, self._characters_by_zone, self._linked_characters = [], Counter(), 0
+        self._pieces, self._characters_by_zone, self._linked_characters = [], defaultdict(int), 0
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    names = _DESCRIPTIVE.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower())
+@functools.lru_cache(maxsize=1024)
+def _opened(tag: str, hints: _Hints, parent: _Element) -> _Element:
+    """The element that a start tag opens. Pages repeat the same few kinds, so recent answers are remembered."""
+    names, role = _DESCRIPTIVE.sub("", hints.names.lower()), hints.role
     marks = set() if tag in ("html", "body", "main") else _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
-    role = attributes.get("role")
     marks |= (_FURNITURE_TAGS & {tag}) | (_FURNITURE_ROLES & {role})
 
     zone, heading_zone = parent.heading_zone if tag in _HEADINGS else parent.zone, parent.heading_zone
@@ -133,7 +173,6 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
     elif zone != FURNITURE and (tag == "article" or role == "article"):
         zone = heading_zone = ARTICLE
 
-    is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    is_visible = parent.is_visible and tag not in _INVISIBLE and not is_hidden
-    is_link = parent.is_link or (tag == "a" and "href" in attributes)
+    is_visible = parent.is_visible and tag not in _INVISIBLE and not hints.is_hidden
+    is_link = parent.is_link or (tag == "a" and hints.has_href)
     return _Element(tag, tag if tag in _BLOCKS else parent.block_tag, zone, heading_zone, is_visible, is_link)
