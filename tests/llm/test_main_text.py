@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_same_rows
 from weirhouse.frames import small_table
-from weirhouse.llm import html_blocks
+from weirhouse.llm import html_blocks, main_text
 from weirhouse.llm.html_blocks import blocks_of
 from weirhouse.llm.main_text import Extraction, extract_main_text
 from weirhouse.llm.suffix_array import sharing_streams, suffix_array
@@ -154,3 +154,17 @@ def test_sharding_changes_no_text(spark, extraction):
     draws = np.random.default_rng(0).random((800, 40)) < np.linspace(0.005, 0.08, 40)
     pages = ["".join(f"<p>{prose(int(seed), 5 + int(seed) % 20)}" for seed in np.flatnonzero(row)) for row in draws]
     assert texts_of_one_host(spark, pages, extraction) == main_texts(*pages)
+
+
+def test_shards_that_have_reported_the_whole_template_do_not_count_again(spark):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted_pages(shard, notes):
+        # This runs on a worker, whose own copy of the module is not patched.
+        readings.add(1)
+        return main_text._counted_pages(shard, notes)
+
+    with patch.object(main_text, "_counted_pages", counted_pages):
+        texts = texts_of_one_host(spark, map(unmarked_page, range(600)), Extraction(shard_pages=200))
+    assert texts == ["\n\n".join(paragraphs(seed)) for seed in range(600)]
+    assert readings.value == 3

@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -34,7 +34,7 @@ Page = tuple[Block, ...]
 
 _TEXTS = "page_id long, url string, text string"
 _PRINTS = "host string, shards long, shard long, fingerprint binary"
-_COUNTS = "host string, shards long, host_pages long, run long, sharers long"
+_COUNTS = "host string, shards long, shard long, host_pages long, shard_pages long, run long, sharers long"
 _RUN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -177,20 +177,22 @@ def extract_main_text(pages: DataFrame, extraction: Extraction = Extraction()) -
 def _sharded_texts(sharded: DataFrame, extraction: Extraction) -> DataFrame:
     """The texts of large hosts, as one suffix array over each whole host would leave them.
 
-    A count under half of ``min_share`` decides nothing, not even when doubled for a republished article. A run
-    that reaches that half gets under a quarter from the shards in which it stays under a quarter, and so a quarter
-    or more from the others. Their reports thus name every run that matters, and all shards then count just these,
-    single occurrences included. The number of such runs follows the length of a page, not the size of the host.
+    A count under half of ``min_share`` decides nothing, not even when doubled for a republished article. Each shard
+    reports the runs that reach a quarter of that share among its own pages, and so stays under a quarter on all
+    others. That bounds every run's total, and only the runs that may reach the half are counted exactly: a shard
+    that has not reported them all counts again, single occurrences included. The number of such runs follows the
+    length of a page, not the size of the host.
     """
-    quarter, min_run = extraction.min_share / 4, extraction.min_run
+    half, quarter, min_run = extraction.min_share / 2, extraction.min_share / 4, extraction.min_run
     prints_schema, counts_schema = arrow_schema(_PRINTS), arrow_schema(_COUNTS)
 
     def identify(shard: pa.Table) -> pa.Table:
         return pa.table([shard["host"], shard["shards"], shard["shard"], _fingerprints(shard)], schema=prints_schema)
 
     def counts(shard: pa.Table, notes: pa.Table, runs: np.ndarray, sharers: np.ndarray) -> pa.Table:
-        host = shard["host"][0], shard["shards"][0], notes["host_pages"].drop_null()[0]
-        return pa.table([*(pa.repeat(value, len(runs)) for value in host), runs, sharers], schema=counts_schema)
+        origin = [shard[name][0] for name in ("host", "shards", "shard")]
+        origin += notes["host_pages"].drop_null()[0], len(notes["fingerprint"].drop_null())
+        return pa.table([*(pa.repeat(value, len(runs)) for value in origin), runs, sharers], schema=counts_schema)
 
     def nominate(shard: pa.Table, notes: pa.Table) -> pa.Table:
         if not (pages := _counted_pages(shard, notes)):
@@ -203,7 +205,9 @@ def _sharded_texts(sharded: DataFrame, extraction: Extraction) -> DataFrame:
         return counts(shard, notes, runs, sharers[is_frequent][firsts])
 
     def recount(shard: pa.Table, notes: pa.Table) -> pa.Table:
-        runs = np.sort(notes["run"].drop_null().to_numpy())
+        runs, reported = np.unique(notes["run"].drop_null().to_numpy()), notes.select(["run", "sharers"]).drop_null()
+        if len(reported) == len(runs) > 0:
+            return counts(shard, notes, reported["run"].to_numpy(), reported["sharers"].to_numpy())
         if not len(runs) or not (pages := _counted_pages(shard, notes)):
             return counts_schema.empty_table()
         tokens = _Tokens.of(pages)
@@ -225,21 +229,34 @@ def _sharded_texts(sharded: DataFrame, extraction: Extraction) -> DataFrame:
         stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), notes)
         return pages.cogroup(stacked.toDF(*stacked.columns).groupBy("host", "shard")).applyInArrow(work, schema)
 
+    def shortlisted(reports: DataFrame) -> DataFrame:
+        per_run = Window.partitionBy("host", "run")
+        most = F.sum("sharers").over(per_run) + quarter * (F.col("host_pages") - F.sum("shard_pages").over(per_run))
+        bounded = reports.withColumns({"most": most, "first": F.min("shard").over(per_run), "reporter": F.col("shard")})
+        # Every count returns to its own shard, and the first one also names the run to all the others.
+        receivers = F.when(F.col("reporter") == F.col("first"), _all_shards()).otherwise(F.array("reporter"))
+        sent = bounded.where(F.col("most") >= half * F.col("host_pages")).withColumn("shard", F.explode(receivers))
+        return sent.selectExpr("host", "shard", "host_pages", "run", "if(shard = reporter, sharers, NULL) AS sharers")
+
     def summed(reports: DataFrame) -> DataFrame:
         totals = reports.groupBy("host", "shards", "host_pages", "run").agg(F.sum("sharers").alias("sharers"))
-        return _to_all_shards(totals.where(F.col("sharers") >= quarter * F.col("host_pages")))
+        return _to_all_shards(totals.where(F.col("sharers") >= half * F.col("host_pages")))
 
     # Equal pages stay spread over the shards, and the first shard that has one counts it.
     prints = sharded.groupBy("host", "shard").applyInArrow(identify, _PRINTS)
     counted = prints.groupBy("host", "shards", "fingerprint").agg(F.min("shard").alias("shard"))
     sizes = _to_all_shards(counted.groupBy("host", "shards").agg(F.count("shard").alias("host_pages")))
-    candidates = summed(at_shards(nominate, _COUNTS, counted, sizes))
+    candidates = shortlisted(at_shards(nominate, _COUNTS, counted, sizes))
     frequent = summed(at_shards(recount, _COUNTS, counted, candidates))
     return at_shards(clean, _TEXTS, sizes, frequent)
 
 
+def _all_shards() -> Column:
+    return F.sequence(F.lit(0), F.col("shards") - 1)
+
+
 def _to_all_shards(per_host: DataFrame) -> DataFrame:
-    return per_host.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    return per_host.withColumn("shard", F.explode(_all_shards()))
 
 
 def _packed(blocks: Sequence[Block]) -> bytes:
