@@ -16,7 +16,7 @@ from weirhouse.frames import small_table
 from weirhouse.llm import html_blocks, main_text
 from weirhouse.llm.html_blocks import blocks_of
 from weirhouse.llm.main_text import Extraction, extract_main_text
-from weirhouse.llm.suffix_array import sharing_streams, suffix_array
+from weirhouse.llm.suffix_array import run_sharers, sharing_streams, suffix_array
 
 TOKENS = st.lists(st.integers(0, 2), max_size=25)
 NOTICE = "We keep no records of your visit, and everything on this site is invented."
@@ -50,6 +50,23 @@ def test_shared_runs_are_those_that_searching_finds(streams, min_run):
         assert found.tolist() == [max(sharers[max(0, at - min_run + 1) : at + 1], default=1) for at in range(len(text))]
 
 
+@given(st.lists(st.lists(st.integers(0, 1) | st.integers(0, 9)), min_size=1), st.integers(1, 5), st.integers(0, 5))
+def test_counts_are_exact_from_the_least_one_asked_for(streams, min_run, least):
+    texts = ["".join(map(str, stream)) for stream in streams]
+    runs = [text[at : at + min_run] for text in texts for at in range(len(text))]
+    found = run_sharers([np.array(stream, int) for stream in streams], min_run, least)
+    for run, count in zip(runs, found, strict=True):
+        sharers = sum(run in text for text in texts) if len(run) == min_run else 1
+        assert count == sharers or (count == 1 and sharers < least)
+
+
+def test_only_what_can_be_shared_is_sorted_and_no_deeper_than_a_run():
+    streams = [np.concatenate([np.arange(100), 1000 * page + np.arange(900)]) for page in range(1, 6)]
+    with patch.object(np, "argsort", wraps=np.argsort) as sort:
+        assert run_sharers(streams, 8).tolist() == ([5] * 93 + [1] * 907) * 5
+    assert sort.call_count <= 4 and max(len(call.args[0]) for call in sort.call_args_list) <= 5 * 101
+
+
 @pytest.mark.parametrize(
     "html, text",
     [

@@ -199,8 +199,9 @@ def _sharded_texts(sharded: DataFrame, extraction: Extraction) -> DataFrame:
             return counts_schema.empty_table()
         tokens = _Tokens.of(pages)
         starts, hashes = tokens.runs(min_run)
-        sharers = run_sharers(tokens.streams(), min_run)[starts]
-        is_frequent = sharers >= quarter * len(tokens.pages)
+        least = quarter * len(tokens.pages)
+        sharers = run_sharers(tokens.streams(), min_run, least)[starts]
+        is_frequent = sharers >= least
         runs, firsts = np.unique(hashes[is_frequent], return_index=True)
         return counts(shard, notes, runs, sharers[is_frequent][firsts])
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 
-from weirhouse.llm.arrays import bounds_of
+from weirhouse.llm.arrays import bounds_of, ranges
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
+def suffix_array(tokens: np.ndarray, prefix: float = math.inf) -> np.ndarray:
     """The starts of the suffixes in sorted order, by prefix doubling. The last token must occur only once.
 
     Each round sorts only the suffixes that still tie, so text without long repeats is done after a few.
+    Suffixes that agree in their first ``prefix`` tokens may stay in any order among themselves.
     """
     order, rank = np.arange(len(tokens)), np.zeros(len(tokens), np.int64)
     tied, keys, depth = np.arange(len(tokens)), tokens, 1
     while len(tied):
         rising = np.argsort(keys)
         order[tied], keys = order[tied][rising], keys[rising]
+        if depth >= prefix:
+            break
         opens = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         rank[order[tied]] = np.maximum.accumulate(np.where(opens[:-1], tied, 0))
         tied = tied[~(opens[:-1] & opens[1:])]
@@ -33,29 +37,19 @@ def sharing_streams(streams: Sequence[np.ndarray], min_run: int) -> list[np.ndar
     return np.split(support, bounds_of([len(stream) for stream in streams])[1:-1])
 
 
-def run_sharers(streams: Sequence[np.ndarray], min_run: int) -> np.ndarray:
+def run_sharers(streams: Sequence[np.ndarray], min_run: int, least: float = 2) -> np.ndarray:
     """For each token of the streams in turn, how many hold the run of ``min_run`` tokens that it starts; at least 1.
 
-    The streams, of non-negative tokens, are concatenated with a different separator after each. Suffixes that
-    start with the same run are then neighbours in the suffix array.
+    The streams, of token codes from 0 up, are concatenated with a different separator after each. Suffixes that
+    start with the same run are then neighbours in the suffix array. Only counts from ``least`` on are sure to be
+    found: a run with a token that occurs less often cannot reach it, and is given 1 without being sorted.
     """
     lengths = np.array([len(stream) + 1 for stream in streams])
-    tokens = np.concatenate([part for number, stream in enumerate(streams) for part in (stream, [-1 - number])])
-    order = suffix_array(tokens)
-
-    continues = np.arange(1, len(order))
-    for depth in range(min_run):
-        continues = continues[tokens[order[continues] + depth] == tokens[order[continues - 1] + depth]]
-    opens = np.ones(len(order), bool)
-    opens[continues] = False
-    runs = np.cumsum(opens)
-
-    repeated = np.flatnonzero(np.bincount(runs)[runs] > 1)
-    starts, runs = order[repeated], runs[repeated]
+    starts, runs = _repeated_runs(*_common_stretches(streams, min_run, max(least, 2)), min_run)
     stream_of = np.repeat(np.arange(len(streams)), lengths)
-    sharers = np.ones(len(tokens), np.int64)
+    sharers = np.ones(len(stream_of), np.int64)
     sharers[starts] = np.bincount(np.unique(runs * len(streams) + stream_of[starts]) // len(streams))[runs]
-    return sharers[tokens >= 0]
+    return np.delete(sharers, np.cumsum(lengths) - 1)
 
 
 def most_around(sharers: np.ndarray, min_run: int) -> np.ndarray:
@@ -64,3 +58,31 @@ def most_around(sharers: np.ndarray, min_run: int) -> np.ndarray:
     for depth in range(1, min_run):
         np.maximum(support[depth:], sharers[:-depth], out=support[depth:])
     return support
+
+
+def _common_stretches(streams: Sequence[np.ndarray], length: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``length`` or more tokens that each occur ``least`` times, and their mask in the joined streams.
+
+    The rarer token that ends a stretch becomes a separator that occurs only once.
+    """
+    tokens = np.concatenate([part for number, stream in enumerate(streams) for part in (stream, [-1 - number])])
+    tokens += len(streams)
+    ends = np.flatnonzero(np.bincount(tokens)[tokens] < least)
+    tokens[ends] = -1 - ends
+    lengths = np.diff(ends, prepend=-1)
+    is_kept = np.repeat(lengths > length, lengths)
+    return tokens[is_kept], is_kept
+
+
+def _repeated_runs(tokens: np.ndarray, is_kept: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the joined streams a run of ``length`` tokens starts that occurs more than once, and its number."""
+    order = suffix_array(tokens, length)
+    continues = np.arange(1, len(order))
+    for depth in range(length):
+        continues = continues[tokens[order[continues] + depth] == tokens[order[continues - 1] + depth]]
+    opens = np.ones(len(order), bool)
+    opens[continues] = False
+    runs = np.cumsum(opens)
+
+    repeated = np.flatnonzero(np.bincount(runs)[runs] > 1)
+    return np.flatnonzero(is_kept)[order[repeated]], runs[repeated]
